@@ -14,6 +14,8 @@ from reelwright.operators.keyed import lookup
 
 # Needles are recognised by this many leading code points, and shorter needles by their first one.
 ANCHOR_WIDTH = 8
+# The anchors of short needles are hashed to this many values, which bounds their table.
+_SHORT_ANCHORS = 1 << 14
 
 
 def every_position(haystack: Column, width: int) -> Column:
@@ -28,21 +30,26 @@ def _fingerprint(text: str) -> str:
 
 def _pieces(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str], width: int, starts: Column):
     """Add to each haystack, as ``needle``, every piece with the beginning and the length of some needle."""
-    shapes = needles.groupBy(
-        F.xxhash64(*scope, F.substring("needle", 1, width)).alias("_anchor"), F.length("needle").alias("_length")
-    ).agg(F.expr(f"bit_or({_fingerprint('needle')})").alias("_fingerprints"))
-    anchors = (
-        haystacks.where(F.length("haystack") >= width)
-        .withColumn("_start", F.explode(starts))
-        .withColumn("_anchor", F.xxhash64(*scope, F.expr(f"substring(haystack, _start, {width})")))
+    is_short = width < ANCHOR_WIDTH
+
+    def anchor(text: str, start: str) -> Column:
+        hashed = f"xxhash64({', '.join([*scope, f'substring({text}, {start}, {width})'])})"
+        return F.expr(f"pmod({hashed}, {_SHORT_ANCHORS}) AS _anchor" if is_short else f"{hashed} AS _anchor")
+
+    shapes = needles.groupBy(anchor("needle", "1"), F.expr("length(needle) AS _length")).agg(
+        F.expr(f"bit_or({_fingerprint('needle')}) AS _fingerprints")
     )
-    # An outer join, and a filter that keeps it one: Spark underestimates the size of exploded rows
+    if is_short:
+        # At most _SHORT_ANCHORS times seven lengths: three megabytes, whatever the data.
+        shapes = F.broadcast(shapes)
+    places = haystacks.where(f"length(haystack) >= {width}").withColumn("_start", F.explode(starts))
+    # An outer join, and a filter that leaves it one: Spark underestimates the size of exploded rows
     # and might broadcast them in an inner join.
     return (
-        lookup(anchors, shapes, ["_anchor"])
-        .withColumn("needle", F.expr("substring(haystack, _start, coalesce(_length, 0))"))
-        .where(f"CASE WHEN _length IS NOT NULL THEN (_fingerprints & {_fingerprint('needle')}) != 0 END")
-        .select(*haystacks.columns, "needle")
+        lookup(places.select("*", anchor("haystack", "_start")), shapes, ["_anchor"])
+        .selectExpr(*haystacks.columns, "_fingerprints", "substring(haystack, _start, nvl(_length, 0)) AS needle")
+        .where(f"(nvl(_fingerprints, 0) & {_fingerprint('needle')}) != 0")
+        .drop("_fingerprints")
     )
 
 

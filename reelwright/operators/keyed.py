@@ -1,6 +1,6 @@
 """Per-key building blocks that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from reelwright.runtime.staging import materialize
 
 
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Column | str = "row_no", count_as: str | None = None
 ) -> DataFrame:
@@ -27,7 +31,7 @@ def last_per_key(
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order: Column | str, count_as: str | None):
-    values = F.struct(*[name for name in rows.columns if name not in keys])
+    values = F.expr(f"struct({_listed(name for name in rows.columns if name not in keys)})")
     counts = [F.count("*").alias(count_as)] if count_as else []
     picked = rows.groupBy(*keys).agg(pick(values, order).alias("_picked"), *counts)
     return picked.select(*keys, "_picked.*", *([count_as] if count_as else []))
@@ -51,9 +55,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     join, which is not so when the table was just grouped by the key. Joining on the key's hash as
     well forces those shuffles, and lets the sort compare numbers instead of texts.
     """
-    route = F.xxhash64(*on)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *on], how)
-    return joined.drop("_route")
+    renamed = {name: f"_key{number}" for number, name in enumerate(on)}
+    matches = [f"hash({_listed(renamed)}) = hash({_listed(renamed.values())})"]
+    matches += [f"`{name}` = {table_name}" for name, table_name in renamed.items()]
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
 def with_position(

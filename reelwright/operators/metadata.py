@@ -168,15 +168,17 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
 
 
 def with_records(lookups: DataFrame, sources: MetadataSources) -> DataFrame:
-    """Add to each lookup its record, flattened. Fields that an index entry lacks are null."""
-    documents = valid_documents(sources.details).select(F.col("fetch_no").cast("string"), *DOCUMENT_FIELDS)
-    records = union_all(
-        [
-            documents.withColumnRenamed("fetch_no", "record_key").withColumn("record_source", F.lit("details")),
-            sources.index.drop("parent_id").selectExpr("id AS record_key", "'index' AS record_source", "*"),
-        ]
-    )
-    keyed = lookups.withColumn("record_key", F.coalesce(F.col("fetch_no").cast("string"), "imdb_id"))
-    return lookup(keyed.drop("imdb_id"), flatten_documents(records), ["record_source", "record_key"]).drop(
-        "record_key"
-    )
+    """Add to each lookup its record, flattened. Fields that an index entry lacks are null.
+
+    Failed lookups bypass the joins. These are then inner joins, in which the few lookups of a daily
+    run can be sent to the documents instead of all documents being shuffled.
+    """
+    lookups = materialize(lookups, "lookups")
+    keyed = lookups.selectExpr("struct(* EXCEPT (imdb_id)) AS lookup", "record_source", "fetch_no", "imdb_id AS id")
+    records = [
+        lookup(keyed.where("record_source = 'details'").drop("id"), sources.details, ["fetch_no"], "inner"),
+        lookup(keyed.where("record_source = 'index'"), sources.index, ["id"], "inner"),
+        keyed.where("record_source IS NULL"),
+    ]
+    flat = flatten_documents(union_all(records).selectExpr("lookup", *DOCUMENT_FIELDS))
+    return flat.selectExpr("lookup.*", "* EXCEPT (lookup)")

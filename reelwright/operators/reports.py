@@ -1,4 +1,4 @@
-"""Figures that describe an enrichment run. All of them take scored lookups, failures included."""
+"""Figures that describe an enrichment run, taken from all of its lookups, failures included."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,9 +7,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.ids import service_id
 from reelwright.functions.scoring import HIGH_SCORE, LOW_SCORE, at_least
+from reelwright.functions.text import is_present, trim
 from reelwright.operators.enrichment import OUTCOME_COLUMNS, passes_quality_filter
-from reelwright.operators.keyed import top_per_key
+from reelwright.operators.keyed import lookup, top_per_key
 from reelwright.operators.metadata import BY_ID, BY_TITLE, MetadataSources, lookup_metadata, with_document
 from reelwright.runtime.staging import small_frame
 from reelwright.settings import STRATEGIES, EnrichmentSettings
@@ -28,6 +30,7 @@ COMPLETENESS = {
     "with_rating": "imdb_rating",
     "with_cover": "imdb_cover_url",
 }
+_CALL_TYPE = "struct<service: string, request: string, searched_type: string>"
 
 
 def per_content_type(rows: DataFrame, *figures: Column, **also_by: Sequence[str]) -> DataFrame:
@@ -122,6 +125,52 @@ def quality_report(scored: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def failure_reasons(lookups: DataFrame) -> DataFrame:
+    """Tell for each failed metadata lookup why its id and why its title led nowhere."""
+    id_failure = (
+        F.when(~is_present("ImdbId"), "no_id").when(service_id("ImdbId").isNull(), "malformed").otherwise("unknown")
+    )
+    title_failure = (
+        F.when(trim("search_title") != "", "no_match").when(is_present("title"), "untranslated").otherwise("no_title")
+    )
+    return lookups.where("NOT enrichment_success").select(
+        "content_type", "id", "row_count", id_failure.alias("id_failure"), title_failure.alias("title_failure")
+    )
+
+
+def processing_time(subjects: DataFrame, responses: DataFrame) -> DataFrame:
+    """Sum up the time that the landed metadata calls took, per subject and per imported row.
+
+    A subject's calls are those for its id and the searches for its English title, retries included.
+    Episodes share their series' calls, so the time per row shows what looking a series up once saves.
+    """
+    call = ["service", "request", "searched_type"]
+    spent = (
+        responses.selectExpr("*", "if(service = 'search', content_type, '') AS searched_type")
+        .select("response_no", *call, "elapsed_ms")
+        .distinct()
+        .groupBy(*call)
+        .agg(F.count("*").alias("calls"), F.sum("elapsed_ms").alias("elapsed_ms"))
+    )
+    asked = F.array(
+        F.struct(F.lit("title"), service_id("ImdbId"), F.lit("")).cast(_CALL_TYPE),
+        F.struct(F.lit("search"), trim("titleEn"), "content_type").cast(_CALL_TYPE),
+    )
+    per_subject = (
+        lookup(subjects.select("content_type", "id", "row_count", F.inline(asked)), spent, call)
+        .groupBy("content_type", "id", "row_count")
+        .agg(F.sum("calls").alias("calls"), F.sum("elapsed_ms").alias("elapsed_ms"))
+    )
+    return per_content_type(
+        per_subject,
+        F.count("*").alias("subjects"),
+        F.count("elapsed_ms").alias("timed_subjects"),
+        F.sum("calls").alias("calls"),
+        F.avg("elapsed_ms").alias("ms_per_subject"),
+        F.expr("sum(elapsed_ms) / sum(row_count) FILTER (WHERE elapsed_ms IS NOT NULL)").alias("ms_per_row"),
+    ).fillna(0, ["subjects", "timed_subjects", "calls"])
+
+
 def compare_strategies(
     subjects: DataFrame,
     sources: MetadataSources,

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.functions.listings import is_work
-from reelwright.operators import database
+from reelwright.operators import conform, database
 from reelwright.operators.enrichment import (
     CONFIDENCE_COLUMNS,
     DATABASE_QUALITY_COLUMNS,
     OUTCOME_COLUMNS,
+    fan_out_to_episodes,
     scored_database_lookups,
 )
+from reelwright.operators.reports import enrichment_summary
 from reelwright.plans.enrichment import run_database_enrichment
 from reelwright.queries.importing import imported_rows, lookup_subjects
 from reelwright.runtime.staging import scratch_folder
+from reelwright.settings import EnrichmentSettings
 from reelwright.sources.tables import read_table
 
 
@@ -61,3 +64,18 @@ def database_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the database enrichment on the import and return the movies and series that pass its filter."""
     rows, content_db = imported_rows(spark, tables_dir), read_table(spark, tables_dir, "content_db")
     return run_database_enrichment(rows, content_db, scratch_folder(spark, "database")).rows
+
+
+def database_episode_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every imported episode with the database record that was chosen once for its series."""
+    rows = imported_rows(spark, tables_dir)
+    series = conform.lookup_subjects(rows).where("content_type = 'series'")
+    lookups = database.lookup_database(series, read_table(spark, tables_dir, "content_db"))
+    return fan_out_to_episodes(rows, lookups, [*OUTCOME_COLUMNS, "content_id"])
+
+
+def database_enrichment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The database enrichment's successes and scores, before and after the quality filter."""
+    scored = scored_database_lookups(lookup_subjects(spark, tables_dir), read_table(spark, tables_dir, "content_db"))
+    summary = enrichment_summary(scored, EnrichmentSettings.threshold, "database_quality_score")
+    return summary.drop("via_id", "via_title")

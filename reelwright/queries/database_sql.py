@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in :mod:`reelwright.queries.database`."""
 
-from reelwright.queries.importing_sql import LOOKUP_SUBJECTS
-from reelwright.queries.metadata_sql import CONFIDENCES, OUTCOME, confidence_columns, enriched_rows
+from reelwright.queries.importing_sql import CATALOG_IMPORT, LOOKUP_SUBJECTS
+from reelwright.queries.metadata_sql import CONFIDENCES, OUTCOME, confidence_columns, enriched_rows, summary_of
 from reelwright.queries.sql_fragments import IS_WORK, SPACES, cleaned, keyed, linked, tidied, trimmed
 
 
@@ -114,3 +114,14 @@ database_quality_score, has_database_data, has_database_cover, has_database_rati
 
 DATABASE_SCORES = f"SELECT content_type, id, content_id, enrichment_confidence, {_SCORES} FROM ({_SCORED})"
 DATABASE_ENRICHMENT = enriched_rows(_SCORED, "db_", _SCORES)
+
+DATABASE_EPISODE_FANOUT = f"""
+SELECT r.row_no, r.id AS series_id, r.url, r.seasonNo AS season_no, r.episodeNo AS episode_no,
+    count(*) OVER (PARTITION BY r.id) AS series_episodes, {OUTCOME}, content_id
+FROM ({CATALOG_IMPORT}) r JOIN ({_best_matches(LOOKUP_SUBJECTS)}) s ON s.id = r.id AND s.content_type = 'series'
+WHERE r.type = 2
+"""
+
+DATABASE_ENRICHMENT_SUMMARY = f"""
+SELECT * EXCLUDE (via_id, via_title) FROM ({summary_of(_SCORED, "database_quality_score")})
+"""

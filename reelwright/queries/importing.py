@@ -117,3 +117,10 @@ def all_providers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     undelivered = {**routes, "provider_catalog": Route(Location(f"{folder}/undelivered"))}
     broken = CatalogProvider(undelivered, replace(main.settings, provider="broken"))
     return run_providers(spark, [main, broken, TitleListProvider(routes)], folder)
+
+
+def combined_provider_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import both providers and return their final rows as one table, with columns aligned by name."""
+    folder, routes = scratch_folder(spark, "providers"), table_routes(tables_dir)
+    run_providers(spark, [CatalogProvider(routes), TitleListProvider(routes)], folder)
+    return spark.read.parquet(f"{folder}/combined")

@@ -181,3 +181,9 @@ SELECT 'second', 'success', (SELECT count(*) FROM second_catalog), count(*),
     count(*) FILTER (content_type = 'movie'), count(*) FILTER (content_type = 'series')
 FROM ({SECOND_PROVIDER_IMPORT})
 """
+
+COMBINED_PROVIDER_CATALOG = f"""
+SELECT 'main' AS provider, * REPLACE (type::VARCHAR AS type) FROM ({CATALOG_IMPORT})
+UNION ALL BY NAME
+SELECT 'second' AS provider, * FROM ({SECOND_PROVIDER_IMPORT})
+"""

@@ -119,3 +119,9 @@ LEFT JOIN ({METADATA_ENRICHMENT}) m ON m.provider_id = s.id AND m.content_type =
 LEFT JOIN ({DATABASE_ENRICHMENT}) d ON d.provider_id = s.id AND d.content_type = s.content_type
 WHERE len(list_distinct([provider_number, metadata_number, database_number])) > 1
 """
+
+ENRICHMENT_METHOD_BREAKDOWN = f"""
+SELECT enrichment_method AS method, count(*) AS records
+FROM (({METADATA_ENRICHMENT}) UNION ALL BY NAME ({DATABASE_ENRICHMENT}))
+GROUP BY method ORDER BY records DESC, method
+"""

@@ -12,6 +12,7 @@ from reelwright.plans.workflow import Workflow, delivery_report
 from reelwright.queries.importing import imported_rows, lookup_subjects
 from reelwright.runtime.staging import materialize, scratch_folder
 from reelwright.settings import EnrichmentSettings
+from reelwright.sources.csv_files import read_csv
 from reelwright.sources.routing import table_routes
 from reelwright.sources.tables import read_metadata_sources, read_table
 
@@ -118,3 +119,22 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable sample of 50 lookups per content type and method, for checking by hand."""
     return reports.review_sample(_lookups(spark, tables_dir))
+
+
+def lookup_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each failed lookup failed, so that it is clear whether to correct, fetch or translate."""
+    return reports.failure_reasons(_lookups(spark, tables_dir))
+
+
+def lookup_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time that the metadata service took per imported movie or series, and per imported row."""
+    responses = read_table(spark, tables_dir, "service_responses")
+    return reports.processing_time(lookup_subjects(spark, tables_dir), responses)
+
+
+def enriched_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched movies and series as a reader of the delivered CSV files gets them."""
+    folder, sources = scratch_folder(spark, "metadata"), read_metadata_sources(spark, tables_dir)
+    schema = run_metadata_enrichment(imported_rows(spark, tables_dir), sources, folder).rows.schema
+    movies, series = (read_csv(spark, f"{folder}/enriched_{name}", schema) for name in ("movies", "series"))
+    return movies.union(series)

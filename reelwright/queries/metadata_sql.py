@@ -194,23 +194,29 @@ FROM {ALL_CONTENT_TYPES} LEFT JOIN (FROM lookups WHERE {PASSES_FILTER}) k ON nam
 GROUP BY name
 """
 
-_STAGES = f"""
-WITH scored AS MATERIALIZED ({_SCORED})
-SELECT 'looked_up' AS stage, * FROM scored UNION ALL SELECT 'kept', * FROM scored WHERE {PASSES_FILTER}
-"""
 
-ENRICHMENT_SUMMARY = f"""
-SELECT wanted.stage, name AS content_type, count(id) AS total_records,
-    count(*) FILTER (enrichment_success) AS successful, {_METHOD_COUNTS},
-    coalesce(avg(enrichment_success::INT), 0) AS success_rate,
-    coalesce(sum(row_count) FILTER (enrichment_success) / sum(row_count), 0) AS row_success_rate,
-    avg(enrichment_confidence) AS avg_confidence, avg(data_quality_score) AS avg_quality_score,
-    count(*) FILTER ({reaches("data_quality_score", 0.8)}) AS high_quality,
-    count(*) FILTER (NOT {reaches("data_quality_score", 0.5)}) AS low_quality
-FROM (SELECT name, unnest(['looked_up', 'kept']) AS stage FROM {ALL_CONTENT_TYPES}) wanted
-LEFT JOIN ({_STAGES}) s ON s.stage = wanted.stage AND name IN ('all', s.content_type)
-GROUP BY wanted.stage, name
-"""
+def _stages(scored: str) -> str:
+    return f"""
+    WITH scored AS MATERIALIZED ({scored})
+    SELECT 'looked_up' AS stage, * FROM scored UNION ALL SELECT 'kept', * FROM scored WHERE {PASSES_FILTER}"""
+
+
+def summary_of(scored: str, quality: str) -> str:
+    """The six summary rows of scored lookups."""
+    return f"""
+    SELECT wanted.stage, name AS content_type, count(id) AS total_records,
+        count(*) FILTER (enrichment_success) AS successful, {_METHOD_COUNTS},
+        coalesce(avg(enrichment_success::INT), 0) AS success_rate,
+        coalesce(sum(row_count) FILTER (enrichment_success) / sum(row_count), 0) AS row_success_rate,
+        avg(enrichment_confidence) AS avg_confidence, avg({quality}) AS avg_quality_score,
+        count(*) FILTER ({reaches(quality, 0.8)}) AS high_quality,
+        count(*) FILTER (NOT {reaches(quality, 0.5)}) AS low_quality
+    FROM (SELECT name, unnest(['looked_up', 'kept']) AS stage FROM {ALL_CONTENT_TYPES}) wanted
+    LEFT JOIN ({_stages(scored)}) s ON s.stage = wanted.stage AND name IN ('all', s.content_type)
+    GROUP BY wanted.stage, name"""
+
+
+ENRICHMENT_SUMMARY = summary_of(_SCORED, "data_quality_score")
 
 ENRICHMENT_QUALITY_REPORT = f"""
 SELECT stage, count(*) AS total_records, count(*) FILTER (enrichment_success) AS successful,
@@ -222,7 +228,7 @@ SELECT stage, count(*) AS total_records, count(*) FILTER (enrichment_success) AS
     count(*) FILTER ({reaches("enrichment_confidence", 0.8)}) AS high_confidence,
     count(*) FILTER (NOT {reaches("enrichment_confidence", 0.5)}) AS low_confidence,
     NOT {reaches("success_rate", 0.7)} AS warn_success, NOT {reaches("mean_confidence", 0.6)} AS warn_confidence
-FROM ({_STAGES}) GROUP BY stage
+FROM ({_stages(_SCORED)}) GROUP BY stage
 """
 
 STRATEGY_THRESHOLD_COMPARISON = f"WITH import_subjects AS MATERIALIZED ({LOOKUP_SUBJECTS})" + " UNION ALL ".join(
@@ -250,3 +256,39 @@ SUCCESSFUL_SCORES = f"""
 SELECT content_type, enrichment_confidence, data_quality_score, overall_confidence
 FROM ({_SCORED}) WHERE enrichment_success
 """
+
+LOOKUP_FAILURE_REASONS = f"""
+SELECT content_type, id, row_count,
+    CASE WHEN {asked_id("ImdbId")} IS NOT NULL THEN 'unknown' WHEN {present("ImdbId")} THEN 'malformed'
+        ELSE 'no_id' END AS id_failure,
+    CASE WHEN asked <> '' THEN 'no_match' WHEN {present("title")} THEN 'untranslated'
+        ELSE 'no_title' END AS title_failure
+FROM ({_LOOKUPS}) WHERE NOT enrichment_success
+"""
+
+LOOKUP_PROCESSING_TIME = f"""
+SELECT name AS content_type, count(id) AS subjects, count(spent) AS timed_subjects,
+    coalesce(sum(made), 0)::BIGINT AS calls, avg(spent) AS ms_per_subject,
+    sum(spent) / sum(row_count) FILTER (spent IS NOT NULL) AS ms_per_row
+FROM {ALL_CONTENT_TYPES} LEFT JOIN (
+    SELECT s.content_type AS kind, id, row_count, count(response_no) AS made, sum(elapsed_ms) AS spent
+    FROM (SELECT *, {asked_id("ImdbId")} AS by_id, {trimmed("titleEn")} AS by_title FROM ({LOOKUP_SUBJECTS})) s
+    LEFT JOIN (SELECT DISTINCT * FROM service_responses) r
+        ON service = 'title' AND request = by_id
+        OR service = 'search' AND request = by_title AND r.content_type = s.content_type
+    GROUP BY ALL
+) ON name IN ('all', kind)
+GROUP BY name
+"""
+
+_TEXT_COLUMNS = "^provider_|^imdb_(id|type|.*title|genres|.*url|plot|directors|writers|stars|.*ries|.*ges|interests)$|series_id"
+
+ENRICHED_CSV_EXPORT = f"""
+WITH enriched AS MATERIALIZED ({METADATA_ENRICHMENT})
+SELECT * FROM enriched WHERE false
+UNION ALL BY NAME
+SELECT nullif(nullif(COLUMNS('{_TEXT_COLUMNS}'), ''), 'NAN'),
+    round_even(COLUMNS('confidence')::DECIMAL(18, 12), 3)::DOUBLE,
+    COLUMNS(lambda name: NOT regexp_matches(name, '{_TEXT_COLUMNS}|confidence'))
+FROM enriched
+"""

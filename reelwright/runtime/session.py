@@ -10,10 +10,17 @@ RECOMMENDED_SETTINGS = {
     # Both limits apply to sizes measured at run time; larger sides are sorted and merged.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state grows with the catalog, so it is kept off the heap and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Micro-batches and graph passes repeat the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site per expression costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -14,6 +14,7 @@ class FileInfo:
     name: str
     path: str
     modified_ms: int
+    size: int
 
 
 class Storage:
@@ -33,14 +34,14 @@ class Storage:
         return file_system.exists(location)
 
     def list(self, folder: str) -> list[FileInfo]:
-        """List a folder's visible entries; a missing folder has none."""
+        """List a folder's visible entries, or a file as itself; a missing path has none."""
         file_system, location = self._resolve(folder)
         if not file_system.exists(location):
             return []
         entries = []
         for status in file_system.listStatus(location):
             path = status.getPath().toString()
-            entries.append(FileInfo(path.rsplit("/", 1)[-1], path, status.getModificationTime()))
+            entries.append(FileInfo(path.rsplit("/", 1)[-1], path, status.getModificationTime(), status.getLen()))
         return [entry for entry in entries if not entry.name.startswith((".", "_"))]
 
     def make_folder(self, path: str) -> None:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from reelwright.runtime.session import session_builder
+from tests.awkward_tables import write_awkward_tables
 
 # Executors' Python workers import the library from the checkout.
 os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")])
@@ -16,6 +17,8 @@ def spark():
         session_builder("reelwright-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # Short runs on tiny data gain nothing from the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -31,3 +34,8 @@ def spark():
 def sample_dir() -> str:
     """The sample tables on which queries are compared with their SQL."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -1,6 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import json
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -61,6 +64,35 @@ def values(frame: DataFrame, *expressions: str) -> list:
     return [row[0] for row in rows] if len(expressions) == 1 else rows
 
 
+def read_json(path) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def read_csv_parts(folder) -> list[dict]:
+    """Read a written CSV output without Spark, in the order of its parts."""
+    rows = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, dict):
         value = list(value.values())
