@@ -14,8 +14,8 @@ from reelwright.operators.keyed import lookup
 
 # Needles are recognised by this many leading code points, and shorter needles by their first one.
 ANCHOR_WIDTH = 8
-# The anchors of short needles are hashed to this many values, which bounds their table.
-_SHORT_ANCHORS = 1 << 14
+# The first code points of short needles are folded to this many values, which bounds their table.
+_SHORT_ANCHORS = 4096
 
 
 def every_position(haystack: Column, width: int) -> Column:
@@ -23,34 +23,38 @@ def every_position(haystack: Column, width: int) -> Column:
     return F.sequence(F.lit(1), F.length(haystack) - (width - 1))
 
 
-def _fingerprint(text: str) -> str:
-    """One of 64 bits, chosen by the text. OR-ed over needles, it rules out most pieces before a shuffle."""
-    return f"shiftleft(1L, hash({text}) & 63)"
+def _fingerprint(scope: Sequence[str]) -> str:
+    """One of 64 bits, chosen by the needle. OR-ed over needles, it rules out most pieces before a shuffle."""
+    return f"shiftleft(1L, hash({', '.join(['needle', *scope])}) & 63)"
 
 
-def _pieces(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str], width: int, starts: Column):
-    """Add to each haystack, as ``needle``, every piece with the beginning and the length of some needle."""
-    is_short = width < ANCHOR_WIDTH
+def _shapes(needles: DataFrame, scope: Sequence[str], anchor: str) -> DataFrame:
+    """Per anchor, the lengths of the needles that begin with it, each with their fingerprints."""
+    return (
+        needles.groupBy(F.expr(f"{anchor} AS _anchor"), F.expr("length(needle) AS _length"))
+        .agg(F.expr(f"bit_or({_fingerprint(scope)}) AS _fingerprints"))
+        .selectExpr("_anchor", "array(struct(_length, _fingerprints)) AS _shape")
+    )
 
-    def anchor(text: str, start: str) -> Column:
-        hashed = f"xxhash64({', '.join([*scope, f'substring({text}, {start}, {width})'])})"
-        return F.expr(f"pmod({hashed}, {_SHORT_ANCHORS}) AS _anchor" if is_short else f"{hashed} AS _anchor")
 
-    shapes = needles.groupBy(anchor("needle", "1"), F.expr("length(needle) AS _length")).agg(
-        F.expr(f"bit_or({_fingerprint('needle')}) AS _fingerprints")
+def _short_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str]) -> DataFrame:
+    short = needles.where(f"length(needle) BETWEEN 1 AND {ANCHOR_WIDTH - 1}")
+    # At most _SHORT_ANCHORS times seven rows, whatever the data.
+    shapes = F.broadcast(_shapes(short, scope, f"pmod(ascii(needle), {_SHORT_ANCHORS})"))
+    places = haystacks.selectExpr("*", "posexplode(split(haystack, '')) AS (_offset, _letter)").selectExpr(
+        *haystacks.columns, "_offset + 1 AS _start", f"pmod(ascii(_letter), {_SHORT_ANCHORS}) AS _anchor"
     )
-    if is_short:
-        # At most _SHORT_ANCHORS times seven lengths: three megabytes, whatever the data.
-        shapes = F.broadcast(shapes)
-    places = haystacks.where(f"length(haystack) >= {width}").withColumn("_start", F.explode(starts))
-    # An outer join, and a filter that leaves it one: Spark underestimates the size of exploded rows
-    # and might broadcast them in an inner join.
-    return (
-        lookup(places.select("*", anchor("haystack", "_start")), shapes, ["_anchor"])
-        .selectExpr(*haystacks.columns, "_fingerprints", "substring(haystack, _start, nvl(_length, 0)) AS needle")
-        .where(f"(nvl(_fingerprints, 0) & {_fingerprint('needle')}) != 0")
-        .drop("_fingerprints")
+    return places.join(shapes, "_anchor", "left")
+
+
+def _long_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str], starts: Column) -> DataFrame:
+    long = needles.where(f"length(needle) >= {ANCHOR_WIDTH}")
+    places = (
+        haystacks.where(f"length(haystack) >= {ANCHOR_WIDTH}")
+        .withColumn("_start", F.explode(starts))
+        .withColumn("_anchor", F.expr(f"hash(substring(haystack, _start, {ANCHOR_WIDTH}))"))
     )
+    return lookup(places, _shapes(long, scope, f"hash(left(needle, {ANCHOR_WIDTH}))"), ["_anchor"])
 
 
 def containment_join(
@@ -65,10 +69,15 @@ def containment_join(
     and null texts match nothing. A pair may be returned more than once. ``starts`` can narrow down
     where in a haystack the longer needles are sought, at the price of missing those that begin elsewhere.
     """
-    haystack, length = F.col("haystack"), F.length("needle")
-    short_needles = needles.where(length.between(1, ANCHOR_WIDTH - 1))
-    long_needles = needles.where(length >= ANCHOR_WIDTH)
-    pieces = _pieces(short_needles, haystacks, scope, 1, every_position(haystack, 1)).union(
-        _pieces(long_needles, haystacks, scope, ANCHOR_WIDTH, starts(haystack, ANCHOR_WIDTH))
+    places = _short_needle_places(needles, haystacks, scope).unionByName(
+        _long_needle_places(needles, haystacks, scope, starts(F.col("haystack"), ANCHOR_WIDTH))
+    )
+    # Places without a shape drop out here rather than in an inner join, where Spark, which underestimates
+    # the size of exploded rows, might broadcast them.
+    pieces = (
+        places.selectExpr(*haystacks.columns, "_start", "inline(coalesce(_shape, array()))")
+        .withColumn("needle", F.expr("substring(haystack, _start, _length)"))
+        .where(f"(_fingerprints & {_fingerprint(scope)}) != 0")
+        .selectExpr(*haystacks.columns, "needle")
     )
-    return lookup(pieces, needles.select(*scope, "needle"), [*scope, "needle"], "left_semi")
+    return lookup(pieces, needles.selectExpr(*scope, "needle"), [*scope, "needle"], "left_semi")

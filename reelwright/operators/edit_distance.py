@@ -10,6 +10,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.keyed import aggregate_by, spread
 from reelwright.operators.title_search import ENTRY_TITLE, QUERY
 
 MAX_DISTANCE = 2
@@ -46,8 +47,8 @@ def titles_within_distance(queries: DataFrame, entries: DataFrame) -> DataFrame:
 
     A row also has the ``entry_key``, that title's first ``entry`` and the number of its ``entries``.
     """
-    index_titles = entries.groupBy(*ENTRY_TITLE).agg(F.min("entry").alias("entry"), F.count("*").alias("entries"))
-    mistyped = _with_signatures(queries.select(*QUERY).distinct(), "query_key", (-1, 0, 1))
+    index_titles = aggregate_by(entries, ENTRY_TITLE, F.min("entry").alias("entry"), F.count("*").alias("entries"))
+    mistyped = _with_signatures(spread(queries.select(*QUERY).distinct()), "query_key", (-1, 0, 1))
     originals = _with_signatures(index_titles, "entry_key", (0,))
     return (
         # Both sides are exploded, so their estimated sizes are no ground for a broadcast.

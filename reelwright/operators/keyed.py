@@ -13,6 +13,15 @@ def _listed(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)
 
 
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by text keys for aggregates of texts or structs.
+
+    Spark sorts the rows to compute those. With the keys' hash in front, nearly every comparison is
+    settled by one number, even if the first key has only two values or all keys begin alike.
+    """
+    return rows.groupBy(F.expr(f"hash({_listed(keys)}) AS _hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Column | str = "row_no", count_as: str | None = None
 ) -> DataFrame:
@@ -33,8 +42,8 @@ def last_per_key(
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order: Column | str, count_as: str | None):
     values = F.expr(f"struct({_listed(name for name in rows.columns if name not in keys)})")
     counts = [F.count("*").alias(count_as)] if count_as else []
-    picked = rows.groupBy(*keys).agg(pick(values, order).alias("_picked"), *counts)
-    return picked.select(*keys, "_picked.*", *([count_as] if count_as else []))
+    picked = aggregate_by(rows, keys, pick(values, order).alias("_picked"), *counts)
+    return picked.selectExpr(*keys, "_picked.*", *([count_as] if count_as else []))
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -43,7 +52,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     Spark applies a small limit on a row number before the shuffle as well, so a hot key sends at
     most ``limit`` rows from each task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(F.hash(*keys), *keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
@@ -80,6 +89,14 @@ def with_position(
     return numbered.join(offsets, block, "left").select(*rows.columns, position.alias(name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all shuffle partitions ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by the bytes that they read, and would leave this work to a few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats; columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

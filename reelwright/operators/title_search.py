@@ -16,7 +16,7 @@ from reelwright.functions.scoring import content_type_of
 from reelwright.functions.similarity import CONTAINED, SEARCH_WORD_LENGTH, Threshold, key_similarity
 from reelwright.functions.text import is_present, title_key, words
 from reelwright.operators.containment import containment_join, every_position
-from reelwright.operators.keyed import first_per_key, lookup, top_per_key, union_all
+from reelwright.operators.keyed import aggregate_by, first_per_key, lookup, top_per_key, union_all
 from reelwright.operators.word_overlap import long_title_pairs, ordinary_title_pairs
 from reelwright.runtime.staging import materialize
 from reelwright.settings import TitleKinds
@@ -53,7 +53,7 @@ def _distinct_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
         entries.selectExpr("content_type", "false AS is_query", "entry_key AS key", "entry"),
         queries.where("query_key != ''").selectExpr("content_type", "true AS is_query", "query_key AS key"),
     ]
-    titles = union_all(sides).groupBy("is_query", "content_type", "key").agg(F.min("entry").alias("entry"))
+    titles = aggregate_by(union_all(sides), ["is_query", "content_type", "key"], F.min("entry").alias("entry"))
     return materialize(titles.withColumn("words", F.sort_array(words("key", SEARCH_WORD_LENGTH))), "titles")
 
 

@@ -14,10 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.functions.similarity import CONTAINED, Threshold
+from reelwright.functions.similarity import Threshold
 from reelwright.operators.keyed import lookup, top_per_key
 
-# Titles with more words than this are long.
+# Titles with more words than this are long. Up to here, two titles that each have a word of their own
+# share at most 7 of 9 words.
 SUBSET_WORDS = 8
 
 
@@ -32,33 +33,34 @@ class _Overlap(NamedTuple):
     def ratio(self) -> float:
         return self.shared / (self.query_words + self.entry_words - self.shared)
 
+    @property
+    def leaves_both_a_word(self) -> bool:
+        return self.shared < min(self.query_words, self.entry_words)
+
 
-def _sufficient_overlaps(threshold: Threshold) -> list[_Overlap]:
-    """List the ways in which two ordinary titles can match, the weakest first."""
+def _sufficient_overlaps(threshold: Threshold) -> dict[int, _Overlap]:
+    """Number the ways in which two ordinary titles can match."""
     overlaps = [_Overlap(*sizes) for sizes in product(range(1, SUBSET_WORDS + 1), repeat=3)]
     possible = [way for way in overlaps if way.shared <= min(way.query_words, way.entry_words)]
-    return sorted((way for way in possible if threshold.admits(way.ratio)), key=lambda way: way.ratio)
+    return dict(enumerate(way for way in possible if threshold.admits(way.ratio)))
 
 
-def _subsets(titles: DataFrame, overlaps: list[_Overlap], is_query: bool) -> DataFrame:
-    """Give each title of one side a row per way to match (``way``) and choice of words to share (``subset``)."""
+def _subsets(titles: DataFrame, overlaps: dict[int, _Overlap], is_query: bool) -> DataFrame:
+    """Give each title of one side a ``signature`` per way to match and choice of words to share."""
     # A choice is a bit mask over the title's words, with the number of the way in the bits above it.
     choices = [[] for _ in range(SUBSET_WORDS + 1)]
-    for number, way in enumerate(overlaps):
+    for number, way in overlaps.items():
         size = way.query_words if is_query else way.entry_words
         masks = [mask for mask in range(1 << size) if mask.bit_count() == way.shared]
         choices[size] += [str(number << SUBSET_WORDS | mask) for mask in masks]
     by_size = ", ".join(f"CAST(array({', '.join(options)}) AS array<int>)" for options in choices)
     chosen = ", ".join(f"if(getbit(choice, {bit}) = 1, get(words, {bit}), NULL)" for bit in range(SUBSET_WORDS))
     return (
-        titles.where(F.col("is_query") == is_query)
-        .withColumn("choice", F.expr(f"explode(get(array({by_size}), size(words)))"))
+        titles.where(f"is_query = {is_query}")
+        .selectExpr("*", f"explode(get(array({by_size}), size(words))) AS choice")
         .selectExpr(
-            "content_type",
-            f"key AS {'query_key' if is_query else 'entry_key'}",
-            "entry.id",
-            f"shiftright(choice, {SUBSET_WORDS}) AS way",
-            f"concat_ws(' ', {chosen}) AS subset",
+            *(["content_type", "key AS query_key"] if is_query else ["key AS entry_key", "entry.id"]),
+            f"concat_ws(' ', {chosen}, content_type, string(shiftright(choice, {SUBSET_WORDS}))) AS signature",
         )
     )
 
@@ -66,21 +68,20 @@ def _subsets(titles: DataFrame, overlaps: list[_Overlap], is_query: bool) -> Dat
 def ordinary_title_pairs(titles: DataFrame, threshold: Threshold, best: int | None = None) -> DataFrame:
     """Pair queries and index titles of up to ``SUBSET_WORDS`` words that share enough words.
 
-    If only each query's ``best`` matches are wanted, by similarity and then id, a family of look-alike
-    index titles is first cut down to that many. This is exact: a title that is cut has that many
-    before it which are at least as similar. It holds up to a ratio of 0.8, above which containment
-    could lower the similarity of the titles kept, so closer matches are never cut.
+    Titles that differ only in one word each form a family in which all match all. If only each query's
+    ``best`` matches are wanted, by similarity and then id, such a family's index titles are first cut down
+    to that many. This is exact: the family's ratio is below that of containment, so a title that is cut
+    has that many before it which are at least as similar, unless it also matches in a closer way.
     """
     overlaps = _sufficient_overlaps(threshold)
-    signature = ["content_type", "way", "subset"]
-    queries, entries = _subsets(titles, overlaps, is_query=True), _subsets(titles, overlaps, is_query=False)
-    if best is not None:
-        first_close_way = sum(way.ratio <= CONTAINED for way in overlaps)
-        entries = entries.withColumn("apart", F.when(F.col("way") >= first_close_way, F.col("id")))
-        entries = top_per_key(entries, [*signature, "apart"], ["id"], best)
+    families = {number: way for number, way in overlaps.items() if best and way.leaves_both_a_word}
+    entries = _subsets(titles, {n: way for n, way in overlaps.items() if n not in families}, is_query=False)
+    if families:
+        first_of_family = top_per_key(_subsets(titles, families, is_query=False), ["signature"], ["id"], best)
+        entries = entries.union(first_of_family.drop("rank"))
     # Both sides are exploded, so their estimated sizes are no ground for a broadcast.
-    pairs = lookup(queries.drop("id"), entries.hint("merge"), signature, "inner")
-    return pairs.select("content_type", "query_key", "entry_key")
+    pairs = lookup(_subsets(titles, overlaps, is_query=True), entries.hint("merge"), ["signature"], "inner")
+    return pairs.drop("signature", "id")
 
 
 def long_title_pairs(titles: DataFrame, threshold: Threshold) -> DataFrame:
