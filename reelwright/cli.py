@@ -10,6 +10,7 @@ from pathlib import Path
 from reelwright.plans.catalog_import import ValidationFailed
 from reelwright.plans.providers import CatalogProvider, TitleListProvider, run_providers
 from reelwright.plans.workflow import MODES, Workflow
+from reelwright.runtime.run_log import current_run
 from reelwright.runtime.session import session_builder
 from reelwright.settings import PRESETS, STRATEGIES, Preset, SecondProviderSettings
 from reelwright.sources.routing import Location, Route, table_routes
@@ -44,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _overridden(settings, options: argparse.Namespace):
+def _overridden[Settings](settings: Settings, options: argparse.Namespace) -> Settings:
     """Replace those fields of a settings object that were given on the command line."""
     given = {name: value for name, value in vars(options).items() if value is not None}
     return replace(settings, **{name: given[name] for name in given.keys() & vars(settings).keys()})
@@ -100,5 +101,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         # The run has logged the reason.
         return 1
     for stage in finished:
-        print(f"{stage}: {workflow.folder(stage)}")
+        print(f"{stage}: {current_run(workflow.spark, workflow.folder(stage)).folder}")
     return 0

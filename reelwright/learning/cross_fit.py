@@ -56,10 +56,8 @@ class CrossFittedModel:
         return union_all(scored + unscored)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store all folds' models below ``path``, replacing earlier ones."""
-        concurrently(
-            spark, *[partial(model.write().overwrite().save, f"{path}/fold-{n}") for n, model in self.models.items()]
-        )
+        """Store all folds' models in a new folder."""
+        concurrently(spark, *[partial(model.save, f"{path}/fold-{fold}") for fold, model in self.models.items()])
         layout = {"seed": self.seed, "folds": self.folds, "trained": list(self.models)}
         Storage(spark).write_json(f"{path}/folds.json", layout)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.text import is_present, trim
 from reelwright.learning.cross_fit import CrossFittedModel
+from reelwright.runtime.run_log import logged_run
 from reelwright.runtime.staging import concurrently, save_and_reload
 from reelwright.sinks.files import write_files
 
@@ -74,11 +75,15 @@ def genre_accuracy(predictions: DataFrame) -> DataFrame:
 
 def run_genre_fill(catalog: DataFrame, output_dir: str) -> DataFrame:
     """Train and save the ``model``, write ``predictions`` and their ``accuracy``, and return the predictions."""
-    spark, model = catalog.sparkSession, train_genre_model(catalog)
-    predictions, _ = concurrently(
-        spark,
-        partial(save_and_reload, predict_genres(catalog, model), f"{output_dir}/predictions"),
-        partial(model.save, spark, f"{output_dir}/model"),
-    )
-    write_files(genre_accuracy(predictions), f"{output_dir}/accuracy", "json")
+    spark = catalog.sparkSession
+    with logged_run(spark, output_dir) as log:
+        with log.phase("train"):
+            model = train_genre_model(catalog)
+        with log.phase("predict"):
+            predictions, _ = concurrently(
+                spark,
+                partial(save_and_reload, predict_genres(catalog, model), log.path("predictions")),
+                partial(model.save, spark, log.path("model")),
+            )
+            write_files(genre_accuracy(predictions), log.path("accuracy"), "json")
     return predictions

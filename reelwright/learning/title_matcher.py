@@ -21,6 +21,7 @@ from reelwright.learning.cross_fit import CrossFittedModel
 from reelwright.operators.edit_distance import MAX_DISTANCE, titles_within_distance
 from reelwright.operators.keyed import lookup
 from reelwright.operators.title_search import ENTRY_TITLE, english_titles, similar_titles, with_known_id
+from reelwright.runtime.run_log import logged_run
 from reelwright.runtime.staging import concurrently, materialize, save_and_reload
 from reelwright.runtime.storage import Storage
 from reelwright.settings import TitleKinds
@@ -115,21 +116,29 @@ def predict_ids(movies: DataFrame, candidates: DataFrame, model: CrossFittedMode
     )
 
 
-def run_title_matcher(catalog: DataFrame, index: DataFrame, output_dir: str) -> DataFrame:
-    """Train and save the ``model``, write ``predictions`` and ``accuracy.json``, and return the predictions."""
-    spark, movies = catalog.sparkSession, materialize(titled_movies(catalog, index), "titled-movies")
-    candidates = describe_candidates(movies, index)
-    model = train_title_matcher(movies, candidates)
-    predictions, _ = concurrently(
-        spark,
-        partial(save_and_reload, predict_ids(movies, candidates, model), f"{output_dir}/predictions"),
-        partial(model.save, spark, f"{output_dir}/model"),
-    )
-    accuracy = predictions.where("label_id IS NOT NULL").selectExpr(
+def matcher_accuracy(predictions: DataFrame) -> DataFrame:
+    """Tell how often the model and the fixed rule pick the known id."""
+    return predictions.where("label_id IS NOT NULL").selectExpr(
         "count(*) AS examples",
         "avg(int(predicted_id <=> label_id)) AS model_accuracy",
         "avg(int(rule_id <=> label_id)) AS fixed_rule_accuracy",
         "avg(probability) AS mean_probability",
     )
-    Storage(spark).write_json(f"{output_dir}/accuracy.json", accuracy.first().asDict())
+
+
+def run_title_matcher(catalog: DataFrame, index: DataFrame, output_dir: str) -> DataFrame:
+    """Train and save the ``model``, write ``predictions`` and ``accuracy.json``, and return the predictions."""
+    spark = catalog.sparkSession
+    with logged_run(spark, output_dir) as log:
+        with log.phase("train"):
+            movies = materialize(titled_movies(catalog, index), "titled-movies")
+            candidates = materialize(describe_candidates(movies, index), "features")
+            model = train_title_matcher(movies, candidates)
+        with log.phase("predict"):
+            predictions, _ = concurrently(
+                spark,
+                partial(save_and_reload, predict_ids(movies, candidates, model), log.path("predictions")),
+                partial(model.save, spark, log.path("model")),
+            )
+            Storage(spark).write_json(log.path("accuracy.json"), matcher_accuracy(predictions).first().asDict())
     return predictions

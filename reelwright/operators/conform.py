@@ -1,5 +1,7 @@
 """Bring listings into the import schema."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,10 +112,16 @@ def conform_listings(
     return conform_movies(movies, corrections, fixed).union(conform_episodes(series, corrections, fixed))
 
 
+def without_descriptions(sources: ImportSources) -> ImportSources:
+    """Blank the catalog's plots and image links, the bulk of its bytes, for work that doesn't deliver them."""
+    blanks = dict.fromkeys(("cover_image_url", "background_image_url", "plot"), F.expr("string(NULL)"))
+    return replace(sources, provider_catalog=sources.provider_catalog.withColumns(blanks))
+
+
 def import_rows(sources: ImportSources, settings: ImportSettings = ImportSettings()) -> DataFrame:
     """Filter and conform a catalog: ``row_no`` and the import columns of every new, wanted listing."""
-    kept = materialize(kept_listings(sources, settings.filters), "kept-listings")
-    return conform_listings(kept, sources.id_corrections, settings.format)
+    kept = kept_listings(sources, settings.filters).drop("genre", "country", "listed_at")
+    return conform_listings(materialize(kept, "kept-listings"), sources.id_corrections, settings.format)
 
 
 def lookup_subjects(rows: DataFrame) -> DataFrame:

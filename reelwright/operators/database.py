@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.ids import link_id, numeric_id, plain_number
 from reelwright.functions.text import clean_title, clean_value, fold_persian, trim
 from reelwright.operators.containment import containment_join
-from reelwright.operators.keyed import lookup
+from reelwright.operators.keyed import lookup, union_all
 from reelwright.runtime.staging import materialize
 
 BY_DATABASE_TITLE = "database_title"
@@ -173,6 +173,16 @@ def lookup_database(
     )
 
 
+def with_clean_records(lookups: DataFrame, content_db: DataFrame) -> DataFrame:
+    """Add to each lookup the cleaned record that it chose, or nulls.
+
+    Lookups without a record bypass the join, so that Spark is free to send a few lookups to many records.
+    """
+    lookups = materialize(lookups, "lookups")
+    records = clean_records(content_db).withColumn("content_id", F.col("db_content_id"))
+    return union_all([lookup(lookups, records, ["content_id"], "inner"), lookups.where("content_id IS NULL")])
+
+
 def records_by_imdb_id(catalog: DataFrame, content_db: DataFrame) -> DataFrame:
     """Pair each listing with the active records that store exactly the id in its link."""
     linked = catalog.select("row_no", "uid", link_id("imdb_url").alias("imdb_id")).where("imdb_id != ''")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions import scoring
 from reelwright.functions.text import clean_title
-from reelwright.operators.database import clean_records, lookup_database
+from reelwright.operators.database import lookup_database, with_clean_records
 from reelwright.operators.keyed import lookup
 from reelwright.operators.metadata import MetadataSources, lookup_metadata, with_records
 from reelwright.schemas import MOVIE_CODE, SERIES_CODE
@@ -66,12 +66,11 @@ def scored_database_lookups(
 ) -> DataFrame:
     """Look up each subject in the content database and add the cleaned record with its scores."""
     lookups = lookup_database(subjects, content_db, settings.single_candidate_confidence)
-    records = clean_records(content_db).withColumn("content_id", F.col("db_content_id"))
     type_code = F.coalesce("db_movie_type_id", F.lit(0))
     wanted_code = F.when(F.col("content_type") == "movie", MOVIE_CODE).otherwise(SERIES_CODE)
     expected_fields = ["db_title", "db_year", "db_plot", "db_rate", "db_cover"]
     return _with_scores(
-        lookup(lookups, records, ["content_id"]),
+        with_clean_records(lookups, content_db),
         scores={
             "database_quality_score": scoring.quality_score(F.col("enrichment_confidence"), expected_fields),
             "title_match_confidence": scoring.title_confidence("titleEn", "db_title"),

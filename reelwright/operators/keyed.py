@@ -1,6 +1,6 @@
 """Per-key building blocks that stay balanced when one key holds a large share of all rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +39,9 @@ def last_per_key(
     return _one_per_key(rows, keys, F.max_by, order, count_as)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order: Column | str, count_as: str | None):
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Column | str, count_as: str | None
+) -> DataFrame:
     values = F.expr(f"struct({_listed(name for name in rows.columns if name not in keys)})")
     counts = [F.count("*").alias(count_as)] if count_as else []
     picked = aggregate_by(rows, keys, pick(values, order).alias("_picked"), *counts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.listings import has_known_type, is_movie, is_parent, is_work, listing_content_type
 from reelwright.functions.text import squeeze_spaces, title_key
-from reelwright.operators.conform import conform_listings, second_content_type
+from reelwright.operators.conform import conform_listings, second_content_type, without_descriptions
 from reelwright.operators.filters import KEPT, ImportSources, filter_outcome, mark_listings
 from reelwright.operators.keyed import union_all
 from reelwright.runtime.staging import materialize, small_frame
@@ -57,8 +57,7 @@ def compare_filter_switches(sources: ImportSources, settings: FilterSettings = F
         for keep_parents, drop_documentaries in product((True, False), repeat=2)
     ]
     kept_in = F.array(*[filter_outcome(variant) == KEPT for variant in variants])
-    uncounted = dict.fromkeys(("plot", "cover_image_url", "background_image_url"), F.lit(""))
-    marked = mark_listings(sources).withColumns({"kept_in": kept_in, **uncounted})
+    marked = mark_listings(without_descriptions(sources)).withColumn("kept_in", kept_in)
     marked = materialize(marked.where(F.array_contains("kept_in", True)), "marked-listings")
 
     is_episode = F.col("type") == SERIES_CODE
@@ -140,6 +139,11 @@ def provider_overlap(
     )
 
 
+def _merge_group() -> Column:
+    """Group the scan's tasks, so that their sketches are merged in two steps and no task receives them all."""
+    return F.pmod(F.spark_partition_id(), 512).alias("merge_group")
+
+
 def distinct_value_profile(
     catalog: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS, precision: int = 15
 ) -> DataFrame:
@@ -154,7 +158,7 @@ def distinct_value_profile(
         for name in columns
     ]
     profile = (
-        catalog.groupBy(split_name())
+        catalog.groupBy(split_name(), _merge_group())
         .agg(F.expr(f"array({', '.join(figures)})").alias("figures"))
         .withColumn("split", F.explode(F.array("split", F.lit("all"))))
         .select("split", F.inline("figures"))
@@ -177,7 +181,15 @@ def heavy_series(catalog: DataFrame, one_in: int = 500) -> DataFrame:
     Counts are off by less than a tenth of that share, and the line is drawn at three quarters of it, so
     no series above it is missed and none below half of it is reported.
     """
-    sketch = f"approx_top_k(serial_parent_id, {2 * one_in}, {40 * one_in}) AS leaders"
-    totals = catalog.where("serial_parent_id IS NOT NULL").selectExpr(sketch, "count(*) AS total_rows")
-    leaders = totals.selectExpr("inline(leaders) AS (serial_parent_id, approx_rows)", "total_rows")
+    tracked = 40 * one_in
+    totals = (
+        catalog.where("serial_parent_id IS NOT NULL")
+        .groupBy(_merge_group())
+        .agg(F.expr(f"approx_top_k_accumulate(serial_parent_id, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows"))
+    )
+    leaders = totals.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (serial_parent_id, approx_rows)", "total_rows"
+    )
     return leaders.where(F.col("approx_rows") > F.col("total_rows") * 0.75 / one_in)

@@ -118,7 +118,7 @@ def top_matches(queries: DataFrame, entries: DataFrame, threshold: Threshold, li
     return top_per_key(lookup(closest_titles, first_entries, ENTRY_TITLE), QUERY, [_closest_first()], limit)
 
 
-def best_matches_with_ties(queries: DataFrame, entries: DataFrame, threshold: Threshold = Threshold()):
+def best_matches_with_ties(queries: DataFrame, entries: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
     """Like :func:`best_matches`, with ``tied`` telling whether another entry is just as similar."""
     return (
         top_matches(queries, entries, threshold, limit=2)

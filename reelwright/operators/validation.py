@@ -32,7 +32,7 @@ class Rule:
 
 
 def listing_rules(link_host: str = ImportSettings.link_host) -> dict[str, Rule]:
-    """Return, by name, the rules that judge a listing on its own."""
+    """Return, by name, the rules that test a listing on its own."""
     family = ("serial_is_parent", "serial_parent_id")
     foreign_link = F.isnotnull("imdb_url") & ~F.col("imdb_url").contains(link_host)
     return {

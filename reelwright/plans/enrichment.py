@@ -1,6 +1,6 @@
 """The two enrichments of an import: with external metadata, and with the content database.
 
-Each writes into a folder of its own:
+A run of either writes:
 
 - ``enriched_movies``, ``enriched_series``: the rows that pass the quality filter, as CSV
 - ``enriched_rows``: the same as Parquet and unrounded, for the jobs that follow
@@ -24,7 +24,7 @@ from reelwright.operators.enrichment import (
     scored_metadata_lookups,
 )
 from reelwright.operators.metadata import MetadataSources
-from reelwright.runtime.run_log import RunLog, has_completed, logged_run, now
+from reelwright.runtime.run_log import RunLog, current_run, logged_run, now
 from reelwright.runtime.staging import concurrently, materialize, save_and_reload, small_frame
 from reelwright.runtime.storage import Storage
 from reelwright.settings import EnrichmentSettings
@@ -76,16 +76,16 @@ def write_quality_report(scored: DataFrame, path: str, settings: EnrichmentSetti
     return small_frame(scored.sparkSession, stages, report.schema)
 
 
-def _load(enriched: DataFrame, output_dir: str, log: RunLog, report_writers: list[Callable]) -> DataFrame:
+def _load(enriched: DataFrame, log: RunLog, report_writers: list[Callable]) -> DataFrame:
     movies = enriched.where("content_type = 'movie'")
     series = enriched.where("content_type = 'series'").orderBy("provider_id")
     with log.phase("load"):
         stored, counts, *_ = concurrently(
             enriched.sparkSession,
-            partial(save_and_reload, enriched, f"{output_dir}/enriched_rows"),
+            partial(save_and_reload, enriched, log.path("enriched_rows")),
             enriched.groupBy("content_type").count().collect,
-            partial(write_enriched_csv, movies, f"{output_dir}/enriched_movies"),
-            partial(write_enriched_csv, series, f"{output_dir}/enriched_series"),
+            partial(write_enriched_csv, movies, log.path("enriched_movies")),
+            partial(write_enriched_csv, series, log.path("enriched_series")),
             *report_writers,
         )
     log.record("load", "enriched_movies", dict(counts).get("movie", 0))
@@ -102,10 +102,10 @@ def run_metadata_enrichment(
             scored = materialize(scored_metadata_lookups(lookup_subjects(rows), sources, settings), "scored")
         writers = []
         if settings.write_run_metadata:
-            writers.append(partial(write_summary, scored, f"{output_dir}/enrichment_metadata.json", settings))
+            writers.append(partial(write_summary, scored, log.path("enrichment_metadata.json"), settings))
         if settings.write_quality_report:
-            writers.append(partial(write_quality_report, scored, f"{output_dir}/quality_report.json", settings))
-        enriched = _load(metadata_enriched_rows(scored, settings), output_dir, log, writers)
+            writers.append(partial(write_quality_report, scored, log.path("quality_report.json"), settings))
+        enriched = _load(metadata_enriched_rows(scored, settings), log, writers)
     return EnrichmentRun(enriched, scored, log)
 
 
@@ -118,12 +118,13 @@ def run_database_enrichment(
             scored = materialize(scored_database_lookups(lookup_subjects(rows), content_db, settings), "scored")
         writers = []
         if settings.write_run_metadata:
-            path = f"{output_dir}/enrichment_metadata.json"
+            path = log.path("enrichment_metadata.json")
             writers.append(partial(write_summary, scored, path, settings, "database_quality_score"))
-        enriched = _load(database_enriched_rows(scored, settings), output_dir, log, writers)
+        enriched = _load(database_enriched_rows(scored, settings), log, writers)
     return EnrichmentRun(enriched, scored, log)
 
 
 def read_enriched_rows(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    """Return the rows of the last enrichment into this folder, or None unless it was completed."""
-    return spark.read.parquet(f"{output_dir}/enriched_rows") if has_completed(spark, output_dir) else None
+    """Return the rows of the newest completed enrichment into this folder, or None if there is none."""
+    run = current_run(spark, output_dir)
+    return spark.read.parquet(f"{run.folder}/enriched_rows") if run else None

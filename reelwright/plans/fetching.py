@@ -47,9 +47,9 @@ def _with_answers(calls: DataFrame, replies: DataFrame) -> DataFrame:
     """Add each call's ``outcome``, its ``attempts`` so far, and status and body of its best reply."""
     readable = succeeded() & is_json_object(F.col("body"))
     outcome = F.when(readable, "answered").when(F.col("http_status") == 404, "not_found").otherwise("failed")
-    judged = replies.select(_call_key(), "received_at", "http_status", "body").distinct().withColumn("outcome", outcome)
+    checked = replies.select(_call_key(), "received_at", "http_status", "body", outcome.alias("outcome")).distinct()
     merit = F.struct(F.col("outcome") == "answered", F.col("outcome") == "not_found", "received_at", "body")
-    best = last_per_key(judged, ["call"], merit, count_as="attempts")
+    best = last_per_key(checked, ["call"], merit, count_as="attempts")
     answered = calls.select("*", _call_key()).join(best, "call", "left").drop("call")
     return answered.fillna({"outcome": "not_asked", "attempts": 0})
 

@@ -1,4 +1,4 @@
-"""Jobs that sort raw input into what can be used and what is set aside. Each leaves a ``metrics.json``."""
+"""Jobs that sort raw input into what can be used and what is set aside."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -11,7 +11,7 @@ from reelwright.operators.filters import KEPT, ImportSources, audit_listings
 from reelwright.operators.keyed import union_all
 from reelwright.operators.profiling import split_name, type_profile
 from reelwright.operators.validation import with_broken_rules
-from reelwright.runtime.run_log import logged_run
+from reelwright.runtime.run_log import RunLog, logged_run
 from reelwright.runtime.staging import concurrently, materialize, save_and_reload
 from reelwright.settings import FilterSettings, ImportSettings
 from reelwright.sources.csv_files import NULL_TEXT
@@ -30,12 +30,12 @@ def _save_and_count(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def _save_with_quarantine(usable: DataFrame, name: str, rejected: DataFrame, output_dir: str):
+def _save_with_quarantine(usable: DataFrame, name: str, rejected: DataFrame, log: RunLog) -> list[tuple]:
     """Write the usable rows as ``name`` and the others as ``quarantine``; return each with its count."""
     return concurrently(
         usable.sparkSession,
-        partial(_save_and_count, usable, f"{output_dir}/{name}"),
-        partial(_save_and_count, rejected, f"{output_dir}/quarantine"),
+        partial(_save_and_count, usable, log.path(name)),
+        partial(_save_and_count, rejected, log.path("quarantine")),
     )
 
 
@@ -63,7 +63,7 @@ def run_snapshot_scan(drops: DataFrame, output_dir: str) -> DataFrame:
         export = newest_export(drops)
         records = drops.where(export.holds_record())
         (listings, good), (_, bad) = _save_with_quarantine(
-            parse_listings(records.drop("modified_at")), "listings", bad_records(records), output_dir
+            parse_listings(records.drop("modified_at")), "listings", bad_records(records), log
         )
         log.record("extract", "catalog_drops", good, good + bad, **export.to_document())
         if bad:
@@ -80,7 +80,7 @@ def run_title_reply_intake(responses: DataFrame, output_dir: str) -> DataFrame:
             replies.where("outcome = 'valid'").drop("http_status", "body", "outcome"),
             "documents",
             replies.where("outcome != 'valid'").select(*call),
-            output_dir,
+            log,
         )
         log.record("extract", "title_replies", valid, valid + rejected)
     return replies
@@ -91,7 +91,7 @@ def run_dataset_reply_intake(responses: DataFrame, output_dir: str) -> DataFrame
     with logged_run(responses.sparkSession, output_dir) as log, log.phase("extract"):
         replies = materialize(parse_dataset_replies(responses), "dataset-replies")
         (records, decoded), (faulty, _) = _save_with_quarantine(
-            decode_dataset_rows(replies), "records", replies.where("fault IS NOT NULL").drop("data"), output_dir
+            decode_dataset_rows(replies), "records", replies.where("fault IS NOT NULL").drop("data"), log
         )
         log.record("extract", "dataset_records", decoded)
         for fault, count in sorted(faulty.groupBy("fault").count().collect()):
@@ -102,10 +102,10 @@ def run_dataset_reply_intake(responses: DataFrame, output_dir: str) -> DataFrame
 def run_quarantine(catalog: DataFrame, output_dir: str, link_host: str = ImportSettings.link_host) -> DataFrame:
     """Write the listings that break no rule as ``clean``; quarantine and return the others with their ``rules``."""
     with logged_run(catalog.sparkSession, output_dir) as log, log.phase("transform"):
-        judged = with_broken_rules(catalog, link_host)
+        checked = with_broken_rules(catalog, link_host)
         is_clean = F.size("rules") == 0
         (_, clean), (quarantined, offending) = _save_with_quarantine(
-            judged.where(is_clean).drop("rules"), "clean", judged.where(~is_clean), output_dir
+            checked.where(is_clean).drop("rules"), "clean", checked.where(~is_clean), log
         )
         log.record("transform", "quarantine", clean, clean + offending)
     return quarantined
@@ -115,22 +115,26 @@ def run_type_split(catalog: DataFrame, output_dir: str) -> DataFrame:
     """Write the catalog's movies and series as two partitions of ``splits``, and return a row per type."""
     spark, listings = catalog.sparkSession, catalog.select("*", split_name())
     with logged_run(spark, output_dir) as log, log.phase("transform"):
-        listings.write.parquet(f"{output_dir}/splits", mode="overwrite", partitionBy="split")
-        splits = spark.read.schema(listings.schema).parquet(f"{output_dir}/splits")
-        types = save_and_reload(type_profile(splits), f"{output_dir}/types")
+        listings.write.parquet(log.path("splits"), partitionBy="split")
+        splits = spark.read.schema(listings.schema).parquet(log.path("splits"))
+        types = save_and_reload(type_profile(splits), log.path("types"))
         unexpected = types.where("unexpected").orderBy(F.desc("row_count"), "type").head(_NAMED_IN_WARNING)
         if unexpected:
             log.warn(f"Unexpected types count as series: {', '.join(repr(row.type) for row in unexpected)}")
     return types
 
 
-def run_filter_audit(sources: ImportSources, output_dir: str, settings: FilterSettings = FilterSettings()):
+def run_filter_audit(
+    sources: ImportSources, output_dir: str, settings: FilterSettings = FilterSettings()
+) -> DataFrame:
     """Write and return the ``audit`` of every catalog row, and log the rows removed per rule and per phrase."""
     spark = sources.provider_catalog.sparkSession
     with logged_run(spark, output_dir) as log, log.phase("transform"):
         audit = audit_listings(sources, settings).select("row_no", "uid", "outcome", "keyword_no", "parent_exempt")
-        audit = save_and_reload(audit, f"{output_dir}/audit")
-        removals = audit.where(F.col("outcome") != KEPT).rollup("outcome", "keyword_no").count()
-        for outcome, number, rows in set(removals.where("outcome IS NOT NULL").collect()):
-            log.record("removed", f"{outcome}: {settings.excluded_phrases[number - 1]}" if number else outcome, rows)
+        audit = save_and_reload(audit, log.path("audit"))
+        removals = audit.where(F.col("outcome") != KEPT).groupBy("outcome", "keyword_no").count().collect()
+        for rule in sorted({removal.outcome for removal in removals}):
+            log.record("removed", rule, sum(rows for outcome, _, rows in removals if outcome == rule))
+        for number, rows in sorted((number, rows) for _, number, rows in removals if number):
+            log.record("removed", f"keyword: {settings.excluded_phrases[number - 1]}", rows)
     return audit

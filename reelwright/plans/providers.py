@@ -40,11 +40,11 @@ def run_second_import(
         statistics = rows.groupBy("content_type").agg(F.count("*").alias("titles"), F.avg("rating").alias("rating"))
         with log.phase("load"):
             figures, _ = concurrently(
-                spark, statistics.collect, partial(write_files, rows, f"{output_dir}/final_content", "csv")
+                spark, statistics.collect, partial(write_files, rows, log.path("final_content"), "csv")
             )
         total = sum(row.titles for row in figures)
         document = {"titles": total, "content_types": [row.asDict() for row in figures]}
-        Storage(spark).write_json(f"{output_dir}/content_statistics.json", document)
+        Storage(spark).write_json(log.path("content_statistics.json"), document)
         log.record("transform", "content_filtering", total, source.row_count)
         log.record("load", "final_content", total)
     return ImportRun(rows, log)
@@ -122,24 +122,28 @@ def _attempt(spark: SparkSession, provider: Provider, output_dir: str) -> Import
         return failure
 
 
+def _status(provider: Provider, outcome: ImportRun | Exception, combined: DataFrame) -> tuple:
+    if isinstance(outcome, Exception):
+        return provider.name, "failed", None, None, None, None, f"{type(outcome).__name__}: {outcome}"
+    kinds = combined.where(F.col("provider") == provider.name).select(provider.content_type().alias("kind"))
+    counts = kinds.selectExpr("count(*)", "count_if(kind = 'movie')", "count_if(kind = 'series')").first()
+    return provider.name, "success", outcome.log.total("extract"), *counts, None
+
+
 def run_providers(spark: SparkSession, providers: Sequence[Provider], output_dir: str) -> DataFrame:
-    """Import all providers side by side and return a status row for each.
+    """Import all providers side by side, each into ``providers/<name>``, and return a status row for each.
 
-    The rows of those that succeed are also written to one table, ``combined``.
+    The rows of those that succeed are also written to one table, the output ``combined``.
     """
     names = [provider.name for provider in providers]
     if len(set(names)) < len(names):
         raise ValueError(f"Providers need different names, not {names}")
-    outcomes = concurrently(spark, *[partial(_attempt, spark, provider, output_dir) for provider in providers])
-    delivered = {name: run.rows for name, run in zip(names, outcomes, strict=True) if isinstance(run, ImportRun)}
-    combined = save_and_reload(combine_providers(spark, delivered), f"{output_dir}/combined")
-
-    def status(provider: Provider, outcome: ImportRun | Exception) -> tuple:
-        if isinstance(outcome, Exception):
-            return provider.name, "failed", None, None, None, None, f"{type(outcome).__name__}: {outcome}"
-        kinds = combined.where(F.col("provider") == provider.name).select(provider.content_type().alias("kind"))
-        counts = kinds.selectExpr("count(*)", "count_if(kind = 'movie')", "count_if(kind = 'series')").first()
-        return provider.name, "success", outcome.log.total("extract"), *counts, None
-
-    statuses = concurrently(spark, *[partial(status, *attempt) for attempt in zip(providers, outcomes, strict=True)])
-    return small_frame(spark, statuses, _STATUS_SCHEMA)
+    with logged_run(spark, output_dir, ", ".join(names)) as log:
+        attempts = [partial(_attempt, spark, provider, output_dir) for provider in providers]
+        outcomes = dict(zip(names, concurrently(spark, *attempts), strict=True))
+        delivered = {name: run.rows for name, run in outcomes.items() if isinstance(run, ImportRun)}
+        for name in outcomes.keys() - delivered.keys():
+            log.error(f"The import of {name} failed: {outcomes[name]}")
+        combined = save_and_reload(combine_providers(spark, delivered), log.path("combined"))
+        reports = [partial(_status, provider, outcomes[provider.name], combined) for provider in providers]
+        return small_frame(spark, concurrently(spark, *reports), _STATUS_SCHEMA)

@@ -21,7 +21,7 @@ from reelwright.plans.enrichment import (
 )
 from reelwright.plans.intake import run_snapshot_scan
 from reelwright.plans.matching import MatchRun, run_aggregation, run_match
-from reelwright.runtime.run_log import RunLog, has_completed, logged_run
+from reelwright.runtime.run_log import RunLog, current_output, current_run, logged_run
 from reelwright.runtime.staging import concurrently, small_frame
 from reelwright.settings import Preset
 from reelwright.sources.landing import as_catalog
@@ -53,12 +53,16 @@ class Workflow:
         """Return the output folder of a stage."""
         return f"{self.output_dir}/{stage}"
 
+    def output(self, stage: str, name: str) -> str:
+        """Return the path of an output of a stage's newest completed run."""
+        return current_output(self.spark, self.folder(stage), name)
+
     def run(self, mode: str = "complete", resume: bool = False, stop_after: str | None = None) -> dict:
         """Run the stages of a mode, at most up to ``stop_after``, and return their results by stage.
 
-        A stage that fails raises its error, and the later ones don't start. With ``resume``, finished
-        stages are reused as long as nothing before them had to run. A stage counts as finished only
-        once its log says so, which is written after all of its outputs.
+        A stage that fails raises its error, and the later ones don't start. With ``resume``, a
+        finished stage is reused unless a stage before it has run since. A stage counts as finished only
+        once its log says so, which is published after all of its outputs.
         """
         steps = self._steps(mode, resume, stop_after)
         results = {}
@@ -73,11 +77,16 @@ class Workflow:
     def _steps(self, mode: str, resume: bool, stop_after: str | None) -> list[list[str]]:
         if mode not in MODES:
             raise ValueError(f"Unknown mode {mode!r}; choose one of {', '.join(MODES)}")
-        steps = []
+        steps, earlier_runs = [], []
         for stages in MODES[mode]:
-            reusable = resume and not steps
-            due = [stage for stage in stages if not (reusable and has_completed(self.spark, self.folder(stage)))]
-            if due:
+            runs = {stage: current_run(self.spark, self.folder(stage)) for stage in stages if resume and not steps}
+            reused = {
+                stage: run
+                for stage, run in runs.items()
+                if run and all(earlier.ended_at <= run.started_at for earlier in earlier_runs)
+            }
+            earlier_runs += reused.values()
+            if due := [stage for stage in stages if stage not in reused]:
                 steps.append(due)
             if stop_after in stages:
                 break
@@ -108,7 +117,7 @@ class Workflow:
     def _import(self, from_snapshot: bool) -> ImportRun:
         routes = dict(self.routes)
         if from_snapshot:
-            routes["provider_catalog"] = as_catalog(self.spark.read.parquet(f"{self.folder('snapshot')}/listings"))
+            routes["provider_catalog"] = as_catalog(self.spark.read.parquet(self.output("snapshot", "listings")))
         return run_import(self.spark, routes, self.folder("import"), self.settings.importing)
 
     def _metadata(self, log: RunLog) -> EnrichmentRun:
@@ -126,9 +135,7 @@ class Workflow:
         return run_aggregation(self._import_rows(), *enriched, self.folder("documents"))
 
     def _match(self) -> MatchRun:
-        if not has_completed(self.spark, self.folder("documents")):
-            raise FileNotFoundError(f"{self.folder('documents')} holds no completed documents")
-        return run_match(self.spark, f"{self.folder('documents')}/documents", self.folder("match"))
+        return run_match(self.spark, self.output("documents", "documents"), self.folder("match"))
 
 
 def delivery_report(imported: ImportRun, enriched: EnrichmentRun, threshold: float) -> DataFrame:

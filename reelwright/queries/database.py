@@ -13,7 +13,7 @@ from reelwright.operators.enrichment import (
 )
 from reelwright.operators.reports import enrichment_summary
 from reelwright.plans.enrichment import run_database_enrichment
-from reelwright.queries.importing import imported_rows, lookup_subjects
+from reelwright.queries.importing import imported_titles, lookup_subjects
 from reelwright.runtime.staging import scratch_folder
 from reelwright.settings import EnrichmentSettings
 from reelwright.sources.tables import read_table
@@ -62,13 +62,13 @@ def database_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def database_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the database enrichment on the import and return the movies and series that pass its filter."""
-    rows, content_db = imported_rows(spark, tables_dir), read_table(spark, tables_dir, "content_db")
+    rows, content_db = imported_titles(spark, tables_dir), read_table(spark, tables_dir, "content_db")
     return run_database_enrichment(rows, content_db, scratch_folder(spark, "database")).rows
 
 
 def database_episode_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every imported episode with the database record that was chosen once for its series."""
-    rows = imported_rows(spark, tables_dir)
+    rows = imported_titles(spark, tables_dir)
     series = conform.lookup_subjects(rows).where("content_type = 'series'")
     lookups = database.lookup_database(series, read_table(spark, tables_dir, "content_db"))
     return fan_out_to_episodes(rows, lookups, [*OUTCOME_COLUMNS, "content_id"])

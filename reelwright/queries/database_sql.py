@@ -58,7 +58,8 @@ def _best_matches(subjects: str) -> str:
         FROM searches JOIN active ON contains(stored_fa, persian) OR contains(stored, english)
     )
     SELECT searches.*, coalesce(found, 0) AS candidates, candidates > 0 AS enrichment_success,
-        if(found > 0, 'database_title', NULL) AS enrichment_method, if(found > 1, 1, 0)::DOUBLE AS enrichment_confidence,
+        if(found > 0, 'database_title', NULL) AS enrichment_method,
+        if(found > 1, 1, 0)::DOUBLE AS enrichment_confidence,
         if(found = 1 OR most_points > 0, best_id, NULL) AS content_id, if(found > 1, most_points, NULL) AS score
     FROM searches LEFT JOIN (
         SELECT row_no, count(*) AS found, max(points) AS most_points,
@@ -82,7 +83,8 @@ WHERE d.imdb_id <> '' AND d.movie_status_id = 1
 def _folded(text: str) -> str:
     variants = "chr(1610) || chr(1609) || chr(1603) || '۰۱۲۳۴۵۶۷۸۹' || '٠١٢٣٤٥٦٧٨٩'"
     standard = "chr(1740) || chr(1740) || chr(1705) || '0123456789' || '0123456789'"
-    return rf"regexp_replace(translate(lower({text}), {variants}, {standard}), '[\x{{200C}}\x{{640}}{SPACES}]', '', 'g')"
+    removed = rf"[\x{{200C}}\x{{640}}{SPACES}]"
+    return f"regexp_replace(translate(lower({text}), {variants}, {standard}), '{removed}', '', 'g')"
 
 
 FOLDED_TITLE_MATCH = f"""

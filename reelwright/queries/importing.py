@@ -13,7 +13,7 @@ from reelwright.operators.profiling import compare_filter_switches
 from reelwright.plans.catalog_import import ValidationFailed, read_violations, run_import
 from reelwright.plans.intake import run_filter_audit
 from reelwright.plans.providers import CatalogProvider, TitleListProvider, run_providers, run_second_import
-from reelwright.runtime.run_log import logged_run
+from reelwright.runtime.run_log import current_output, logged_run
 from reelwright.runtime.staging import concurrently, materialize, scratch_folder, small_frame
 from reelwright.runtime.storage import Storage
 from reelwright.schemas import IMPORT_FIELDS, struct
@@ -34,6 +34,11 @@ def imported_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform.import_rows(read_import_sources(spark, tables_dir))
 
 
+def imported_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like :func:`imported_rows` without plots and image links, which no lookup reads."""
+    return conform.import_rows(conform.without_descriptions(read_import_sources(spark, tables_dir)))
+
+
 def catalog_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the import and return its new, wanted movies and episodes in the import schema."""
     return run_import(spark, table_routes(tables_dir), scratch_folder(spark, "import")).rows
@@ -45,17 +50,17 @@ def import_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gated_run(spark: SparkSession, tables_dir: str, mode: str) -> tuple:
-    folder, status = scratch_folder(spark, f"import-{mode}"), "completed"
     try:
-        run_import(spark, table_routes(tables_dir), folder, GATE_MODES[mode])
-    except ValidationFailed:
-        status = "failed"
-    violations = read_violations(spark, folder)
+        run = run_import(spark, table_routes(tables_dir), scratch_folder(spark, f"import-{mode}"), GATE_MODES[mode])
+        log = run.log
+    except ValidationFailed as stopped:
+        log = stopped.log
+    violations = read_violations(spark, log)
     written = [
         read_files(spark, path, "csv", struct(**IMPORT_FIELDS)).count() if Storage(spark).exists(path) else 0
-        for path in (f"{folder}/final_movies", f"{folder}/final_series")
+        for path in (log.path("final_movies"), log.path("final_series"))
     ]
-    return mode, status, violations.get("input"), violations.get("output"), *written
+    return mode, log.status, violations.get("input"), violations.get("output"), *written
 
 
 def catalog_import_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,14 +98,14 @@ def conform_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The movies and series of the import, each once, with the number of its rows."""
-    return conform.lookup_subjects(imported_rows(spark, tables_dir))
+    return conform.lookup_subjects(imported_titles(spark, tables_dir))
 
 
 def multi_format_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the conformed movies as CSV, JSON and Parquet, skipping YAML, and read each export back."""
     folder, movies = scratch_folder(spark, "export"), materialize(conform_movies(spark, tables_dir), "movies")
     with logged_run(spark, folder) as log, log.phase("load"):
-        paths = export_formats(movies, f"{folder}/movies", ["csv", "json", "parquet", "yaml"], log)
+        paths = export_formats(movies, "movies", ["csv", "json", "parquet", "yaml"], log)
     exports = {name: read_files(spark, path, name, movies.schema) for name, path in paths.items()}
     return union_all([rows.select(F.lit(name).alias("format"), "*") for name, rows in exports.items()])
 
@@ -123,4 +128,4 @@ def combined_provider_catalog(spark: SparkSession, tables_dir: str) -> DataFrame
     """Import both providers and return their final rows as one table, with columns aligned by name."""
     folder, routes = scratch_folder(spark, "providers"), table_routes(tables_dir)
     run_providers(spark, [CatalogProvider(routes), TitleListProvider(routes)], folder)
-    return spark.read.parquet(f"{folder}/combined")
+    return spark.read.parquet(current_output(spark, folder, "combined"))

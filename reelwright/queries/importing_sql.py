@@ -172,7 +172,8 @@ FROM second_catalog WHERE rating IS NULL OR rating >= 0
 
 # The wording of the failed provider's error is not fixed, so that column is left out.
 PROVIDER_COUNTS = f"""
-SELECT 'main' AS provider, 'success' AS status, (SELECT sum(output_count)::BIGINT FROM ({_EXTRACTED})) AS rows_extracted,
+SELECT 'main' AS provider, 'success' AS status,
+    (SELECT sum(output_count)::BIGINT FROM ({_EXTRACTED})) AS rows_extracted,
     count(*) AS rows_loaded, count(*) FILTER (type = 1) AS movies, count(*) FILTER (type = 2) AS series
 FROM ({CATALOG_IMPORT})
 UNION ALL SELECT 'broken', 'failed', NULL, NULL, NULL, NULL

@@ -99,7 +99,7 @@ WITH import_rows AS MATERIALIZED ({CATALOG_IMPORT}), match_rows AS MATERIALIZED
         ("import", "non_numeric_price", "price IS NULL"),
         ("import", "invalid_type", "type NOT IN (1, 2)"),
         ("import", "missing_title", "title IS NULL"),
-        *[("match", name, f"coalesce({name}, '') = ''") for name in ("Id", "title", "titleEn", "url", "type", "imdbId")],
+        *[("match", name, f"coalesce({name}, '') = ''") for name in "Id title titleEn url type imdbId".split()],
     ]
 )
 

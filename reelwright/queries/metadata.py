@@ -9,7 +9,7 @@ from reelwright.operators.enrichment import CONFIDENCE_COLUMNS, METADATA_QUALITY
 from reelwright.operators.translations import usable_translations
 from reelwright.plans.enrichment import run_metadata_enrichment, write_quality_report, write_summary
 from reelwright.plans.workflow import Workflow, delivery_report
-from reelwright.queries.importing import imported_rows, lookup_subjects
+from reelwright.queries.importing import imported_titles, lookup_subjects
 from reelwright.runtime.staging import materialize, scratch_folder
 from reelwright.settings import EnrichmentSettings
 from reelwright.sources.csv_files import read_csv
@@ -74,13 +74,13 @@ def metadata_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the metadata enrichment on the import and return the movies and series that pass its filter."""
-    rows, sources = imported_rows(spark, tables_dir), read_metadata_sources(spark, tables_dir)
+    rows, sources = imported_titles(spark, tables_dir), read_metadata_sources(spark, tables_dir)
     return run_metadata_enrichment(rows, sources, scratch_folder(spark, "metadata")).rows
 
 
 def episode_enrichment_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every imported episode with the result of its series' one lookup."""
-    rows = imported_rows(spark, tables_dir)
+    rows = imported_titles(spark, tables_dir)
     series = conform.lookup_subjects(rows).where("content_type = 'series'")
     lookups = enrichment.scored_metadata_lookups(series, read_metadata_sources(spark, tables_dir))
     shared = [*OUTCOME_COLUMNS, "imdb_id", "imdb_primary_title", "imdb_rating"]
@@ -135,6 +135,6 @@ def lookup_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched movies and series as a reader of the delivered CSV files gets them."""
     folder, sources = scratch_folder(spark, "metadata"), read_metadata_sources(spark, tables_dir)
-    schema = run_metadata_enrichment(imported_rows(spark, tables_dir), sources, folder).rows.schema
+    schema = run_metadata_enrichment(imported_titles(spark, tables_dir), sources, folder).rows.schema
     movies, series = (read_csv(spark, f"{folder}/enriched_{name}", schema) for name in ("movies", "series"))
     return movies.union(series)

@@ -281,7 +281,10 @@ FROM {ALL_CONTENT_TYPES} LEFT JOIN (
 GROUP BY name
 """
 
-_TEXT_COLUMNS = "^provider_|^imdb_(id|type|.*title|genres|.*url|plot|directors|writers|stars|.*ries|.*ges|interests)$|series_id"
+_TEXT_COLUMNS = (
+    "^provider_|^series_id$"
+    "|^imdb_(id|type|.*_title|genres|cover_url|plot|directors|writers|stars|.*_countries|.*_languages|interests)$"
+)
 
 ENRICHED_CSV_EXPORT = f"""
 WITH enriched AS MATERIALIZED ({METADATA_ENRICHMENT})

@@ -65,7 +65,8 @@ def kind_of(title_type: str) -> str:
 
 def linked(link: str) -> str:
     """The id text of a link."""
-    return f"if(contains({link}, '/title/tt'), split_part(substr({link}, strpos({link}, '/title/tt') + 9), '/', 1), NULL)"
+    rest = f"substr({link}, strpos({link}, '/title/tt') + 9)"
+    return f"if(contains({link}, '/title/tt'), split_part({rest}, '/', 1), NULL)"
 
 
 def asked_id(raw: str) -> str:

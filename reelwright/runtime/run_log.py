@@ -1,6 +1,12 @@
-"""The record that a job keeps of its phases, row counts, errors and warnings."""
+"""One run of a job: its folder, and the record of its phases, row counts, errors and warnings.
+
+Every run writes into a new subfolder ``run-<number>`` of the job's output folder and ends by publishing
+its ``metrics.json`` there. The job's outputs are those of its newest completed run. So a rerun replaces all
+of them at one stroke, a failed or killed run replaces nothing, and no job ever deletes a file.
+"""
 
 import logging
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -13,7 +19,8 @@ from reelwright.runtime.storage import Storage
 
 logger = logging.getLogger("reelwright")
 
-LOG_NAME = "metrics.json"
+_LOG_NAME = "metrics.json"
+_RUN_FOLDER = re.compile(r"run-([0-9]+)")
 _OPERATIONS_SCHEMA = (
     "phase string, operation string, input_count bigint, output_count bigint, "
     "removed_count bigint, removal_rate double, parents_kept bigint"
@@ -51,6 +58,7 @@ class Operation:
 class RunLog:
     """What happened in one run of a job."""
 
+    folder: str = ""
     provider: str = "main"
     status: str = "running"
     started_at: datetime = field(default_factory=now)
@@ -59,6 +67,10 @@ class RunLog:
     errors: list[str] = field(default_factory=list)
     warnings: list[str] = field(default_factory=list)
 
+    def path(self, output: str) -> str:
+        """Return where this run writes the output of that name."""
+        return f"{self.folder}/{output}"
+
     @contextmanager
     def phase(self, name: str) -> Iterator[None]:
         """Note when the enclosed phase starts and ends."""
@@ -134,30 +146,52 @@ class RunLog:
         }
 
 
+@dataclass(frozen=True)
+class CompletedRun:
+    """A run whose outputs are all written."""
+
+    folder: str
+    started_at: datetime
+    ended_at: datetime
+
+
+def _runs(storage: Storage, output_dir: str) -> dict[int, str]:
+    """Return the folders of a job's runs by their number."""
+    found = [_RUN_FOLDER.fullmatch(entry.name) for entry in storage.list(output_dir)]
+    return {int(run[1]): f"{output_dir}/{run[0]}" for run in found if run}
+
+
 @contextmanager
 def logged_run(spark: SparkSession, output_dir: str, provider: str = "main") -> Iterator[RunLog]:
-    """Yield a run log and save it as ``metrics.json`` in a job's folder, also when the run fails.
-
-    It is saved at the start too, so that a killed run is not taken for the completed one before it.
-    """
-    log, storage, path = RunLog(provider), Storage(spark), f"{output_dir}/{LOG_NAME}"
-    storage.write_json(path, log.to_document())
+    """Begin a job's next run and yield its log, which is published at the end, also if the run fails."""
+    storage = Storage(spark)
+    log = RunLog(f"{output_dir}/run-{max(_runs(storage, output_dir), default=0) + 1:06d}", provider)
+    storage.make_folder(log.folder)
     try:
         yield log
         log.status = "completed"
-    except Exception as failure:
+    except BaseException as failure:
         log.status = "failed"
-        log.error(str(failure))
+        log.error(str(failure) or type(failure).__name__)
         raise
     finally:
-        storage.write_json(path, log.to_document())
-
-
-def has_completed(spark: SparkSession, output_dir: str) -> bool:
-    """Tell whether the last run into a folder ran to its end."""
-    storage, path = Storage(spark), f"{output_dir}/{LOG_NAME}"
-    try:
-        return storage.exists(path) and storage.read_json(path)["status"] == "completed"
-    except ValueError:
-        # The run was killed while it wrote its log.
-        return False
+        storage.publish_json(log.path(_LOG_NAME), log.to_document())
+
+
+def current_run(spark: SparkSession, output_dir: str) -> CompletedRun | None:
+    """Return a job's newest completed run, if it has one."""
+    storage = Storage(spark)
+    for _, folder in sorted(_runs(storage, output_dir).items(), reverse=True):
+        if storage.exists(f"{folder}/{_LOG_NAME}"):
+            log = storage.read_json(f"{folder}/{_LOG_NAME}")
+            if log["status"] == "completed":
+                return CompletedRun(folder, *(datetime.fromisoformat(log[at]) for at in ("started_at", "ended_at")))
+    return None
+
+
+def current_output(spark: SparkSession, output_dir: str, output: str) -> str:
+    """Return the path of one of a job's outputs; a job without a completed run has none."""
+    run = current_run(spark, output_dir)
+    if run is None:
+        raise FileNotFoundError(f"{output_dir} holds no completed run, so there are no {output}")
+    return f"{run.folder}/{output}"

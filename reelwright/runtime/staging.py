@@ -35,8 +35,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def save_and_reload(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` as Parquet, replacing an earlier output, and return a scan of the files."""
-    frame.write.mode("overwrite").parquet(path)
+    """Write ``frame`` as Parquet into a new folder, and return a scan of the files."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

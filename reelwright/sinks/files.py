@@ -1,4 +1,4 @@
-"""Delivered files. Each output is a folder of parts, written in parallel; a rerun replaces it."""
+"""Delivered files. Each output is a new folder of parts, written in parallel."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -18,7 +18,7 @@ CONFIDENCE_DECIMALS = 3
 
 def write_files(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows as 'csv' (header, null as NAN), 'json' (a line per row) or 'parquet', in UTF-8."""
-    rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(path)
+    rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]).save(path)
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
@@ -35,7 +35,7 @@ def write_enriched_csv(rows: DataFrame, path: str) -> None:
 
 
 def export_formats(rows: DataFrame, target: str, formats: Sequence[str], log: RunLog) -> dict[str, str]:
-    """Write rows to ``<target>.<format>`` in each format and return the paths by format.
+    """Write rows as the run's output ``<target>.<format>`` in each format, and return the paths by format.
 
     An unsupported format is skipped with a warning. ``rows`` is read once per format, so it should
     be cheap to read.
@@ -43,9 +43,9 @@ def export_formats(rows: DataFrame, target: str, formats: Sequence[str], log: Ru
     spark = rows.sparkSession
     for unsupported in [name for name in formats if name not in _FORMAT_OPTIONS]:
         log.warn(f"Skipped the unsupported export format {unsupported!r}")
-    paths = {name: f"{target}.{name}" for name in formats if name in _FORMAT_OPTIONS}
+    paths = {name: log.path(f"{target}.{name}") for name in formats if name in _FORMAT_OPTIONS}
     writers = [partial(write_files, rows, path, name) for name, path in paths.items()]
     row_count, *_ = concurrently(spark, rows.count, *writers)
-    for path in paths.values():
-        log.record("load", path.rsplit("/", 1)[-1], row_count, bytes=Storage(spark).size_in_bytes(path))
+    for name, path in paths.items():
+        log.record("load", f"{target}.{name}", row_count, bytes=Storage(spark).size_in_bytes(path))
     return paths

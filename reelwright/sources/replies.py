@@ -118,7 +118,7 @@ def best_search_hits(
 ) -> DataFrame:
     """Pick from each 'search' reply the hit of the right kind that is most like the title asked for.
 
-    Ties go to the hit that the service listed first. All of a reply's hits are judged within its row.
+    Ties go to the hit that the service listed first. All of a reply's hits are compared within its row.
     """
     lists = F.from_json("body", struct(results=_HITS, titles=_HITS), _STRICT_JSON)
     has_results = F.array_contains(F.json_object_keys("body"), "results")

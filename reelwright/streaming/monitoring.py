@@ -60,18 +60,17 @@ def start_import_lag(listings: DataFrame, ledger: DataFrame, output: StreamOutpu
     """Keep the table ``import_lag``: for each listing, whether and how soon a ledger entry answered it.
 
     A stream-stream join would need a watermark to give up on a listing, and would then drop the entry
-    that comes later still. Here both streams are logged, and each batch judges its own uids anew.
+    that comes later still. Here both streams are logged, and each batch works its own uids out anew.
     """
     spark = listings.sparkSession
     seen = VersionedTable(spark, output.path("events"))
     lags = VersionedTable(spark, output.path("import_lag"), ["row_no"])
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         seen.add(batch, batch_id)
         touched = materialize(seen.read(matching=batch.select("uid")), "touched-events")
         lags.add(import_lag(touched, touched.withColumnRenamed("uid", "uri"), allowed_days), batch_id)
 
-    events = union_all(
-        [listings.select("uid", "row_no", "listed_at").dropna(), ledger.selectExpr("uri AS uid", "imported_at").dropna()]
-    )
-    return StreamJob([output.start(events.writeStream.foreachBatch(judge), "import_lag")], lags.read)
+    sides = [listings.select("uid", "row_no", "listed_at"), ledger.selectExpr("uri AS uid", "imported_at")]
+    events = union_all([side.dropna() for side in sides])
+    return StreamJob([output.start(events.writeStream.foreachBatch(update), "import_lag")], lags.read)

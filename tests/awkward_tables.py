@@ -53,10 +53,10 @@ class _Inventor:
 
     def listing(self) -> dict:
         role = self.pick(["movie", "movie", "parent", "episode", "episode"])
-        parent_id = self.pick([*self.series, "gone"])
+        parent_id, extra = self.pick([*self.series, "gone"]), " ".join(self.random.sample(EXCLUDED_PHRASES, 2))
         return {
             "uid": self.mostly(self.pick(self.series if role == "parent" else self.uids), None, share=0.96),
-            "title": self.mostly(self.title(self.persian), " ".join(self.random.sample(EXCLUDED_PHRASES, 2)), share=0.95),
+            "title": self.mostly(self.title(self.persian), extra, share=0.95),
             "title_en": self.mostly(self.title(self.english), None),
             "type": self.mostly("movie" if role == "movie" else "serie", "Movie", "trailer", "", None, share=0.9),
             "serial_is_parent": self.mostly("yes" if role == "parent" else "no", "Yes", "yes", None, share=0.9),
@@ -82,19 +82,16 @@ class _Inventor:
         # Deliberately damaged records.
         return self.mostly(text, text[: len(text) // 2], text + ",x", text + "\n", 'a"' + text, "", share=0.93)
 
+    def revised(self, listing: dict) -> dict:
+        return self.mostly(listing, {**listing, "title_en": self.title(self.english)}, self.listing())
+
     def drops(self) -> list[dict]:
         listings = [{**self.listing(), "serial_episode": self.pick([None, 1, 7])} for _ in range(70)]
         files = [("z.csv", 1), ("m.CSV", 2), ("z.csv", 3), ("a.csv", 4), ("b.csv", 4), ("c.csv.tmp", 5)]
         return [
             {"file_name": name, "modified_at": START + timedelta(days=day), "csv_text": text}
             for name, day in files
-            for text in [
-                ",".join(LISTING_FIELDS),
-                *[
-                    self.csv_record(self.mostly(listing, {**listing, "title_en": self.title(self.english)}, self.listing()))
-                    for listing in listings
-                ],
-            ]
+            for text in [",".join(LISTING_FIELDS), *[self.csv_record(self.revised(listing)) for listing in listings]]
         ]
 
     def entry(self, digits: str) -> dict:

@@ -20,7 +20,7 @@ def series(uid: str, title: str, title_en: str | None = None, **others) -> dict:
 
 
 def episode(uid: str, parent: str, number: int) -> dict:
-    return {**series(uid, f"قسمت {number}"), "serial_is_parent": "no", "serial_parent_id": parent, "serial_episode": number}
+    return series(uid, f"قسمت {number}", serial_is_parent="no", serial_parent_id=parent, serial_episode=number)
 
 
 def document(digits: str, title: str, kind: str = "movie") -> dict:
@@ -42,6 +42,7 @@ CATALOG = [
 ]
 DOCUMENTS = [document("0000001", "Night"), document("0000003", "Glass House", "tvSeries")]
 ENTRIES = [*DOCUMENTS, document("0000002", "The Blue River"), document("0000004", "Wind", "tvMiniSeries")]
+TRANSLATION = {"title": "رود آبی", "content_type": "movie", "raw_translation": 'Title: "Blue River"'}
 
 
 def write_small_catalog(folder, **replaced: list[dict]) -> str:
@@ -50,9 +51,7 @@ def write_small_catalog(folder, **replaced: list[dict]) -> str:
         "import_ledger": [{"uri": "m4", "imported_at": DAY}, {"uri": "s2"}],
         "title_index": ENTRIES,
         "title_details": [{**row, "fetched_at": DAY} for row in DOCUMENTS],
-        "title_translations": [
-            {"title": "رود آبی", "content_type": "movie", "raw_translation": 'Title: "Blue River"', "translated_at": DAY}
-        ],
+        "title_translations": [{**TRANSLATION, "translated_at": DAY}],
         "content_db": [
             {"title_fa": title, "imdb_id": digits, "movie_status_id": 1}
             for title, digits in [("خانه", "77.0"), ("خانه ۲", "78"), ("باد", "79")]

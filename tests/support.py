@@ -64,6 +64,11 @@ def values(frame: DataFrame, *expressions: str) -> list:
     return [row[0] for row in rows] if len(expressions) == 1 else rows
 
 
+def last_run(output_dir) -> Path:
+    """Return the folder of a job's newest run."""
+    return max(Path(output_dir).glob("run-*"))
+
+
 def read_json(path) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 

@@ -7,7 +7,7 @@ from reelwright.operators.conform import conform_episodes
 from reelwright.operators.containment import containment_join
 from reelwright.operators.database import lookup_database
 from reelwright.operators.import_lag import import_lag
-from reelwright.operators.keyed import first_per_key, lookup, top_per_key, with_position
+from reelwright.operators.keyed import lookup, top_per_key, with_position
 from reelwright.queries import importing, quality
 from reelwright.schemas import TABLES
 from tests.support import session_settings, table, values
@@ -38,15 +38,17 @@ def executed_plan(frame) -> str:
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(rows):
-    firsts = first_per_key(rows, ["key"]).selectExpr("key", "text AS first_text")
+    firsts = rows.groupBy("key").agg(F.min("text").alias("first_text"))
     assert "skew=true" not in executed_plan(rows.join(firsts, "key", "left"))
-    assert "skew=true" in executed_plan(lookup(rows, firsts, ["key"]))
-    assert "skew=true" in executed_plan(lookup(rows, firsts, ["key"]).groupBy("key").agg(F.max_by("first_text", "text")))
+    joined = lookup(rows, firsts, ["key"])
+    assert "skew=true" in executed_plan(joined)
+    assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max_by("first_text", "text")))
 
 
 def test_episodes_of_a_daily_series_are_conformed_by_several_tasks(spark, rows):
     episodes = rows.selectExpr("row_no", "text AS uid", "key AS serial_parent_id", "text AS title", "text AS plot")
-    conformed = conform_episodes(episodes.to(TABLES["provider_catalog"]), table(spark, "id_corrections", [{"uid": "hot"}]))
+    corrections = table(spark, "id_corrections", [{"uid": "hot"}])
+    conformed = conform_episodes(episodes.to(TABLES["provider_catalog"]), corrections)
     assert "skew=true" in executed_plan(conformed)
 
 

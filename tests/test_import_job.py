@@ -13,7 +13,7 @@ from reelwright.settings import ImportSettings, SecondProviderSettings
 from reelwright.sources.routing import Location, Route, table_routes
 from reelwright.sources.tables import read_import_sources, read_table
 from tests.small_catalog import episode, series, write_small_catalog
-from tests.support import assert_matches_sql, read_csv_parts, read_json, values
+from tests.support import assert_matches_sql, last_run, read_csv_parts, read_json, values
 
 STRICT = ImportSettings(continue_on_error=False)
 
@@ -22,8 +22,10 @@ def test_the_import_writes_its_files_and_a_rerun_replaces_them(spark, tmp_path):
     routes, out = table_routes(write_small_catalog(tmp_path / "in")), tmp_path / "out"
     routes["excluded_parents"] = Route(Location(f"{tmp_path}/missing"))
     run_import(spark, routes, str(out), ImportSettings(validate=False, write_splits=False))
-    assert not (out / "intermediate_movies").exists()
+    assert not (last_run(out) / "intermediate_movies").exists()
     run_import(spark, routes, str(out))
+    assert read_import_rows(spark, str(out)).count() == 6
+    out = last_run(out)
 
     movies, episodes = read_csv_parts(out / "final_movies"), read_csv_parts(out / "final_series")
     assert list(movies[0]) == list(episodes[0]) == list(IMPORT_FIELDS)
@@ -48,19 +50,20 @@ def test_the_import_writes_its_files_and_a_rerun_replaces_them(spark, tmp_path):
 
 def test_a_failed_gate_writes_findings_but_no_rows(spark, tmp_path):
     out = tmp_path / "out"
-    with pytest.raises(ValidationFailed, match="without_parent"):
+    with pytest.raises(ValidationFailed, match="without_parent") as stopped:
         run_import(spark, table_routes(write_small_catalog(tmp_path / "in")), str(out), STRICT)
-    assert sorted(path.name for path in out.glob("[!.]*")) == ["metrics.json", "validation_findings.json"]
-    assert read_json(out / "metrics.json")["status"] == "failed"
-    assert read_violations(spark, str(out)) == {"input": 6}
+    assert sorted(path.name for path in last_run(out).glob("[!.]*")) == ["metrics.json", "validation_findings.json"]
+    assert read_json(last_run(out) / "metrics.json")["status"] == "failed"
+    assert read_violations(spark, stopped.value.log) == {"input": 6}
     with pytest.raises(FileNotFoundError):
         read_import_rows(spark, str(out))
 
 
 def test_clean_sources_pass_both_gates(spark, tmp_path):
     tables = write_small_catalog(tmp_path / "in", provider_catalog=[series("s1", "باد"), episode("e1", "s1", 1)])
-    assert values(run_import(spark, table_routes(tables), f"{tmp_path}/out", STRICT).rows, "url") == ["e1"]
-    assert read_violations(spark, f"{tmp_path}/out") == {"input": 0, "output": 0}
+    run = run_import(spark, table_routes(tables), f"{tmp_path}/out", STRICT)
+    assert values(run.rows, "url") == ["e1"]
+    assert read_violations(spark, run.log) == {"input": 0, "output": 0}
 
 
 def test_absent_columns_are_reported_and_their_rules_skipped(spark):
@@ -81,15 +84,17 @@ def test_quarantine_and_split_each_account_for_every_row_once(spark, awkward_dir
     catalog = read_table(spark, awkward_dir, "provider_catalog")
     everything = values(catalog, *catalog.columns)
     quarantined = run_quarantine(catalog, f"{tmp_path}/checked").drop("rules")
-    assert values(quarantined.union(spark.read.parquet(f"{tmp_path}/checked/clean")), *catalog.columns) == everything
+    clean = spark.read.parquet(f"{last_run(tmp_path / 'checked')}/clean")
+    assert values(quarantined.union(clean), *catalog.columns) == everything
     run_type_split(catalog, f"{tmp_path}/split")
-    assert values(spark.read.parquet(f"{tmp_path}/split/splits"), *catalog.columns) == everything
-    assert "'trailer'" in read_json(tmp_path / "split" / "metrics.json")["warnings"][0]
+    out = last_run(tmp_path / "split")
+    assert values(spark.read.parquet(f"{out}/splits"), *catalog.columns) == everything
+    assert "'trailer'" in read_json(out / "metrics.json")["warnings"][0]
 
 
 def test_the_audit_reports_removals_per_rule_and_phrase(spark, tmp_path):
     run_filter_audit(read_import_sources(spark, write_small_catalog(tmp_path / "in")), f"{tmp_path}/out")
-    steps = read_json(tmp_path / "out" / "metrics.json")["operations"]
+    steps = read_json(last_run(tmp_path / "out") / "metrics.json")["operations"]
     removed = {step["name"]: step["output_count"] for step in steps if step["phase"] == "removed"}
     assert removed == {"imported": 1, "keyword": 1, "keyword: پشت صحنه": 1, "documentary": 1}
 
@@ -108,10 +113,11 @@ def test_a_failing_provider_does_not_stop_the_others(spark, tmp_path):
         ("picky", "success", 3, 1, 0, 0, False),
         ("second", "success", 3, 3, 1, 1, False),
     ]
-    assert values(spark.read.parquet(f"{out}/combined"), "provider") == ["picky", "second", "second", "second"]
-    assert [row["title"] for row in read_csv_parts(out / "providers" / "picky" / "final_content")] == ["C"]
-    assert read_json(out / "providers" / "second" / "content_statistics.json")["titles"] == 3
-    assert read_json(out / "providers" / "lost" / "metrics.json")["status"] == "failed"
+    assert values(spark.read.parquet(f"{last_run(out)}/combined"), "provider") == ["picky", *["second"] * 3]
+    own = {folder.name: last_run(folder) for folder in (out / "providers").iterdir()}
+    assert [row["title"] for row in read_csv_parts(own["picky"] / "final_content")] == ["C"]
+    assert read_json(own["second"] / "content_statistics.json")["titles"] == 3
+    assert read_json(own["lost"] / "metrics.json")["status"] == "failed"
 
 
 def test_provider_counts(spark, awkward_dir):

@@ -12,7 +12,7 @@ from reelwright.learning.lexicon import bilingual_titles
 from reelwright.queries import learned, search_sql
 from reelwright.runtime.staging import small_frame
 from reelwright.sources.tables import read_table
-from tests.support import assert_same_rows, read_json, records, sql_rows, table, values
+from tests.support import assert_same_rows, last_run, read_json, records, sql_rows, table, values
 
 
 @pytest.fixture
@@ -35,12 +35,12 @@ def test_the_title_matcher_beats_the_fixed_rule_and_knows_its_odds(spark, sample
 
     assert len(labelled) == len(examples) >= 200 and right > right_by_rule
     assert np.mean([row.probability for row in picks]) == pytest.approx(right / len(picks), abs=0.05)
-    report = read_json(tmp_path / "accuracy.json")
+    report = read_json(last_run(tmp_path) / "accuracy.json")
     assert report["model_accuracy"] == pytest.approx(right / len(examples))
     assert report["fixed_rule_accuracy"] == pytest.approx(right_by_rule / len(examples))
 
     movies = title_matcher.titled_movies(catalog, index)
-    model = CrossFittedModel.load(spark, f"{tmp_path}/model")
+    model = CrossFittedModel.load(spark, f"{last_run(tmp_path)}/model")
     again = title_matcher.predict_ids(movies, title_matcher.describe_candidates(movies, index), model)
     assert_same_rows(records(again), records(predictions))
 
@@ -59,7 +59,8 @@ def test_confidence_weights_minimise_the_penalised_loss(spark, sample_dir, catal
     assert [row.weight for row in fitted] == pytest.approx(best, abs=1e-3)
     assert {(row.examples, row.positives) for row in fitted} == {(len(y), y.sum())}
 
-    match = small_frame(spark, [(0.8, (1999,), False)], "similarity double, entry struct<start_year: int>, tied boolean")
+    columns = "similarity double, entry struct<start_year: int>, tied boolean"
+    match = small_frame(spark, [(0.8, (1999,), False)], columns)
     (chance,) = match.select(learned_confidence(spark, f"{tmp_path}/weights.json")).first()
     assert chance == pytest.approx(1 / (1 + np.exp(-best @ [1, 0.8, 1, 0])), abs=1e-3)
 
@@ -71,9 +72,9 @@ def test_genres_are_predicted_far_better_than_by_guessing(spark, catalog, tmp_pa
     assert all(row.predicted_genre in labels and 0 < row.probability <= 1 for row in rows)
     right = sum(row.label == row.predicted_genre for row in rows)
     assert (right - max(labels.values())) / labels.total() > 0.2
-    assert dict(values(spark.read.json(f"{tmp_path}/accuracy"), "genre", "examples")) == labels
+    assert dict(values(spark.read.json(f"{last_run(tmp_path)}/accuracy"), "genre", "examples")) == labels
 
-    again = genres.predict_genres(catalog, CrossFittedModel.load(spark, f"{tmp_path}/model"))
+    again = genres.predict_genres(catalog, CrossFittedModel.load(spark, f"{last_run(tmp_path)}/model"))
     assert_same_rows(records(again), records(predictions))
 
 

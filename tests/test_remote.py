@@ -91,7 +91,7 @@ def test_open_calls_are_queued_at_the_allowed_rate(spark, awkward_dir):
     queue = sorted((row for row in calls if row.batch_no), key=lambda row: row.send_after_seconds)
     assert {row.outcome for row in calls} - {row.outcome for row in queue} <= {"answered", "not_found"}
     assert 0 < len(queue) < len(calls)
-    assert [(row.send_after_seconds, row.batch_no) for row in queue] == [(n / 2, n // 100 + 1) for n in range(len(queue))]
+    assert all((row.send_after_seconds, row.batch_no) == (n / 2, n // 100 + 1) for n, row in enumerate(queue))
     assert [row.subjects for row in queue] == sorted((row.subjects for row in queue), reverse=True)
 
 

@@ -2,9 +2,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from reelwright.runtime.run_log import RunLog
+from reelwright.runtime.run_log import RunLog, current_output, logged_run
 from reelwright.runtime.staging import materialize, shared_folder, small_frame
-from reelwright.sinks.files import export_formats, read_files, write_enriched_csv
+from reelwright.sinks.files import export_formats, read_files, write_enriched_csv, write_files
 from reelwright.sinks.versioned import VersionedTable
 from tests.support import read_csv_parts, values
 
@@ -15,11 +15,10 @@ def pairs(spark, *rows):
     return small_frame(spark, rows, "key string, value int")
 
 
-def test_exports_keep_their_values_and_replace_earlier_ones(spark, tmp_path):
+def test_exports_keep_their_values(spark, tmp_path):
     rows = small_frame(spark, enumerate([*TEXTS, "", "NAN", None]), "number int, text string")
-    export_formats(rows, f"{tmp_path}/out", ["csv"], RunLog())
-    log = RunLog()
-    paths = export_formats(rows, f"{tmp_path}/out", ["csv", "yaml", "json", "parquet"], log)
+    log = RunLog(str(tmp_path))
+    paths = export_formats(rows, "out", ["csv", "yaml", "json", "parquet"], log)
 
     read = {name: values(read_files(spark, path, name, rows.schema), "number", "text") for name, path in paths.items()}
     assert read["json"] == read["parquet"] == list(enumerate([*TEXTS, "", "NAN", None]))
@@ -28,6 +27,22 @@ def test_exports_keep_their_values_and_replace_earlier_ones(spark, tmp_path):
     assert [(step.output_count, step.details["bytes"] > 0) for step in log.operations] == [(12, True)] * 3
 
 
+def test_a_rerun_replaces_the_outputs_unless_it_fails(spark, tmp_path):
+    def run(value: int, fails: bool = False) -> None:
+        with logged_run(spark, str(tmp_path)) as log:
+            write_files(pairs(spark, ("a", value)), log.path("pairs"), "csv")
+            if fails:
+                raise OSError("disk full")
+
+    with pytest.raises(FileNotFoundError):
+        current_output(spark, str(tmp_path), "pairs")
+    run(1)
+    run(2)
+    with pytest.raises(OSError):
+        run(3, fails=True)
+    assert read_csv_parts(current_output(spark, str(tmp_path), "pairs")) == [{"key": "a", "value": "2"}]
+
+
 def test_only_confidences_are_cut_to_three_decimals_half_to_even(spark, tmp_path):
     rows = small_frame(spark, [(0.8125, 0.8375, 0.8125)], "a_confidence double, confidence_b double, score double")
     write_enriched_csv(rows, str(tmp_path / "out"))

@@ -13,7 +13,7 @@ from reelwright.schemas import TABLES
 from reelwright.sources.csv_files import read_csv_by_header, read_records
 from reelwright.sources.replies import is_json_object
 from reelwright.sources.routing import Location, Route, SourceUnavailable, extract_source
-from tests.support import read_json, session_settings, table, values, write_tables
+from tests.support import last_run, read_json, session_settings, table, values, write_tables
 
 DAY = datetime(2025, 5, 1)
 
@@ -45,8 +45,8 @@ def test_records_are_parsed_strictly_and_bad_ones_quarantined(spark, tmp_path):
         ("007", ' a, "b"\n\\', None, None, 3, 12, None),
         ("uid", "\\", None, " ", None, None, '"'),
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "csv_text") == sorted(bad)
-    chosen = read_json(tmp_path / "metrics.json")["operations"][0]
+    assert values(spark.read.parquet(f"{last_run(tmp_path)}/quarantine"), "csv_text") == sorted(bad)
+    chosen = read_json(last_run(tmp_path) / "metrics.json")["operations"][0]
     assert (chosen["details"]["file_name"], chosen["output_count"]) == ("b.CSV", 2)
 
 
@@ -120,7 +120,8 @@ def test_only_a_missing_optional_source_counts_as_empty(spark, tmp_path):
 def test_only_one_whole_object_is_a_readable_body(spark):
     objects = ["{}", ' {"a": {"b": [1, "}"]}}\n', '{"a": 1, "a": 2}']
     # Deliberately damaged bodies, made up for the test.
-    others = ['{"a": 1} x', "{}{}", "{},{}", '{"a": {}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "[{}]", "null", "", None]
+    others = ['{"a": 1} x', "{}{}", "{},{}", '{"a": {}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    others += ["[{}]", "null", "", None]
     bodies = small_frame(spark, [(body,) for body in objects + others], "body string")
     assert values(bodies.where(is_json_object(F.col("body"))), "body") == sorted(objects)
 
@@ -138,11 +139,12 @@ def test_unusable_replies_are_set_aside_and_reported(spark, tmp_path):
     responses = table(spark, "service_responses", rows)
 
     run_title_reply_intake(responses, f"{tmp_path}/titles")
-    assert values(spark.read.parquet(f"{tmp_path}/titles/documents"), "id", "start_year") == [("tt1", None)]
-    quarantined = spark.read.parquet(f"{tmp_path}/titles/quarantine")
+    out = last_run(tmp_path / "titles")
+    assert values(spark.read.parquet(f"{out}/documents"), "id", "start_year") == [("tt1", None)]
+    quarantined = spark.read.parquet(f"{out}/quarantine")
     assert values(quarantined, "outcome", "body") == [("http_error", replies[2][2]), ("invalid", replies[1][2])]
 
     records = run_dataset_reply_intake(responses, f"{tmp_path}/datasets")
     assert values(records, "column_names", "title") == [("title,col_1", "A")]
-    metrics = read_json(tmp_path / "datasets" / "metrics.json")
+    metrics = read_json(last_run(tmp_path / "datasets") / "metrics.json")
     assert (metrics["status"], metrics["error_count"]) == ("completed", 2)

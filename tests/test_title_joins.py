@@ -1,9 +1,9 @@
 """The blocked title joins against brute force, on titles that are made to collide in every way."""
 
 import random
+from itertools import zip_longest
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelwright.functions.similarity import Threshold
 from reelwright.operators.assignment import assign_one_to_one
@@ -139,7 +139,7 @@ def test_assignment_serves_a_long_queue_that_is_cut_into_ranges(spark):
     asked = [f"stock {number:04d}" for number in range(900)]
     offered = {f"tt{number:04d}": "stock" for number in range(700)}
     found = assign_one_to_one(as_queries(spark, asked), as_entries(spark, offered), window_rows=0)
-    assert values(found.where(F.isnotnull("match_id")), "query_key", "match_id") == list(zip(asked, offered, strict=False))
+    assert values(found, "query_key", "match_id") == list(zip_longest(asked, offered))
 
 
 def test_assignment_on_the_sample(spark, sample_dir):

@@ -20,7 +20,7 @@ from reelwright.settings import EnrichmentSettings
 from reelwright.sources.routing import Location, Route, table_routes
 from reelwright.sources.tables import read_metadata_sources, read_table
 from tests.small_catalog import CATALOG, write_small_catalog
-from tests.support import read_csv_parts, read_json, values
+from tests.support import last_run, read_csv_parts, read_json, values
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +46,12 @@ def test_a_run_from_a_landed_file_resumes_where_it_stopped(spark, tables, tmp_pa
     first = workflow.run("snapshot_to_match", resume=True, stop_after="metadata")
     assert list(first) == ["snapshot", "import", "metadata", "database"]
     # What a run that was killed while writing the documents would leave behind.
-    (out / "documents" / "documents").mkdir(parents=True)
-    (out / "documents" / "documents" / "part-0.json").write_text('{"row_no": 99}\n')
-    (out / "documents" / "metrics.json").write_text('{"status": "runn')
+    (out / "documents" / "run-000001" / "documents").mkdir(parents=True)
+    (out / "documents" / "run-000001" / "documents" / "part-0.json").write_text('{"row_no": 99}\n')
     assert list(workflow.run("snapshot_to_match", resume=True)) == ["documents", "match"]
 
-    matches = read_csv_parts(out / "match" / "matches")
+    matched, enriched = last_run(out / "match"), last_run(out / "metadata")
+    matches = read_csv_parts(matched / "matches")
     assert len(matches[0]) == 18
     assert sorted((row["url"], row["imdbId"], row["imdbIdSource"]) for row in matches) == [
         ("e1", "0000077", "database"),
@@ -61,22 +61,25 @@ def test_a_run_from_a_landed_file_resumes_where_it_stopped(spark, tables, tmp_pa
         ("m2", "0000002", "imdb_api"),
         ("m3", "NAN", "NAN"),
     ]
-    metrics = read_json(out / "match" / "metrics.json")
+    metrics = read_json(matched / "metrics.json")
     assert (metrics["status"], metrics["error_count"], metrics["warning_count"]) == ("completed", 1, 2)
     assert metrics["operations"][0]["details"] == {"with_id": 5, "without_id": 1}
-    assert [row["Id"] for row in read_csv_parts(out / "match" / "unverified")] == ["m3"]
+    assert [row["Id"] for row in read_csv_parts(matched / "unverified")] == ["m3"]
 
-    assert [row["provider_id"] for row in read_csv_parts(out / "metadata" / "enriched_series")] == ["s1", "s2"]
-    summary = read_json(out / "metadata" / "enrichment_metadata.json")
+    assert [row["provider_id"] for row in read_csv_parts(enriched / "enriched_series")] == ["s1", "s2"]
+    summary = read_json(enriched / "enrichment_metadata.json")
     assert summary["methods"] == [{"method": "imdb_id", "records": 2}, {"method": "title_search", "records": 2}]
     assert (summary["settings"]["strategy"], summary["settings"]["threshold"]) == ("dual_branch", 0.7)
-    stages = {stage["stage"]: stage for stage in read_json(out / "metadata" / "quality_report.json")["stages"]}
+    stages = {stage["stage"]: stage for stage in read_json(enriched / "quality_report.json")["stages"]}
     assert stages["looked_up"]["completeness"]["imdb_id"] == 0.8
 
     written = {path: path.stat().st_mtime_ns for path in out.rglob("*")}
     assert workflow.run("snapshot_to_match", resume=True) == {}
     assert {path: path.stat().st_mtime_ns for path in out.rglob("*")} == written
 
+    workflow.run("aggregate")
+    assert list(workflow.run("snapshot_to_match", resume=True)) == ["match"]
+
 
 @pytest.mark.parametrize(
     ("settings", "expected"),
@@ -112,7 +115,7 @@ def test_an_empty_import_gives_empty_outputs_with_all_columns(spark, tables, tmp
     )
     assert [(run.rows.count(), len(run.rows.columns)) for run in runs] == [(0, 40), (0, 45)]
     for name in ("enriched_movies", "enriched_series"):
-        (part,) = (tmp_path / "metadata" / name).glob("part-*.csv")
+        (part,) = (last_run(tmp_path / "metadata") / name).glob("part-*.csv")
         assert part.read_text().strip().split(",") == runs[0].rows.columns
 
 
@@ -145,7 +148,7 @@ def test_documents_need_no_enrichment_and_may_come_bundled(spark, tables, tmp_pa
 
 def test_a_failed_import_ends_the_command_before_the_enrichment(spark, tables, tmp_path):
     assert main(["run", "--tables", tables, "--output", str(tmp_path), "--preset", "production"]) == 1
-    assert read_json(tmp_path / "metrics.json")["status"] == "failed"
+    assert read_json(last_run(tmp_path) / "metrics.json")["status"] == "failed"
     assert main(["run", "--tables", tables, "--output", str(tmp_path), "--mode", "enrichment_only"]) == 1
     assert not (tmp_path / "metadata").exists()
 
@@ -154,7 +157,7 @@ def test_command_line_options_override_the_preset(tmp_path, capsys):
     routes = {"import_ledger": {"primary": {"path": "/in/ledger.csv", "format": "csv"}, "backup": "/kept/ledger"}}
     (tmp_path / "routes.json").write_text(json.dumps(routes))
     options = "--preset production --no-keep-parents --strategy imdb_only --continue-on-error --dry-run"
-    assert main(["run", "--tables", "/in", "--routes", f"{tmp_path}/routes.json", "--output", "/o", *options.split()]) == 0
+    assert main(f"run --tables /in --routes {tmp_path}/routes.json --output /out {options}".split()) == 0
     shown = json.loads(capsys.readouterr().out)
     importing, enrichment = shown["settings"]["importing"], shown["settings"]["enrichment"]
     assert (importing["continue_on_error"], importing["filters"]["keep_parents"]) == (True, False)
