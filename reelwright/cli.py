@@ -1,4 +1,4 @@
-"""The command line for the batch jobs."""
+"""The command line for the batch jobs and the ready-made queries."""
 
 import argparse
 import json
@@ -10,9 +10,12 @@ from pathlib import Path
 from reelwright.plans.catalog_import import ValidationFailed
 from reelwright.plans.providers import CatalogProvider, TitleListProvider, run_providers
 from reelwright.plans.workflow import MODES, Workflow
-from reelwright.runtime.run_log import current_run
+from reelwright.queries import available_queries
+from reelwright.runtime.run_log import current_run, logged_run
 from reelwright.runtime.session import session_builder
+from reelwright.runtime.staging import materialize
 from reelwright.settings import PRESETS, STRATEGIES, Preset, SecondProviderSettings
+from reelwright.sinks.files import export_formats
 from reelwright.sources.routing import Location, Route, table_routes
 
 
@@ -28,8 +31,9 @@ def _parser() -> argparse.ArgumentParser:
         common.add_argument(f"--{name}", action=switch, help="overrides the preset")
 
     parser = argparse.ArgumentParser(prog="reelwright", description="Import, enrich and match video catalogs.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(required=True)
     run = commands.add_parser("run", parents=[common], help="run the main provider's jobs")
+    run.set_defaults(handler=_run_workflow)
     run.add_argument("--mode", choices=MODES, default="complete")
     run.add_argument("--resume", action="store_true", help="reuse the stages that are finished")
     run.add_argument("--strategy", choices=STRATEGIES)
@@ -39,9 +43,18 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(f"--{name}", action=switch, help="overrides the preset")
 
     providers = commands.add_parser("providers", parents=[common], help="import several providers at once")
+    providers.set_defaults(handler=_run_providers)
     providers.add_argument("names", nargs="+", choices=["main", "second"])
     providers.add_argument("--min-rating", type=float, help="lowest rating of the second provider's titles")
     providers.add_argument("--exclude-kids", action=switch, help="leave out the second provider's titles for kids")
+
+    query = commands.add_parser("query", help="write the result of a ready-made query")
+    query.add_argument("name", choices=available_queries(), metavar="name", help="see the command 'queries'")
+    query.add_argument("--tables", required=True, help="folder with one <source>.parquet per source")
+    query.add_argument("--output", required=True, help="folder for the result")
+    query.add_argument("--formats", nargs="+", default=["parquet"], help="any of parquet, json and csv")
+    query.set_defaults(handler=_run_query)
+    commands.add_parser("queries", help="list the ready-made queries").set_defaults(handler=_list_queries)
     return parser
 
 
@@ -63,43 +76,60 @@ def _routes(options: argparse.Namespace) -> dict[str, Route]:
     for name, route in described.items():
         fallback = Location(**route["fallback"]) if "fallback" in route else None
         routes[name] = Route(Location(**route["primary"]), fallback, route.get("backup"))
+    if not routes:
+        raise ValueError("say where the sources are, with --tables or --routes")
     return routes
 
 
-def _run_providers(options: argparse.Namespace, routes: dict[str, Route], settings: Preset) -> int:
+def _run_workflow(options: argparse.Namespace) -> int:
+    workflow = Workflow(session_builder().getOrCreate(), _routes(options), options.output, _settings(options))
+    try:
+        finished = workflow.run(options.mode, options.resume)
+    except (ValidationFailed, FileNotFoundError):
+        # The run has logged the reason.
+        return 1
+    for stage in finished:
+        print(f"{stage}: {current_run(workflow.spark, workflow.folder(stage)).folder}")
+    return 0
+
+
+def _run_providers(options: argparse.Namespace) -> int:
+    routes = _routes(options)
     known = {
-        "main": CatalogProvider(routes, settings.importing),
+        "main": CatalogProvider(routes, _settings(options).importing),
         "second": TitleListProvider(routes, _overridden(SecondProviderSettings(), options)),
     }
-    spark = session_builder().getOrCreate()
-    statuses = run_providers(spark, [known[name] for name in options.names], options.output)
+    statuses = run_providers(session_builder().getOrCreate(), [known[name] for name in options.names], options.output)
     statuses.show(truncate=False)
     return 0 if statuses.where("status = 'failed'").isEmpty() else 1
 
 
+def _run_query(options: argparse.Namespace) -> int:
+    spark = session_builder().getOrCreate()
+    with logged_run(spark, options.output) as log:
+        result = materialize(available_queries()[options.name](spark, options.tables), options.name)
+        paths = export_formats(result, options.name, options.formats, log)
+    print(*paths.values(), sep="\n")
+    return 0
+
+
+def _list_queries(_: argparse.Namespace) -> int:
+    for name, query in sorted(available_queries().items()):
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+    return 0
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    try:
-        routes, settings = _routes(options), _settings(options)
-    except (OSError, ValueError) as mistake:
-        parser.error(str(mistake))
-    if not routes:
-        parser.error("say where the sources are, with --tables or --routes")
-    if options.dry_run:
-        print(json.dumps({"routes": routes, "settings": settings}, default=asdict, ensure_ascii=False, indent=2))
-        return 0
-    if options.command == "providers":
-        return _run_providers(options, routes, settings)
-
-    workflow = Workflow(session_builder().getOrCreate(), routes, options.output, settings)
-    try:
-        finished = workflow.run(options.mode, options.resume)
-    except (ValidationFailed, FileNotFoundError):
-        # The run has logged the reason.
-        return 1
-    for stage in finished:
-        print(f"{stage}: {current_run(workflow.spark, workflow.folder(stage)).folder}")
-    return 0
+    if "preset" in options:
+        try:
+            job = {"routes": _routes(options), "settings": _settings(options)}
+        except (OSError, ValueError) as mistake:
+            parser.error(str(mistake))
+        if options.dry_run:
+            print(json.dumps(job, default=asdict, ensure_ascii=False, indent=2))
+            return 0
+    return options.handler(options)

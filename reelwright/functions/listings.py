@@ -11,17 +11,17 @@ MOVIE_TYPE, SERIES_TYPE = "movie", "serie"
 
 def is_movie() -> Column:
     """The listing is a movie. Every other type, null included, is treated as part of a series."""
-    return F.col("type").eqNullSafe(MOVIE_TYPE)
+    return F.expr(f"type <=> '{MOVIE_TYPE}'")
 
 
 def has_known_type() -> Column:
     """The listing has one of the provider's two types."""
-    return is_movie() | F.col("type").eqNullSafe(SERIES_TYPE)
+    return F.expr(f"type <=> '{MOVIE_TYPE}' OR type <=> '{SERIES_TYPE}'")
 
 
 def is_parent() -> Column:
     """The listing is a series' own row."""
-    return F.col("serial_is_parent").eqNullSafe("yes")
+    return F.expr("serial_is_parent <=> 'yes'")
 
 
 def is_work() -> Column:

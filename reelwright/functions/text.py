@@ -56,7 +56,8 @@ def words(text: Column | str, min_length: int = 1) -> Column:
 
 def null_if_in(text: Column | str, markers: tuple[str, ...]) -> Column:
     """Replace exactly these values by null."""
-    return F.when(~as_column(text).isin(*markers), as_column(text))
+    text = as_column(text)
+    return F.when(~text.isin(*markers), text)
 
 
 def is_present(text: Column | str, markers: tuple[str, ...] = NAN_MARKERS) -> Column:

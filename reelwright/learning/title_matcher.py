@@ -102,15 +102,17 @@ def train_title_matcher(movies: DataFrame, candidates: DataFrame) -> CrossFitted
 
 
 def predict_ids(movies: DataFrame, candidates: DataFrame, model: CrossFittedModel) -> DataFrame:
-    """Give each movie its likeliest ``predicted_id`` with its ``probability``, beside the ``rule_id``."""
+    """Give each movie its ``predicted_id`` and that pick's ``probability``, beside the ``rule_id``.
+
+    The model overrules the fixed rule only for a candidate that it holds more likely right than wrong.
+    """
     if model.models:
-        scored = model.transform(candidates, labelled=F.lit(True))
-        scored = scored.withColumn("doubt", F.when(F.isnotnull("prediction"), vector_to_array(F.col("probability"))[0]))
+        doubt = F.when(F.isnotnull("prediction"), vector_to_array(F.col("probability"))[0])
+        scored = model.transform(candidates, labelled=F.lit(True)).withColumn("doubt", doubt)
     else:
         scored = candidates.withColumn("doubt", F.lit(None).cast("double"))
-    picks = scored.groupBy("query_key", "rule_id").agg(
-        F.min(F.when(F.isnotnull("doubt"), F.struct("doubt", "id"))).alias("pick")
-    )
+    preference = F.struct(F.expr("doubt >= 0.5 AND NOT id <=> rule_id"), "doubt", "id")
+    picks = scored.groupBy("query_key", "rule_id").agg(F.min(F.when(F.isnotnull("doubt"), preference)).alias("pick"))
     return lookup(movies, picks, ["query_key"]).selectExpr(
         "row_no", "label_id", "pick.id AS predicted_id", "1 - pick.doubt AS probability", "rule_id"
     )

@@ -5,9 +5,9 @@ pieces are then equi-joined with the whole needles. Needles that begin alike sha
 so the work per haystack is bounded by its own length, however many needles or copies there are.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.keyed import lookup
@@ -18,11 +18,6 @@ ANCHOR_WIDTH = 8
 _SHORT_ANCHORS = 4096
 
 
-def every_position(haystack: Column, width: int) -> Column:
-    """All places, from 1, at which ``width`` code points of the haystack begin."""
-    return F.sequence(F.lit(1), F.length(haystack) - (width - 1))
-
-
 def _fingerprint(scope: Sequence[str]) -> str:
     """One of 64 bits, chosen by the needle. OR-ed over needles, it rules out most pieces before a shuffle."""
     return f"shiftleft(1L, hash({', '.join(['needle', *scope])}) & 63)"
@@ -47,30 +42,32 @@ def _short_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequen
     return places.join(shapes, "_anchor", "left")
 
 
-def _long_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str], starts: Column) -> DataFrame:
+def _long_needle_places(
+    needles: DataFrame, haystacks: DataFrame, scope: Sequence[str], word_starts_only: bool
+) -> DataFrame:
     long = needles.where(f"length(needle) >= {ANCHOR_WIDTH}")
-    places = (
-        haystacks.where(f"length(haystack) >= {ANCHOR_WIDTH}")
-        .withColumn("_start", F.explode(starts))
-        .withColumn("_anchor", F.expr(f"hash(substring(haystack, _start, {ANCHOR_WIDTH}))"))
+    places = haystacks.where(f"length(haystack) >= {ANCHOR_WIDTH}").selectExpr(
+        "*", f"explode(sequence(1, length(haystack) - {ANCHOR_WIDTH - 1})) AS _start"
     )
-    return lookup(places, _shapes(long, scope, f"hash(left(needle, {ANCHOR_WIDTH}))"), ["_anchor"])
+    if word_starts_only:
+        places = places.where(r"_start <= 2 OR substring(haystack, _start - 1, 1) NOT RLIKE r'[\p{L}\p{N}]'")
+    anchored = places.selectExpr("*", f"xxhash64(substring(haystack, _start, {ANCHOR_WIDTH})) AS _anchor")
+    return lookup(anchored, _shapes(long, scope, f"xxhash64(left(needle, {ANCHOR_WIDTH}))"), ["_anchor"])
 
 
 def containment_join(
-    needles: DataFrame,
-    haystacks: DataFrame,
-    scope: Sequence[str] = (),
-    starts: Callable[[Column, int], Column] = every_position,
+    needles: DataFrame, haystacks: DataFrame, scope: Sequence[str] = (), word_starts_only: bool = False
 ) -> DataFrame:
     """Return each row of ``haystacks`` with every ``needle`` that its column ``haystack`` contains.
 
     ``needles`` has one row per ``scope`` and ``needle``; texts are only compared within a scope. Empty
-    and null texts match nothing. A pair may be returned more than once. ``starts`` can narrow down
-    where in a haystack the longer needles are sought, at the price of missing those that begin elsewhere.
+    and null texts match nothing. A pair may be returned more than once.
+
+    With ``word_starts_only`` the longer needles are sought only where a word of the haystack begins, or
+    at its second code point. That joins a row per word instead of one per letter, and misses the rest.
     """
     places = _short_needle_places(needles, haystacks, scope).unionByName(
-        _long_needle_places(needles, haystacks, scope, starts(F.col("haystack"), ANCHOR_WIDTH))
+        _long_needle_places(needles, haystacks, scope, word_starts_only)
     )
     # Places without a shape drop out here rather than in an inner join, where Spark, which underestimates
     # the size of exploded rows, might broadcast them.

@@ -5,8 +5,6 @@ Queries are frames with ``content_type`` and ``query_key``, a title in the form
 titles first, so a stock title that a third of all rows share is compared once.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from reelwright.functions.listings import listing_content_type
 from reelwright.functions.scoring import content_type_of
 from reelwright.functions.similarity import CONTAINED, SEARCH_WORD_LENGTH, Threshold, key_similarity
 from reelwright.functions.text import is_present, title_key, words
-from reelwright.operators.containment import containment_join, every_position
+from reelwright.operators.containment import containment_join
 from reelwright.operators.keyed import aggregate_by, first_per_key, lookup, top_per_key, union_all
 from reelwright.operators.word_overlap import long_title_pairs, ordinary_title_pairs
 from reelwright.runtime.staging import materialize
@@ -57,11 +55,11 @@ def _distinct_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
     return materialize(titles.withColumn("words", F.sort_array(words("key", SEARCH_WORD_LENGTH))), "titles")
 
 
-def _containing_pairs(titles: DataFrame, starts: Callable[[Column, int], Column]) -> DataFrame:
+def _containing_pairs(titles: DataFrame, word_starts_only: bool) -> DataFrame:
     """Pair queries and index titles of which either contains the other, in one pass for both directions."""
     needles = titles.selectExpr("content_type", "NOT is_query AS in_query", "key AS needle")
     haystacks = titles.selectExpr("content_type", "is_query AS in_query", "key AS haystack")
-    return containment_join(needles, haystacks, ["content_type", "in_query"], starts).selectExpr(
+    return containment_join(needles, haystacks, ["content_type", "in_query"], word_starts_only).selectExpr(
         "content_type",
         "if(in_query, haystack, needle) AS query_key",
         "if(in_query, needle, haystack) AS entry_key",
@@ -73,16 +71,19 @@ def similar_titles(
     entries: DataFrame,
     threshold: Threshold = Threshold(),
     best: int | None = None,
-    starts: Callable[[Column, int], Column] = every_position,
+    approximate: bool = False,
 ) -> DataFrame:
     """Pair each query with the index titles that are similar enough.
 
     A row has the query, the ``entry_key``, that title's first ``entry`` and the ``similarity``; rows may
     repeat. With ``best``, titles that can't be among a query's best so many may be left out.
+
+    An ``approximate`` search shuffles far fewer rows. It overlooks only a title that begins deep inside a
+    word of the other and shares too few whole words with it.
     """
     titles = _distinct_titles(queries, entries)
     if threshold.admits(CONTAINED):
-        literal = _containing_pairs(titles, starts)
+        literal = _containing_pairs(titles, word_starts_only=approximate)
     else:
         literal = titles.where("is_query").selectExpr("content_type", "key AS query_key", "key AS entry_key")
     pairs = union_all([literal, ordinary_title_pairs(titles, threshold, best), long_title_pairs(titles, threshold)])
@@ -97,16 +98,13 @@ def _closest_first() -> Column:
 
 
 def best_matches(
-    queries: DataFrame,
-    entries: DataFrame,
-    threshold: Threshold = Threshold(),
-    starts: Callable[[Column, int], Column] = every_position,
+    queries: DataFrame, entries: DataFrame, threshold: Threshold = Threshold(), approximate: bool = False
 ) -> DataFrame:
     """Return the most similar ``entry`` and its ``similarity`` for each query that has a match.
 
     Ties go to the smallest id.
     """
-    pairs = similar_titles(queries, entries, threshold, best=1, starts=starts)
+    pairs = similar_titles(queries, entries, threshold, best=1, approximate=approximate)
     return first_per_key(pairs.drop("entry_key"), QUERY, _closest_first())
 
 
@@ -129,16 +127,3 @@ def best_matches_with_ties(queries: DataFrame, entries: DataFrame, threshold: Th
             F.expr("count(*) = 2 AND min(similarity) = max(similarity)").alias("tied"),
         )
     )
-
-
-def word_starts(haystack: Column, width: int) -> Column:
-    """The places at which a word of the haystack begins, and its second code point.
-
-    With these as ``starts`` a search shuffles a fifth of the rows. It overlooks only a title that
-    begins deep inside a word of the other and shares too few whole words with it.
-    """
-    runs = F.regexp_extract_all(haystack, F.lit(r"(?s)[\p{L}\p{N}]*+.?"), 0)
-    starts = F.aggregate(
-        runs, F.lit([1]), lambda found, run: F.array_append(found, F.element_at(found, -1) + F.length(run))
-    )
-    return F.filter(F.array_union(starts, F.lit([2])), lambda start: start + (width - 1) <= F.length(haystack))

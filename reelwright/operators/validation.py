@@ -14,13 +14,16 @@ from reelwright.runtime.staging import small_frame
 from reelwright.schemas import IMPORT_FIELDS, MOVIE_CODE, SERIES_CODE
 from reelwright.settings import ImportSettings
 
+_CATALOG = "provider_catalog"
 REQUIRED_COLUMNS = {
-    "provider_catalog": ("uid", "title", "type", "serial_is_parent"),
+    _CATALOG: ("uid", "title", "type", "serial_is_parent"),
     "import_ledger": ("uri",),
     "id_corrections": ("uid", "correct_imdb"),
     "excluded_uids": ("uid",),
 }
 REQUIRED_MATCH_VALUES = ("Id", "title", "titleEn", "url", "type", "imdbId")
+# Some of a rule's violations, and the odd type behind them if there is one.
+_FINDING = "dataset string, rule string, violations bigint, odd string"
 
 
 @dataclass(frozen=True)
@@ -51,52 +54,22 @@ def _checkable(rules: Mapping[str, Rule], frame: DataFrame) -> dict[str, Column]
     return {name: F.count_if(rule.broken) for name, rule in rules.items() if set(rule.needs) <= set(frame.columns)}
 
 
-def _count_violations(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    """Evaluate all counts in one pass; return a row of ``rule``, ``checked_rows`` and ``violations`` each."""
-    totals = frame.agg(F.count("*").alias("checked_rows"), *[count.alias(name) for name, count in counts.items()])
-    return totals.unpivot("checked_rows", list(counts), "rule", "violations")
+def _uid_findings(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the null and the repeated uids of all sources in one shuffle."""
+    uids = union_all([rows.selectExpr(f"'{name}' AS dataset", "string(uid) AS uid") for name, rows in sources.items()])
+    per_uid = "stack(2, 'null_uid', if(uid IS NULL, count, 0), 'duplicate_uid', count - 1) AS (rule, violations)"
+    return uids.groupBy("dataset", "uid").count().selectExpr("dataset", per_uid)
 
 
-def _source_findings(name: str, frame: DataFrame, link_host: str) -> DataFrame:
-    absent = [column for column in REQUIRED_COLUMNS[name] if column not in frame.columns]
-    findings = [
-        small_frame(
-            frame.sparkSession,
-            [("required_columns", len(absent), None)],
-            "rule string, violations bigint, detail string",
-        )
-    ]
-    if "uid" in frame.columns:
-        per_uid = {
-            "null_uid": F.expr("coalesce(sum(count) FILTER (WHERE uid IS NULL), 0)"),
-            "duplicate_uid": F.expr("coalesce(sum(count - 1), 0)"),
-        }
-        findings.append(_count_violations(frame.groupBy("uid").count(), per_uid))
-    if name == "provider_catalog":
-        findings.extend(_listing_findings(frame, link_host))
-    return union_all(findings).select(F.lit(name).alias("dataset"), "rule", "violations", "detail")
-
-
-def _listing_findings(catalog: DataFrame, link_host: str) -> list[DataFrame]:
-    """Count per type first: the same pass then yields the list of offending types."""
-    rules = {name: rule for name, rule in listing_rules(link_host).items() if name != "null_uid"}
-    counts = _checkable(rules, catalog)
-    if not counts:
-        return []
+def _listing_findings(catalog: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """Count the violations per offending type, so that the same pass yields the list of those types."""
     odd_type = F.when(~has_known_type(), F.col("type")) if "invalid_type" in counts else F.lit(None)
-    per_type = catalog.groupBy(odd_type.cast("string").alias("odd_type")).agg(
-        *[count.alias(name) for name, count in counts.items()]
+    return (
+        catalog.groupBy(odd_type.cast("string").alias("odd"))
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .unpivot("odd", None, "rule", "violations")
+        .selectExpr(f"'{_CATALOG}' AS dataset", "rule", "violations", "if(rule = 'invalid_type', odd, NULL) AS odd")
     )
-    odd_types = F.when(F.count("odd_type") > 0, F.array_join(F.array_sort(F.collect_list("odd_type")), ","))
-    totals = per_type.agg(
-        odd_types.alias("odd_types"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
-    )
-    detail = F.when(F.col("rule") == "invalid_type", F.col("odd_types"))
-    return [totals.unpivot("odd_types", list(counts), "rule", "violations").withColumn("detail", detail)]
-
-
-def _passed() -> Column:
-    return (F.col("violations") == 0).alias("passed")
 
 
 def validate_sources(sources: Mapping[str, DataFrame], link_host: str = ImportSettings.link_host) -> DataFrame:
@@ -104,13 +77,41 @@ def validate_sources(sources: Mapping[str, DataFrame], link_host: str = ImportSe
 
     An absent column is itself a violation; the rules that need it are left out.
     """
-    findings = [_source_findings(name, sources[name], link_host) for name in REQUIRED_COLUMNS if name in sources]
-    return union_all(findings).select("dataset", "rule", "violations", _passed(), "detail")
+    checked = {name: rows for name, rows in sources.items() if name in REQUIRED_COLUMNS}
+    with_uid = {name: rows for name, rows in checked.items() if "uid" in rows.columns}
+    rules = {name: rule for name, rule in listing_rules(link_host).items() if name != "null_uid"}
+    listing_counts = _checkable(rules, checked[_CATALOG]) if _CATALOG in checked else {}
+
+    # Every rule starts with a row, so that an empty source is reported too.
+    starts = [
+        *[(name, "required_columns", len({*REQUIRED_COLUMNS[name]} - {*checked[name].columns})) for name in checked],
+        *[(name, rule, 0) for name in with_uid for rule in ("null_uid", "duplicate_uid")],
+        *[(_CATALOG, rule, 0) for rule in listing_counts],
+    ]
+    spark = next(iter(sources.values())).sparkSession
+    findings = [
+        small_frame(spark, [(*row, None) for row in starts], _FINDING),
+        *([_uid_findings(with_uid)] if with_uid else []),
+        *([_listing_findings(checked[_CATALOG], listing_counts)] if listing_counts else []),
+    ]
+    return (
+        union_all(findings)
+        .groupBy("dataset", "rule")
+        .agg(
+            F.expr("sum(violations) AS violations"),
+            F.expr("sum(violations) = 0 AS passed"),
+            F.expr("listagg(odd, ',') WITHIN GROUP (ORDER BY odd) AS detail"),
+        )
+    )
 
 
 def _output_report(dataset: str, frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    findings = _count_violations(frame, counts)
-    return findings.select(F.lit(dataset).alias("dataset"), "rule", "checked_rows", "violations", _passed())
+    """Evaluate all counts in one pass and return a row for each."""
+    return (
+        frame.agg(F.count("*").alias("checked_rows"), *[count.alias(name) for name, count in counts.items()])
+        .unpivot("checked_rows", None, "rule", "violations")
+        .selectExpr(f"'{dataset}' AS dataset", "rule", "checked_rows", "violations", "violations = 0 AS passed")
+    )
 
 
 def validate_import_rows(rows: DataFrame) -> DataFrame:

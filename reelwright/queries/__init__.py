@@ -4,3 +4,19 @@ Every query takes ``(spark, tables_dir)`` and returns a DataFrame. A query that
 write into a fresh scratch folder; call the job itself to choose the folder and the settings. The
 ``*_sql`` module beside each query module states the same results as plain DuckDB SQL.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def available_queries() -> dict[str, Callable]:
+    """Return the queries of all modules by name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.") if "sql" not in module.name]
+    return {
+        name: query
+        for module in map(importlib.import_module, names)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

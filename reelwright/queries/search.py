@@ -9,14 +9,7 @@ from reelwright.learning.confidence import search_accuracy
 from reelwright.operators.assignment import assign_one_to_one
 from reelwright.operators.edit_distance import nearest_titles
 from reelwright.operators.keyed import lookup
-from reelwright.operators.title_search import (
-    QUERY,
-    best_matches,
-    english_titles,
-    searchable_entries,
-    top_matches,
-    word_starts,
-)
+from reelwright.operators.title_search import QUERY, best_matches, english_titles, searchable_entries, top_matches
 from reelwright.sources.tables import read_table
 
 # In a shorter title, two edits make another word rather than a typo.
@@ -43,7 +36,7 @@ def title_search_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_title_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A cheaper :func:`title_search_match` that seeks contained titles only where a word begins."""
     catalog, entries = _catalog_and_entries(spark, tables_dir)
-    matches = best_matches(english_titles(catalog), entries, starts=word_starts)
+    matches = best_matches(english_titles(catalog), entries, approximate=True)
     matched = lookup(_distinct_titles(catalog), matches, QUERY)
     return matched.selectExpr("title_en", "content_type", "entry.id AS match_id", "similarity")
 

@@ -14,6 +14,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwright import __version__
 from reelwright.runtime.staging import small_frame
 from reelwright.runtime.storage import Storage
 
@@ -130,6 +131,7 @@ class RunLog:
         ended_at = now()
         return {
             "provider": self.provider,
+            "library_version": __version__,
             "status": self.status,
             "started_at": self.started_at,
             "ended_at": ended_at,

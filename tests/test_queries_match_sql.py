@@ -1,25 +1,21 @@
 """Every query that has SQL returns exactly what that SQL returns, on the sample and on awkward tables."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from reelwright import queries
+from reelwright.queries import available_queries
 from tests.support import assert_matches_sql
 
 
 def _queries_with_sql() -> dict[str, tuple]:
     pairs = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
-            statements = importlib.import_module(module.name)
-            code = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(code).items():
-                if getattr(query, "__module__", None) == code.__name__ and not name.startswith("_"):
-                    if hasattr(statements, name.upper()):
-                        pairs[name] = query, getattr(statements, name.upper())
+    for name, query in available_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            pairs[name] = query, sql
     return pairs
 
 

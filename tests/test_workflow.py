@@ -164,3 +164,11 @@ def test_command_line_options_override_the_preset(tmp_path, capsys):
     assert (enrichment["strategy"], enrichment["threshold"]) == ("imdb_only", 0.8)
     assert shown["routes"]["import_ledger"]["backup"] == "/kept/ledger"
     assert shown["routes"]["content_db"]["primary"]["path"] == "/in/content_db.parquet"
+
+
+def test_queries_and_providers_run_from_the_command_line(spark, tables, tmp_path, capsys):
+    assert main(f"query conform_movies --tables {tables} --output {tmp_path}/movies --formats csv".split()) == 0
+    assert len(read_csv_parts(capsys.readouterr().out.strip())) == 6
+    assert main(f"providers second --tables {tables} --output {tmp_path}/all --exclude-kids".split()) == 0
+    assert values(spark.read.parquet(f"{last_run(tmp_path / 'all')}/combined"), "title") == ["A", "C"]
+    assert main(["queries"]) == 0 and "conform_movies: All movies" in capsys.readouterr().out
