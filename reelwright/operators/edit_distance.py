@@ -2,19 +2,23 @@
 
 Two edits touch at most two of a title's five segments, so the other three stand unchanged in the
 mistyped title, at most shifted. Both sides are joined on those three, which make up more than half of
-the title, and the few pairs that meet are measured.
+the title, and the few pairs that meet are measured. Where many titles have the same three segments, as the
+numbered parts of one franchise do, they must also agree in the rest once two code points are deleted.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.keyed import aggregate_by, spread
+from reelwright.operators.keyed import aggregate_by, lookup, spread
 from reelwright.operators.title_search import ENTRY_TITLE, QUERY
+from reelwright.runtime.staging import materialize
 
 MAX_DISTANCE = 2
 _SEGMENTS = 5
+# More index titles than this with one signature are a crowd.
+_CROWD = 32
 
 
 def _layouts(length_changes: tuple[int, ...]) -> list[tuple[int, int, int, int]]:
@@ -27,22 +31,48 @@ def _layouts(length_changes: tuple[int, ...]) -> list[tuple[int, int, int, int]]
 
 
 def _with_signatures(titles: DataFrame, key: str, length_changes: tuple[int, ...]) -> DataFrame:
-    """Give each title a row per layout, with a hash of what the unedited segments would be."""
+    """Give each title a row per layout, with a ``signature`` of the three segments taken to be unedited.
+
+    The ``rest`` is the text from the first edited segment to the end of the second.
+    """
     layouts = ", ".join(f"struct{layout}" for layout in _layouts(length_changes))
     size = f"(length({key}) - first_gain - second_gain)"
 
-    def edge(segment: str) -> str:
-        return f"int(({segment}) * {size} div {_SEGMENTS})"
+    def edge(segment: str, shift: str = "0") -> str:
+        return f"(int(({segment}) * {size} div {_SEGMENTS}) + {shift})"
+
+    edges = [
+        "0",
+        edge("first"),
+        edge("first + 1", "first_gain"),
+        edge("second", "first_gain"),
+        edge("second + 1", "first_gain + second_gain"),
+        f"length({key})",
+    ]
+    before, _, between, _, after = (f"substring({key}, {start} + 1, {end} - {start})" for start, end in pairwise(edges))
+    return titles.selectExpr("*", f"inline(array({layouts})) AS (first, second, first_gain, second_gain)").selectExpr(
+        *titles.columns,
+        f"xxhash64(content_type, {size}, first, second, {before}, {between}, {after}) AS signature",
+        f"substring({key}, {edges[1]} + 1, {edges[4]} - {edges[1]}) AS rest",
+    )
+
 
-    before = f"substring({key}, 1, {edge('first')})"
-    between = f"substring({key}, {edge('first + 1')} + first_gain + 1, {edge('second')} - {edge('first + 1')})"
-    after = f"substring({key}, {edge('second + 1')} + first_gain + second_gain + 1)"
-    laid_out = titles.selectExpr("*", f"inline(array({layouts})) AS (first, second, first_gain, second_gain)")
-    signature = f"xxhash64(content_type, {size}, first, second, {before}, {between}, {after}) AS signature"
-    return laid_out.selectExpr(*titles.columns, signature)
+def _told_apart(signed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Split each crowded signature by what is left of the ``rest`` without up to two of its code points.
+
+    Two texts at most two edits apart always have such a remainder in common.
+    """
+    remainders = """array_distinct(flatten(transform(sequence(1, length(rest) + 1), i ->
+        transform(sequence(i, length(rest) + 1), j -> overlay(overlay(rest, '', i, 1), '', j, 1)))))"""
+    return (
+        lookup(signed, crowded, ["signature"])
+        .selectExpr("*", f"explode(if(count IS NULL, array(''), {remainders})) AS remainder")
+        .withColumn("signature", F.xxhash64("signature", "remainder"))
+        .drop("count", "remainder")
+    )
 
 
-def titles_within_distance(queries: DataFrame, entries: DataFrame) -> DataFrame:
+def titles_within_distance(queries: DataFrame, entries: DataFrame, crowd: int = _CROWD) -> DataFrame:
     """Pair each query with the index titles at an edit ``distance`` of at most two.
 
     A row also has the ``entry_key``, that title's first ``entry`` and the number of its ``entries``.
@@ -50,12 +80,15 @@ def titles_within_distance(queries: DataFrame, entries: DataFrame) -> DataFrame:
     index_titles = aggregate_by(entries, ENTRY_TITLE, F.min("entry").alias("entry"), F.count("*").alias("entries"))
     mistyped = _with_signatures(spread(queries.select(*QUERY).distinct()), "query_key", (-1, 0, 1))
     originals = _with_signatures(index_titles, "entry_key", (0,))
+    crowded = materialize(originals.groupBy("signature").count().where(f"count > {crowd}"), "crowded-signatures")
+    if not crowded.isEmpty():
+        mistyped, originals = _told_apart(mistyped, crowded), _told_apart(originals, crowded)
     return (
         # Both sides are exploded, so their estimated sizes are no ground for a broadcast.
         mistyped.join(originals.hint("merge"), ["signature", "content_type"])
         .withColumn("distance", F.levenshtein("query_key", "entry_key", MAX_DISTANCE))
         .where("distance >= 0")
-        .drop("signature")
+        .drop("signature", "rest")
         .distinct()
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.listings import is_parent
 from reelwright.operators import conform, enrichment, metadata, reports
 from reelwright.operators.enrichment import CONFIDENCE_COLUMNS, METADATA_QUALITY_COLUMNS, OUTCOME_COLUMNS
+from reelwright.operators.keyed import union_all
 from reelwright.operators.translations import usable_translations
 from reelwright.plans.enrichment import run_metadata_enrichment, write_quality_report, write_summary
 from reelwright.plans.workflow import Workflow, delivery_report
@@ -134,7 +135,7 @@ def lookup_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched movies and series as a reader of the delivered CSV files gets them."""
-    folder, sources = scratch_folder(spark, "metadata"), read_metadata_sources(spark, tables_dir)
-    schema = run_metadata_enrichment(imported_titles(spark, tables_dir), sources, folder).rows.schema
-    movies, series = (read_csv(spark, f"{folder}/enriched_{name}", schema) for name in ("movies", "series"))
-    return movies.union(series)
+    rows, sources = imported_titles(spark, tables_dir), read_metadata_sources(spark, tables_dir)
+    run = run_metadata_enrichment(rows, sources, scratch_folder(spark, "metadata"))
+    paths = [run.log.path(name) for name in ("enriched_movies", "enriched_series")]
+    return union_all([read_csv(spark, path, run.rows.schema) for path in paths])

@@ -2,7 +2,8 @@
 
 Every run writes into a new subfolder ``run-<number>`` of the job's output folder and ends by publishing
 its ``metrics.json`` there. The job's outputs are those of its newest completed run. So a rerun replaces all
-of them at one stroke, a failed or killed run replaces nothing, and no job ever deletes a file.
+of them at one stroke, a failed or killed run replaces nothing, and no job ever deletes a file. An output
+folder takes one run at a time.
 """
 
 import logging

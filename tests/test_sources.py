@@ -92,6 +92,14 @@ def test_the_newest_landed_file_is_read_with_declared_types(spark, tmp_path):
     assert values(source.rows, *source.rows.columns) == [(1, "007", "a\nb", 3), (2, "1e3", None, 4)]
 
 
+def test_rows_are_numbered_in_file_order_across_files_and_blocks(spark, tmp_path):
+    for name, numbers in {"a.json": range(0, 20), "b.json": range(20, 300)}.items():
+        (tmp_path / name).write_text("".join(f'{{"uid": "u{number}"}}\n' for number in numbers))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        source = extract_source(spark, "id_corrections", Route(Location(str(tmp_path), "json")), RunLog())
+    assert values(source.rows, "row_no", "uid") == [(number + 1, f"u{number}") for number in range(300)]
+
+
 def test_the_backup_follows_good_pulls_and_survives_bad_ones(spark, tmp_path):
     download, log = tmp_path / "import_ledger.parquet", RunLog()
     route = Route(Location(str(download)), backup=f"{tmp_path}/backup")

@@ -110,7 +110,8 @@ def test_a_family_of_look_alikes_is_not_paired_all_with_all(spark):
     assert values(pairs.groupBy("entry.id").count(), "id", "count") == [("tt0", 2000)]
 
 
-def test_titles_within_two_edits(spark):
+@pytest.mark.parametrize("crowd", [0, 1, 1000])
+def test_titles_within_two_edits(spark, crowd):
     chance = random.Random(6)
     offered = {"".join(chance.choices("abé🎬", k=chance.randint(1, 24))) for _ in range(120)}
     asked = set()
@@ -121,7 +122,7 @@ def test_titles_within_two_edits(spark):
         asked.add(title)
     near = [(q, e) for q in asked for e in offered if abs(len(q) - len(e)) <= 2]
     expected = sorted((q, e, distance) for q, e in near if (distance := edit_distance(q, e)) <= 2)
-    found = titles_within_distance(as_queries(spark, asked), as_entries(spark, numbered(sorted(offered))))
+    found = titles_within_distance(as_queries(spark, asked), as_entries(spark, numbered(sorted(offered))), crowd)
     assert values(found, "query_key", "entry_key", "distance") == expected
 
 
