@@ -1,6 +1,6 @@
 """Business rules and switches of the jobs, with their defaults."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Title phrases that mark extras rather than works: versions for deaf and for blind viewers,
 # soundtrack, music album, behind the scenes, and "coming up" previews.
@@ -42,13 +42,17 @@ class ImportFormat:
 
 @dataclass(frozen=True)
 class ImportSettings:
-    """One catalog import. Without ``continue_on_error``, any validation finding stops the run."""
+    """One catalog import.
+
+    Without ``continue_on_error``, a violation of any rule but the ``tolerated_rules`` stops the run.
+    """
 
     provider: str = "main"
     filters: FilterSettings = FilterSettings()
     format: ImportFormat = ImportFormat()
     validate: bool = True
     continue_on_error: bool = True
+    tolerated_rules: tuple[str, ...] = ()
     write_splits: bool = True
     link_host: str = "titles.example"
 
@@ -108,11 +112,14 @@ class Preset:
     enrichment: EnrichmentSettings = EnrichmentSettings()
 
 
+# Every movie counts as a row without a parent, so that rule can't be a reason to stop a regular run.
+_GATED = ImportSettings(continue_on_error=False, tolerated_rules=("without_parent",))
+
 PRESETS = {
     "default": Preset(),
     "development": Preset(ImportSettings(validate=False)),
-    "testing": Preset(ImportSettings(continue_on_error=False, write_splits=False)),
-    "production": Preset(ImportSettings(continue_on_error=False), EnrichmentSettings(threshold=0.8)),
+    "testing": Preset(replace(_GATED, write_splits=False)),
+    "production": Preset(_GATED, EnrichmentSettings(threshold=0.8)),
     "performance": Preset(
         ImportSettings(validate=False, write_splits=False), EnrichmentSettings(threshold=0.6)
     ),

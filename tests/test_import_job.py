@@ -9,7 +9,7 @@ from reelwright.plans.providers import CatalogProvider, TitleListProvider, run_p
 from reelwright.queries import importing, importing_sql
 from reelwright.runtime.staging import small_frame
 from reelwright.schemas import IMPORT_FIELDS
-from reelwright.settings import ImportSettings, SecondProviderSettings
+from reelwright.settings import PRESETS, ImportSettings, SecondProviderSettings
 from reelwright.sources.routing import Location, Route, table_routes
 from reelwright.sources.tables import read_import_sources, read_table
 from tests.small_catalog import episode, series, write_small_catalog
@@ -66,6 +66,12 @@ def test_clean_sources_pass_both_gates(spark, tmp_path):
     assert read_violations(spark, run.log) == {"input": 0, "output": 0}
 
 
+def test_the_production_preset_does_not_stop_for_movies(spark, tmp_path):
+    routes = table_routes(write_small_catalog(tmp_path / "in"))
+    run = run_import(spark, routes, f"{tmp_path}/out", PRESETS["production"].importing)
+    assert run.rows.count() == 6 and "without_parent (6)" in run.log.warnings[0]
+
+
 def test_absent_columns_are_reported_and_their_rules_skipped(spark):
     catalog = small_frame(spark, [("a",), (None,)], "title string")
     assert values(validate_sources({"provider_catalog": catalog}), "rule", "violations") == [

@@ -5,6 +5,7 @@ import json
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 
 from reelwright.cli import main
 from reelwright.operators.documents import DOCUMENT_SCHEMA, assemble_documents, match_rows
@@ -139,14 +140,22 @@ def test_canonical_id_precedence(spark):
 def test_documents_need_no_enrichment_and_may_come_bundled(spark, tables, tmp_path):
     documents = assemble_documents(imported_rows(spark, tables), None, None)
     bundle = {"total_records": 6, "data": [row.asDict(recursive=True) for row in documents.collect()]}
+    for document in bundle["data"]:
+        if document["provider"]["url"] == "m1":
+            document["imdb"] = {"start_year": "", "rating": "NAN", "imdb_id": "0000001"}
     (tmp_path / "bundle.json").write_text(json.dumps(bundle, indent=2))
     matched = run_match(spark, f"{tmp_path}/bundle.json", f"{tmp_path}/out", bundled=True).rows
-    assert values(matched.where("unverified"), "url") == ["e1", "e2", "m1", "m3"]
+    assert values(matched.where("unverified"), "url") == ["e1", "e2", "m3"]
+    # The same bundle, deliberately cut off.
+    (tmp_path / "cut.json").write_text(json.dumps(bundle)[:900])
+    with pytest.raises(PySparkException, match="damaged"):
+        run_match(spark, f"{tmp_path}/cut.json", f"{tmp_path}/out", bundled=True)
     with pytest.raises(FileNotFoundError):
         run_match(spark, f"{tmp_path}/missing", f"{tmp_path}/out")
 
 
-def test_a_failed_import_ends_the_command_before_the_enrichment(spark, tables, tmp_path):
+def test_a_failed_import_ends_the_command_before_the_enrichment(spark, tmp_path):
+    tables = write_small_catalog(tmp_path / "in", provider_catalog=CATALOG * 2)
     assert main(["run", "--tables", tables, "--output", str(tmp_path), "--preset", "production"]) == 1
     assert read_json(last_run(tmp_path) / "metrics.json")["status"] == "failed"
     assert main(["run", "--tables", tables, "--output", str(tmp_path), "--mode", "enrichment_only"]) == 1
