@@ -10,33 +10,32 @@ from reelwright.functions.listings import import_content_type, is_parent
 from reelwright.operators.filters import ImportSources, kept_listings, split_by_type
 from reelwright.operators.keyed import first_per_key, lookup
 from reelwright.runtime.staging import materialize
-from reelwright.schemas import MOVIE_CODE, SERIES_CODE
+from reelwright.schemas import IMPORT_FIELDS, MOVIE_CODE, SERIES_CODE
 from reelwright.settings import ImportFormat, ImportSettings, SecondProviderSettings
 
-
-def _import_columns(
-    fixed: ImportFormat, *, type_code: int, work_id: Column, title: Column, title_en: Column, imdb_id: Column
-) -> list[Column | str]:
-    return [
-        "row_no",
-        work_id.alias("id"),
-        title.alias("title"),
-        title_en.alias("titleEn"),
-        F.lit(fixed.file_name).alias("fileName"),
-        F.col("serial_episode").alias("episodeNo"),
-        F.col("serial_season").alias("seasonNo"),
-        F.lit(fixed.access_type).alias("accessType"),
-        F.lit(fixed.price).alias("price"),
-        F.lit(fixed.quality).alias("quality"),
-        F.col("uid").alias("url"),
-        F.lit(fixed.source_id).alias("sourceId"),
-        imdb_id.alias("ImdbId"),
-        F.concat(F.lit(fixed.link_prefix), "uid").alias("externalLink"),
-        F.lit(type_code).alias("type"),
-        F.col("cover_image_url").alias("cover"),
-        F.col("background_image_url").alias("backdrop"),
-        "plot",
-    ]
+# The import columns that every listing fills from its own fields.
+_COPIED = {
+    "episodeNo": "serial_episode",
+    "seasonNo": "serial_season",
+    "url": "uid",
+    "cover": "cover_image_url",
+    "backdrop": "background_image_url",
+}
+
+
+def _as_import_rows(listings: DataFrame, fixed: ImportFormat, **expressions: str | int) -> DataFrame:
+    """Project to ``row_no`` and the import columns; ``expressions`` are the SQL of those that differ by type."""
+    constants = {
+        "fileName": F.lit(fixed.file_name),
+        "accessType": F.lit(fixed.access_type),
+        "price": F.lit(fixed.price),
+        "quality": F.lit(fixed.quality),
+        "sourceId": F.lit(fixed.source_id),
+        "externalLink": F.concat(F.lit(fixed.link_prefix), "uid"),
+    }
+    sources = {**_COPIED, **expressions}
+    columns = [f"{sources.get(name, name)} AS {name}" for name in IMPORT_FIELDS]
+    return listings.withColumns(constants).selectExpr("row_no", *columns)
 
 
 def conform_movies(movies: DataFrame, corrections: DataFrame, fixed: ImportFormat = ImportFormat()) -> DataFrame:
@@ -48,15 +47,14 @@ def conform_movies(movies: DataFrame, corrections: DataFrame, fixed: ImportForma
     by_uid = F.lower("uid").alias("folded_uid")
     corrected = corrections.select(by_uid, "row_no", link_id("correct_imdb").alias("corrected_id"))
     corrected = first_per_key(corrected, ["folded_uid"]).drop("row_no")
-    return lookup(movies.select("*", by_uid), corrected, ["folded_uid"]).select(
-        _import_columns(
-            fixed,
-            type_code=MOVIE_CODE,
-            work_id=F.col("uid"),
-            title=F.col("title"),
-            title_en=F.col("title_en"),
-            imdb_id=F.coalesce("corrected_id", link_id("imdb_url")),
-        )
+    linked = movies.select("*", by_uid, link_id("imdb_url").alias("linked_id"))
+    return _as_import_rows(
+        lookup(linked, corrected, ["folded_uid"]),
+        fixed,
+        id="uid",
+        titleEn="title_en",
+        ImdbId="coalesce(corrected_id, linked_id)",
+        type=MOVIE_CODE,
     )
 
 
@@ -91,16 +89,14 @@ def conform_episodes(
     Parents are sought among ``series`` only; an episode without one keeps its own titles. The external
     id comes from the parent's correction or else the parent's link, never from the episode's link.
     """
-    has_parent = F.isnotnull("parent")
-    return lookup(_episodes(series), _series_facts(series, corrections), ["serial_parent_id"]).select(
-        _import_columns(
-            fixed,
-            type_code=SERIES_CODE,
-            work_id=F.coalesce("serial_parent_id", "uid"),
-            title=F.when(has_parent, F.col("parent.title")).otherwise(F.col("title")),
-            title_en=F.when(has_parent, F.col("parent.title_en")).otherwise(F.col("title_en")),
-            imdb_id=F.coalesce("correction.imdb_id", "parent.imdb_id"),
-        )
+    return _as_import_rows(
+        lookup(_episodes(series), _series_facts(series, corrections), ["serial_parent_id"]),
+        fixed,
+        id="coalesce(serial_parent_id, uid)",
+        title="if(parent IS NULL, title, parent.title)",
+        titleEn="if(parent IS NULL, title_en, parent.title_en)",
+        ImdbId="coalesce(correction.imdb_id, parent.imdb_id)",
+        type=SERIES_CODE,
     )
 
 

@@ -97,19 +97,19 @@ def passes_quality_filter(threshold: float) -> Column:
 def _enriched_rows(
     scored: DataFrame, record_prefix: str, quality_columns: Sequence[str], settings: EnrichmentSettings
 ) -> DataFrame:
-    is_series = F.col("content_type") == "series"
     series_columns = {"series_id": "id", "episode_no": "episodeNo", "season_no": "seasonNo"}
-    return scored.where(passes_quality_filter(settings.threshold)).select(
-        F.col("id").alias("provider_id"),
-        clean_title("title").alias("provider_title_persian"),
-        clean_title("titleEn").alias("provider_title_english"),
-        F.col("url").alias("provider_url"),
-        F.col("externalLink").alias("provider_external_link"),
-        F.col("ImdbId").alias("provider_imdb_id"),
+    kept = scored.where(passes_quality_filter(settings.threshold))
+    return kept.withColumns({name: clean_title(name) for name in ("title", "titleEn")}).selectExpr(
+        "id AS provider_id",
+        "title AS provider_title_persian",
+        "titleEn AS provider_title_english",
+        "url AS provider_url",
+        "externalLink AS provider_external_link",
+        "ImdbId AS provider_imdb_id",
         "content_type",
         *OUTCOME_COLUMNS,
         *[name for name in scored.columns if name.startswith(record_prefix)],
-        *[F.when(is_series, F.col(source)).alias(name) for name, source in series_columns.items()],
+        *[f"if(content_type = 'series', {source}, NULL) AS {name}" for name, source in series_columns.items()],
         *quality_columns,
         *(CONFIDENCE_COLUMNS if settings.include_confidence_scores else []),
     )

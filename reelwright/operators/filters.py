@@ -1,5 +1,6 @@
 """Decide which listings of a catalog are new and wanted."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from reelwright.operators.keyed import lookup
 from reelwright.settings import FilterSettings
 
 KEPT = "kept"
+_MARKS = ("in_ledger", "uid_excluded", "parent_excluded", "phrase_no")
 
 
 @dataclass(frozen=True)
@@ -28,30 +30,25 @@ class ImportSources:
         return [source.name for source in fields(cls)]
 
 
-def mark_listings(sources: ImportSources) -> DataFrame:
-    """Add to the catalog the flags ``in_ledger``, ``uid_excluded`` and ``parent_excluded``.
+def mark_listings(sources: ImportSources, phrases: Sequence[str]) -> DataFrame:
+    """Add to the catalog what the filter rules ask about.
 
-    The ledger and the uid list are merged into one row per uid first, so the wide catalog is joined
-    on uid only once and repeated entries multiply nothing. Null ids match nothing.
+    These are the flags ``in_ledger``, ``uid_excluded`` and ``parent_excluded``, where null means no, and
+    ``phrase_no``, the number from 1 of the first of ``phrases`` in the title. The ledger and the uid list are
+    merged into one row per uid first, so the wide catalog is joined on uid only once and repeated entries
+    multiply nothing. Null ids match nothing.
     """
     uid_marks = (
         sources.import_ledger.selectExpr("uri AS uid", "true AS from_ledger")
         .union(sources.excluded_uids.selectExpr("uid", "false"))
         .groupBy("uid")
-        .agg(F.max("from_ledger").alias("in_ledger"), (~F.min("from_ledger")).alias("uid_excluded"))
+        .agg(F.expr("any(from_ledger) AS in_ledger"), F.expr("any(NOT from_ledger) AS uid_excluded"))
     )
     parent_marks = sources.excluded_parents.selectExpr("parent_id AS serial_parent_id", "true AS parent_excluded")
-    marked = lookup(sources.provider_catalog, uid_marks, ["uid"])
-    marked = lookup(marked, parent_marks.distinct(), ["serial_parent_id"])
-    flags = ["in_ledger", "uid_excluded", "parent_excluded"]
-    return marked.select(*sources.provider_catalog.columns, *flags).fillna(False, flags)
-
-
-def first_phrase_number(phrases: tuple[str, ...]) -> Column:
-    """The number, from 1, of the first of these phrases that the title contains; else null."""
+    marked = lookup(lookup(sources.provider_catalog, uid_marks, ["uid"]), parent_marks.distinct(), ["serial_parent_id"])
     title = F.col("title")
     numbers = [F.when(title.contains(phrase), number) for number, phrase in enumerate(phrases, start=1)]
-    return F.coalesce(*numbers, F.lit(None).cast("int"))
+    return marked.withColumn("phrase_no", F.coalesce(*numbers, F.expr("int(NULL)")))
 
 
 def filter_outcome(settings: FilterSettings) -> Column:
@@ -61,12 +58,10 @@ def filter_outcome(settings: FilterSettings) -> Column:
     and external id from it.
     """
     imported = F.col("in_ledger") & ~(is_parent() & settings.keep_parents)
-    documentary = (F.col("genre") == settings.documentary_genre) & (
-        F.col("country") == settings.documentary_country
-    )
+    documentary = (F.col("genre") == settings.documentary_genre) & (F.col("country") == settings.documentary_country)
     return (
         F.when(imported, "imported")
-        .when(first_phrase_number(settings.excluded_phrases).isNotNull(), "keyword")
+        .when(F.isnotnull("phrase_no"), "keyword")
         .when(F.col("uid_excluded"), "excluded_uid")
         .when(F.col("parent_excluded"), "excluded_parent")
         .when(documentary & settings.drop_documentaries, "documentary")
@@ -76,23 +71,17 @@ def filter_outcome(settings: FilterSettings) -> Column:
 
 def audit_listings(sources: ImportSources, settings: FilterSettings = FilterSettings()) -> DataFrame:
     """Add to the catalog each row's ``outcome``, its ``keyword_no`` and whether it is ``parent_exempt``."""
-    phrase_number = first_phrase_number(settings.excluded_phrases)
+    exempt = F.expr("in_ledger IS TRUE") & is_parent() & settings.keep_parents
     return (
-        mark_listings(sources)
-        .withColumn("outcome", filter_outcome(settings))
-        .select(
-            *sources.provider_catalog.columns,
-            "outcome",
-            F.when(F.col("outcome") == "keyword", phrase_number).alias("keyword_no"),
-            (F.col("in_ledger") & is_parent() & settings.keep_parents).alias("parent_exempt"),
-        )
+        mark_listings(sources, settings.excluded_phrases)
+        .withColumns({"outcome": filter_outcome(settings), "parent_exempt": exempt})
+        .selectExpr(f"* EXCEPT ({', '.join(_MARKS)})", "if(outcome = 'keyword', phrase_no, NULL) AS keyword_no")
     )
 
 
 def kept_listings(sources: ImportSources, settings: FilterSettings = FilterSettings()) -> DataFrame:
     """Return the catalog rows that no rule removes. The catalog may be a stream."""
-    kept = mark_listings(sources).where(filter_outcome(settings) == KEPT)
-    return kept.select(*sources.provider_catalog.columns)
+    return mark_listings(sources, settings.excluded_phrases).where(filter_outcome(settings) == KEPT).drop(*_MARKS)
 
 
 def split_by_type(listings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -57,7 +57,7 @@ def compare_filter_switches(sources: ImportSources, settings: FilterSettings = F
         for keep_parents, drop_documentaries in product((True, False), repeat=2)
     ]
     kept_in = F.array(*[filter_outcome(variant) == KEPT for variant in variants])
-    marked = mark_listings(without_descriptions(sources)).withColumn("kept_in", kept_in)
+    marked = mark_listings(without_descriptions(sources), settings.excluded_phrases).withColumn("kept_in", kept_in)
     marked = materialize(marked.where(F.array_contains("kept_in", True)), "marked-listings")
 
     is_episode = F.col("type") == SERIES_CODE
