@@ -62,15 +62,13 @@ def assign_one_to_one(
     queries: DataFrame, entries: DataFrame, threshold: Threshold = Threshold(), window_rows: int = WINDOW_ROWS
 ) -> DataFrame:
     """Return each distinct query with the ``match_id`` that it gets and their ``similarity``, or nulls."""
-    spark = queries.sparkSession
     claims = materialize(similar_titles(queries, entries, threshold).drop("entry").distinct(), "claims")
     free_ids = entries.select(*ENTRY_TITLE, "entry.id")
-    granted = []
-    while True:
-        open_claims, open_ids = concurrently(spark, claims.count, free_ids.count)
-        if granted and not open_claims:
-            break
-        settled = materialize(_settled_pairs(claims, free_ids, open_claims + open_ids > window_rows), "granted")
+    granted, in_ranges = [], True
+    while not granted or not claims.isEmpty():
+        # Claims and ids only dwindle, so once they are few they need not be counted again.
+        in_ranges = in_ranges and claims.count() + free_ids.count() > window_rows
+        settled = materialize(_settled_pairs(claims, free_ids, in_ranges), "granted")
         granted.append(settled)
         claims, free_ids = _still_open(
             lookup(claims, settled.select(*QUERY), QUERY, "left_anti"), free_ids.join(settled, "id", "left_anti")

@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _proper_edges(edges)
     merges = []
     while not merges or not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
         edges = _proper_edges(with_component(with_component(edges, "a", leaders), "b", leaders))
     # Composed from the last and smallest merge backwards, so all nodes are joined only once.
