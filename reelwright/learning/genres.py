@@ -1,4 +1,7 @@
-"""Predict a listing's genre from its plot, with naive Bayes over hashed words."""
+"""Predict a listing's genre from its plot, with naive Bayes over hashed words.
+
+Genres are taken to be a short list of labels: the model holds a row of weights for each.
+"""
 
 from dataclasses import replace
 from functools import partial

@@ -59,7 +59,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows whose key may be hot to a table that has few rows per key.
+    """Join rows whose key may be hot to a table that has few rows per key. Null keys match nothing.
 
     Adaptive execution broadcasts the table if it proves small, and otherwise splits the hot
     partitions of ``rows`` over many tasks. It can split only if both sides are shuffled for this very

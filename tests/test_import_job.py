@@ -2,6 +2,8 @@ from dataclasses import replace
 
 import pytest
 
+from reelwright.operators.conform import import_rows, lookup_subjects
+from reelwright.operators.filters import ImportSources
 from reelwright.operators.validation import validate_import_rows, validate_sources
 from reelwright.plans.catalog_import import ValidationFailed, read_import_rows, read_violations, run_import
 from reelwright.plans.intake import run_filter_audit, run_quarantine, run_type_split
@@ -48,6 +50,12 @@ def test_the_import_writes_its_files_and_a_rerun_replaces_them(spark, tmp_path):
     assert "excluded_parents" in metrics["warnings"][0]
 
 
+def test_the_import_does_not_depend_on_how_its_sources_are_partitioned(spark, awkward_dir):
+    stored = vars(read_import_sources(spark, awkward_dir))
+    scattered = ImportSources(**{name: rows.repartition(7) for name, rows in stored.items()})
+    assert_matches_sql(lookup_subjects(import_rows(scattered)), awkward_dir, importing_sql.LOOKUP_SUBJECTS)
+
+
 def test_a_failed_gate_writes_findings_but_no_rows(spark, tmp_path):
     out = tmp_path / "out"
     with pytest.raises(ValidationFailed, match="without_parent") as stopped:

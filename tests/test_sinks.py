@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -79,3 +81,9 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared_folder(spark) == folder.rstrip("/")
     assert all(folder.removeprefix("file:") in path for path in materialize(spark.range(3), "numbers").inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
