@@ -82,7 +82,7 @@ def titles_within_distance(queries: DataFrame, entries: DataFrame, crowd: int =
     originals = _with_signatures(index_titles, "entry_key", (0,))
     crowded = materialize(originals.groupBy("signature").count().where(f"count > {crowd}"), "crowded-signatures")
     if not crowded.isEmpty():
-        mistyped, originals = _told_apart(mistyped, crowded), _told_apart(originals, crowded)
+        mistyped, originals = _told_apart(mistyped, crowded), _told_apart(spread(originals), crowded)
     return (
         # Both sides are exploded, so their estimated sizes are no ground for a broadcast.
         mistyped.join(originals.hint("merge"), ["signature", "content_type"])

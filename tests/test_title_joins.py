@@ -126,6 +126,18 @@ def test_titles_within_two_edits(spark, crowd):
     assert values(found, "query_key", "entry_key", "distance") == expected
 
 
+def test_numbered_parts_of_one_franchise_are_told_apart_without_loss(spark):
+    chance = random.Random(9)
+    asked, offered = ([str(number) for number in chance.sample(range(5000), 150)] for _ in range(2))
+    distances = {(f"long saga {q}", f"long saga {e}"): edit_distance(q, e) for q in asked for e in offered}
+    found = titles_within_distance(
+        as_queries(spark, {query for query, _ in distances}),
+        as_entries(spark, numbered(sorted({entry for _, entry in distances}))),
+    )
+    expected = sorted((*pair, distance) for pair, distance in distances.items() if distance <= 2)
+    assert values(found, "query_key", "entry_key", "distance") == expected
+
+
 def test_assignment_equals_the_greedy_pass(spark):
     asked, offered = set(phrases(7, 25, longest=5)), numbered(phrases(8, 30, longest=5))
     pairs = [(similarity(q, e), i, q) for q in asked for i, e in offered.items() if similarity(q, e) > 0.7]
