@@ -72,17 +72,14 @@ def rows_by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(groups[order[first]]), order[first:end]
 
 
-def character_classes(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray:
-    """Give every byte of valid UTF-8 the class of its character, asking once per distinct character."""
-    table = bytes(classify(chr(code)) for code in range(128)) + bytes(128)
-    classes = np.frombuffer(bytearray(data).translate(table), np.uint8)
-    leads = np.flatnonzero(data >= 0xC0)
-    if len(leads):
-        wide = np.flatnonzero(data >= 0x80)
-        codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-        distinct, which = np.unique(codes, return_inverse=True)
-        found = np.array([classify(chr(code)) for code in distinct.tolist()], np.uint8)
-        classes[wide] = np.repeat(found[which], 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0))
+def character_classes(data: np.ndarray, classify: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """Give every byte of valid UTF-8 the class of its character. ``classify`` sees each distinct character once."""
+    wide = np.flatnonzero(data >= 0x80)
+    codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    distinct, which = np.unique(codes, return_inverse=True)
+    found = classify(pa.array(map(chr, [*range(128), *distinct.tolist()]), pa.string())).astype(np.uint8)
+    classes = np.frombuffer(bytearray(data).translate(found[:128].tobytes() + bytes(128)), np.uint8)
+    classes[wide] = np.repeat(found[128:][which], 2 + (codes >= 0x800) + (codes >= 0x10000))
     return classes
 
 

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from reelwright.llm.arrays import SLICE_BYTES, character_classes, cut_bytes, flat_bytes, slice_bounds
@@ -24,7 +23,6 @@ _WORDS_PER_TRIE = 4096
 _REMEMBERED_PAIRS = 1 << 19
 _ROOT = -1
 _SPACE = 3
-_CHARACTER_CLASS = regex.compile(r"(\p{L})|(\p{N})|(\p{White_Space})")
 # The endings that the byte-level split pattern keeps with a leading apostrophe.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
@@ -98,9 +96,10 @@ class Vocabulary:
             return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
 
 
-def _character_class(character: str) -> int:
-    found = _CHARACTER_CLASS.match(character)
-    return found.lastindex if found else 0
+def _split_classes(characters: pa.Array) -> np.ndarray:
+    """Tell letters, numbers, white space and the rest apart. The four ASCII separators are not white space here."""
+    spaces = pc.and_not(pc.utf8_is_space(characters), pc.match_substring_regex(characters, r"[\x1c-\x1f]"))
+    return np.select([pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters), spaces], [1, 2, _SPACE])
 
 
 def split_words(texts: pa.Array, special: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -120,7 +119,7 @@ def split_words(texts: pa.Array, special: list[bytes]) -> tuple[pa.Array, np.nda
         specials = [found.span() for start, end in bounds for found in pattern.finditer(raw, start, end)]
         walls[np.array(specials, np.int64)] = True
 
-    classes = character_classes(data, _character_class)
+    classes = character_classes(data, _split_classes)
     starts = walls.copy()
     starts[1:-1] |= (classes[1:] != classes[:-1]) & (data[:-1] != ord(" "))
     # White space before a word gives up its last character, which has up to three bytes.

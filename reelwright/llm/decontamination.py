@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from reelwright.llm.corpus import doc_id, row_key, share, valid_text
 from reelwright.operators.keyed import lookup, union_all
 from reelwright.runtime.staging import materialize, small_frame
 
-_WORD_CHARACTER = regex.compile(r"([\p{Han}\p{Hiragana}\p{Katakana}])|[\p{L}\p{N}\p{M}]")
+_IN_WORD, _OWN_WORD = 1, 2
 _GAP = 2 * MAX_WORDS
 _MATCHES = "row_key string, item_id long, distance int"
 
@@ -46,17 +45,17 @@ class MatchRule:
             raise ValueError(f"Needs max_error up to 0.5, target_recall below 1 and min_words of at least {2 * STRIDE}")
 
 
-def _word_class(character: str) -> int:
-    found = _WORD_CHARACTER.match(character)
-    return 0 if found is None else 2 if found[1] else 1
+def _word_classes(characters: pa.Array) -> np.ndarray:
+    patterns = (r"[\p{Han}\p{Hiragana}\p{Katakana}]", r"[\pL\pN\pM]")
+    return np.select([pc.match_substring_regex(characters, pattern) for pattern in patterns], [_OWN_WORD, _IN_WORD])
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the words of all texts, and how many each text has."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
-    classes = character_classes(data, _word_class)
+    classes = character_classes(data, _word_classes)
     begins = np.ones(len(data) + 1, bool)
-    begins[1:-1] = (classes[1:] != classes[:-1]) | (classes[1:] == 2) & (data[1:] >= 0xC0)
+    begins[1:-1] = (classes[1:] != classes[:-1]) | (classes[1:] == _OWN_WORD) & (data[1:] >= 0xC0)
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
     words = np.flatnonzero(classes[cuts[:-1]] > 0)

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +24,13 @@ MAX_LANGUAGES = 128
 
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 17
-_LETTER = regex.compile(r"(\p{L})|\p{M}")
+_MARK, _LETTER = 1, 2
 # Added to a text's length, so that a few letters cannot make a confident prediction.
 _DAMPING = 8
 
 
-def _letter_class(character: str) -> int:
-    found = _LETTER.match(character)
-    return 0 if found is None else 2 if found[1] else 1
+def _letter_classes(characters: pa.Array) -> np.ndarray:
+    return np.select([pc.utf8_is_alpha(characters), pc.match_substring_regex(characters, r"\pM")], [_LETTER, _MARK])
 
 
 def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -42,10 +40,10 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """
     padded = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), " " * max(_ORDERS), "")
     data, offsets = flat_bytes(padded)
-    classes = character_classes(data, _letter_class)
+    classes = character_classes(data, _letter_classes)
     latest = eight_bytes_at(np.concatenate([np.zeros(7, np.uint8), data * (classes > 0)])).copy()
     buckets = [((latest >> 64 - 8 * order) * GOLDEN >> 64 - _BUCKET_BITS).view(np.int64) for order in _ORDERS]
-    return buckets, offsets[:-1], np.add.reduceat(classes == 2, offsets[:-1], dtype=np.int64)
+    return buckets, offsets[:-1], np.add.reduceat(classes == _LETTER, offsets[:-1], dtype=np.int64)
 
 
 def _mean_weights(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
