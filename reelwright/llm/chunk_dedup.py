@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import GOLDEN, eight_bytes_at, text_slices
-from reelwright.llm.corpus import doc_id, keep_rows, release_shuffles, row_key, text_bytes, text_udf
+from reelwright.llm.corpus import doc_id, keep_rows, row_key, short_lived_shuffles, text_bytes, text_udf
 from reelwright.operators.keyed import aggregate_by, lookup
 from reelwright.runtime.staging import materialize
 
@@ -73,9 +73,9 @@ def verified_chunking(docs: DataFrame, chunking: Chunking = Chunking()) -> Chunk
 
     Chunks are compared byte by byte. After a collision the identifiers get more bytes and another seed.
     """
-    while chunk_store(docs, chunking).groupBy("chunk_id").count().where("count > 1").count():
-        chunking = replace(chunking, id_bytes=min(2 * chunking.id_bytes, 16), seed=chunking.seed + 1)
-    release_shuffles(docs.sparkSession)
+    with short_lived_shuffles(docs.sparkSession):
+        while chunk_store(docs, chunking).groupBy("chunk_id").count().where("count > 1").count():
+            chunking = replace(chunking, id_bytes=min(2 * chunking.id_bytes, 16), seed=chunking.seed + 1)
     return chunking
 
 

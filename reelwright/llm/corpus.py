@@ -2,7 +2,8 @@
 
 import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.arrays import SLICE_BYTES, text_slices
 
 PARCELS = "group long, parcel binary"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def valid_text(name: str = "text") -> Column:
@@ -76,6 +78,19 @@ def group_count(spark: SparkSession, total_bytes: int, group_bytes: int) -> int:
     return max(math.ceil(total_bytes / group_bytes), min(partitions, total_bytes // SLICE_BYTES), 1)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in this block when it ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished steps before the next large one.
 

@@ -29,7 +29,7 @@ from reelwright.llm.arrays import (
     text_slices,
     unpack,
 )
-from reelwright.llm.corpus import PARCELS, doc_id, group_count, release_shuffles, share, valid_text
+from reelwright.llm.corpus import PARCELS, doc_id, group_count, share, short_lived_shuffles, valid_text
 from reelwright.operators.keyed import lookup, union_all
 from reelwright.runtime.staging import materialize
 
@@ -119,14 +119,8 @@ def _discount(counts: DataFrame, order: int) -> Column:
     return F.get(F.lit(table), F.expr("int(4 * (n - 1) + least(count, 3))"))
 
 
-def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
-    """Estimate a model from every whole ``text`` of ``trusted``. Without any text, all bytes are equally likely.
-
-    No key is hot: a context has at most 256 continuations, and an n-gram at most 256 extensions.
-    """
-    if not _SHARD_ORDER <= order <= 7:
-        raise ValueError(f"order must be between {_SHARD_ORDER} and 7")
-    counts = _adjusted_counts(trusted, order)
+def _interpolated(counts: DataFrame, order: int) -> DataFrame:
+    """Discount the counts, and hand what is taken from each context down to the next shorter one."""
     discounted = counts.withColumns({"context": F.shiftright("gram", 8), "discount": _discount(counts, order)})
     total = "sum(count) OVER (PARTITION BY context)"
     terms = discounted.selectExpr(
@@ -139,7 +133,7 @@ def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
     terms = materialize(terms, "gram-terms")
 
     # ``carried`` sums, over an n-gram's endings, the log back-off of each as a context less that of its context.
-    levels = [trusted.sparkSession.sql("SELECT 1L AS gram, 1D / 256 AS probability, 0D AS carried")]
+    levels = [counts.sparkSession.sql("SELECT 1L AS gram, 1D / 256 AS probability, 0D AS carried")]
     for n in range(1, order + 1):
         shorter = levels[-1].selectExpr("gram AS ending", "probability AS lower", "carried AS carried_lower")
         as_context = terms.where(f"n = {n + 1}").selectExpr("context AS gram", "handed_down AS back_off").distinct()
@@ -153,10 +147,18 @@ def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
                 "carried_lower + ln(coalesce(back_off, 1) / if(n > 1, handed_down, 1)) AS carried",
             )
         )
-    grams = union_all(levels[1:]).selectExpr("gram", "n", "probability", "float(ln(probability) + carried) AS weight")
-    model = NgramModel(order, materialize(grams, "ngram-model"))
-    release_shuffles(trusted.sparkSession)
-    return model
+    return union_all(levels[1:]).selectExpr("gram", "n", "probability", "float(ln(probability) + carried) AS weight")
+
+
+def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
+    """Estimate a model from every whole ``text`` of ``trusted``. Without any text, all bytes are equally likely.
+
+    No key is hot: a context has at most 256 continuations, and an n-gram at most 256 extensions.
+    """
+    if not _SHARD_ORDER <= order <= 7:
+        raise ValueError(f"order must be between {_SHARD_ORDER} and 7")
+    with short_lived_shuffles(trusted.sparkSession):
+        return NgramModel(order, materialize(_interpolated(_adjusted_counts(trusted, order), order), "ngram-model"))
 
 
 def _text_parcels(rows: DataFrame, blocks: int) -> DataFrame:
