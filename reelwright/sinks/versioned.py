@@ -3,14 +3,18 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.operators.keyed import last_per_key, lookup
 from reelwright.runtime.storage import Storage
 
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "_bucket"
+_BUCKETS = 1 << 16
+# A read for more buckets than this touches nearly every page anyway, and simply scans the table.
+_MOST_BUCKETS_NAMED = 512
 
 
 class VersionedTable:
@@ -19,20 +23,43 @@ class VersionedTable:
     Readers follow the newest commit, so a stop at any point leaves the old table or the new one,
     never a mix. With a ``key``, added rows replace the earlier rows of their key. There is one writer
     at a time. Superseded folders stay until the storage's retention rules remove them.
+
+    Files are sorted by a hash bucket of the columns ``found_by``, so that a read for a few of their values
+    skips all other pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        compact_after: int = 16,
+        found_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._storage = Storage(spark)
         self._path = path
         self._key = list(key)
         self._compact_after = compact_after
+        self._found_by = list(found_by)
 
     def _commit_path(self, version: int) -> str:
         return f"{self._path}/commits/{version:012d}.json"
 
+    def _announced_version(self) -> int | None:
+        """Return the version that the writer last set out to publish, if it succeeded. That spares a listing."""
+        try:
+            path = f"{self._path}/newest.json"
+            version = self._storage.read_json(path)["version"] if self._storage.exists(path) else None
+        except (ValueError, Py4JJavaError):
+            return None
+        return version if version is not None and self._storage.exists(self._commit_path(version)) else None
+
     def version(self, before: int | None = None) -> int | None:
         """Return the newest version, or the newest one ``before`` another; None if there is none."""
+        newest = self._announced_version()
+        if newest is not None and (before is None or newest < before):
+            return newest
         versions = [int(entry.name.removesuffix(".json")) for entry in self._storage.list(f"{self._path}/commits")]
         return max((version for version in versions if before is None or version < before), default=None)
 
@@ -55,6 +82,15 @@ class VersionedTable:
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self._key, _VERSION).select(*rows.columns)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._found_by), F.lit(_BUCKETS)).alias(_BUCKET)
+
+    def _in_buckets_of(self, stored: DataFrame, matching: DataFrame) -> DataFrame:
+        buckets = [str(row[0]) for row in matching.select(self._bucket()).distinct().head(_MOST_BUCKETS_NAMED + 1)]
+        if len(buckets) > _MOST_BUCKETS_NAMED:
+            return stored
+        return stored.where(f"{_BUCKET} IN ({', '.join(buckets) or -1})")
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return the table, or the table as it was ``before`` a version.
 
@@ -66,21 +102,28 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been committed at {self._path}")
         rows = stored = self._scan(commit)
         if matching is not None:
-            rows = lookup(stored, matching.distinct(), matching.columns, "left_semi").select(*stored.columns)
+            rows = self._in_buckets_of(stored, matching) if matching.columns == self._found_by else stored
+            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi").select(*stored.columns)
         if self._key and len(commit["folders"]) > 1:
             rows = self._newest_per_key(rows)
-        return rows.drop(_VERSION)
+        return rows.drop(_VERSION, _BUCKET)
 
     def added_in(self, version: int) -> DataFrame:
         """Return the rows that were written as this version."""
         commit = self._storage.read_json(self._commit_path(version))
         written = self._scan({**commit, "folders": commit["folders"][-1:]})
-        return written.where(F.col(_VERSION) == version).drop(_VERSION)
+        return written.where(F.col(_VERSION) == version).drop(_VERSION, _BUCKET)
 
-    def _publish(self, rows: DataFrame, version: int, kept_folders: list[str], note: dict | None) -> None:
+    def _publish(self, rows: DataFrame, version: int, kept: list[str], levels: list[int], note: dict | None) -> None:
         folder = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._path}/{folder}")
-        commit = {"folders": [*kept_folders, folder], "schema": rows.schema.jsonValue(), "note": note or {}}
+        small_pages = {"parquet.page.row.count.limit": "1000"} if self._found_by else {}
+        if self._found_by:
+            # Neighbouring buckets go into the same file, so that a bucket costs one page, not one per file.
+            rows = rows.withColumns({_BUCKET: self._bucket(), "_section": F.shiftright(self._bucket(), 8)})
+            rows = rows.hint("rebalance", "_section").drop("_section").sortWithinPartitions(_BUCKET)
+        rows.write.options(**small_pages).parquet(f"{self._path}/{folder}")
+        commit = {"folders": [*kept, folder], "levels": levels, "schema": rows.schema.jsonValue(), "note": note or {}}
+        self._storage.write_json(f"{self._path}/newest.json", {"version": version})
         self._storage.publish_json(self._commit_path(version), commit)
 
     def next_version(self) -> int:
@@ -91,22 +134,27 @@ class VersionedTable:
     def replace(self, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Make ``rows``, which may be derived from the table itself, its whole content, and return it."""
         version = self.next_version()
-        self._publish(rows.withColumn(_VERSION, F.lit(version).cast("long")), version, [], note)
+        self._publish(rows.withColumn(_VERSION, F.lit(version).cast("long")), version, [], [0], note)
         return self.read()
 
     def add(self, rows: DataFrame, version: int) -> bool:
         """Append or upsert ``rows`` as this version, such as the number of a micro-batch.
 
         A version that the table has already reached is ignored, and False is returned, so a replayed
-        batch changes nothing. Only the new rows are written, except that a keyed table is merged into
-        one folder now and then.
+        batch changes nothing. Only the new rows are written, except that every ``compact_after`` folders of
+        one level are merged into one of the next. So the number of folders, and of times that a row is
+        rewritten, grows with the logarithm of the number of versions.
         """
         if version < self.next_version():
             return False
         rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        commit = self._commit()
-        folders = commit["folders"] if commit else []
-        if self._key and len(folders) >= self._compact_after:
-            rows, folders = self._newest_per_key(rows.unionByName(self._scan(commit))), []
-        self._publish(rows, version, folders, None)
+        commit = self._commit() or {"folders": []}
+        levels, level = commit.get("levels", [0] * len(commit["folders"])), 0
+        while levels[-self._compact_after :] == [level] * self._compact_after:
+            levels, level = levels[: -self._compact_after], level + 1
+        if level:
+            merged = self._scan({**commit, "folders": commit["folders"][len(levels) :]}).drop(_BUCKET)
+            rows = rows.unionByName(merged)
+            rows = self._newest_per_key(rows) if self._key else rows
+        self._publish(rows, version, commit["folders"][: len(levels)], [*levels, level], None)
         return True

@@ -63,12 +63,12 @@ def start_import_lag(listings: DataFrame, ledger: DataFrame, output: StreamOutpu
     that comes later still. Here both streams are logged, and each batch works its own uids out anew.
     """
     spark = listings.sparkSession
-    seen = VersionedTable(spark, output.path("events"))
+    seen = VersionedTable(spark, output.path("events"), found_by=["uid"])
     lags = VersionedTable(spark, output.path("import_lag"), ["row_no"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.add(batch, batch_id)
-        touched = materialize(seen.read(matching=batch.select("uid")), "touched-events")
+        touched = materialize(seen.read(matching=seen.added_in(batch_id).select("uid")), "touched-events")
         lags.add(import_lag(touched, touched.withColumnRenamed("uid", "uri"), allowed_days), batch_id)
 
     sides = [listings.select("uid", "row_no", "listed_at"), ledger.selectExpr("uri AS uid", "imported_at")]

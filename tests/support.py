@@ -98,6 +98,16 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def rows_scanned(spark, frame: DataFrame) -> int:
+    """Compute a frame, and return how many rows its file scans had to read."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        computed = frame.select("*")
+        computed.collect()
+        leaves = computed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, dict):
         value = list(value.values())

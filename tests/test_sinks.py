@@ -8,7 +8,7 @@ from reelwright.runtime.run_log import RunLog, current_output, logged_run
 from reelwright.runtime.staging import materialize, shared_folder, small_frame
 from reelwright.sinks.files import export_formats, read_files, write_enriched_csv, write_files
 from reelwright.sinks.versioned import VersionedTable
-from tests.support import read_csv_parts, values
+from tests.support import read_csv_parts, rows_scanned, values
 
 TEXTS = [" a ", 'b,"c"', "back\\slash\\", "one\ntwo\r\nthree\r", "#1", "007", "شب", " ", "x" * 100_000]
 
@@ -77,6 +77,24 @@ def test_upserts_ignore_replays_and_survive_compaction(spark, tmp_path):
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_a_log_is_compacted_level_by_level_without_losing_a_row(spark, tmp_path):
+    table, folders = VersionedTable(spark, str(tmp_path), compact_after=2), []
+    for version in range(10):
+        table.add(pairs(spark, ("a", version)), version)
+        folders.append(len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert values(table.read(), "value") == list(range(10)) and values(table.added_in(8), "value") == [8]
+
+
+def test_a_read_for_one_key_skips_the_other_buckets(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"], found_by=["key"])
+    table.add(spark.range(200_000, numPartitions=2).selectExpr("string(id) AS key", "1 AS value"), 0)
+    table.add(pairs(spark, ("77", 2)), 1)
+    found = table.read(matching=pairs(spark, ("77", 0)).select("key"))
+    assert values(found, "key", "value") == [("77", 2)] and rows_scanned(spark, found) < 10_000
+    assert table.read(matching=pairs(spark).select("key")).isEmpty()
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared_folder(spark) == folder.rstrip("/")
