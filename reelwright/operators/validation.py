@@ -49,6 +49,13 @@ def listing_rules(link_host: str = ImportSettings.link_host) -> dict[str, Rule]:
     }
 
 
+def import_rules(link_host: str = ImportSettings.link_host) -> dict[str, Rule]:
+    """Return the rules that keep a listing out of an import. Unlike in the report, a movie needs no parent."""
+    rules = listing_rules(link_host)
+    parentless = rules.pop("without_parent")
+    return rules | {"episode_without_parent": Rule((*parentless.needs, "type"), parentless.broken & ~is_movie())}
+
+
 def _checkable(rules: Mapping[str, Rule], frame: DataFrame) -> dict[str, Column]:
     """Return a count of offending rows for each rule whose columns the frame has."""
     return {name: F.count_if(rule.broken) for name, rule in rules.items() if set(rule.needs) <= set(frame.columns)}
@@ -72,14 +79,10 @@ def _listing_findings(catalog: DataFrame, counts: Mapping[str, Column]) -> DataF
     )
 
 
-def validate_sources(sources: Mapping[str, DataFrame], link_host: str = ImportSettings.link_host) -> DataFrame:
-    """Report the violations per source and rule.
-
-    An absent column is itself a violation; the rules that need it are left out.
-    """
+def _source_report(sources: Mapping[str, DataFrame], rules: Mapping[str, Rule], *extras: Column) -> DataFrame:
     checked = {name: rows for name, rows in sources.items() if name in REQUIRED_COLUMNS}
     with_uid = {name: rows for name, rows in checked.items() if "uid" in rows.columns}
-    rules = {name: rule for name, rule in listing_rules(link_host).items() if name != "null_uid"}
+    rules = {name: rule for name, rule in rules.items() if name != "null_uid"}
     listing_counts = _checkable(rules, checked[_CATALOG]) if _CATALOG in checked else {}
 
     # Every rule starts with a row, so that an empty source is reported too.
@@ -94,15 +97,22 @@ def validate_sources(sources: Mapping[str, DataFrame], link_host: str = ImportSe
         *([_uid_findings(with_uid)] if with_uid else []),
         *([_listing_findings(checked[_CATALOG], listing_counts)] if listing_counts else []),
     ]
-    return (
-        union_all(findings)
-        .groupBy("dataset", "rule")
-        .agg(
-            F.expr("sum(violations) AS violations"),
-            F.expr("sum(violations) = 0 AS passed"),
-            F.expr("listagg(odd, ',') WITHIN GROUP (ORDER BY odd) AS detail"),
-        )
-    )
+    totals = F.expr("sum(violations) AS violations"), F.expr("sum(violations) = 0 AS passed")
+    return union_all(findings).groupBy("dataset", "rule").agg(*totals, *extras)
+
+
+def validate_sources(sources: Mapping[str, DataFrame], link_host: str = ImportSettings.link_host) -> DataFrame:
+    """Report the violations per source and rule, with the invalid types listed as ``detail``.
+
+    An absent column is itself a violation; the rules that need it are left out.
+    """
+    detail = F.expr("listagg(odd, ',') WITHIN GROUP (ORDER BY odd) AS detail")
+    return _source_report(sources, listing_rules(link_host), detail)
+
+
+def check_import_sources(sources: Mapping[str, DataFrame], link_host: str = ImportSettings.link_host) -> DataFrame:
+    """Like :func:`validate_sources` for the :func:`import_rules`, with counts only, so that it is safe to collect."""
+    return _source_report(sources, import_rules(link_host))
 
 
 def _output_report(dataset: str, frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
@@ -141,8 +151,7 @@ def with_broken_rules(catalog: DataFrame, link_host: str = ImportSettings.link_h
         .where("copies > 1")
         .select(uid_key, "first_row_no")
     )
-    broken = {name: rule.broken for name, rule in listing_rules(link_host).items() if name != "missing_type"}
-    broken["episode_without_parent"] = broken.pop("without_parent") & ~is_movie()
+    broken = {name: rule.broken for name, rule in import_rules(link_host).items() if name != "missing_type"}
     broken["duplicate_uid"] = F.col("row_no") > F.col("first_row_no")
     reasons = F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))
     return lookup(catalog.select("*", uid_key), repeated, ["uid_key"]).select(

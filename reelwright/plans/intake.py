@@ -13,14 +13,18 @@ from reelwright.operators.profiling import split_name, type_profile
 from reelwright.operators.validation import with_broken_rules
 from reelwright.runtime.run_log import RunLog, logged_run
 from reelwright.runtime.staging import concurrently, materialize, save_and_reload
+from reelwright.schemas import LISTING_FIELDS, LONG, struct
 from reelwright.settings import FilterSettings, ImportSettings
 from reelwright.sources.csv_files import NULL_TEXT
+from reelwright.sources.csv_records import read_csv_records
 from reelwright.sources.landing import bad_records, newest_export, parse_listings
 from reelwright.sources.replies import decode_dataset_rows, parse_dataset_replies, parse_title_replies
 from reelwright.sources.routing import Route, extract_sources, with_declared_columns
 
-# A warning names at most this many values; the job's output has all of them.
-_NAMED_IN_WARNING = 50
+# A run's log quotes this many values, and says where to find all of them.
+_QUOTED_IN_LOG = 20
+_COUNT_FORMAT = r"(?:[0-9]{1,9}(?:\.0)?)?"
+_EXPORT_FORMATS = {"record_no": "-?[0-9]+", "serial_episode": _COUNT_FORMAT, "serial_season": _COUNT_FORMAT}
 # The key columns that are not called uid.
 _SOURCE_KEYS = {"import_ledger": "uri", "excluded_parents": "parent_id"}
 
@@ -71,6 +75,26 @@ def run_snapshot_scan(drops: DataFrame, output_dir: str) -> DataFrame:
     return listings
 
 
+def run_export_load(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Load all CSV files below ``folder``, exports of numbered listings whose columns may stand in any order.
+
+    Writes the good records as ``listings``, the bad lines as ``quarantine`` and the ``counts`` of both per file.
+    Returns a row for each of either, so that every line is accounted for.
+    """
+    schema = struct(record_no=LONG, **LISTING_FIELDS)
+    listing = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
+    with logged_run(spark, output_dir) as log, log.phase("extract"):
+        records = read_csv_records(spark, folder, schema, _EXPORT_FORMATS, listing)
+        lines = records.rows.where("line_no > 1").select("file_name", "modified_at", "line_no", "good", "fields.*")
+        (_, good), (_, bad) = _save_with_quarantine(lines.where("good").drop("good"), "listings", records.bad(), log)
+        counts = F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+        lines.groupBy("file_name", "modified_at").agg(*counts).write.json(log.path("counts"))
+        log.record("extract", "exports", good, good + bad)
+        if bad:
+            log.warn(f"{bad} damaged lines were set aside in {log.path('quarantine')}")
+    return lines
+
+
 def run_title_reply_intake(responses: DataFrame, output_dir: str) -> DataFrame:
     """Write the valid ``documents`` of 'title' replies, quarantine the other replies, and return all."""
     with logged_run(responses.sparkSession, output_dir) as log, log.phase("extract"):
@@ -96,6 +120,8 @@ def run_dataset_reply_intake(responses: DataFrame, output_dir: str) -> DataFrame
         log.record("extract", "dataset_records", decoded)
         for fault, count in sorted(faulty.groupBy("fault").count().collect()):
             log.error(f"{count} dataset replies were set aside as {fault}")
+        if unnamed := records.where("content_id IS NULL").count():
+            log.warn(f"{unnamed} dataset rows have no content_id")
     return records
 
 
@@ -112,15 +138,21 @@ def run_quarantine(catalog: DataFrame, output_dir: str, link_host: str = ImportS
 
 
 def run_type_split(catalog: DataFrame, output_dir: str) -> DataFrame:
-    """Write the catalog's movies and series as two partitions of ``splits``, and return a row per type."""
+    """Write the catalog's movies and series as two partitions of ``splits``, and return a row per type.
+
+    Every unexpected type gets a line in ``warnings``.
+    """
     spark, listings = catalog.sparkSession, catalog.select("*", split_name())
     with logged_run(spark, output_dir) as log, log.phase("transform"):
         listings.write.parquet(log.path("splits"), partitionBy="split")
         splits = spark.read.schema(listings.schema).parquet(log.path("splits"))
         types = save_and_reload(type_profile(splits), log.path("types"))
-        unexpected = types.where("unexpected").orderBy(F.desc("row_count"), "type").head(_NAMED_IN_WARNING)
-        if unexpected:
-            log.warn(f"Unexpected types count as series: {', '.join(repr(row.type) for row in unexpected)}")
+        unexpected = types.where("unexpected").select("type", "row_count")
+        unexpected.write.json(log.path("warnings"), ignoreNullFields=False)
+        if count := unexpected.count():
+            commonest = unexpected.orderBy(F.desc("row_count"), "type").head(_QUOTED_IN_LOG)
+            named = ", ".join(repr(row.type) for row in commonest)
+            log.warn(f"{count} unexpected types count as series, most often {named}; all are in {log.path('warnings')}")
     return types
 
 

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from reelwright.queries.quality_sql import CATALOG_VALIDATION_REPORT
+from reelwright.queries.quality_sql import CATALOG_QUARANTINE, CATALOG_VALIDATION_REPORT
 from reelwright.queries.sql_fragments import IS_MOVIE, IS_PARENT, linked
 from reelwright.schemas import IMPORT_FIELDS, TEXT
 from reelwright.settings import EXCLUDED_PHRASES
@@ -139,7 +139,8 @@ FROM (
 
 CATALOG_IMPORT_GATED = f"""
 WITH counted AS (
-    SELECT (SELECT sum(violations)::BIGINT FROM ({CATALOG_VALIDATION_REPORT})) AS at_input,
+    SELECT (SELECT sum(violations)::BIGINT FROM ({CATALOG_VALIDATION_REPORT}) WHERE rule <> 'without_parent')
+            + (SELECT count(*) FROM ({CATALOG_QUARANTINE}) WHERE rule = 'episode_without_parent') AS at_input,
         count(*) FILTER (title IS NULL) AS at_output,
         count(*) FILTER (type = 1) AS movies, count(*) FILTER (type = 2) AS series
     FROM ({CATALOG_IMPORT})

@@ -112,8 +112,7 @@ class Preset:
     enrichment: EnrichmentSettings = EnrichmentSettings()
 
 
-# Every movie counts as a row without a parent, so that rule can't be a reason to stop a regular run.
-_GATED = ImportSettings(continue_on_error=False, tolerated_rules=("without_parent",))
+_GATED = ImportSettings(continue_on_error=False)
 
 PRESETS = {
     "default": Preset(),

@@ -1,99 +1,22 @@
-"""The CSV dialect of all sources and delivered files, and a reader that splits one huge file among tasks."""
+"""The CSV dialect of the delivered files. Files from outside are read by :mod:`reelwright.sources.csv_records`."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from reelwright.runtime.staging import materialize
-from reelwright.runtime.storage import Storage
-from reelwright.schemas import INT, LONG, TEXT
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 NULL_TEXT = "NAN"
 
 # Quotes are doubled, backslashes are ordinary characters and nothing is trimmed.
-_DIALECT = {
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "multiLine": "true",
     "nullValue": NULL_TEXT,
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_OPTIONS = {**_DIALECT, "header": "true", "encoding": "UTF-8", "multiLine": "true"}
-# Spark reads a file whose values may hold line breaks in one task. This is the largest it is given.
-ONE_TASK_BYTES = 256 << 20
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files whose columns stand in the order of ``schema``. Empty fields and NAN are null."""
+    """Read delivered CSV files, whose columns stand in the order of ``schema``. Empty fields and NAN are null."""
     return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=NULL_TEXT).csv(path)
-
-
-def _sum_of_earlier_lines(lines: DataFrame, value: str, name: str, per_file: bool) -> DataFrame:
-    """Sum ``value`` over the lines before each line: within its block, plus the totals of earlier blocks."""
-    block = ["file", "block"]
-    blocks_in_order = (Window.partitionBy("file") if per_file else Window).orderBy(*block)
-    totals = lines.groupBy(*block).agg(F.sum(value).alias("total"))
-    offsets = totals.select(*block, (F.sum("total").over(blocks_in_order) - F.col("total")).alias("offset"))
-    in_block = F.sum(value).over(Window.partitionBy(*block).orderBy("line_no")) - F.col(value)
-    return lines.join(offsets, block, "left").withColumn(name, in_block + F.col("offset")).drop("offset")
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as ``record_no``, ``file_name``, ``modified_at`` and the unparsed ``csv_text``.
-
-    Files are read as lines, block by block. A line begins a record unless an odd number of quotes stand
-    before it in its file; only the few records of several lines are put together again. Empty lines are
-    skipped. As with any CSV reader, a quote that is never closed runs on into the following records.
-    """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "struct(_metadata.file_modification_time AS modified, _metadata.file_path AS path) AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        """length(value) - length(replace(value, '"')) AS quotes""",
-    )
-    # Staged at once, so that retried tasks agree on the line numbers.
-    lines = _sum_of_earlier_lines(materialize(lines, "lines"), "quotes", "quotes_before", per_file=True)
-    lines = lines.withColumn("begins", F.expr("1 - getbit(quotes_before, 0)"))
-    lines = _sum_of_earlier_lines(lines, "begins", "records_before", per_file=False)
-    lines = lines.withColumn("record_no", F.expr("records_before + begins"))
-
-    is_whole = F.expr("begins = 1 AND getbit(quotes, 0) = 0")
-    in_order = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    rejoined = lines.where(~is_whole).groupBy("file", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
-    records = lines.where(is_whole).select(*rejoined.columns).union(rejoined)
-    return records.selectExpr(
-        "record_no",
-        "url_decode(replace(substring_index(file.path, '/', -1), '+', '%2B')) AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(file.modified), TIMESTAMP_NTZ '1970-01-01') AS modified_at",
-        r"regexp_replace(line, r'\r\z', '') AS csv_text",
-    ).where("csv_text != ''")
-
-
-def _read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like :func:`read_csv` for files of any size; rows also get a ``row_no`` unless they have one."""
-    records = materialize(read_records(spark, path), "records")
-    headers = records.groupBy("file_name", "modified_at").agg(F.min("record_no").alias("record_no"))
-    fields = F.from_csv("csv_text", schema.toDDL(), {**_DIALECT, "emptyValue": NULL_TEXT})
-    rows = records.join(headers, "record_no", "left_anti").withColumn("fields", fields)
-    return rows.selectExpr("fields.*", *([] if "row_no" in schema.names else ["record_no AS row_no"]))
-
-
-def read_csv_by_header(
-    spark: SparkSession, path: str, schema: StructType, one_task_bytes: int = ONE_TASK_BYTES
-) -> DataFrame:
-    """Read CSV files by the names in their header, with the types that ``schema`` declares.
-
-    Columns may stand in any order and any case; undeclared ones are read as text. Whole numbers may be
-    written like '3.0', as spreadsheets and data frame libraries do in a column with gaps.
-    """
-    declared = {field.name.lower(): field for field in schema}
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    fields = [declared.get(name.lower(), StructField(name, TEXT)) for name in header]
-    whole_numbers = {
-        field.name: F.regexp_replace(field.name, r"\.0\z", "").try_cast(field.dataType)
-        for field in fields
-        if field.dataType in (INT, LONG)
-    }
-    found = StructType([StructField(field.name, TEXT) if field.name in whole_numbers else field for field in fields])
-    is_large = any(file.size > one_task_bytes for file in Storage(spark).list(path))
-    return (_read_large_csv if is_large else read_csv)(spark, path, found).withColumns(whole_numbers)

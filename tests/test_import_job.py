@@ -14,8 +14,8 @@ from reelwright.schemas import IMPORT_FIELDS
 from reelwright.settings import PRESETS, ImportSettings, SecondProviderSettings
 from reelwright.sources.routing import Location, Route, table_routes
 from reelwright.sources.tables import read_import_sources, read_table
-from tests.small_catalog import episode, series, write_small_catalog
-from tests.support import assert_matches_sql, last_run, read_csv_parts, read_json, values
+from tests.small_catalog import CATALOG, episode, series, write_small_catalog
+from tests.support import assert_matches_sql, last_run, read_csv_parts, read_json, table, values
 
 STRICT = ImportSettings(continue_on_error=False)
 
@@ -58,11 +58,15 @@ def test_the_import_does_not_depend_on_how_its_sources_are_partitioned(spark, aw
 
 def test_a_failed_gate_writes_findings_but_no_rows(spark, tmp_path):
     out = tmp_path / "out"
-    with pytest.raises(ValidationFailed, match="without_parent") as stopped:
-        run_import(spark, table_routes(write_small_catalog(tmp_path / "in")), str(out), STRICT)
+    tables = write_small_catalog(
+        tmp_path / "in", provider_catalog=[*CATALOG, episode("e8", None, 1), episode("e9", None, 2)]
+    )
+    with pytest.raises(ValidationFailed, match="episode_without_parent") as stopped:
+        run_import(spark, table_routes(tables), str(out), STRICT)
     assert sorted(path.name for path in last_run(out).glob("[!.]*")) == ["metrics.json", "validation_findings.json"]
     assert read_json(last_run(out) / "metrics.json")["status"] == "failed"
-    assert read_violations(spark, stopped.value.log) == {"input": 6}
+    assert read_violations(spark, stopped.value.log) == {"input": 2}
+    assert all("detail" not in found for found in read_json(last_run(out) / "validation_findings.json")["input"])
     with pytest.raises(FileNotFoundError):
         read_import_rows(spark, str(out))
 
@@ -77,7 +81,7 @@ def test_clean_sources_pass_both_gates(spark, tmp_path):
 def test_the_production_preset_does_not_stop_for_movies(spark, tmp_path):
     routes = table_routes(write_small_catalog(tmp_path / "in"))
     run = run_import(spark, routes, f"{tmp_path}/out", PRESETS["production"].importing)
-    assert run.rows.count() == 6 and "without_parent (6)" in run.log.warnings[0]
+    assert run.rows.count() == 6 and run.log.warnings == []
 
 
 def test_absent_columns_are_reported_and_their_rules_skipped(spark):
@@ -106,6 +110,13 @@ def test_quarantine_and_split_each_account_for_every_row_once(spark, awkward_dir
     assert "'trailer'" in read_json(out / "metrics.json")["warnings"][0]
 
 
+def test_every_unexpected_type_is_named(spark, tmp_path):
+    types = [None, *(f"kind{number:03d}" for number in range(199))]
+    run_type_split(table(spark, "provider_catalog", [{"type": kind} for kind in ["movie", *types]]), str(tmp_path))
+    (warning,) = read_json(last_run(tmp_path) / "metrics.json")["warnings"]
+    assert warning.startswith("200 unexpected types") and values(spark.read.json(warning.split()[-1]), "type") == types
+
+
 def test_the_audit_reports_removals_per_rule_and_phrase(spark, tmp_path):
     run_filter_audit(read_import_sources(spark, write_small_catalog(tmp_path / "in")), f"{tmp_path}/out")
     steps = read_json(last_run(tmp_path / "out") / "metrics.json")["operations"]

@@ -1,6 +1,4 @@
-import csv
 import os
-import random
 from datetime import datetime
 
 import pytest
@@ -9,8 +7,6 @@ from pyspark.sql import functions as F
 from reelwright.plans.intake import run_dataset_reply_intake, run_snapshot_scan, run_title_reply_intake
 from reelwright.runtime.run_log import RunLog
 from reelwright.runtime.staging import small_frame
-from reelwright.schemas import TABLES
-from reelwright.sources.csv_files import read_csv_by_header, read_records
 from reelwright.sources.replies import is_json_object
 from reelwright.sources.routing import Location, Route, SourceUnavailable, extract_source
 from tests.support import last_run, read_json, session_settings, table, values, write_tables
@@ -56,33 +52,6 @@ def test_a_landing_folder_without_csv_files_is_an_error(spark, tmp_path):
         run_snapshot_scan(drops, str(tmp_path))
 
 
-def test_one_large_csv_file_is_read_by_many_tasks_in_file_order(spark, tmp_path):
-    chance = random.Random(1)
-    pieces = ["a", "شب", ",", '"', "\n", "\r\n", "\\", " ", "\n\n"]
-    rows = [("x" + "".join(chance.choices(pieces, k=chance.randrange(6))), f"{n:05d}") for n in range(600)]
-    with (tmp_path / "export.csv").open("w", encoding="utf-8", newline="") as file:
-        csv.writer(file).writerows([("Correct_imdb", "uid"), *rows, ("NAN", "")])
-
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
-        read = read_csv_by_header(spark, f"{tmp_path}/export.csv", TABLES["id_corrections"], one_task_bytes=100)
-    assert [row[1:] for row in values(read, "row_no", "correct_imdb", "uid")] == [*rows, (None, None)]
-
-
-def test_a_folder_of_files_becomes_numbered_records(spark, tmp_path):
-    land(tmp_path / "z old+1.csv", 'h\n"never closed\nx\n', modified=86_400)
-    land(tmp_path / "a.csv", 'h\r\n"1\n2",b\r\n\r\nlast', modified=172_800)
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tehran"}):
-        records = values(read_records(spark, str(tmp_path)), "record_no", "file_name", "modified_at", "csv_text")
-    old, new = ("z old+1.csv", datetime(1970, 1, 2)), ("a.csv", datetime(1970, 1, 3))
-    assert [record[1:] for record in records] == [
-        (*old, "h"),
-        (*old, '"never closed\nx'),
-        (*new, "h"),
-        (*new, '"1\n2",b'),
-        (*new, "last"),
-    ]
-
-
 def test_the_newest_landed_file_is_read_with_declared_types(spark, tmp_path):
     land(tmp_path / "z.csv", "uid,title\nold,x\n", modified=1000)
     land(tmp_path / "a.CSV", 'title,serial_episode,uid,extra\n"a\nb",3.0,007,e\nNAN,4,1e3,e\n', modified=2000)
