@@ -21,6 +21,8 @@ from reelwright.sinks.files import write_files
 
 # A model holds a weight per genre and word bucket, whatever the size of the catalog and its vocabulary.
 WORD_BUCKETS = 1 << 14
+# Labels beyond this many of the commonest are slips, such as titles in a shifted column, and no genres.
+MAX_GENRES = 200
 
 
 def plots(catalog: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def train_genre_model(catalog: DataFrame) -> CrossFittedModel:
             NaiveBayes(labelCol="genre_no", smoothing=0.3),
         ]
     )
-    fitted = CrossFittedModel.fit(pipeline, plots(catalog).where("label IS NOT NULL"))
+    labelled = plots(catalog).where("label IS NOT NULL")
+    genres = [row.label for row in labelled.groupBy("label").count().orderBy(F.desc("count"), "label").head(MAX_GENRES)]
+    fitted = CrossFittedModel.fit(pipeline, labelled.where(F.col("label").isin(genres)))
     return replace(fitted, models={fold: _naming_its_genres(model) for fold, model in fitted.models.items()})
 
 

@@ -2,7 +2,8 @@
 
 The model weighs more candidates than the fixed rule sees: entries of every type, looser word overlaps
 and mistyped titles. Entries of one kind with the same title look alike to it, so they form one
-candidate, which stands for the smallest of their ids.
+candidate, which stands for the smallest of their ids. Of each kind it is shown the closest few by words and
+by spelling, so the thousands of parts of a numbered show, which it could not tell apart, cost no more.
 """
 
 from functools import partial
@@ -19,14 +20,15 @@ from reelwright.functions.similarity import Threshold, key_similarity, shared_wo
 from reelwright.functions.text import title_key, words
 from reelwright.learning.cross_fit import CrossFittedModel
 from reelwright.operators.edit_distance import MAX_DISTANCE, titles_within_distance
-from reelwright.operators.keyed import lookup
-from reelwright.operators.title_search import ENTRY_TITLE, english_titles, similar_titles, with_known_id
+from reelwright.operators.keyed import lookup, top_per_key
+from reelwright.operators.title_search import ENTRY_TITLE, QUERY, english_titles, similar_titles, with_known_id
 from reelwright.runtime.run_log import logged_run
 from reelwright.runtime.staging import concurrently, materialize, save_and_reload
 from reelwright.runtime.storage import Storage
 from reelwright.settings import TitleKinds
 
 CANDIDATE_THRESHOLD = Threshold(0.6)
+CLOSEST = 5
 
 
 def _features() -> dict[str, Column]:
@@ -63,8 +65,10 @@ def describe_candidates(movies: DataFrame, index: DataFrame, kinds: TitleKinds =
     ).where("entry_key != ''")
     queries = movies.select(F.explode(F.lit(["movie", "other"])).alias("content_type"), "query_key")
     pair = [*ENTRY_TITLE, "query_key"]
-    pairs = similar_titles(queries, entries, CANDIDATE_THRESHOLD).select(*pair)
-    pairs = pairs.union(titles_within_distance(queries, entries).select(*pair)).distinct()
+    by_words = similar_titles(queries, entries, CANDIDATE_THRESHOLD, best=CLOSEST).distinct()
+    by_words = top_per_key(by_words, QUERY, [F.desc("similarity"), "entry.id"], CLOSEST)
+    by_spelling = top_per_key(titles_within_distance(queries, entries), QUERY, ["distance", "entry.id"], CLOSEST)
+    pairs = by_words.select(*pair).union(by_spelling.select(*pair)).distinct()
     namesakes = entries.groupBy(*ENTRY_TITLE).agg(F.min("entry.id").alias("id"), F.count("*").alias("entries"))
     pairs = lookup(pairs, namesakes, ENTRY_TITLE).withColumn("similarity", key_similarity("query_key", "entry_key"))
     pairs = materialize(pairs, "candidates")

@@ -3,35 +3,28 @@
 The result is that of going through all pairs by falling similarity, then id, then title, and taking
 each pair whose title and id are both still free. It is reached in parallel passes, each of which takes
 all pairs that no other pending choice can affect. Titles claim index titles, not single ids: when many
-titles claim one that many ids share, they queue up for its ids and are all served in one pass.
+titles claim one that many ids share, they queue up for its ids and are all served in one pass. Index
+titles that no query can tell apart, such as the parts of a numbered show, count as one for this.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.similarity import Threshold
 from reelwright.operators.keyed import lookup, top_per_key, union_all, with_position
-from reelwright.operators.title_search import ENTRY_TITLE, QUERY, similar_titles
+from reelwright.operators.title_search import ENTRY_TITLE, QUERY, look_alike_titles, similar_titles
 from reelwright.runtime.staging import concurrently, materialize
 
-# Up to this many open claims and ids in all, no queue can be too long for the task that numbers it.
-WINDOW_ROWS = 2_000_000
 
-
-def _queue(rows: DataFrame, order: Sequence[Column | str], name: str, in_ranges: bool) -> DataFrame:
-    """Number the rows of each index title."""
-    if in_ranges:
-        return with_position(rows, order, ENTRY_TITLE, name)
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*ENTRY_TITLE).orderBy(*order)))
-
-
-def _settled_pairs(claims: DataFrame, free_ids: DataFrame, in_ranges: bool) -> DataFrame:
+def _settled_pairs(claims: DataFrame, free_ids: DataFrame) -> DataFrame:
     """Return the claims that are sure to be granted, each with its ``id``. The best of all is among them."""
-    ids = _queue(free_ids, ["id"], "turn", in_ranges)
-    offers = _queue(claims, [F.desc("similarity"), "query_key"], "turn", in_ranges)
+    ids, offers = concurrently(
+        claims.sparkSession,
+        partial(with_position, free_ids, ["id"], ENTRY_TITLE, "turn"),
+        partial(with_position, claims, [F.desc("similarity"), "query_key"], ENTRY_TITLE, "turn"),
+    )
     offers = offers.join(ids, [*ENTRY_TITLE, "turn"], "left")
     offers = lookup(offers, ids.where("turn = 1").selectExpr(*ENTRY_TITLE, "id AS first_id"), ENTRY_TITLE)
 
@@ -45,7 +38,7 @@ def _settled_pairs(claims: DataFrame, free_ids: DataFrame, in_ranges: bool) -> D
         .where("second IS NULL OR second.similarity < similarity OR id < second.first_id")
     )
     # It gets exactly that id only if all titles before it in the queue are decided too.
-    served = _queue(decided, ["turn"], "decided_turn", in_ranges).where("turn = decided_turn")
+    served = with_position(decided, ["turn"], ENTRY_TITLE, "decided_turn").where("turn = decided_turn")
     return served.select(*QUERY, "id", "similarity")
 
 
@@ -58,20 +51,28 @@ def _still_open(claims: DataFrame, free_ids: DataFrame) -> list[DataFrame]:
     )
 
 
-def assign_one_to_one(
-    queries: DataFrame, entries: DataFrame, threshold: Threshold = Threshold(), window_rows: int = WINDOW_ROWS
-) -> DataFrame:
-    """Return each distinct query with the ``match_id`` that it gets and their ``similarity``, or nulls."""
-    claims = materialize(similar_titles(queries, entries, threshold).drop("entry").distinct(), "claims")
-    free_ids = entries.select(*ENTRY_TITLE, "entry.id")
-    granted, in_ranges = [], True
+def _granted(queries: DataFrame, entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """Settle all pairs that the threshold admits."""
+    pooled = materialize(lookup(entries, look_alike_titles(queries, entries), ENTRY_TITLE), "pooled-entries")
+    claims = similar_titles(queries, pooled.where("entry_key = stand_in"), threshold).drop("entry").distinct()
+    free_ids = pooled.selectExpr("content_type", "stand_in AS entry_key", "entry.id")
+    claims, granted = materialize(claims, "claims"), []
     while not granted or not claims.isEmpty():
-        # Claims and ids only dwindle, so once they are few they need not be counted again.
-        in_ranges = in_ranges and claims.count() + free_ids.count() > window_rows
-        settled = materialize(_settled_pairs(claims, free_ids, in_ranges), "granted")
+        settled = materialize(_settled_pairs(claims, free_ids), "granted")
         granted.append(settled)
         claims, free_ids = _still_open(
             lookup(claims, settled.select(*QUERY), QUERY, "left_anti"), free_ids.join(settled, "id", "left_anti")
         )
-    assigned = union_all(granted).withColumnRenamed("id", "match_id")
-    return queries.select(*QUERY).distinct().join(assigned, QUERY, "left")
+    return union_all(granted)
+
+
+def assign_one_to_one(queries: DataFrame, entries: DataFrame, threshold: Threshold = Threshold()) -> DataFrame:
+    """Return each distinct query with the ``match_id`` that it gets and their ``similarity``, or nulls.
+
+    Full matches are settled first. A family's numbers then no longer tell its remaining titles apart.
+    """
+    titles = materialize(queries.select(*QUERY).distinct(), "titles")
+    full = _granted(titles, entries, Threshold(1.0, inclusive=True))
+    other_entries = entries.join(full, F.col("entry.id") == F.col("id"), "left_anti")
+    partial_matches = _granted(titles.join(full, QUERY, "left_anti"), other_entries, threshold)
+    return titles.join(full.union(partial_matches).withColumnRenamed("id", "match_id"), QUERY, "left")

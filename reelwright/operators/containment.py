@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.keyed import lookup
+from reelwright.operators.keyed import lookup, sifted
 
 # Needles are recognised by this many leading code points, and shorter needles by their first one.
 ANCHOR_WIDTH = 8
@@ -42,33 +42,24 @@ def _short_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequen
     return places.join(shapes, "_anchor", "left")
 
 
-def _long_needle_places(
-    needles: DataFrame, haystacks: DataFrame, scope: Sequence[str], word_starts_only: bool
-) -> DataFrame:
-    long = needles.where(f"length(needle) >= {ANCHOR_WIDTH}")
+def _long_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str]) -> DataFrame:
+    long, anchor = needles.where(f"length(needle) >= {ANCHOR_WIDTH}"), f"xxhash64(left(needle, {ANCHOR_WIDTH}))"
     places = haystacks.where(f"length(haystack) >= {ANCHOR_WIDTH}").selectExpr(
         "*", f"explode(sequence(1, length(haystack) - {ANCHOR_WIDTH - 1})) AS _start"
     )
-    if word_starts_only:
-        places = places.where(r"_start <= 2 OR substring(haystack, _start - 1, 1) NOT RLIKE r'[\p{L}\p{N}]'")
     anchored = places.selectExpr("*", f"xxhash64(substring(haystack, _start, {ANCHOR_WIDTH})) AS _anchor")
-    return lookup(anchored, _shapes(long, scope, f"xxhash64(left(needle, {ANCHOR_WIDTH}))"), ["_anchor"])
+    # Only the places where a needle may begin are shuffled, not a row per letter.
+    promising = sifted(anchored, long.selectExpr(*scope, f"{anchor} AS _anchor"), "_anchor", scope)
+    return lookup(promising, _shapes(long, scope, anchor), ["_anchor"])
 
 
-def containment_join(
-    needles: DataFrame, haystacks: DataFrame, scope: Sequence[str] = (), word_starts_only: bool = False
-) -> DataFrame:
+def containment_join(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Return each row of ``haystacks`` with every ``needle`` that its column ``haystack`` contains.
 
     ``needles`` has one row per ``scope`` and ``needle``; texts are only compared within a scope. Empty
     and null texts match nothing. A pair may be returned more than once.
-
-    With ``word_starts_only`` the longer needles are sought only where a word of the haystack begins, or
-    at its second code point. That joins a row per word instead of one per letter, and misses the rest.
     """
-    places = _short_needle_places(needles, haystacks, scope).unionByName(
-        _long_needle_places(needles, haystacks, scope, word_starts_only)
-    )
+    places = _short_needle_places(needles, haystacks, scope).unionByName(_long_needle_places(needles, haystacks, scope))
     # Places without a shape drop out here rather than in an inner join, where Spark, which underestimates
     # the size of exploded rows, might broadcast them.
     pieces = (

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from reelwright.runtime.staging import materialize
 
+# A sieve has this many rows of 64 bits per scope.
+_SIEVE_ROWS = 1 << 16
+
 
 def _listed(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)
@@ -73,6 +76,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Drop, without a shuffle, most ``rows`` whose ``key`` no row of ``wanted`` has; the others all stay.
+
+    The keys are hashed into a sieve of a fixed size for each of the few values of ``scope``, so the broadcast is
+    bounded whatever the data. Beyond some millions of wanted keys it merely stops helping.
+    """
+    cell = f"hash({_listed(scope) or 0}) * {_SIEVE_ROWS}L + pmod(shiftright(hash(`{key}`), 6), {_SIEVE_ROWS}) AS _cell"
+    bit = f"shiftleft(1L, hash(`{key}`) & 63)"
+    sieve = wanted.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    with_bits = rows.selectExpr("*", cell).join(F.broadcast(sieve), "_cell")
+    return with_bits.where(f"_bits & {bit} != 0").select(*rows.columns)
+
+
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from reelwright.functions.ids import link_id
 from reelwright.functions.listings import listing_content_type
 from reelwright.functions.scoring import content_type_of
-from reelwright.functions.similarity import CONTAINED, SEARCH_WORD_LENGTH, Threshold, key_similarity
+from reelwright.functions.similarity import CONTAINED, SEARCH_WORD_LENGTH, Threshold, key_similarity, shared_word_ratio
 from reelwright.functions.text import is_present, title_key, words
 from reelwright.operators.containment import containment_join
 from reelwright.operators.keyed import aggregate_by, first_per_key, lookup, top_per_key, union_all
-from reelwright.operators.word_overlap import long_title_pairs, ordinary_title_pairs
+from reelwright.operators.word_overlap import Signatures, signatures
 from reelwright.runtime.staging import materialize
 from reelwright.settings import TitleKinds
 
 QUERY = ["content_type", "query_key"]
 ENTRY_TITLE = ["content_type", "entry_key"]
+# Beyond those that a query needs, it meets this many more of a family, in case some of them contain it.
+_SPARE = 4
 
 
 def english_titles(catalog: DataFrame) -> DataFrame:
@@ -46,51 +48,110 @@ def searchable_entries(index: DataFrame, kinds: TitleKinds = TitleKinds()) -> Da
 
 
 def _distinct_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
-    """Stage the distinct titles of both sides with their words; an index title keeps its first entry."""
+    """Stage each title of either side once: its words, whether it is ``asked`` for, and its first ``entry``."""
     sides = [
-        entries.selectExpr("content_type", "false AS is_query", "entry_key AS key", "entry"),
-        queries.where("query_key != ''").selectExpr("content_type", "true AS is_query", "query_key AS key"),
+        entries.selectExpr("content_type", "false AS asked", "entry_key AS key", "entry"),
+        queries.where("query_key != ''").selectExpr("content_type", "true AS asked", "query_key AS key"),
     ]
-    titles = aggregate_by(union_all(sides), ["is_query", "content_type", "key"], F.min("entry").alias("entry"))
+    summary = F.max("asked").alias("asked"), F.min("entry").alias("entry")
+    titles = aggregate_by(union_all(sides), ["content_type", "key"], *summary)
     return materialize(titles.withColumn("words", F.sort_array(words("key", SEARCH_WORD_LENGTH))), "titles")
 
 
-def _containing_pairs(titles: DataFrame, word_starts_only: bool) -> DataFrame:
+def _sides(titles: DataFrame, searched: str = "asked") -> DataFrame:
+    """Return a row per index title, and one with ``is_query`` per title that is to be ``searched`` for."""
+    roles = f"explode(array_compact(array(if({searched}, true, NULL), if(entry IS NULL, NULL, false)))) AS is_query"
+    return titles.selectExpr("*", roles)
+
+
+def _containing_pairs(titles: DataFrame) -> DataFrame:
     """Pair queries and index titles of which either contains the other, in one pass for both directions."""
     needles = titles.selectExpr("content_type", "NOT is_query AS in_query", "key AS needle")
     haystacks = titles.selectExpr("content_type", "is_query AS in_query", "key AS haystack")
-    return containment_join(needles, haystacks, ["content_type", "in_query"], word_starts_only).selectExpr(
+    return containment_join(needles, haystacks, ["content_type", "in_query"]).selectExpr(
         "content_type",
         "if(in_query, haystack, needle) AS query_key",
         "if(in_query, needle, haystack) AS entry_key",
     )
 
 
+def _word_ratio() -> Column:
+    return shared_word_ratio(words("query_key", SEARCH_WORD_LENGTH), words("entry_key", SEARCH_WORD_LENGTH))
+
+
+def _scored(pairs: DataFrame, titles: DataFrame, threshold: Threshold) -> DataFrame:
+    index_titles = titles.where("entry IS NOT NULL").selectExpr("content_type", "key AS entry_key", "entry")
+    similarity = F.when(F.isnotnull("entry"), key_similarity("query_key", "entry_key"))
+    scored = lookup(pairs.select(*QUERY, "entry_key"), index_titles, ENTRY_TITLE).withColumn("similarity", similarity)
+    return scored.where(threshold.admits(F.col("similarity")))
+
+
+def _leading_pairs(literal: DataFrame, signed: Signatures, best: int) -> DataFrame:
+    """Add to the ``literal`` pairs enough of each family that no query misses one of its ``best`` matches.
+
+    A title that is left out has so many before it that match as well and have smaller ids. The exception is a title
+    that containment scores below its words. A query with more of those than are spared looks deeper into its families.
+    """
+    pairs = materialize(union_all([literal, signed.pairs(best + _SPARE)]), "title-pairs")
+    demoted = F.isnull("rank") & (F.col("query_key") != F.col("entry_key")) & (_word_ratio() > CONTAINED)
+    doubts = pairs.where(demoted | (F.col("rank") == best + _SPARE)).groupBy(*QUERY)
+    depths = doubts.agg((F.count_if(F.isnull("rank")) + best).alias("depth"), F.max("rank").alias("met"))
+    depths = materialize(depths, "depths")
+    needed = lookup(pairs, depths, QUERY).where(f"rank IS NULL OR rank <= coalesce(depth, {best + _SPARE})")
+    needed, deep = needed.select(*pairs.columns), depths.where("depth > met").drop("met")
+    return needed if deep.isEmpty() else needed.union(signed.deeper_pairs(deep))
+
+
 def similar_titles(
     queries: DataFrame,
     entries: DataFrame,
     threshold: Threshold = Threshold(),
     best: int | None = None,
-    approximate: bool = False,
+    stop_at_equal: bool = False,
 ) -> DataFrame:
     """Pair each query with the index titles that are similar enough.
 
     A row has the query, the ``entry_key``, that title's first ``entry`` and the ``similarity``; rows may
-    repeat. With ``best``, titles that can't be among a query's best so many may be left out.
+    repeat. With ``best``, titles that can't be among a query's best so many may be left out, which keeps the
+    number of pairs in proportion to the titles.
 
-    An ``approximate`` search shuffles far fewer rows. It overlooks only a title that begins deep inside a
-    word of the other and shares too few whole words with it.
+    With ``stop_at_equal``, a query that the index has as it stands gets only that title and is not searched
+    for. Nothing could be more similar, but a reworded title with a smaller id could be just as similar.
     """
     titles = _distinct_titles(queries, entries)
-    if threshold.admits(CONTAINED):
-        literal = _containing_pairs(titles, word_starts_only=approximate)
-    else:
-        literal = titles.where("is_query").selectExpr("content_type", "key AS query_key", "key AS entry_key")
-    pairs = union_all([literal, ordinary_title_pairs(titles, threshold, best), long_title_pairs(titles, threshold)])
-    index_titles = titles.where("NOT is_query").selectExpr("content_type", "key AS entry_key", "entry")
-    similarity = F.when(F.isnotnull("entry"), key_similarity("query_key", "entry_key"))
-    scored = lookup(pairs, index_titles, ENTRY_TITLE).withColumn("similarity", similarity)
-    return scored.where(threshold.admits(F.col("similarity")))
+    sides = _sides(titles, "asked AND entry IS NULL" if stop_at_equal else "asked")
+    equal = titles.where("asked AND entry IS NOT NULL").selectExpr(
+        "content_type", "key AS query_key", "key AS entry_key"
+    )
+    literal = _containing_pairs(sides) if best or threshold.admits(CONTAINED) else equal
+    signed = signatures(sides, threshold)
+    pairs = _leading_pairs(literal, signed, best) if best else union_all([literal, signed.pairs()])
+    return _scored(union_all([pairs, equal]) if stop_at_equal else pairs, titles, threshold)
+
+
+def look_alike_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give each index title a ``stand_in``: the first of those that are exactly as similar to every query.
+
+    Such titles have equally many words, the same ones among those that any query has, and the same queries for
+    which containment or equality overrules the words.
+    """
+    titles = _distinct_titles(queries, entries)
+    occurrences = titles.select("content_type", "key", "asked", "entry", F.explode("words").alias("word"))
+    asked_words = occurrences.where("asked").select("content_type", "word").distinct()
+    shareable = lookup(occurrences.where("entry IS NOT NULL"), asked_words, ["content_type", "word"], "left_semi")
+    overruled = _containing_pairs(_sides(titles)).where(key_similarity("query_key", "entry_key") != _word_ratio())
+    traits = [
+        titles.where("entry IS NOT NULL").selectExpr(
+            "content_type", "key AS entry_key", "'size ' || size(words) AS trait"
+        ),
+        shareable.selectExpr("content_type", "key AS entry_key", "'word ' || word AS trait"),
+        overruled.selectExpr(*ENTRY_TITLE, "'query ' || query_key AS trait").distinct(),
+    ]
+    # A stock title lies inside countless queries, so the set of traits is folded into 128 bits rather than listed.
+    folded = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "trait")) for seed in (1, 2)))
+    described = union_all(traits).groupBy(*ENTRY_TITLE).agg(folded.alias("traits"))
+    firsts = described.groupBy("content_type", "traits").agg(F.min("entry_key").alias("stand_in"))
+    return lookup(described, firsts, ["content_type", "traits"]).drop("traits")
 
 
 def _closest_first() -> Column:
@@ -98,13 +159,13 @@ def _closest_first() -> Column:
 
 
 def best_matches(
-    queries: DataFrame, entries: DataFrame, threshold: Threshold = Threshold(), approximate: bool = False
+    queries: DataFrame, entries: DataFrame, threshold: Threshold = Threshold(), stop_at_equal: bool = False
 ) -> DataFrame:
     """Return the most similar ``entry`` and its ``similarity`` for each query that has a match.
 
-    Ties go to the smallest id.
+    Ties go to the smallest id, except that ``stop_at_equal`` prefers an equal title.
     """
-    pairs = similar_titles(queries, entries, threshold, best=1, approximate=approximate)
+    pairs = similar_titles(queries, entries, threshold, best=1, stop_at_equal=stop_at_equal)
     return first_per_key(pairs.drop("entry_key"), QUERY, _closest_first())
 
 

@@ -4,23 +4,27 @@ Ordinary titles are joined on the very subsets of their words that would be enou
 joined pair is a match and a frequent word forms no block. Long titles have too many subsets; they are
 joined on their rarest words instead (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
 
-Both functions take a frame of distinct titles with the columns ``content_type``, ``is_query``, ``key``,
+Numbered or dated shows form *families*: index titles that match every query of a signature equally well.
+Where only a query's best few matches are wanted, it meets only the first few of each family.
+
+The functions take a frame of distinct titles with the columns ``content_type``, ``is_query``, ``key``,
 ``words`` (distinct and sorted) and, for index titles, ``entry.id``.
 """
 
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.similarity import Threshold
-from reelwright.operators.keyed import lookup, top_per_key
+from reelwright.operators.keyed import lookup, sifted, top_per_key, union_all, with_position
 
-# Titles with more words than this are long. Up to here, two titles that each have a word of their own
-# share at most 7 of 9 words.
+# Titles with more words than this are long.
 SUBSET_WORDS = 8
 
+_FAMILY = ["signature", "size", "rest"]
+
 
 class _Overlap(NamedTuple):
     """A way to match: the two titles have so many words, and share so many."""
@@ -33,86 +37,101 @@ class _Overlap(NamedTuple):
     def ratio(self) -> float:
         return self.shared / (self.query_words + self.entry_words - self.shared)
 
-    @property
-    def leaves_both_a_word(self) -> bool:
-        return self.shared < min(self.query_words, self.entry_words)
-
 
-def _sufficient_overlaps(threshold: Threshold) -> dict[int, _Overlap]:
-    """Number the ways in which two ordinary titles can match."""
+def _choices(threshold: Threshold, is_query: bool) -> str:
+    """Return SQL that lists a title's choices of words to share: a bit mask each, below the number of the way."""
     overlaps = [_Overlap(*sizes) for sizes in product(range(1, SUBSET_WORDS + 1), repeat=3)]
-    possible = [way for way in overlaps if way.shared <= min(way.query_words, way.entry_words)]
-    return dict(enumerate(way for way in possible if threshold.admits(way.ratio)))
-
-
-def _subsets(titles: DataFrame, overlaps: dict[int, _Overlap], is_query: bool) -> DataFrame:
-    """Give each title of one side a ``signature`` per way to match and choice of words to share."""
-    # A choice is a bit mask over the title's words, with the number of the way in the bits above it.
     choices = [[] for _ in range(SUBSET_WORDS + 1)]
-    for number, way in overlaps.items():
-        size = way.query_words if is_query else way.entry_words
-        masks = [mask for mask in range(1 << size) if mask.bit_count() == way.shared]
-        choices[size] += [str(number << SUBSET_WORDS | mask) for mask in masks]
+    for number, way in enumerate(overlaps):
+        if way.shared <= min(way.query_words, way.entry_words) and threshold.admits(way.ratio):
+            size = way.query_words if is_query else way.entry_words
+            masks = [mask for mask in range(1 << size) if mask.bit_count() == way.shared]
+            choices[size] += [str(number << SUBSET_WORDS | mask) for mask in masks]
     by_size = ", ".join(f"CAST(array({', '.join(options)}) AS array<int>)" for options in choices)
+    return f"get(array({by_size}), size(words))"
+
+
+def _subset_signatures(titles: DataFrame, threshold: Threshold) -> DataFrame:
+    """Give each ordinary title a ``signature`` per way to match and choice of words to share."""
     chosen = ", ".join(f"if(getbit(choice, {bit}) = 1, get(words, {bit}), NULL)" for bit in range(SUBSET_WORDS))
-    return (
-        titles.where(f"is_query = {is_query}")
-        .selectExpr("*", f"explode(get(array({by_size}), size(words))) AS choice")
-        .selectExpr(
-            *(["content_type", "key AS query_key"] if is_query else ["key AS entry_key", "entry.id"]),
-            f"concat_ws(' ', {chosen}, content_type, string(shiftright(choice, {SUBSET_WORDS}))) AS signature",
-        )
-    )
+    choices = f"explode(if(is_query, {_choices(threshold, True)}, {_choices(threshold, False)})) AS choice"
+    signature = f"concat_ws(' ', {chosen}, content_type, string(shiftright(choice, {SUBSET_WORDS}))) AS signature"
+    return titles.selectExpr("*", choices).selectExpr("content_type", "is_query", "key", "entry.id", signature)
 
 
-def ordinary_title_pairs(titles: DataFrame, threshold: Threshold, best: int | None = None) -> DataFrame:
-    """Pair queries and index titles of up to ``SUBSET_WORDS`` words that share enough words.
+def _rare_word_signatures(titles: DataFrame, threshold: Threshold) -> DataFrame:
+    """Give long titles, and those that could match one, a ``signature`` per word that may be the rarest they share.
 
-    Titles that differ only in one word each form a family in which all match all. If only each query's
-    ``best`` matches are wanted, by similarity and then id, such a family's index titles are first cut down
-    to that many. This is exact: the family's ratio is below that of containment, so a title that is cut
-    has that many before it which are at least as similar, unless it also matches in a closer way.
+    Beside that word, two titles can then share only the ``rest`` of their commoner words.
     """
-    overlaps = _sufficient_overlaps(threshold)
-    families = {number: way for number, way in overlaps.items() if best and way.leaves_both_a_word}
-    entries = _subsets(titles, {n: way for n, way in overlaps.items() if n not in families}, is_query=False)
-    if families:
-        first_of_family = top_per_key(_subsets(titles, families, is_query=False), ["signature"], ["id"], best)
-        entries = entries.union(first_of_family.drop("rank"))
-    # Both sides are exploded, so their estimated sizes are no ground for a broadcast.
-    pairs = lookup(_subsets(titles, overlaps, is_query=True), entries.hint("merge"), ["signature"], "inner")
-    return pairs.drop("signature", "id")
-
-
-def long_title_pairs(titles: DataFrame, threshold: Threshold) -> DataFrame:
-    """Pair queries and index titles that may share enough words, where at least one of the two is long."""
     size = F.col("size")
     # Against a long partner, the words of both titles together are at least this many.
     least_union = F.greatest(size, F.lit(SUBSET_WORDS + 1))
     occurrences = (
         titles.withColumn("size", F.size("words"))
         .where(threshold.admits(size / least_union))
-        .select("content_type", "is_query", "key", "size", F.explode("words").alias("word"))
+        .select("content_type", "is_query", "key", "entry.id", "size", F.explode("words").alias("word"))
     )
-    # If a word is the rarest that two titles share, they can share only it and those after it.
-    rarest_first = Window.partitionBy("content_type", "is_query", "key").orderBy("count", "word")
-    prefixes = (
+    ordered = (
         lookup(occurrences, occurrences.groupBy("word").count(), ["word"])
-        .withColumn("remaining", size + 1 - F.row_number().over(rarest_first))
-        .where(threshold.admits(F.col("remaining") / least_union))
+        .groupBy("content_type", "is_query", "key", "id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
     )
+    prefixes = ordered.select("*", F.posexplode("words").alias("skipped", "word"))
+    prefixes = prefixes.where(threshold.admits((size - F.col("skipped")) / least_union))
     # Long queries meet every index title, ordinary queries only the long ones.
-    lanes = F.when(size > SUBSET_WORDS, F.lit([True, False])).otherwise(F.lit([True]))
-    title = F.struct("key", "size", "remaining")
-    queries = prefixes.where("is_query").select(
-        "content_type", "word", (size > SUBSET_WORDS).alias("lane"), title.alias("query")
+    long = f"size > {SUBSET_WORDS}"
+    lanes = f"explode(if(is_query, array({long}), array_distinct(array(true, NOT {long})))) AS lane"
+    return prefixes.selectExpr("*", lanes).selectExpr(
+        "content_type",
+        "is_query",
+        "key",
+        "id",
+        "concat_ws(' ', word, content_type, string(lane)) AS signature",
+        "size",
+        "slice(words, skipped + 2, size) AS rest",
     )
-    entries = prefixes.where("NOT is_query").select(
-        "content_type", "word", F.explode(lanes).alias("lane"), title.alias("entry")
-    )
-    most_shared = F.least("query.remaining", "entry.remaining")
-    return (
-        queries.join(entries.hint("merge"), ["content_type", "word", "lane"])
-        .where(threshold.admits(most_shared / (F.col("query.size") + F.col("entry.size") - most_shared)))
-        .selectExpr("content_type", "query.key AS query_key", "entry.key AS entry_key")
+
+
+class Signatures(NamedTuple):
+    """The signatures of the queries and of the index titles, for one threshold."""
+
+    asked: DataFrame
+    offered: DataFrame
+    threshold: Threshold
+
+    def _pairs(self, asked: DataFrame, offered: DataFrame, on: list[str]) -> DataFrame:
+        # Both sides are exploded, so their estimated sizes are no ground for a broadcast.
+        joined = lookup(asked, offered.hint("merge"), on, "inner")
+        shared = 1 + F.size(F.array_intersect("rest", "query_rest"))
+        enough = F.isnull("rest") | self.threshold.admits(shared / (F.col("size") + F.col("query_size") - shared))
+        return joined.where(enough).select("content_type", "query_key", "entry_key", F.col("rank").cast("long"))
+
+    def pairs(self, first: int | None = None) -> DataFrame:
+        """Pair queries and index titles that share enough words; rows may repeat.
+
+        With ``first``, only so many of each family take part, by id, and ``rank`` tells which one a row has.
+        """
+        if first is None:
+            return self._pairs(self.asked, self.offered.withColumn("rank", F.lit(None)), ["signature"])
+        return self._pairs(self.asked, top_per_key(self.offered, _FAMILY, ["id"], first), ["signature"])
+
+    def deeper_pairs(self, depths: DataFrame) -> DataFrame:
+        """Pair each ``content_type`` and ``query_key`` with the first ``depth`` of every family that it matches."""
+        asked = lookup(self.asked, depths, ["content_type", "query_key"], "inner")
+        wanted = lookup(self.offered, asked.select("signature").distinct(), ["signature"], "left_semi")
+        family = F.to_json(F.struct(*_FAMILY)).alias("family")
+        ranked = with_position(wanted.select("*", family), ["id"], ["family"], "rank")
+        return self._pairs(asked.selectExpr("*", "explode(sequence(1L, depth)) AS rank"), ranked, ["signature", "rank"])
+
+
+def signatures(titles: DataFrame, threshold: Threshold) -> Signatures:
+    """Sign the titles of both sides. Index signatures that no query has are mostly dropped before any shuffle."""
+    subsets, rare = _subset_signatures(titles, threshold), _rare_word_signatures(titles, threshold)
+    asked = union_all([subsets, rare]).where("is_query")
+    offered = union_all([sifted(subsets.where("NOT is_query"), subsets.where("is_query"), "signature"), rare])
+    return Signatures(
+        asked.selectExpr("content_type", "key AS query_key", "signature", "size AS query_size", "rest AS query_rest"),
+        offered.where("NOT is_query").selectExpr("key AS entry_key", "id", *_FAMILY),
+        threshold,
     )

@@ -34,9 +34,12 @@ def title_search_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_title_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A cheaper :func:`title_search_match` that seeks contained titles only where a word begins."""
+    """A cheaper :func:`title_search_match` that searches only for the titles which the index lacks as they stand.
+
+    Every title gets the same similarity as there; only the choice among equally similar entries may differ.
+    """
     catalog, entries = _catalog_and_entries(spark, tables_dir)
-    matches = best_matches(english_titles(catalog), entries, approximate=True)
+    matches = best_matches(english_titles(catalog), entries, stop_at_equal=True)
     matched = lookup(_distinct_titles(catalog), matches, QUERY)
     return matched.selectExpr("title_en", "content_type", "entry.id AS match_id", "similarity")
 

@@ -6,13 +6,16 @@ from itertools import zip_longest
 import pytest
 
 from reelwright.functions.similarity import Threshold
+from reelwright.learning.title_matcher import CLOSEST, describe_candidates
+from reelwright.operators import assignment
 from reelwright.operators.assignment import assign_one_to_one
 from reelwright.operators.containment import containment_join
 from reelwright.operators.edit_distance import titles_within_distance
+from reelwright.operators.title_index import store_index
 from reelwright.operators.title_search import best_matches, searchable_entries, similar_titles, top_matches
 from reelwright.queries import search, search_sql
 from reelwright.runtime.staging import small_frame
-from tests.support import sql_rows, table, values
+from tests.support import rows_scanned, sql_rows, table, values
 
 VOCABULARY = "the of 2 a ash ashes king kingdom night river glass stone wind été 🎬🎬🎬 fox owl elm oak ivy".split()
 
@@ -86,9 +89,9 @@ def test_similar_titles_misses_no_pair(spark, threshold):
     assert set(values(found.distinct(), "query_key", "entry_key", "similarity")) == expected
 
 
-@pytest.mark.parametrize("limit", [1, 3])
-def test_top_matches_are_those_of_brute_force(spark, limit):
-    asked, offered = set(phrases(4, 120, longest=10)), numbered(phrases(5, 500, longest=10))
+@pytest.mark.parametrize(("limit", "longest"), [(1, 10), (3, 10), (2, 16)])
+def test_top_matches_are_those_of_brute_force(spark, limit, longest):
+    asked, offered = set(phrases(4, 120, longest)), numbered(phrases(5, 500, longest))
     expected = []
     for title in asked:
         closest = sorted((-similarity(title, other), entry_id) for entry_id, other in offered.items())[:limit]
@@ -103,11 +106,66 @@ def test_a_contained_title_does_not_hide_a_reworded_one(spark):
     assert values(found, "entry.id", "similarity") == [("tt2", 1.0)]
 
 
-def test_a_family_of_look_alikes_is_not_paired_all_with_all(spark):
-    asked = [f"one two three four five q{number:04d}" for number in range(2000)]
-    offered = numbered([f"one two three four five e{number:04d}" for number in range(2000)])
-    pairs = similar_titles(as_queries(spark, asked), as_entries(spark, offered), best=1)
-    assert values(pairs.groupBy("entry.id").count(), "id", "count") == [("tt0", 2000)]
+FAMILIES = {
+    "dated": lambda side, n: f"evening news {side}{n // 10_000} {n // 100 % 100:02d} {n % 100:02d}",
+    "numbered": lambda side, n: f"one two three four five {side}{n:05d}",
+    "long": lambda side, n: f"uno due tre quattro cinque sei sette otto nove {side}{n:05d}",
+}
+
+
+def family(name: str, size: int) -> tuple[list[str], dict]:
+    """Return titles to ask for, and as many index titles by id, of which all match all."""
+    return [FAMILIES[name]("q", n) for n in range(size)], {f"tt{n:05d}": FAMILIES[name]("e", n) for n in range(size)}
+
+
+@pytest.mark.parametrize("best", [1, 2, 5])
+@pytest.mark.parametrize("name", FAMILIES)
+def test_a_family_of_look_alikes_is_not_paired_all_with_all(spark, name, best):
+    asked, offered = family(name, 20_000)
+    pairs = similar_titles(as_queries(spark, asked), as_entries(spark, offered), best=best)
+    assert values(pairs.groupBy("entry.id").count(), "id", "count") == [(f"tt{n:05d}", 20_000) for n in range(best)]
+
+
+@pytest.mark.parametrize("title", ["night river", "uno due tre quattro cinque sei sette otto nove"])
+@pytest.mark.parametrize("sequels", [3, 40])
+def test_any_number_of_containing_titles_hides_no_reworded_one(spark, title, sequels):
+    reworded = " ".join(reversed(title.split()))
+    offered = {f"tt{n:02d}": f"{title} {n}" for n in range(sequels)} | {"tt98": reworded, "tt99": f"{reworded} 2"}
+    found = top_matches(as_queries(spark, [title]), as_entries(spark, offered), Threshold(), limit=3)
+    assert values(found, "rank", "entry.id", "similarity") == [(1, "tt98", 1.0), (2, "tt99", 1.0), (3, "tt00", 0.8)]
+
+
+def test_the_cheaper_search_finds_titles_that_begin_inside_a_word(spark):
+    offered = {f"tt{n}": f"supernatural{n:03d}" for n in range(100)} | {"tt": "stone glass", "tt999": "glass stone"}
+    asked = as_queries(spark, ["glass stone", *(f"natural{n:03d}" for n in range(100))])
+    found = best_matches(asked, as_entries(spark, offered), stop_at_equal=True)
+    expected = [("glass stone", "tt999", 1.0), *((f"natural{n:03d}", f"tt{n}", 0.8) for n in range(100))]
+    assert values(found, "query_key", "entry.id", "similarity") == expected
+
+
+def test_a_stored_index_holds_every_match_around_a_query(spark, tmp_path):
+    offered = numbered([*phrases(2, 300), "s", "supernatural"])
+    index = store_index(as_entries(spark, offered), Threshold(), str(tmp_path))
+    for title in [*phrases(1, 5), "natural", "k"]:
+        expected = {entry_id for entry_id, other in offered.items() if similarity(title, other) > 0.7}
+        assert expected and expected <= set(values(index.around(as_queries(spark, [title])), "entry.id"))
+
+
+def test_one_query_reads_a_small_part_of_a_stored_index(spark, tmp_path):
+    entries = spark.range(30_000, numPartitions=1).selectExpr(
+        "'movie' AS content_type", "left(md5(string(id)), 12) AS entry_key", "struct(string(id) AS id) AS entry"
+    )
+    around = store_index(entries, Threshold(), str(tmp_path)).around(as_queries(spark, [entries.first().entry_key]))
+    assert values(around, "entry.id") == ["0"]
+    assert rows_scanned(spark, around) < spark.read.parquet(*around.inputFiles()).count() / 2
+
+
+def test_the_learned_matcher_weighs_a_few_of_a_family(spark):
+    asked, offered = family("numbered", 2000)
+    index = table(spark, "title_index", [{"id": i, "type": "movie", "primary_title": t} for i, t in offered.items()])
+    per_title = describe_candidates(as_queries(spark, asked), index).groupBy("query_key").count()
+    counts = values(per_title, "count")
+    assert len(counts) == 2000 and CLOSEST <= counts[0] and counts[-1] <= 2 * CLOSEST
 
 
 @pytest.mark.parametrize("crowd", [0, 1, 1000])
@@ -151,10 +209,23 @@ def test_assignment_equals_the_greedy_pass(spark):
 def test_assignment_serves_a_long_queue_that_is_cut_into_ranges(spark):
     asked = [f"stock {number:04d}" for number in range(900)]
     offered = {f"tt{number:04d}": "stock" for number in range(700)}
-    found = assign_one_to_one(as_queries(spark, asked), as_entries(spark, offered), window_rows=0)
+    found = assign_one_to_one(as_queries(spark, asked), as_entries(spark, offered))
     assert values(found, "query_key", "match_id") == list(zip_longest(asked, offered))
 
 
+def test_families_of_two_thousand_are_assigned_in_a_few_passes(spark, monkeypatch):
+    asked, offered, expected = [], {}, []
+    for name in FAMILIES:
+        titles, entries = family(name, 2000)
+        asked += titles
+        offered |= {f"{entry_id}{name}": title for entry_id, title in list(entries.items())[:1900]}
+        expected += zip_longest(titles, (f"tt{n:05d}{name}" for n in range(1900)))
+    passes, settle = [], assignment._settled_pairs
+    monkeypatch.setattr(assignment, "_settled_pairs", lambda *frames: passes.append(1) or settle(*frames))
+    found = assign_one_to_one(as_queries(spark, asked), as_entries(spark, offered))
+    assert values(found, "query_key", "match_id") == sorted(expected) and len(passes) <= 3
+
+
 def test_assignment_on_the_sample(spark, sample_dir):
     matches = sql_rows(sample_dir, search_sql.ranked_matches(search_sql.WORK_TITLES))
     expected = greedy_assignment([(row["similarity"], row["id"], (row["key"], row["content_type"])) for row in matches])
