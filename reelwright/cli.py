@@ -9,9 +9,10 @@ from pathlib import Path
 
 from reelwright.plans.catalog_import import ValidationFailed
 from reelwright.plans.providers import CatalogProvider, TitleListProvider, run_providers
+from reelwright.plans.recurring import run_recurring_match, run_rematch
 from reelwright.plans.workflow import MODES, Workflow
 from reelwright.queries import available_queries
-from reelwright.runtime.run_log import current_run, logged_run
+from reelwright.runtime.run_log import RunLog, current_run, logged_run
 from reelwright.runtime.session import session_builder
 from reelwright.runtime.staging import materialize
 from reelwright.settings import PRESETS, STRATEGIES, Preset, SecondProviderSettings
@@ -42,6 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("use-translations", "include-confidence-scores", "write-run-metadata", "write-quality-report"):
         run.add_argument(f"--{name}", action=switch, help="overrides the preset")
 
+    deliver = commands.add_parser("deliver", parents=[common], help="run the whole chain over a ledger of its own")
+    deliver.set_defaults(handler=_run_delivery)
+    deliver.add_argument("--mode", choices=["catalog_to_match", "snapshot_to_match"], default="catalog_to_match")
+
+    rematch = commands.add_parser("rematch", parents=[common], help="apply the corrections to a finished run's output")
+    rematch.set_defaults(handler=_run_rematch)
+
     providers = commands.add_parser("providers", parents=[common], help="import several providers at once")
     providers.set_defaults(handler=_run_providers)
     providers.add_argument("names", nargs="+", choices=["main", "second"])
@@ -93,6 +101,23 @@ def _run_workflow(options: argparse.Namespace) -> int:
     return 0
 
 
+def _run_delivery(options: argparse.Namespace) -> int:
+    spark = session_builder().getOrCreate()
+    try:
+        print(run_recurring_match(spark, _routes(options), options.output, options.mode, _settings(options)).log.folder)
+    except (ValidationFailed, FileNotFoundError):
+        # The run has logged the reason.
+        return 1
+    return 0
+
+
+def _run_rematch(options: argparse.Namespace) -> int:
+    delivery = Workflow(session_builder().getOrCreate(), _routes(options), options.output, _settings(options))
+    run_rematch(delivery, *delivery.sources(RunLog(), "id_corrections"))
+    print(delivery.output("rematch", "updates"))
+    return 0
+
+
 def _run_providers(options: argparse.Namespace) -> int:
     routes = _routes(options)
     known = {

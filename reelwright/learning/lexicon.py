@@ -1,4 +1,4 @@
-"""Learn a Persian-to-English word list from titles that are given in both languages, and translate with it."""
+"""Learn a Persian-to-English word list from titles that are given in both languages, and guess titles with it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +44,24 @@ def learn_lexicon(titles: DataFrame, min_support: int = 5) -> DataFrame:
     )
 
 
-def translate_word_by_word(titles: DataFrame, lexicon: DataFrame, min_known: float = 0.5) -> DataFrame:
-    """Add to each ``title`` the share of its ``known_words`` and, if that is enough, their ``translation``.
+def guess_word_by_word(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add to each ``title`` a ``guess`` at its English form, its ``words``, the ``known_words`` and their ``coverage``.
 
-    The words keep their Persian order, which a search by shared words doesn't mind.
+    An unknown word stays as it is, and a title without any known word has no guess. The words keep their Persian
+    order, which a search by shared words doesn't mind.
     """
     pieces = titles.select("title").distinct()
     pieces = pieces.select("title", F.posexplode(tokens(F.lower("title"))).alias("position", "word"))
-    in_order = F.array_sort(F.collect_list(F.struct("position", "english_word")))["english_word"]
-    known = F.count("english_word") / F.count("*")
-    translated = (
+    in_order = F.array_sort(F.collect_list(F.struct("position", F.coalesce("english_word", "word").alias("word"))))
+    known = F.count("english_word")
+    guessed = (
         lookup(pieces, lexicon.select("word", "english_word"), ["word"])
         .groupBy("title")
         .agg(
-            known.alias("known_words"),
-            F.when(known >= min_known, F.initcap(F.array_join(in_order, " "))).alias("translation"),
+            F.when(known > 0, F.array_join(in_order["word"], " ")).alias("guess"),
+            F.count("*").cast("int").alias("words"),
+            known.cast("int").alias("known_words"),
+            (known / F.count("*")).alias("coverage"),
         )
     )
-    return lookup(titles, translated, ["title"]).select(*titles.columns, "known_words", "translation")
+    return lookup(titles, guessed, ["title"])

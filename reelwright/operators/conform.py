@@ -10,7 +10,7 @@ from reelwright.functions.listings import import_content_type, is_parent
 from reelwright.operators.filters import ImportSources, kept_listings, split_by_type
 from reelwright.operators.keyed import first_per_key, lookup
 from reelwright.runtime.staging import materialize
-from reelwright.schemas import IMPORT_FIELDS, MOVIE_CODE, SERIES_CODE
+from reelwright.schemas import IMPORT_FIELDS, MOVIE_CODE, SERIES_CODE, TABLES
 from reelwright.settings import ImportFormat, ImportSettings, SecondProviderSettings
 
 # The import columns that every listing fills from its own fields.
@@ -108,6 +108,16 @@ def conform_listings(
     return conform_movies(movies, corrections, fixed).union(conform_episodes(series, corrections, fixed))
 
 
+def with_corrected_ids(rows: DataFrame, id_sources: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Work the ``ImdbId`` of import rows out anew under other corrections, and keep the one before as ``old_ImdbId``.
+
+    ``id_sources`` are the listings behind the rows, of which the ids, the type, the parent and the link suffice.
+    """
+    listings = id_sources.to(TABLES["provider_catalog"])
+    corrected = conform_listings(listings, corrections).select("row_no", "ImdbId")
+    return rows.withColumnRenamed("ImdbId", "old_ImdbId").join(corrected, "row_no")
+
+
 def without_descriptions(sources: ImportSources) -> ImportSources:
     """Blank the catalog's plots and image links, the bulk of its bytes, for work that doesn't deliver them."""
     blanks = dict.fromkeys(("cover_image_url", "background_image_url", "plot"), F.expr("string(NULL)"))

@@ -43,10 +43,15 @@ def scored_metadata_lookups(
     subjects: DataFrame, sources: MetadataSources, settings: EnrichmentSettings = EnrichmentSettings()
 ) -> DataFrame:
     """Look up each subject's metadata and add the flattened record with its scores. Failures stay."""
+    return with_metadata_scores(with_records(lookup_metadata(subjects, sources, settings), sources), settings)
+
+
+def with_metadata_scores(lookups: DataFrame, settings: EnrichmentSettings = EnrichmentSettings()) -> DataFrame:
+    """Score lookups that carry their flattened record."""
     fits = scoring.content_type_of("imdb_type", settings.kinds) == F.col("content_type")
     expected_fields = ["imdb_primary_title", "imdb_start_year", "imdb_genres", "imdb_rating"]
     return _with_scores(
-        with_records(lookup_metadata(subjects, sources, settings), sources),
+        lookups,
         scores={
             "data_quality_score": scoring.quality_score(F.col("enrichment_confidence"), expected_fields),
             "title_match_confidence": scoring.title_confidence("titleEn", "imdb_primary_title"),

@@ -10,6 +10,7 @@ from reelwright.functions.scoring import search_confidence
 from reelwright.functions.similarity import Threshold, key_similarity
 from reelwright.functions.text import clean_title, clean_value, is_present, named_list, title_key
 from reelwright.operators.keyed import last_per_key, lookup, union_all, with_position
+from reelwright.operators.title_index import StoredIndex
 from reelwright.operators.title_search import QUERY, best_matches, searchable_entries
 from reelwright.operators.translations import REQUEST, usable_translations
 from reelwright.runtime.staging import materialize
@@ -41,7 +42,7 @@ def current_documents(details: DataFrame) -> DataFrame:
 def with_document(rows: DataFrame, details: DataFrame, title_id: Column) -> DataFrame:
     """Add the struct ``document``, the head of the current document that ``title_id`` finds, or null.
 
-    Only the head is shuffled; its ``fetch_no`` leads to the whole document.
+    Only the head is shuffled; its id and ``fetch_no`` lead to the whole document.
     """
     heads = current_documents(details.select("id", "primary_title", "type", "start_year", "fetch_no", "fetched_at"))
     heads = heads.select(F.col("id").alias("_document_id"), F.struct("*").alias("document"))
@@ -91,7 +92,7 @@ def resolve_series_ids(parents: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _with_search_title(subjects: DataFrame, translations: DataFrame, settings: EnrichmentSettings) -> DataFrame:
+def with_search_title(subjects: DataFrame, translations: DataFrame, settings: EnrichmentSettings) -> DataFrame:
     """For subjects without a ``document``, add the English title to search for, given or translated."""
     translated = lookup(subjects, usable_translations(translations).select(*REQUEST, "translation"), REQUEST)
     english = F.when(is_present("titleEn"), F.col("titleEn"))
@@ -101,48 +102,62 @@ def _with_search_title(subjects: DataFrame, translations: DataFrame, settings: E
     return translated.select(*subjects.columns, F.when(searched, english).alias("search_title"))
 
 
-def _records_by_title(searches: DataFrame, sources: MetadataSources, settings: EnrichmentSettings) -> DataFrame:
-    """Per query with a match, the struct ``found``: the entry's document if it has one, else the entry."""
-    entries = searchable_entries(sources.index, settings.kinds)
-    matches = best_matches(searches, entries, Threshold(settings.threshold))
+def asked_id(settings: EnrichmentSettings) -> Column:
+    """The id by which a subject is looked up; null if the strategy goes by titles only."""
+    return F.lit(None).cast("string") if settings.strategy == "title_only" else F.col("ImdbId")
+
+
+def with_found_record(matches: DataFrame, details: DataFrame, settings: EnrichmentSettings) -> DataFrame:
+    """Add to each match of a ``query_key`` the struct ``found``: its ``entry``'s document, or else the entry."""
     record = F.coalesce(F.col("document").dropFields("fetch_no", "fetched_at"), "entry")
     alike = key_similarity("query_key", title_key("record.primary_title"))
     confidence = search_confidence(alike, F.col("record.start_year"), F.col("record.type"), settings.kinds)
     found = F.struct("record.id", "document.fetch_no", "similarity", confidence.alias("confidence"))
-    documented = with_document(matches, sources.details, F.col("entry.id"))
-    return documented.withColumn("record", record).select(*QUERY, found.alias("found"))
+    documented = with_document(matches, details, F.col("entry.id"))
+    return documented.withColumn("record", record).select(*matches.columns, found.alias("found"))
+
+
+def lookup_outcome() -> list[Column]:
+    """What a subject's ``document`` and the record ``found`` by its title amount to; see :func:`lookup_metadata`."""
+    by_id, by_title = F.isnotnull("document"), F.isnotnull("found")
+    fetch_no = F.coalesce("document.fetch_no", "found.fetch_no")
+    return [
+        F.col("search_title"),
+        (by_id | by_title).alias("enrichment_success"),
+        F.when(by_id, BY_ID).when(by_title, BY_TITLE).alias("enrichment_method"),
+        F.coalesce(F.when(by_id, 1.0), "found.confidence", F.lit(0.0)).alias("enrichment_confidence"),
+        F.coalesce("document.id", "found.id").alias("imdb_id"),
+        F.when(fetch_no.isNotNull(), "details").when(by_title, "index").alias("record_source"),
+        fetch_no.alias("fetch_no"),
+        F.col("found.similarity").alias("search_similarity"),
+    ]
 
 
 def lookup_metadata(
-    subjects: DataFrame, sources: MetadataSources, settings: EnrichmentSettings = EnrichmentSettings()
+    subjects: DataFrame,
+    sources: MetadataSources,
+    settings: EnrichmentSettings = EnrichmentSettings(),
+    stored_index: StoredIndex | None = None,
 ) -> DataFrame:
     """Find a metadata record for each row with ``content_type``, ``title``, ``titleEn`` and ``ImdbId``.
 
     Adds ``search_title``, the three ``enrichment_`` columns, the record's ``imdb_id``, its
-    ``record_source`` and ``fetch_no``, and the ``search_similarity``. Failed lookups stay.
+    ``record_source`` and ``fetch_no``, and the ``search_similarity``. Failed lookups stay. With a
+    ``stored_index`` of the same entries, the search reads only those around the subjects' titles.
     """
-    asked_id = F.lit(None).cast("string") if settings.strategy == "title_only" else F.col("ImdbId")
-    searches = _with_search_title(with_document(subjects, sources.details, asked_id), sources.translations, settings)
+    documented = with_document(subjects, sources.details, asked_id(settings))
+    searches = with_search_title(documented, sources.translations, settings)
     if settings.strategy == "imdb_only":
         nothing = "CAST(NULL AS struct<id: string, fetch_no: bigint, similarity: double, confidence: double>)"
         answered = searches.withColumn("found", F.expr(nothing))
     else:
         searches = materialize(searches.withColumn("query_key", title_key("search_title")), "searches")
-        answered = lookup(searches, _records_by_title(searches, sources, settings), QUERY)
-
-    by_id, by_title = F.isnotnull("document"), F.isnotnull("found")
-    fetch_no = F.coalesce("document.fetch_no", "found.fetch_no")
-    return answered.select(
-        *subjects.columns,
-        "search_title",
-        (by_id | by_title).alias("enrichment_success"),
-        F.when(by_id, BY_ID).when(by_title, BY_TITLE).alias("enrichment_method"),
-        F.coalesce(F.when(by_id, 1.0), "found.confidence", F.lit(0.0)).alias("enrichment_confidence"),
-        F.coalesce("document.id", "found.id").alias("imdb_id"),
-        F.when(fetch_no.isNotNull(), "details").when(by_title, "index").alias("record_source"),
-        fetch_no.alias("fetch_no"),
-        F.col("found.similarity").alias("search_similarity"),
-    )
+        entries = stored_index.around(searches) if stored_index else searchable_entries(sources.index, settings.kinds)
+        matches = best_matches(searches, entries, Threshold(settings.threshold))
+        answered = lookup(
+            searches, with_found_record(matches, sources.details, settings).select(*QUERY, "found"), QUERY
+        )
+    return answered.select(*subjects.columns, *lookup_outcome())
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
@@ -176,7 +191,7 @@ def with_records(lookups: DataFrame, sources: MetadataSources) -> DataFrame:
     lookups = materialize(lookups, "lookups")
     keyed = lookups.selectExpr("struct(* EXCEPT (imdb_id)) AS lookup", "record_source", "fetch_no", "imdb_id AS id")
     records = [
-        lookup(keyed.where("record_source = 'details'").drop("id"), sources.details, ["fetch_no"], "inner"),
+        lookup(keyed.where("record_source = 'details'"), sources.details, ["fetch_no", "id"], "inner"),
         lookup(keyed.where("record_source = 'index'"), sources.index, ["id"], "inner"),
         keyed.where("record_source IS NULL"),
     ]

@@ -93,6 +93,16 @@ def _load(enriched: DataFrame, log: RunLog, report_writers: list[Callable]) -> D
     return stored
 
 
+def deliver_metadata(scored: DataFrame, log: RunLog, settings: EnrichmentSettings) -> EnrichmentRun:
+    """Filter scored metadata lookups, and write them with their reports as the outputs of a run."""
+    writers = []
+    if settings.write_run_metadata:
+        writers.append(partial(write_summary, scored, log.path("enrichment_metadata.json"), settings))
+    if settings.write_quality_report:
+        writers.append(partial(write_quality_report, scored, log.path("quality_report.json"), settings))
+    return EnrichmentRun(_load(metadata_enriched_rows(scored, settings), log, writers), scored, log)
+
+
 def run_metadata_enrichment(
     rows: DataFrame, sources: MetadataSources, output_dir: str, settings: EnrichmentSettings = EnrichmentSettings()
 ) -> EnrichmentRun:
@@ -100,13 +110,7 @@ def run_metadata_enrichment(
     with logged_run(rows.sparkSession, output_dir) as log:
         with log.phase("lookup"):
             scored = materialize(scored_metadata_lookups(lookup_subjects(rows), sources, settings), "scored")
-        writers = []
-        if settings.write_run_metadata:
-            writers.append(partial(write_summary, scored, log.path("enrichment_metadata.json"), settings))
-        if settings.write_quality_report:
-            writers.append(partial(write_quality_report, scored, log.path("quality_report.json"), settings))
-        enriched = _load(metadata_enriched_rows(scored, settings), log, writers)
-    return EnrichmentRun(enriched, scored, log)
+        return deliver_metadata(scored, log, settings)
 
 
 def run_database_enrichment(

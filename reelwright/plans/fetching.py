@@ -1,23 +1,26 @@
 """Ask the remote services for what an import needs and the stored replies don't hold yet.
 
-The stored replies are the cache: a request that has a final answer is never sent again, and one that many
-subjects share is sent once. New replies are committed batch by batch to a table of the job's own, so a
-lost executor or a stopped run repeats at most one batch.
+The stored replies are the cache: a request with a final answer is not sent again until that answer is too old,
+and one that many subjects share is sent once. New replies are committed batch by batch to a table of the job's
+own, in the columns of the landed ones, so a lost executor or a stopped run repeats at most one batch.
 """
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.ids import service_id
 from reelwright.functions.text import is_present, trim
-from reelwright.learning.lexicon import translate_word_by_word
+from reelwright.learning.lexicon import guess_word_by_word
 from reelwright.operators.keyed import last_per_key, lookup, union_all, with_position
-from reelwright.operators.metadata import with_document
+from reelwright.operators.metadata import with_document, with_search_title
 from reelwright.operators.translations import REQUEST, untranslated_titles
-from reelwright.runtime.staging import materialize
+from reelwright.runtime.staging import materialize, small_frame
+from reelwright.schemas import TABLES
+from reelwright.settings import EnrichmentSettings
 from reelwright.sinks.versioned import VersionedTable
 from reelwright.sources.remote import CALL, CallPolicy, Client, send_calls
 from reelwright.sources.replies import is_json_object, succeeded
@@ -43,71 +46,103 @@ def _batch_numbers(queued: DataFrame) -> range:
     return range(1, (queued.agg(F.max("batch_no")).first()[0] or 0) + 1)
 
 
-def _with_answers(calls: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add each call's ``outcome``, its ``attempts`` so far, and status and body of its best reply."""
+def _with_answers(calls: DataFrame, replies: DataFrame, since: datetime | None) -> DataFrame:
+    """Add each call's ``outcome``, its ``attempts`` so far, and status and body of its best reply.
+
+    A final reply from before ``since`` is 'stale'.
+    """
     readable = succeeded() & is_json_object(F.col("body"))
-    outcome = F.when(readable, "answered").when(F.col("http_status") == 404, "not_found").otherwise("failed")
+    final = F.when(readable, "answered").when(F.col("http_status") == 404, "not_found")
+    too_old = F.col("received_at") < F.lit(since and since.isoformat()).cast("timestamp_ntz")
+    outcome = F.when(final.isNull(), "failed").when(too_old, "stale").otherwise(final)
     checked = replies.select(_call_key(), "received_at", "http_status", "body", outcome.alias("outcome")).distinct()
-    merit = F.struct(F.col("outcome") == "answered", F.col("outcome") == "not_found", "received_at", "body")
-    best = last_per_key(checked, ["call"], merit, count_as="attempts")
+    ranks = [F.col("outcome") == name for name in ("answered", "not_found", "stale")]
+    best = last_per_key(checked, ["call"], F.struct(*ranks, "received_at", "body"), count_as="attempts")
     answered = calls.select("*", _call_key()).join(best, "call", "left").drop("call")
     return answered.fillna({"outcome": "not_asked", "attempts": 0})
 
 
-class _Fetcher:
-    """Answers calls from the stored replies and, given a client, sends those that are still open."""
+class Fetcher:
+    """Answers calls from the replies received ``since`` a time and, given a client, sends those that are open."""
 
-    def __init__(self, landed: DataFrame, path: str, client: Client | None, policy: CallPolicy):
-        self._landed, self._client, self._policy = landed.drop("response_no"), client, policy
+    def __init__(
+        self, landed: DataFrame, path: str, client: Client | None, policy: CallPolicy, since: datetime | None = None
+    ):
+        self._landed, self._client, self._policy, self._since = landed, client, policy, since
         self._fetched = VersionedTable(landed.sparkSession, path)
 
+    def replies(self) -> DataFrame:
+        """Return the landed replies together with those fetched so far."""
+        return union_all([self._landed, *([self._fetched.read()] if self._fetched.exists() else [])])
+
     def _answers(self, calls: DataFrame) -> DataFrame:
-        stored = [self._landed, *([self._fetched.read()] if self._fetched.exists() else [])]
-        return materialize(_with_answers(calls, union_all(stored)), "answers")
+        return materialize(_with_answers(calls, self.replies(), self._since), "answers")
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        """Return each distinct request with the number of its ``subjects`` and its ``outcome``."""
         calls = requests.where("request IS NOT NULL").groupBy(*CALL).agg(F.count("*").alias("subjects"))
         answers = self._answers(calls)
         if self._client is None:
             return answers
-        queued = materialize(_in_batches(answers.where(_is_open()), CALL, self._policy.batch_size), "queue")
+        # The queue's files are in order, so that a batch's scan skips the others.
+        queued = materialize(_in_batches(answers.where(is_open()), CALL, self._policy.batch_size), "queue")
         for batch_no in _batch_numbers(queued):
             replies = send_calls(queued.where(F.col("batch_no") == batch_no), self._client, self._policy)
-            self._fetched.add(replies, self._fetched.next_version())
+            # Numbered by the microsecond of their arrival, fetched replies follow all landed ones and each other.
+            number = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+            self._fetched.add(replies.withColumn("response_no", number), self._fetched.next_version())
         return self._answers(calls)
 
 
-def _is_open() -> Column:
-    return F.col("outcome").isin("failed", "not_asked")
+def is_open() -> Column:
+    """The call has no answer that can be used without asking again."""
+    return F.col("outcome").isin("failed", "stale", "not_asked")
 
 
-def _requests(subjects: DataFrame, service: str, request: Column, content_type: Column | None = None) -> DataFrame:
+def requests_to(service: str, subjects: DataFrame, request: Column, content_type: Column | None = None) -> DataFrame:
+    """Turn rows into calls to a service."""
     content_type = F.lit(None).cast("string") if content_type is None else content_type
     return subjects.select(F.lit(service), request, content_type).toDF(*CALL)
 
 
+def search_requests(searches: DataFrame) -> DataFrame:
+    """Turn the rows that have a ``search_title`` into calls."""
+    titled = searches.where(trim("search_title") != "")
+    return requests_to("search", titled, trim("search_title"), F.col("content_type"))
+
+
 def run_fetch(
-    subjects: DataFrame, landed: DataFrame, path: str, client: Client | None = None, policy: CallPolicy = CallPolicy()
+    subjects: DataFrame,
+    landed: DataFrame,
+    path: str,
+    client: Client | None = None,
+    policy: CallPolicy = CallPolicy(),
+    translations: DataFrame | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Get the subjects' documents by id, their database rows, and search results where the id led nowhere.
 
-    ``landed`` are the replies of earlier calls and ``path`` is the table for new ones. Without a
+    Searches go by the English title or else by its stored translation. ``landed`` are the replies of earlier calls,
+    of which those from before ``since`` are asked for again, and ``path`` is the table for new ones. Without a
     ``client`` nothing is sent. Returns a row per distinct call with its ``outcome``. Calls that are still
     open have the ``batch_no`` and the second at which the rate limit lets the next run send them.
     """
+    if translations is None:
+        translations = small_frame(subjects.sparkSession, [], TABLES["title_translations"])
     subjects = materialize(subjects.withColumn("request", service_id("ImdbId")), "subjects")
-    fetcher = _Fetcher(landed, path, client, policy)
-    by_id = _requests(subjects, "title", F.col("request"))
-    first = fetcher.answer(by_id.union(_requests(subjects.where(is_present("title")), "dataset", F.col("title"))))
+    fetcher = Fetcher(landed, path, client, policy, since)
+    by_id = requests_to("title", subjects, F.col("request"))
+    first = fetcher.answer(by_id.union(requests_to("dataset", subjects.where(is_present("title")), F.col("title"))))
 
     titled = F.get_json_object("body", "$.id").isNotNull() & F.get_json_object("body", "$.primaryTitle").isNotNull()
-    found = first.where("service = 'title' AND outcome = 'answered'").where(titled).select("request")
-    unresolved = lookup(subjects, found, ["request"], "left_anti").where(is_present("titleEn"))
-    answers = first.union(fetcher.answer(_requests(unresolved, "search", trim("titleEn"), F.col("content_type"))))
+    found = first.where("service = 'title' AND outcome IN ('answered', 'stale')").where(succeeded() & titled)
+    documented = lookup(subjects, found.selectExpr("request", "true AS document"), ["request"])
+    searches = with_search_title(documented, translations, EnrichmentSettings())
+    answers = first.union(fetcher.answer(search_requests(searches)))
 
-    waiting = _in_batches(answers.where(_is_open()), CALL, policy.batch_size)
+    waiting = _in_batches(answers.where(is_open()), CALL, policy.batch_size)
     waiting = waiting.withColumn("send_after_seconds", (F.col("position") - 1) / policy.requests_per_second)
-    return union_all([answers.where(~_is_open()), waiting.drop("position")])
+    return union_all([answers.where(~is_open()), waiting.drop("position")])
 
 
 def translation_worklist(subjects: DataFrame, details: DataFrame, translations: DataFrame) -> DataFrame:
@@ -128,15 +163,13 @@ def language_model_translator(client: Client, policy: CallPolicy = TRANSLATION_P
     return translate
 
 
-def lexicon_translator(lexicon: DataFrame) -> Translator:
-    """Translate free of charge with a learned word list. Titles of mostly unknown words fail."""
-
-    def translate(worklist: DataFrame) -> DataFrame:
-        return translate_word_by_word(worklist, lexicon).selectExpr(
-            *REQUEST, "translation AS raw_translation", "convert_timezone('UTC', localtimestamp()) AS translated_at"
-        )
+def update_title_guesses(worklist: DataFrame, lexicon: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by a word list's guesses for the worklist.
 
-    return translate
+    Guesses are no replies: their titles stay on the worklist, and no lookup takes them for translations.
+    """
+    guesses = guess_word_by_word(materialize(worklist.select(*REQUEST), "worklist"), lexicon)
+    return VersionedTable(worklist.sparkSession, path).replace(guesses.withColumn("source", F.lit("lexicon")))
 
 
 def run_translation(

@@ -104,7 +104,8 @@ class Workflow:
         with log.phase(stage):
             return stages[stage]()
 
-    def _sources(self, log: RunLog, *names: str) -> list[DataFrame]:
+    def sources(self, log: RunLog, *names: str) -> list[DataFrame]:
+        """Read sources by their routes, with all their declared columns."""
         extracted = extract_sources(self.spark, names, self.routes, log)
         return [with_declared_columns(extracted[name].rows, name) for name in names]
 
@@ -112,7 +113,7 @@ class Workflow:
         return read_import_rows(self.spark, self.folder("import"))
 
     def _snapshot(self, log: RunLog) -> DataFrame:
-        return run_snapshot_scan(*self._sources(log, "catalog_drops"), self.folder("snapshot"))
+        return run_snapshot_scan(*self.sources(log, "catalog_drops"), self.folder("snapshot"))
 
     def _import(self, from_snapshot: bool) -> ImportRun:
         routes = dict(self.routes)
@@ -121,11 +122,11 @@ class Workflow:
         return run_import(self.spark, routes, self.folder("import"), self.settings.importing)
 
     def _metadata(self, log: RunLog) -> EnrichmentRun:
-        sources = MetadataSources(*self._sources(log, "title_index", "title_details", "title_translations"))
+        sources = MetadataSources(*self.sources(log, "title_index", "title_details", "title_translations"))
         return run_metadata_enrichment(self._import_rows(), sources, self.folder("metadata"), self.settings.enrichment)
 
     def _database(self, log: RunLog) -> EnrichmentRun:
-        (content_db,) = self._sources(log, "content_db")
+        (content_db,) = self.sources(log, "content_db")
         return run_database_enrichment(
             self._import_rows(), content_db, self.folder("database"), self.settings.enrichment
         )

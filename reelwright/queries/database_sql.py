@@ -99,7 +99,7 @@ GROUP BY row_no, folded_title
 """
 
 _TYPE_FITS = "db_movie_type_id = if(content_type = 'movie', 1, 2)"
-_SCORED = f"""
+SCORED_SUBJECTS = f"""
 SELECT *,
     if(enrichment_success, 0.3 + 0.3 * enrichment_confidence + 0.08 * (
         (db_title IS NOT NULL)::INT + (db_year IS NOT NULL)::INT + (db_plot IS NOT NULL)::INT
@@ -114,8 +114,8 @@ _SCORES = f"""
 database_quality_score, has_database_data, has_database_cover, has_database_rating, has_database_plot, {CONFIDENCES}
 """
 
-DATABASE_SCORES = f"SELECT content_type, id, content_id, enrichment_confidence, {_SCORES} FROM ({_SCORED})"
-DATABASE_ENRICHMENT = enriched_rows(_SCORED, "db_", _SCORES)
+DATABASE_SCORES = f"SELECT content_type, id, content_id, enrichment_confidence, {_SCORES} FROM ({SCORED_SUBJECTS})"
+DATABASE_ENRICHMENT = enriched_rows(SCORED_SUBJECTS, "db_", _SCORES)
 
 DATABASE_EPISODE_FANOUT = f"""
 SELECT r.row_no, r.id AS series_id, r.url, r.seasonNo AS season_no, r.episodeNo AS episode_no,
@@ -125,5 +125,5 @@ WHERE r.type = 2
 """
 
 DATABASE_ENRICHMENT_SUMMARY = f"""
-SELECT * EXCLUDE (via_id, via_title) FROM ({summary_of(_SCORED, "database_quality_score")})
+SELECT * EXCLUDE (via_id, via_title) FROM ({summary_of(SCORED_SUBJECTS, "database_quality_score")})
 """

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in :mod:`reelwright.queries.matching`."""
 
 from reelwright.queries.database_sql import DATABASE_ENRICHMENT
-from reelwright.queries.importing_sql import CATALOG_IMPORT, LOOKUP_SUBJECTS
+from reelwright.queries.importing_sql import CATALOG_IMPORT, LOOKUP_SUBJECTS, import_of
 from reelwright.queries.intake_sql import landed_catalog
 from reelwright.queries.metadata_sql import METADATA_ENRICHMENT
 from reelwright.queries.sql_fragments import ALL_CONTENT_TYPES, trimmed, unpadded
@@ -67,6 +67,26 @@ WITH provider_catalog AS MATERIALIZED {landed_catalog(1)}
 SELECT row_no AS record_no, Id, url, type, title, imdbId, imdbIdSource, unverified FROM ({CANONICAL_MATCH})
 """
 
+_DELIVERED = "row_no, Id, url, type, title, imdbId, imdbIdSource, unverified"
+
+RECURRING_MATCH_RUN = f"""
+WITH extended AS MATERIALIZED (SELECT uri FROM import_ledger UNION SELECT url FROM ({import_of(landed_catalog(1))}))
+SELECT 1 AS run_no, record_no AS row_no, * EXCLUDE (record_no) FROM ({SNAPSHOT_TO_MATCH_RUN})
+UNION ALL
+(WITH import_ledger AS (FROM extended) SELECT 2, {_DELIVERED} FROM ({CANONICAL_MATCH}))
+"""
+
+CORRECTION_REMATCH_RUN = f"""
+WITH no_corrections AS (FROM id_corrections WHERE false)
+SELECT row_no, n.Id, n.url, n.type,
+    CASE WHEN o.imdbId IS NOT DISTINCT FROM n.imdbId THEN 'same_id' WHEN o.imdbId IS NULL THEN 'gained'
+        WHEN n.imdbId IS NULL THEN 'lost' ELSE 'replaced' END AS change,
+    o.imdbId AS old_imdbId, o.imdbIdSource AS old_imdbIdSource, o.unverified AS old_unverified,
+    n.imdbId, n.imdbIdSource, n.unverified
+FROM (WITH id_corrections AS (FROM no_corrections) FROM ({CANONICAL_MATCH})) o JOIN ({CANONICAL_MATCH}) n USING (row_no)
+WHERE (o.imdbId, o.imdbIdSource, o.unverified) IS DISTINCT FROM (n.imdbId, n.imdbIdSource, n.unverified)
+"""
+
 DOCUMENT_STATISTICS = f"""
 SELECT name AS content_type, count(row_no) AS records, count(imdb) AS with_imdb, count(database) AS with_database,
     count(*) FILTER (imdb.enrichment_method = 'imdb_id') AS via_id,

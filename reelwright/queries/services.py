@@ -2,18 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwright.functions.text import is_present
 from reelwright.learning.lexicon import bilingual_titles, learn_lexicon
 from reelwright.operators.metadata import refresh_worklist
-from reelwright.operators.translations import usable_translations
 from reelwright.plans import fetching
-from reelwright.queries.importing import lookup_subjects
+from reelwright.plans.refreshing import run_fetch_and_enrich
+from reelwright.queries.importing import imported_titles, lookup_subjects
 from reelwright.runtime.staging import save_and_reload, scratch_folder
 from reelwright.sources.tables import read_metadata_sources, read_table
 
-# A word list has no rate limit, so its batches are only as small as a restart should be cheap.
-_LEXICON_BATCH_SIZE = 1_000_000_000
-
 
 def translation_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the Persian titles that need a paid translation, each once, with its request."""
@@ -32,21 +28,24 @@ def metadata_refresh_worklist(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rate_limited_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calls that the import needs: answered from the landed replies, or queued within the rate limit."""
-    landed = read_table(spark, tables_dir, "service_responses")
-    return fetching.run_fetch(lookup_subjects(spark, tables_dir), landed, scratch_folder(spark, "replies"))
+    landed, translations = (read_table(spark, tables_dir, name) for name in ("service_responses", "title_translations"))
+    subjects = lookup_subjects(spark, tables_dir)
+    return fetching.run_fetch(subjects, landed, scratch_folder(spark, "replies"), translations=translations)
+
+
+def fetch_and_enrich_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the import's metadata from the landed replies and enrich it; per subject, where its record came from."""
+    names = ("title_details", "title_translations", "service_responses")
+    stored = [read_table(spark, tables_dir, name) for name in names]
+    run = run_fetch_and_enrich(imported_titles(spark, tables_dir), *stored, scratch_folder(spark, "refresh"))
+    outcome = ["enrichment_success", "enrichment_method", "enrichment_confidence"]
+    record = ["record_id AS imdb_id", "record_source", "record_title AS primary_title", "imdb_votes AS vote_count"]
+    return run.scored.selectExpr("content_type", "id", "search_title", *outcome, *record)
 
 
-def translate_titles_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Translate the worklist with a word model learned from known translations, and store the replies."""
+def lexicon_title_guesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return a word-by-word guess for each title of the worklist, apart from real translations."""
     sources = read_metadata_sources(spark, tables_dir)
-    translated = usable_translations(sources.translations).where(is_present("translation"))
-    known = bilingual_titles(read_table(spark, tables_dir, "provider_catalog"))
-    lexicon = learn_lexicon(known.union(translated.select("title", "translation")), min_support=1)
-    return fetching.run_translation(
-        lookup_subjects(spark, tables_dir),
-        sources.details,
-        sources.translations,
-        scratch_folder(spark, "translations"),
-        fetching.lexicon_translator(lexicon),
-        _LEXICON_BATCH_SIZE,
-    )
+    worklist = fetching.translation_worklist(lookup_subjects(spark, tables_dir), sources.details, sources.translations)
+    lexicon = learn_lexicon(bilingual_titles(read_table(spark, tables_dir, "provider_catalog")))
+    return fetching.update_title_guesses(worklist, lexicon, scratch_folder(spark, "title-guesses"))

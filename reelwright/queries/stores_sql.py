@@ -1,8 +1,15 @@
 """DuckDB SQL for the queries in :mod:`reelwright.queries.stores`."""
 
+from reelwright.queries.database_sql import SCORED_SUBJECTS
 from reelwright.queries.importing_sql import CATALOG_IMPORT, import_of, subjects_of
-from reelwright.queries.intake_sql import EXPORTS, FIRST_LANDED_LISTINGS, TITLE_REPLIES, landed_catalog
-from reelwright.queries.metadata_sql import CURRENT_DOCUMENTS, lookups_of
+from reelwright.queries.intake_sql import (
+    DATASET_RESPONSE_DECODE,
+    EXPORTS,
+    FIRST_LANDED_LISTINGS,
+    TITLE_REPLIES,
+    landed_catalog,
+)
+from reelwright.queries.metadata_sql import CURRENT_DOCUMENTS, OUTCOME, lookups_of
 from reelwright.queries.search_sql import all_similarities
 from reelwright.queries.sql_fragments import LISTING_COLUMNS, present
 
@@ -80,3 +87,26 @@ SELECT content_id,
     if(found = 1, regexp_replace(found_id, '^tt', ''), imdb_id) AS imdb_id
 FROM content_db LEFT JOIN matches USING (content_id)
 """
+
+_SYNCED = ("imdb_id", "title", "title_fa", "year", "rate", "movie_status_id", "mpaa")
+_LAST_FETCHED = ", ".join(
+    f"(last({name} ORDER BY received_at, response_no, row_index) FILTER ({name} IS NOT NULL))"
+    f"::{'INT' if name == 'movie_status_id' else 'VARCHAR'} AS {name}"
+    for name in _SYNCED
+)
+
+DATABASE_SYNC_RUN = f"""
+WITH merged AS MATERIALIZED (
+    SELECT s.* REPLACE ({", ".join(f"coalesce(f.{name}, s.{name}) AS {name}" for name in ("content_id", *_SYNCED))}),
+        if(s.content_id IS NULL, 'fetched', 'stored') AS origin
+    FROM content_db s FULL JOIN (
+        SELECT content_id, {_LAST_FETCHED}
+        FROM ({DATASET_RESPONSE_DECODE})
+        JOIN (SELECT DISTINCT response_no, received_at FROM service_responses) USING (response_no)
+        WHERE content_id IS NOT NULL GROUP BY content_id
+    ) f ON f.content_id = s.content_id
+)
+SELECT content_type, id, candidates, {OUTCOME}, origin,
+    db_content_id, db_imdb_id, db_title, db_title_fa, db_year, db_rate, db_mpaa
+FROM (WITH content_db AS (FROM merged) FROM ({SCORED_SUBJECTS})) LEFT JOIN merged USING (content_id)
+"""

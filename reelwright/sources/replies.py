@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from reelwright.functions.scoring import content_type_of
 from reelwright.functions.similarity import Threshold, key_similarity
-from reelwright.functions.text import title_key
+from reelwright.functions.text import title_key, trim
+from reelwright.operators.keyed import last_per_key
 from reelwright.schemas import DOCUMENT_FIELDS, DOUBLE, INT, LONG, TEXT, struct
 from reelwright.settings import TitleKinds
 
@@ -113,13 +114,8 @@ def decode_dataset_rows(replies: DataFrame, record: StructType = DATASET_RECORD)
     )
 
 
-def best_search_hits(
-    responses: DataFrame, threshold: Threshold = Threshold(), kinds: TitleKinds = TitleKinds()
-) -> DataFrame:
-    """Pick from each 'search' reply the hit of the right kind that is most like the title asked for.
-
-    Ties go to the hit that the service listed first. All of a reply's hits are compared within its row.
-    """
+def _judged_searches(responses: DataFrame, threshold: Threshold, kinds: TitleKinds) -> DataFrame:
+    """Add to each 'search' reply its hits as ``listed``, their ``scores``, and the winner's ``match_position``."""
     lists = F.from_json("body", struct(results=_HITS, titles=_HITS), _STRICT_JSON)
     has_results = F.array_contains(F.json_object_keys("body"), "results")
     listed = F.when(F.isnull("fault"), F.when(has_results, lists["results"]).otherwise(lists["titles"]))
@@ -136,12 +132,42 @@ def best_search_hits(
         .withColumns({"listed": F.coalesce(listed, F.array()), "asked": title_key("request")})
         .withColumn("scores", F.transform("listed", similarity))
         .withColumn("similarity", F.when(threshold.admits(best), best))
-        .select(
-            "response_no",
-            F.size("listed").alias("hits"),
-            F.size(F.array_compact("scores")).alias("candidates"),
-            F.get("listed", position)["id"].alias("match_id"),
-            position.alias("match_position"),
-            "similarity",
-        )
+        .withColumns({"match_position": position, "has_results": has_results})
+    )
+
+
+def best_search_hits(
+    responses: DataFrame, threshold: Threshold = Threshold(), kinds: TitleKinds = TitleKinds()
+) -> DataFrame:
+    """Pick from each 'search' reply the hit of the right kind that is most like the title asked for.
+
+    Ties go to the hit that the service listed first. All of a reply's hits are compared within its row.
+    """
+    return _judged_searches(responses, threshold, kinds).select(
+        "response_no",
+        F.size("listed").alias("hits"),
+        F.size(F.array_compact("scores")).alias("candidates"),
+        F.get("listed", "match_position")["id"].alias("match_id"),
+        "match_position",
+        "similarity",
+    )
+
+
+def search_winners(
+    responses: DataFrame, threshold: Threshold = Threshold(), kinds: TitleKinds = TitleKinds()
+) -> DataFrame:
+    """Per ``content_type`` and trimmed ``request``, the best ``hit`` of the last reply that lists any, as a document.
+
+    A request whose last such reply has no hit that is similar enough gets no row.
+    """
+    texts = F.from_json("body", "results array<string>, titles array<string>", _STRICT_JSON)
+    winner = F.get(F.when(F.col("has_results"), texts["results"]).otherwise(texts["titles"]), "match_position")
+    listing = _judged_searches(responses, threshold, kinds).where("size(listed) > 0")
+    listing = listing.select(
+        "content_type", trim("request").alias("request"), "response_no", "similarity", winner.alias("hit")
+    )
+    last = last_per_key(listing, ["content_type", "request"], "response_no").where("similarity IS NOT NULL")
+    schema = struct(**DOCUMENT_FIELDS)
+    return last.drop("response_no").withColumn(
+        "hit", F.from_json("hit", _in_camel_case(schema), _STRICT_JSON).cast(schema)
     )

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.listings import import_content_type, is_movie, is_parent
 from reelwright.functions.scoring import at_least
+from reelwright.functions.similarity import Threshold
 from reelwright.operators.conform import conform_movies
 from reelwright.operators.enrichment import OUTCOME_COLUMNS
 from reelwright.operators.filters import ImportSources, kept_listings
 from reelwright.operators.keyed import lookup
 from reelwright.operators.metadata import MetadataSources, lookup_metadata
+from reelwright.operators.title_index import store_index
+from reelwright.operators.title_search import searchable_entries
 from reelwright.runtime.staging import materialize
 from reelwright.settings import EnrichmentSettings, ImportSettings
 from reelwright.sinks.versioned import VersionedTable
@@ -33,15 +36,22 @@ def start_movie_enrichment(
     output: StreamOutput,
     settings: EnrichmentSettings = EnrichmentSettings(),
 ) -> StreamJob:
-    """Look up the metadata of every movie listed, and append the outcome to ``enriched_movies``."""
+    """Look up the metadata of every movie listed, and append the outcome to ``enriched_movies``.
+
+    The title index is taken apart once, when the job starts. A batch reads only the entries around its own titles.
+    """
     table = VersionedTable(listings.sparkSession, output.path("enriched_movies"))
+    index = None
+    if settings.strategy != "imdb_only":
+        entries = searchable_entries(sources.index, settings.kinds)
+        index = store_index(entries, Threshold(settings.threshold), output.path("title_index"))
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         movies = conform_movies(batch, corrections).select(
             "row_no", F.col("id").alias("uid"), import_content_type(), "title", "titleEn", "ImdbId"
         )
         accepted = at_least("enrichment_confidence", settings.threshold).alias("accepted")
-        lookups = lookup_metadata(movies, sources, settings)
+        lookups = lookup_metadata(movies, sources, settings, index)
         table.add(lookups.select("row_no", "uid", *OUTCOME_COLUMNS, "imdb_id", accepted), batch_id)
 
     writer = listings.where(is_movie()).writeStream.foreachBatch(enrich)
@@ -59,11 +69,12 @@ def start_episode_completion(listings: DataFrame, output: StreamOutput) -> Strea
     """Keep the table ``episodes``, whose rows get their series' titles as soon as its row has arrived.
 
     Waiting episodes live in that table and known parents in another, not in per-key state, where a
-    daily series would pile up in one task. A batch rewrites only the episodes of its new parents.
+    daily series would pile up in one task. A batch reads only the buckets of its own series, and rewrites
+    only the episodes of its new parents.
     """
     spark = listings.sparkSession
-    parents = VersionedTable(spark, output.path("parents"), ["series_id"])
-    episodes = VersionedTable(spark, output.path("episodes"), ["row_no"])
+    parents = VersionedTable(spark, output.path("parents"), ["series_id"], found_by=["series_id"])
+    episodes = VersionedTable(spark, output.path("episodes"), ["row_no"], found_by=["series_id"])
 
     def complete(batch: DataFrame, batch_id: int) -> None:
         arrived = (
@@ -72,14 +83,14 @@ def start_episode_completion(listings: DataFrame, output: StreamOutput) -> Strea
             .agg(F.min(F.struct("row_no", "title", "title_en")).alias("parent"))
         )
         if parents.exists(before=batch_id):
-            known = parents.read(before=batch_id).withColumnRenamed("parent", "known")
+            known = parents.read(batch_id, arrived.select("series_id")).withColumnRenamed("parent", "known")
             arrived = arrived.join(known, "series_id", "left").where("known IS NULL OR parent < known").drop("known")
         arrived = materialize(arrived, "new-parents")
         parents.add(arrived, batch_id)
 
         new = batch.where(~is_parent() & F.isnotnull("serial_parent_id"))
         new = new.selectExpr("row_no", "serial_parent_id AS series_id", "title", "title_en")
-        changed = _completed(lookup(new, parents.read(), ["series_id"]))
+        changed = _completed(lookup(new, parents.read(matching=new.select("series_id")), ["series_id"]))
         if episodes.exists(before=batch_id):
             earlier = episodes.read(before=batch_id, matching=arrived.select("series_id"))
             changed = changed.union(_completed(lookup(earlier, arrived, ["series_id"])))

@@ -8,6 +8,7 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from reelwright.operators.translations import usable_translations
 from reelwright.plans import fetching
 from reelwright.queries import services, services_sql
 from reelwright.runtime.staging import small_frame
@@ -107,17 +108,36 @@ def test_translations_are_stored_and_only_failures_asked_for_again(spark, servic
     assert values(second, "reply_no", "title") == [(10, "گم")]
 
 
-def test_the_word_list_translates_known_words_and_gives_up_on_the_rest(spark):
+def test_searches_go_by_translation_and_old_answers_are_asked_for_again(spark, service, tmp_path):
+    subjects = small_frame(spark, [("movie", None, "Cached", "1"), ("movie", "رود", None, None)], SUBJECTS)
+    known = {"title": "رود", "content_type": "movie", "raw_translation": "Title: River", "translated_at": DAY}
+    old = {"service": "title", "request": "tt1", "http_status": 200, "body": "{}", "received_at": DAY}
+    landed, translations = table(spark, "service_responses", [old]), table(spark, "title_translations", [known])
+    fetching.run_fetch(subjects, landed, str(tmp_path), service, QUICK, translations, since=DAY.replace(day=2))
+    assert sorted(call[1:] for call in service.calls()) == [["dataset", "رود"], ["search", "River"], ["title", "tt1"]]
+
+
+def test_a_guess_keeps_every_word_and_does_not_stand_in_the_way_of_a_reply(spark, service, tmp_path):
     lexicon = small_frame(spark, [("شب", "night"), ("رود", "river")], "word string, english_word string")
-    worklist = small_frame(spark, [("رود شب گم", "movie"), ("شب گم دور", "movie")], "title string, content_type string")
-    assert values(fetching.lexicon_translator(lexicon)(worklist), "raw_translation") == [None, "River Night"]
+    subjects = small_frame(spark, [("movie", title, None, None) for title in ("رود شب X شب", "دور")], SUBJECTS)
+    inputs = subjects, table(spark, "title_details", []), table(spark, "title_translations", [])
+    guesses = fetching.update_title_guesses(fetching.translation_worklist(*inputs), lexicon, f"{tmp_path}/guesses")
+    assert values(guesses, "guess", "words", "known_words", "coverage", "source") == [
+        (None, 1, 0, 0.0, "lexicon"),
+        ("river night x night", 4, 3, 0.75, "lexicon"),
+    ]
+    replies = fetching.run_translation(*inputs, f"{tmp_path}/store", fetching.language_model_translator(service, QUICK))
+    assert values(usable_translations(replies), "translation") == ["Night", "Night"]
+    nothing_left = fetching.translation_worklist(*inputs[:2], replies)
+    assert fetching.update_title_guesses(nothing_left, lexicon, f"{tmp_path}/guesses").isEmpty()
 
 
-def test_every_title_of_the_worklist_gets_one_reply(spark, sample_dir):
-    replies = services.translate_titles_by_model(spark, sample_dir).collect()
+def test_every_title_of_the_worklist_gets_one_guess(spark, sample_dir):
+    guesses = services.lexicon_title_guesses(spark, sample_dir).collect()
     worklist = sql_rows(sample_dir, services_sql.TRANSLATION_WORKLIST)
-    assert sorted(row[1:3] for row in replies) == sorted((row["title"], row["content_type"]) for row in worklist)
-    assert len({row.reply_no for row in replies}) == len(replies) and any(row.raw_translation for row in replies)
+    assert sorted(row[:2] for row in guesses) == sorted((row["title"], row["content_type"]) for row in worklist)
+    assert all(len(row.guess.split()) == row.words if row.known_words else row.guess is None for row in guesses)
+    assert any(row.guess for row in guesses)
 
 
 def test_the_http_client_escapes_requests_and_turns_failures_into_replies():
