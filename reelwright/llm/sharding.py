@@ -2,7 +2,8 @@
 
 A document's key is a hash of its text followed by a hash of its id. Keys are sampled in proportion to size, and
 their quantiles cut the key space into many small ranges. The ranges are then weighed exactly, the overfull ones
-are sampled and cut again, and consecutive ranges make up a shard. Only samples and a row per range are collected.
+are sampled and cut again, as are those at the shards' borders, and consecutive ranges make up a shard. Only samples
+and a row per range are collected.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ def _size() -> Column:
 
 
 def _key() -> Column:
-    of_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text_bytes()), _ID_BITS + 1), _ID_BITS)
+    of_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text_bytes()), _ID_BITS + 2), _ID_BITS)
     return (of_text + F.pmod(F.xxhash64(doc_id()), F.lit(1 << _ID_BITS))).alias("key")
 
 
@@ -56,52 +57,56 @@ def _weigh(keys: DataFrame, starts: np.ndarray) -> KeyRanges:
     return KeyRanges(starts, *totals)
 
 
-def _splitters(keys: DataFrame, ranges: KeyRanges, overfull: np.ndarray, target: float, seed: int) -> np.ndarray:
-    """Sample the overfull ranges by size, and return the keys that cut them into parts of ``target`` bytes."""
+def _subdivide(keys: DataFrame, ranges: KeyRanges, chosen: np.ndarray, target: float, whole_texts: bool) -> KeyRanges:
+    """Sample the ``chosen`` ranges by size, and cut them at the quantiles into parts of about ``target`` bytes."""
     step = target / _SAMPLES_PER_RANGE
-    drawn = keys.where(F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 52)) / (1 << 52) * step < F.col("size"))
+    draw = F.pmod(F.xxhash64("row", F.lit(len(ranges.starts))), F.lit(1 << 52)) / (1 << 52)
+    drawn = keys.where(draw * step < F.col("size")).where(_of_range(ranges.starts, chosen=chosen)["chosen"] == 1)
     sample = drawn.groupBy("key").agg(F.sum(F.greatest("size", F.lit(step)))).toArrow().sort_by("key")
     sampled, weights = sample[0].to_numpy(), sample[1].to_numpy()
     splitters = [ranges.starts]
     for number, members in rows_by_group(np.searchsorted(ranges.starts, sampled, side="right") - 1):
-        if overfull[number]:
-            reached = np.cumsum(weights[members])
-            parts = int(np.ceil(ranges.sizes[number] / target))
-            chosen = sampled[members][np.searchsorted(reached, reached[-1] * np.arange(1, parts) / parts)]
-            # The first cuts fall between texts, so that copies are parted only if their range is overfull.
-            splitters += [chosen >> _ID_BITS << _ID_BITS] if len(ranges.starts) == 1 else [chosen, chosen + 1]
-    return np.unique(np.concatenate(splitters))
+        reached, parts = np.cumsum(weights[members]), int(np.ceil(ranges.sizes[number] / target))
+        cuts = np.unique(sampled[members][np.searchsorted(reached, reached[-1] * np.arange(1, parts) / parts)])
+        # A key that is heavy enough to be a quantile gets a range of its own.
+        splitters += [(cuts >> _ID_BITS) + after << _ID_BITS if whole_texts else cuts + after for after in (0, 1)]
+    return _weigh(keys, np.unique(np.concatenate(splitters)))
 
 
-def key_ranges(docs: DataFrame, count: int, max_passes: int = 5) -> KeyRanges:
-    """Cut the documents' keys into about ``count`` ranges of equal size.
+def key_ranges(docs: DataFrame, shards: int, ranges_per_shard: int, max_passes: int = 5) -> KeyRanges:
+    """Cut the documents' keys into small ranges, and those in which a shard will end into still smaller ones.
 
-    A range of over twice its share is subdivided until it is within that or consists of a single key.
+    Cuts fall between texts, except that a range of over twice its share is subdivided until it is within that or
+    consists of a single key.
     """
     keys = materialize(docs.select(_key(), _size(), F.monotonically_increasing_id().alias("row")), "shard-keys")
     ranges = _weigh(keys, np.zeros(1, np.int64))
-    target = ranges.sizes[0] / count
-    for seed in range(max_passes):
+    share = ranges.sizes[0] / shards
+    target = share / ranges_per_shard
+    for attempt in range(max_passes):
         divisible = np.diff(ranges.starts, append=np.iinfo(np.int64).max) > 1
         overfull = (ranges.sizes > 2 * target) & (ranges.rows > 1) & divisible
         if not overfull.any():
             break
-        ranges = _weigh(keys, _splitters(keys, ranges, overfull, target, seed))
-    return ranges
+        ranges = _subdivide(keys, ranges, overfull, target, whole_texts=attempt == 0)
+    at_borders = np.zeros(len(ranges.starts), bool)
+    at_borders[np.searchsorted(np.cumsum(ranges.sizes), share * np.arange(1, shards))] = True
+    at_borders &= (ranges.rows > 1) & (ranges.sizes <= 2 * target)
+    return _subdivide(keys, ranges, at_borders, target / ranges_per_shard, True) if at_borders.any() else ranges
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, ranges_per_shard: int = 256, **carried: Column) -> DataFrame:
     """Deal documents into ``shards`` shards of nearly equal size; a document weighs its UTF-8 bytes plus one.
 
     Returns per row ``doc_id``, ``size``, ``shard``, its ``slot`` there (gapless from 0) and the ``carried``
-    expressions over ``docs``; other columns are ignored. A shard misses its share by at most the largest range:
-    ``2 / ranges_per_shard`` of that share, or the largest document. Equal texts get neighbouring slots, and
-    span shards only where balance requires it. Null text weighs 1, a null id is an id like any other, and rows
-    that agree in id and text stay together, each in a slot of its own. An empty table gives no rows.
+    expressions over ``docs``; other columns are ignored. A shard misses its share by little more than the document, or the
+    small group of copies, at either border. Equal texts get neighbouring slots, and span shards only where they
+    overfill a range. Null text weighs 1, a null id is an id like any other, and rows that agree in id and text
+    stay together, each in a slot of its own. An empty table gives no rows.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("shards and ranges_per_shard must be positive")
-    ranges = key_ranges(docs, shards * ranges_per_shard)
+    ranges = key_ranges(docs, shards, ranges_per_shard)
     middles = np.cumsum(ranges.sizes) - ranges.sizes / 2
     shard = np.minimum(middles * shards // max(ranges.sizes.sum(), 1), shards - 1)
     rows_before = np.cumsum(ranges.rows) - ranges.rows

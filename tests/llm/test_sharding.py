@@ -22,7 +22,7 @@ def shard_sizes(placed: list) -> Counter:
 
 def test_a_third_of_the_rows_in_one_group_is_subdivided(spark):
     docs = documents(spark, WITH_HOT_GROUP)
-    ranges = key_ranges(docs, 64)
+    ranges = key_ranges(docs, 8, 8)
     assert ranges.rows.sum() == 6000 and ranges.sizes.max() <= 2 * ranges.sizes.sum() / 64
     sizes = shard_sizes(assign_shards(docs, 8).collect())
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 1.02 * min(sizes.values())
