@@ -140,7 +140,9 @@ def find_contamination(
     all rows clean, and an empty table gives no rows.
     """
     quoted = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids")
-    found = _matches(docs, benchmark, rule, block_bytes).groupBy("row_key").agg(quoted, F.min("distance").alias("least"))
+    found = _matches(docs, benchmark, rule, block_bytes).groupBy("row_key").agg(
+        quoted, F.min("distance").alias("least")
+    )
     return lookup(docs.select(doc_id(), row_key()), found, ["row_key"]).selectExpr(
         "doc_id", "least IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "least AS edit_distance"
     )

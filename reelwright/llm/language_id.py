@@ -162,7 +162,9 @@ def train_language_model(labelled: DataFrame, sample_size: int = 4000) -> Langua
 
     described = sample.select("label", text_udf(likeness, "array<double>")("text")).toArrow()
     labels = described[0].to_numpy()
-    features = np.column_stack([pc.list_flatten(described[1]).to_numpy().reshape(len(labels), -1), np.ones(len(labels))])
+    features = np.column_stack(
+        [pc.list_flatten(described[1]).to_numpy().reshape(len(labels), -1), np.ones(len(labels))]
+    )
     mixtures = np.array([_logistic_regression(features, bits) for bits in code[labels].T])
     right = features @ mixtures.T * code[labels] > 0
     trust = np.array([right[labels == label].sum(axis=0) + 1.0 for label in range(len(languages))])

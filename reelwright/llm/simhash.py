@@ -151,7 +151,9 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 3, bucket_limit:
             yield pa.record_batch(list(fuzzy_keys(batch[0].to_numpy())), ["key", "fingerprint"])
 
     # Adaptive execution would size these tasks by their few bytes, not by the keys that they make.
-    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, fingerprints.count() // _FINGERPRINTS_PER_TASK)
+    tasks = max(
+        fingerprints.sparkSession.sparkContext.defaultParallelism, fingerprints.count() // _FINGERPRINTS_PER_TASK
+    )
     distinct = fingerprints.select("fingerprint").distinct().repartition(tasks)
     keys = distinct.mapInArrow(with_keys, "key long, fingerprint long")
     shared_keys = keys.groupBy("key").count().where("count > 1")

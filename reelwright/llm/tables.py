@@ -12,6 +12,13 @@ TABLES = {
 }
 
 
-def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def scan_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+
+
+def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Scan a table. Documents and pages in so few splits that cores would stand idle are dealt out first."""
+    rows, cores = scan_corpus_table(spark, tables_dir, name), spark.sparkContext.defaultParallelism
+    too_few = name in ("documents", "pages") and 2 * rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if too_few else rows

@@ -60,4 +60,6 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
 
 def stored(folder: str, table: str, *columns: str) -> list[tuple]:
     """Read a sample table without Spark."""
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    return list(
+        zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True)
+    )

@@ -21,7 +21,9 @@ def record(version: int, url: str, block: bytes, date: str = "19961104142103", k
 
 
 def version_block(version: int) -> bytes:
-    return record(version, "filedesc://old.arc", f"{version} 0 Example\nURL IP-address ...\n".encode(), kind="text/plain")
+    return record(
+        version, "filedesc://old.arc", f"{version} 0 Example\nURL IP-address ...\n".encode(), kind="text/plain"
+    )
 
 
 def digest(content: bytes) -> str:
@@ -41,8 +43,12 @@ def test_both_versions_convert_byte_for_byte(spark, tmp_path):
         record(1, "http://a.example/empty", HEAD, date="199611041421"),
         record(1, "dns:a.example", b"a.example. 60 IN A 192.0.2.7", kind="text/dns"),
     ]
-    second = [version_block(2), record(2, "http://b.example/", HEAD + BINARY), record(2, "http://b.example/l", HEAD + long)]
-    files = [("1.arc", b"".join(first)), ("2.arc.gz", b"".join(map(gzip.compress, second))), ("3.arc", b""), (None, None)]
+    second = [
+        version_block(2), record(2, "http://b.example/", HEAD + BINARY), record(2, "http://b.example/l", HEAD + long)
+    ]
+    files = [
+        ("1.arc", b"".join(first)), ("2.arc.gz", b"".join(map(gzip.compress, second))), ("3.arc", b""), (None, None)
+    ]
     records, problems = converted(spark, tmp_path, files)
     assert problems == [] and all(row.intact for row in records) and len({row.record_id for row in records}) == 7
     assert [row.content_type for row in records if row.warc_type == "warcinfo"] == ["text/plain"] * 2
@@ -79,11 +85,15 @@ def test_later_copies_revisit_the_earliest_unless_they_are_small(spark, tmp_path
 def test_damage_is_reported_and_the_rest_converted(spark, tmp_path):
     good = record(2, "http://d.example/good", HEAD + b"good")
     # Deliberately damaged files, made up for this test.
-    damaged = version_block(2) + b"junk\nmore junk\n" + good + record(2, "http://d.example/when", HEAD, "19961399000000")
+    damaged = version_block(2) + b"junk\nmore junk\n" + good + record(
+        2, "http://d.example/when", HEAD, "19961399000000"
+    )
     files = [("1.arc", damaged + record(2, "http://d.example/cut", HEAD + b"0123456789")[:-6])]
     files.append(("2.arc.gz", gzip.compress(version_block(2)) + gzip.compress(good)[:20]))
     records, problems = converted(spark, tmp_path, files)
-    assert sorted(row.problem for row in problems) == ["broken compression", "impossible date", "no header line", "truncated"]
+    assert sorted(row.problem for row in problems) == [
+        "broken compression", "impossible date", "no header line", "truncated"
+    ]
     assert [row.offset for row in problems if row.problem == "no header line"] == [len(version_block(2))]
     assert {(bytes(row.payload), row.truncated) for row in records if row.warc_type == "response"} == {
         (b"good", None),
@@ -93,7 +103,9 @@ def test_damage_is_reported_and_the_rest_converted(spark, tmp_path):
 
 
 def test_identifiers_do_not_depend_on_partitioning(spark):
-    files = documents(spark, [(f"{n}.arc", version_block(1) + record(1, "http://e.example/", HEAD)) for n in range(5)], FILES)
+    files = documents(
+        spark, [(f"{n}.arc", version_block(1) + record(1, "http://e.example/", HEAD)) for n in range(5)], FILES
+    )
     assert sorted(parse_arc(files).collect()) == sorted(parse_arc(files.coalesce(1)).collect())
 
 

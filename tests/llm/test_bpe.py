@@ -40,7 +40,9 @@ def test_tricky_neighbours_encode_as_in_the_tokenizers_library(encoder, library,
 
 def test_every_character_is_split_as_in_the_tokenizers_library(encoder, library):
     codes = [code for code in range(0x20000) if not 0xD800 <= code < 0xE000]
-    texts = ["".join(f"{chr(code)}'s {chr(code)}1" for code in codes[at : at + 512]) for at in range(0, len(codes), 512)]
+    texts = [
+        "".join(f"{chr(code)}'s {chr(code)}1" for code in codes[at : at + 512]) for at in range(0, len(codes), 512)
+    ]
     ids = [row for _, rows in encoder.encode(pa.array(texts)) for row in rows.to_pylist()]
     expected = library.encode_batch(texts, add_special_tokens=False)
     assert [at for at, one in enumerate(expected) if one.ids != ids[at]] == []

@@ -40,7 +40,9 @@ def test_recall_and_exact_verification_on_edited_quotations(spark):
         for _ in range(draw.choice([0, allowed, allowed, allowed + 2])):
             at, kind = draw.randrange(len(words)), draw.randrange(3)
             words[at : at + (kind > 0)] = [prose(draw.random(), 1)] * (kind < 2)
-        rows.append((doc_id, f"{prose(1000 + doc_id, doc_id % 23)} {' '.join(words)} {prose(2000 + doc_id, doc_id % 7)}"))
+        rows.append(
+            (doc_id, f"{prose(1000 + doc_id, doc_id % 23)} {' '.join(words)} {prose(2000 + doc_id, doc_id % 7)}")
+        )
         if (distance := least_distance(item, rows[-1][1].split())) <= allowed:
             truth[doc_id] = ([doc_id % 50], distance)
     judged = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), block_bytes=6000)
@@ -54,7 +56,9 @@ def test_odd_rows_on_both_sides(spark):
     ending, long_item = " ".join(prose(1, 200_000).split()[-20:]), prose(8, 300)
     items = [(1, prose(3)), (1, prose(3)), (2, ending), (3, None), (4, ""), (5, "x"), (None, prose(4)), (6, long_item)]
     items.append((7, "天地玄黃宇宙洪荒日月盈昃"))
-    rows = [*odd_rows(), (11, " ".join(long_item.split()[50:200])), (12, "“" + prose(3).upper().replace(" ", ",\n") + "”")]
+    rows = [
+        *odd_rows(), (11, " ".join(long_item.split()[50:200])), (12, "“" + prose(3).upper().replace(" ", ",\n") + "”")
+    ]
     rows.append((13, "文曰天地玄黃，宇宙洪荒。日月盈昃也"))
     docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
     judged = find_contamination(docs, benchmark).collect()
@@ -67,7 +71,9 @@ def test_odd_rows_on_both_sides(spark):
     assert bag(kept, "doc_id") == Counter((row.doc_id,) for row in judged if not row.contaminated)
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(1))]), ([(1, prose(1))], []), ([(1, None)], [(1, prose(1))])])
+@pytest.mark.parametrize(
+    ("rows", "items"), [([], [(1, prose(1))]), ([(1, prose(1))], []), ([(1, None)], [(1, prose(1))])]
+)
 def test_empty_tables(spark, rows, items):
     judged = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
     assert [tuple(row) for row in judged.collect()] == [(1, False, [], None)] * len(rows)
@@ -75,7 +81,11 @@ def test_empty_tables(spark, rows, items):
 
 def test_the_query_finds_every_literal_quotation_and_nothing_far_from_one(spark, sample_dir):
     def words(table: str, key: str) -> dict[int, str]:
-        return {n: f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} " for n, text in stored(sample_dir, table, key, "text")}
+        return {
+            n: f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} " for n, text in stored(
+                sample_dir, table, key, "text"
+            )
+        }
 
     items, texts = words("benchmark", "item_id"), words("documents", "doc_id")
     literal = {(doc_id, n) for doc_id, text in texts.items() for n, item in items.items() if item in text}

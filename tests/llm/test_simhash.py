@@ -44,7 +44,9 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     group, ids = components(prints, all_links(prints)), {}
     for (doc_id, _), value in zip(rows, prints, strict=True):
         ids.setdefault(group[value], set()).add(doc_id)
-    return [(n, value, min(ids[group[value]] - {None}, default=None)) for (n, _), value in zip(rows, prints, strict=True)]
+    return [
+        (n, value, min(ids[group[value]] - {None}, default=None)) for (n, _), value in zip(rows, prints, strict=True)
+    ]
 
 
 def test_a_segment_has_one_codeword_or_six():
@@ -65,7 +67,9 @@ def test_every_pattern_of_up_to_three_errors_shares_a_key(seed):
 def test_crowded_buckets_lose_no_link(spark, bucket_limit, distance):
     draw = random.Random(5)
     centres = [draw.getrandbits(64) for _ in range(30)] + [2**63 + 12345] * 40
-    values = {draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 5))) for _ in range(2500)}
+    values = {
+        draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 5))) for _ in range(2500)
+    }
     signed = [value - 2**64 * (value >= 2**63) for value in values]
     frame = small_frame(spark, [(value,) for value in signed], "fingerprint long")
     links = [tuple(row) for row in fingerprint_links(frame, distance, bucket_limit).collect()]

@@ -45,7 +45,11 @@ def test_suffixes_are_sorted_with_their_common_extensions(options):
 
 def test_only_whole_windows_of_earlier_documents_count(spark):
     passage = prose(0)[:50]
-    rows = [(1, f"<{passage}>{passage}"), (2, f"[{passage[:49]}]"), (3, f"({passage})"), (4, passage[:25]), (5, passage[25:])]
+    rows = [
+        (
+            1, f"<{passage}>{passage}"
+        ), (2, f"[{passage[:49]}]"), (3, f"({passage})"), (4, passage[:25]), (5, passage[25:])
+    ]
     found = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows)).collect()}
     assert [n for n, row in found.items() if row.spans] == [3]
     assert (list(map(tuple, found[3].spans)), found[3].kept) == ([(1, 51)], b"()")
@@ -60,7 +64,9 @@ def test_matches_brute_force(spark, rows):
 def test_a_common_passage_and_overlapping_excerpts(spark, length, hot_pieces):
     draw, source = random.Random(1), prose(7, 3000)
     excerpts = [source[at : at + draw.randint(10, 300)] for at in draw.choices(range(len(source)), k=900)]
-    rows = [(n, f"{prose(n, 40)}é{prose(0, 30) * (n % 3 == 0)}{text}{'ab' * (n % 70)}") for n, text in enumerate(excerpts)]
+    rows = [
+        (n, f"{prose(n, 40)}é{prose(0, 30) * (n % 3 == 0)}{text}{'ab' * (n % 70)}") for n, text in enumerate(excerpts)
+    ]
     found = remove_repeated_passages(documents(spark, rows), length, hot_pieces)
     assert results(found) == brute_force(rows, length)
 
