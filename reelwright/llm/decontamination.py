@@ -144,7 +144,10 @@ def find_contamination(
         quoted, F.min("distance").alias("least")
     )
     return lookup(docs.select(doc_id(), row_key()), found, ["row_key"]).selectExpr(
-        "doc_id", "least IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "least AS edit_distance"
+        "doc_id",
+        "least IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        "least AS edit_distance",
     )
 
 

@@ -99,9 +99,9 @@ def assign_shards(docs: DataFrame, shards: int = 16, ranges_per_shard: int = 256
     """Deal documents into ``shards`` shards of nearly equal size; a document weighs its UTF-8 bytes plus one.
 
     Returns per row ``doc_id``, ``size``, ``shard``, its ``slot`` there (gapless from 0) and the ``carried``
-    expressions over ``docs``; other columns are ignored. A shard misses its share by little more than the document, or the
-    small group of copies, at either border. Equal texts get neighbouring slots, and span shards only where they
-    overfill a range. Null text weighs 1, a null id is an id like any other, and rows that agree in id and text
+    expressions over ``docs``; other columns are ignored. A shard misses its share by little more than the document,
+    or the small group of copies, at either border. Equal texts get neighbouring slots, and span shards only where
+    they overfill a range. Null text weighs 1, a null id is an id like any other, and rows that agree in id and text
     stay together, each in a slot of its own. An empty table gives no rows.
     """
     if shards < 1 or ranges_per_shard < 1:

@@ -6,7 +6,8 @@ windows mostly share their anchor and travel as one piece of text, which costs a
 compression instead of ``length``.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +27,8 @@ from reelwright.llm.arrays import (
     parcel_batch,
     ragged,
     rows_by_group,
-    run_starts,
     slice_bounds,
+    text_slices,
     unpack,
 )
 from reelwright.llm.corpus import PARCELS, doc_id, group_count, release_shuffles, share, text_bytes
@@ -35,11 +36,13 @@ from reelwright.llm.suffix_sort import sort_suffixes
 from reelwright.operators.keyed import lookup
 from reelwright.runtime.staging import materialize
 
-_ANCHOR_BYTES = 12
+_SHORTEST_ANCHOR, _LONGEST_ANCHOR = 12, 24
 _ANCHOR_CELLS = 1 << 22
 _GROUP_BYTES = 1 << 21
 _SCAN_BYTES = 1 << 20
 _PARCELLED_PIECES = 1 << 20
+# Among more groups than this, a task's parcels would hold too few pieces each, so they are dealt in two steps.
+FAN_OUT = 1 << 15
 _SAMPLE_STEP = 32
 # Where a piece lies: its document, which of the texts under that id, its first byte and its number of bytes.
 _PLACE = np.dtype([("doc_id", np.int64), ("variant", np.int64), ("start", np.int32), ("size", np.uint8)])
@@ -54,7 +57,7 @@ class _Pieces:
 
     @staticmethod
     def read(data: np.ndarray, starts: np.ndarray, places: np.ndarray, length: int) -> "_Pieces":
-        width = (2 * length - _ANCHOR_BYTES) // 8 * 8 + 8
+        width = (2 * length - _SHORTEST_ANCHOR) // 8 * 8 + 8
         matrix = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
         matrix *= np.arange(width, dtype=np.uint8) < places["size"][:, None]
         matrix[:, -1] = places["size"]
@@ -76,12 +79,19 @@ class _Pieces:
         return cut_bytes(self.matrix.ravel(), bounds).take(np.arange(0, 2 * len(sizes), 2))
 
 
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
+def _anchor_bytes(total_bytes: int, length: int) -> int:
+    """Choose anchors so long that few recur by chance in this much text, at about 2.5 bits of surprise per byte."""
+    return max(min(math.ceil(total_bytes.bit_length() / 2.5), length // 2, _LONGEST_ANCHOR), _SHORTEST_ANCHOR)
+
+
+def _anchors(data: np.ndarray, length: int, anchor_bytes: int) -> np.ndarray:
     """Return the anchor of the window at each position."""
-    parts, choices = [], length - _ANCHOR_BYTES + 1
+    parts, choices, last = [], length - anchor_bytes + 1, anchor_bytes - 8
     for first in range(0, len(data) - length + 1, 1 << 15):
         words = eight_bytes_at(data[first : first + (1 << 15) + length - 1]) * GOLDEN
-        least, covered = ((words[: 8 - _ANCHOR_BYTES] >> 23) ^ words[_ANCHOR_BYTES - 8 :]) * GOLDEN, 1
+        least, covered = words[:-last], 1
+        for offset in (*range(8, last, 8), last):
+            least = (least >> 23 ^ words[offset : offset + len(least)]) * GOLDEN
         while covered < choices:
             step = min(covered, choices - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -89,14 +99,14 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _cut_pieces(batch: pa.RecordBatch, length: int) -> Iterator[tuple[_Pieces, np.ndarray]]:
+def _cut_pieces(batch: pa.RecordBatch, length: int, anchor_bytes: int) -> Iterator[tuple[_Pieces, np.ndarray]]:
     """Cover every window of a batch by pieces whose windows share an anchor; yield pieces and their anchors."""
     data, offsets = flat_bytes(batch["text"])
     ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
-    most = length - _ANCHOR_BYTES + 1
+    most = length - _SHORTEST_ANCHOR + 1
     for first in range(0, len(data) - length + 1, _SCAN_BYTES):
         stretch = data[first : first + _SCAN_BYTES + length - 1]
-        anchors = _anchors(stretch, length)
+        anchors = _anchors(stretch, length, anchor_bytes)
         begins = np.append(True, anchors[1:] != anchors[:-1])
         begins[offsets[(offsets >= first) & (offsets < first + len(anchors))] - first] = True
         runs = np.flatnonzero(begins)
@@ -165,7 +175,7 @@ def _copied_windows(pieces: _Pieces, length: int) -> np.ndarray:
     return _window_places(pieces, rows[copied], columns[copied], length)
 
 
-def _hot_anchors(texts: DataFrame, length: int, hot_pieces: int) -> np.ndarray:
+def _hot_anchors(texts: DataFrame, length: int, anchor_bytes: int, hot_pieces: int) -> np.ndarray:
     """Flag, in a table of fixed size, the anchors that a sample suggests to have over ``hot_pieces`` pieces.
 
     The flags only choose a route, so no result depends on the sample.
@@ -173,7 +183,7 @@ def _hot_anchors(texts: DataFrame, length: int, hot_pieces: int) -> np.ndarray:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pieces, anchors in _cut_pieces(batch, length):
+            for pieces, anchors in _cut_pieces(batch, length, anchor_bytes):
                 distinct = np.unique(pieces.sketches(), return_index=True)[1]
                 yield pa.record_batch({"cell": (mix(anchors[distinct[::_SAMPLE_STEP]]) % _ANCHOR_CELLS).view(np.int64)})
 
@@ -205,43 +215,70 @@ def _routed(pieces: _Pieces, anchors: np.ndarray, hot: np.ndarray, length: int)
     yield mix(settled["doc_id"] + (settled["start"] >> 16)), settled, pa.repeat(pa.scalar(b""), len(settled))
 
 
-def _parcels(held: list[tuple], groups: int) -> pa.RecordBatch:
+def _packed(held: list[tuple], groups: int, together: int) -> pa.RecordBatch:
     keys, places, texts = zip(*held, strict=True)
     held.clear()
-    places, texts = np.concatenate(places), pa.concat_arrays(texts)
-    parcels = {}
-    for group, rows in rows_by_group((np.concatenate(keys) % np.uint64(groups)).astype(np.min_scalar_type(groups))):
+    keys = (np.concatenate(keys) % np.uint64(groups)).astype(np.min_scalar_type(groups))
+    places, texts, parcels = np.concatenate(places), pa.concat_arrays(texts), {}
+    for group, rows in rows_by_group(keys // together):
         (data, offsets), chosen = flat_bytes(texts.take(rows)), places[rows]
-        parcels[group] = pack(*(chosen[name] for name in _PLACE.names), np.diff(offsets) > 0, data)
+        fields = (chosen[name] for name in _PLACE.names)
+        parcels[group] = pack(keys[rows].astype(np.uint32), *fields, np.diff(offsets) > 0, data)
     return parcel_batch(parcels)
 
 
-def _copied_places(texts: DataFrame, length: int, groups: int, hot: np.ndarray) -> DataFrame:
+def _parcels(routed: Iterable[tuple], groups: int, together: int) -> Iterator[pa.RecordBatch]:
+    """Pack routed pieces, a bounded number at a time, into a parcel for every ``together`` groups."""
+    held, count = [], 0
+    for some in routed:
+        held.append(some)
+        count += len(some[0])
+        if count > _PARCELLED_PIECES:
+            count = 0
+            yield _packed(held, groups, together)
+    if held:
+        yield _packed(held, groups, together)
+
+
+def _unpacked(parcels: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Return the groups, places and texts in some parcels."""
+    types = [_PLACE[name] for name in _PLACE.names]
+    keys, *fields, has_text, data = unpack(parcels.to_pylist(), np.uint32, *types, np.bool_, np.uint8)
+    places = np.asarray(np.rec.fromarrays(fields, dtype=_PLACE))
+    return keys, places, cut_bytes(data, np.append(0, np.cumsum(places["size"] * has_text, dtype=np.int64)))
+
+
+def _search_group(parcels: pa.Table, length: int) -> pa.Table:
+    _, places, texts = _unpacked(parcels["parcel"])
+    data, offsets = flat_bytes(texts)
+    settled = np.diff(offsets) == 0
+    pieces = _Pieces.read(data, offsets[:-1][~settled], places[~settled], length)
+    copied = _copied_pieces(pieces)
+    found = np.concatenate([places[settled], pieces.places[copied], _copied_windows(pieces.take(~copied), length)])
+    place = found["start"].astype(np.int64) << 8 | found["size"]
+    return pa.table({"doc_id": found["doc_id"].copy(), "variant": found["variant"].copy(), "place": place})
+
+
+def _copied_places(texts: DataFrame, total_bytes: int, length: int, hot_pieces: int) -> DataFrame:
     """Return ``doc_id``, ``variant`` and, as ``start * 256 + size``, a ``place`` per copied piece or window."""
-    shared_hot = share(texts.sparkSession, hot)
+    groups = group_count(texts.sparkSession, total_bytes, _GROUP_BYTES)
+    anchor_bytes = _anchor_bytes(total_bytes, length)
+    hot = share(texts.sparkSession, _hot_anchors(texts, length, anchor_bytes, hot_pieces))
+    together = math.isqrt(groups) + 1 if groups > FAN_OUT else 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for pieces, anchors in _cut_pieces(batch, length):
-                held += _routed(pieces, anchors, shared_hot.value, length)
-                if sum(len(keys) for keys, _, _ in held) > _PARCELLED_PIECES:
-                    yield _parcels(held, groups)
-        if held:
-            yield _parcels(held, groups)
+        cut = (found for batch in batches for found in _cut_pieces(batch, length, anchor_bytes))
+        return _parcels((some for found in cut for some in _routed(*found, hot.value, length)), groups, together)
+
+    def deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _parcels((_unpacked(some) for batch in batches for some in text_slices(batch["parcel"])), groups, 1)
 
     def search(parcels: pa.Table) -> pa.Table:
-        types = [_PLACE[name] for name in _PLACE.names]
-        *fields, has_text, data = unpack(parcels["parcel"].to_pylist(), *types, np.bool_, np.uint8)
-        places = np.asarray(np.rec.fromarrays(fields, dtype=_PLACE))
-        sizes = places["size"][has_text].astype(np.int64)
-        pieces = _Pieces.read(data, np.cumsum(sizes) - sizes, places[has_text], length)
-        copied = _copied_pieces(pieces)
-        found = np.concatenate([places[~has_text], pieces.places[copied], _copied_windows(pieces.take(~copied), length)])
-        place = found["start"].astype(np.int64) << 8 | found["size"]
-        return pa.table({"doc_id": found["doc_id"].copy(), "variant": found["variant"].copy(), "place": place})
+        return _search_group(parcels, length)
 
     parcels = texts.mapInArrow(deal, PARCELS)
+    if together > 1:
+        parcels = parcels.hint("rebalance", "group").sortWithinPartitions("group").mapInArrow(deal_on, PARCELS)
     return parcels.groupBy("group").applyInArrow(search, "doc_id long, variant long, place long")
 
 
@@ -284,8 +321,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, hot_pieces: int
     texts = texts.withColumn("variant", F.xxhash64("text") if repeats else F.lit(0).cast("long"))
     named = texts.where("doc_id IS NOT NULL")
 
-    groups = group_count(spark, total_bytes or 0, _GROUP_BYTES)
-    copied = _copied_places(named, length, groups, _hot_anchors(named, length, hot_pieces))
+    copied = _copied_places(named, total_bytes or 0, length, hot_pieces)
     places = materialize(copied.groupBy("doc_id", "variant").agg(F.collect_set("place").alias("places")), "passages")
     release_shuffles(spark)
 

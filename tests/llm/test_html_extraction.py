@@ -13,7 +13,8 @@ from tests.llm.support import bag, documents, prose, stored
 PAGES = "page_id long, url string, html string"
 # Made-up sites. The last two give no hint in their markup, so only their wrappers can tell the article.
 SITES = {
-    "semantic": """<header><h1>Site</h1><nav><a href=/>Home</a></nav></header><div id="cookieNotice">We use cookies</div>
+    "semantic": """<header><h1>Site</h1><nav><a href=/>Home</a></nav></header>
+        <div id="cookieNotice">We use cookies</div>
         <main><article><header><h1>{title}</h1></header>{body}<aside>{other}</aside><div class="ad-slot">{other}</div>
         <form><label>Mail</label><input></form><section id=comments><article><p>{other}</article></section></article>
         </main><footer>{other}</footer>""",
@@ -22,8 +23,10 @@ SITES = {
         <div class="sidebar"><p>{other}</p></div></div></form>""",
     "bare": """<div class=a><a href=/1>{other}</a></div><div class=b><p>{fixed}</p><p>{fixed}</p></div>
         <div class=c><h2>{title}</h2>{body}<div class=d>Tell your friends about us</div></div>
-        <div class=e><div class=f><h4>Ann</h4><p>{other}</p></div><div class=f><h4>Bo</h4><p>{other} too</p></div></div>""",
-    "table": """<table><tr><td class=l>{fixed}<td class=m><h2>{title}</h2>{body}<td class=r><a href=x>{other}</a></table>""",
+        <div class=e><div class=f><h4>Ann</h4><p>{other}</p></div>
+        <div class=f><h4>Bo</h4><p>{other} too</p></div></div>""",
+    "table": """<table><tr><td class=l>{fixed}<td class=m><h2>{title}</h2>{body}
+        <td class=r><a href=x>{other}</a></table>""",
 }
 
 

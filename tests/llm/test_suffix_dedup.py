@@ -7,6 +7,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
+from reelwright.llm import suffix_dedup
 from reelwright.llm.queries import repeated_passage_removal
 from reelwright.llm.suffix_dedup import remove_repeated_passages
 from reelwright.llm.suffix_sort import sort_suffixes
@@ -71,6 +72,14 @@ def test_a_common_passage_and_overlapping_excerpts(spark, length, hot_pieces):
     assert results(found) == brute_force(rows, length)
 
 
+def test_the_long_anchors_and_two_steps_of_a_huge_corpus_give_the_same_result(spark, monkeypatch):
+    assert [suffix_dedup._anchor_bytes(size, 50) for size in (0, 10**9, 10**14)] == [12, 12, 19]
+    monkeypatch.setattr(suffix_dedup, "_anchor_bytes", lambda *_: 19)
+    monkeypatch.setattr(suffix_dedup, "FAN_OUT", 2)
+    rows = [(n, f"{prose(n, 300)} {prose(n % 40, 5 + n % 30)}") for n in range(900)]
+    assert results(remove_repeated_passages(documents(spark, rows))) == brute_force(rows)
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     expected = brute_force(stored(sample_dir, "documents", "doc_id", "text"))
     assert bag(repeated_passage_removal(spark, sample_dir), "*") == Counter(
