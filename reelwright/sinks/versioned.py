@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +90,9 @@ class VersionedTable:
         buckets = [str(row[0]) for row in matching.select(self._bucket()).distinct().head(_MOST_BUCKETS_NAMED + 1)]
         if len(buckets) > _MOST_BUCKETS_NAMED:
             return stored
-        return stored.where(f"{_BUCKET} IN ({', '.join(buckets) or -1})")
+        # Of a list of more than ten values, Parquet would use only the smallest and the largest to skip pages.
+        lists = [f"{_BUCKET} IN ({', '.join(some)})" for some in batched(buckets, 10)]
+        return stored.where(" OR ".join(lists) or "false")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return the table, or the table as it was ``before`` a version.

@@ -157,7 +157,7 @@ def test_one_query_reads_a_small_part_of_a_stored_index(spark, tmp_path):
     )
     around = store_index(entries, Threshold(), str(tmp_path)).around(as_queries(spark, [entries.first().entry_key]))
     assert values(around, "entry.id") == ["0"]
-    assert rows_scanned(spark, around) < spark.read.parquet(*around.inputFiles()).count() / 2
+    assert rows_scanned(spark, around) < spark.read.parquet(*around.inputFiles()).count() / 3
 
 
 def test_the_learned_matcher_weighs_a_few_of_a_family(spark):
