@@ -9,6 +9,7 @@ carries those last tokens down it, depth first. Nothing is shuffled.
 import json
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from reelwright.llm.corpus import doc_id, share, valid_text
 
 _BLOCK_BYTES = 1 << 25
 _WORDS_PER_TRIE = 4096
+_LONGEST_SHARED = 256
 _REMEMBERED_PAIRS = 1 << 19
 _ROOT = -1
 _SPACE = 3
@@ -142,6 +144,19 @@ class _Ending(dict):
     __slots__ = ("text", "tokens")
 
 
+class _Path(NamedTuple):
+    """A very long word as a branch of its own, whose nodes are made only as the walk reaches them."""
+
+    word: bytes
+    number: int
+    depth: int = 0
+
+    def items(self) -> list[tuple]:
+        if self.depth == len(self.word):
+            return [(None, self.number)]
+        return [(self.word[self.depth], _Path(self.word, self.number, self.depth + 1))]
+
+
 class TrieEncoder:
     """Encodes words by a depth-first walk of their trie. What it remembers between words is bounded."""
 
@@ -172,7 +187,11 @@ class TrieEncoder:
     def _walk(self, words: list[bytes]) -> list[bytes]:
         """Return each word's ids as little-endian bytes."""
         trie: dict = {}
+        roots = [trie]
         for number, word in enumerate(words):
+            if len(word) > _LONGEST_SHARED:
+                roots.append(_Path(word, number))
+                continue
             node = trie
             for byte in word:
                 if byte not in node:
@@ -184,7 +203,7 @@ class TrieEncoder:
         deepest = max(map(len, words)) + 1
         last, encoded = [_ROOT] * deepest, [b""] * deepest
         results = [b""] * len(words)
-        pending = [(trie, self._ending(b""), 0)]
+        pending = [(root, self._ending(b""), 0) for root in roots]
         while pending:
             node, ending, depth = pending.pop()
             for token, size, packed, may_follow in ending.tokens:
@@ -195,7 +214,7 @@ class TrieEncoder:
                 if fits:
                     last[depth] = token
                     # Deep down, copying the encoding at every byte would be quadratic in the word's length.
-                    encoded[depth] = encoded[depth - size] + packed if depth < 256 else None
+                    encoded[depth] = encoded[depth - size] + packed if depth <= _LONGEST_SHARED else None
                     break
             for byte, child in node.items():
                 if byte is None:

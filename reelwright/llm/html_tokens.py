@@ -13,7 +13,7 @@ _MAX_DEPTH = 60
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    r"|(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>|\Z)"
+    r"|(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1(?![^\s/>])[^>]*+>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )

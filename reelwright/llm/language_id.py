@@ -24,6 +24,7 @@ MAX_LANGUAGES = 128
 
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 17
+_STRETCH_BYTES = 1 << 16
 _MARK, _LETTER = 1, 2
 # Added to a text's length, so that a few letters cannot make a confident prediction.
 _DAMPING = 8
@@ -33,25 +34,31 @@ def _letter_classes(characters: pa.Array) -> np.ndarray:
     return np.select([pc.utf8_is_alpha(characters), pc.match_substring_regex(characters, r"\pM")], [_LETTER, _MARK])
 
 
-def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Return the bucket of each order's n-gram at every byte, where each text starts, and its bytes of letters.
+def _grams(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Go through texts in short stretches. Yield which texts a stretch touches and where in it they begin, which of
+    its bytes are letters, and per order the bucket of the n-gram that ends at each byte.
 
     All but letters and their marks count as one blank symbol. An n-gram of blanks falls into bucket 0.
     """
     padded = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), " " * max(_ORDERS), "")
     data, offsets = flat_bytes(padded)
     classes = character_classes(data, _letter_classes)
-    latest = eight_bytes_at(np.concatenate([np.zeros(7, np.uint8), data * (classes > 0)])).copy()
-    buckets = [((latest >> 64 - 8 * order) * GOLDEN >> 64 - _BUCKET_BITS).view(np.int64) for order in _ORDERS]
-    return buckets, offsets[:-1], np.add.reduceat(classes == _LETTER, offsets[:-1], dtype=np.int64)
+    endings = eight_bytes_at(np.concatenate([np.zeros(7, np.uint8), data * (classes > 0)]))
+    for start in range(0, len(data), _STRETCH_BYTES):
+        latest = endings[start : start + _STRETCH_BYTES].copy()
+        rows = slice(np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, start + len(latest)))
+        buckets = [((latest >> 64 - 8 * order) * GOLDEN >> 64 - _BUCKET_BITS).view(np.int64) for order in _ORDERS]
+        yield rows, np.maximum(offsets[rows] - start, 0), classes[start : start + len(latest)] == _LETTER, buckets
 
 
 def _mean_weights(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Average each row of bucket ``weights`` over every text's n-grams; also count the text's bytes of letters."""
-    buckets, starts, letters = _grams(texts)
-    sums = np.zeros((len(starts), len(weights)))
-    for column, row in enumerate(weights):
-        sums[:, column] = np.add.reduceat(sum(row.take(order, mode="wrap") for order in buckets), starts)
+    sums, letters = np.zeros((len(texts), len(weights))), np.zeros(len(texts), np.int64)
+    for rows, starts, is_letter, buckets in _grams(texts):
+        letters[rows] += np.add.reduceat(is_letter, starts, dtype=np.int64)
+        for column, row in enumerate(weights):
+            found = sum(row.take(order, mode="wrap") for order in buckets)
+            sums[rows, column] += np.add.reduceat(found, starts, dtype=np.float64)
     return sums / (letters[:, None] + _DAMPING), letters
 
 
@@ -117,8 +124,8 @@ def _profiles(sample: DataFrame, languages: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label, rows in rows_by_group(batch["label"].to_numpy()):
-                parts = (np.concatenate(_grams(texts)[0]) for texts in text_slices(batch["text"].take(rows)))
-                counts = sum(np.bincount(part, minlength=1 << _BUCKET_BITS) for part in parts)
+                stretches = (one for texts in text_slices(batch["text"].take(rows)) for one in _grams(texts))
+                counts = sum(np.bincount(np.hstack(grams), minlength=1 << _BUCKET_BITS) for *_, grams in stretches)
                 seen = np.flatnonzero(counts[1:]) + 1
                 yield pa.record_batch({"cell": seen + (label << _BUCKET_BITS), "count": counts[seen]})
 

@@ -5,6 +5,7 @@ inside their bucket, and a task passes on just enough links to keep connected wh
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
@@ -24,6 +25,8 @@ from reelwright.runtime.staging import materialize
 MAX_DISTANCE = 3
 BUCKET_LIMIT = 64
 
+# A long text is taken in stretches that end between words.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 _LINKS = "a long, b long"
 _CROWDED_PER_TASK = 2048
 _FINGERPRINTS_PER_TASK = 1 << 16
@@ -31,13 +34,21 @@ _FINGERPRINTS_PER_TASK = 1 << 16
 _DIGIT_TRIPLES = np.array([sum(15 << 4 * digit for digit in three) for three in combinations(range(16), 3)], np.uint64)
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
+def _votes(words: list[bytes], width: int) -> np.ndarray:
+    """Return per bit how many more of the shingles' hashes have it set than clear."""
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(width)), strict=False))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32) - len(hashes)
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    votes, words = [], []
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        if len(words) >= shingle_words:
+            votes.append(_votes(words, shingle_words))
+            words = words[len(words) - shingle_words + 1 :]
+    return int.from_bytes(np.packbits(sum(votes or [_votes(words, len(words))]) > 0), "little", signed=True)
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
