@@ -80,7 +80,7 @@ def group_count(spark: SparkSession, total_bytes: int, group_bytes: int) -> int:
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in this block when it ends, not at some later garbage collection."""
+    """Have Spark free the shuffle files of each action in this block at once, not at a later garbage collection."""
     if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
         yield
         return
@@ -89,11 +89,3 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, "false")
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps before the next large one.
-
-    Spark frees them once their plans are garbage collected, which it otherwise prompts every half hour.
-    """
-    spark._jvm.System.gc()

@@ -31,7 +31,7 @@ from reelwright.llm.arrays import (
     text_slices,
     unpack,
 )
-from reelwright.llm.corpus import PARCELS, doc_id, group_count, release_shuffles, share, text_bytes
+from reelwright.llm.corpus import PARCELS, doc_id, group_count, share, short_lived_shuffles, text_bytes
 from reelwright.llm.suffix_sort import sort_suffixes
 from reelwright.operators.keyed import lookup
 from reelwright.runtime.staging import materialize
@@ -322,8 +322,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, hot_pieces: int
     named = texts.where("doc_id IS NOT NULL")
 
     copied = _copied_places(named, total_bytes or 0, length, hot_pieces)
-    places = materialize(copied.groupBy("doc_id", "variant").agg(F.collect_set("place").alias("places")), "passages")
-    release_shuffles(spark)
+    places = copied.groupBy("doc_id", "variant").agg(F.collect_set("place").alias("places"))
+    with short_lived_shuffles(spark):
+        places = materialize(places, "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
