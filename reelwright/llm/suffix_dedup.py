@@ -194,8 +194,13 @@ def _hot_anchors(texts: DataFrame, length: int, anchor_bytes: int, hot_pieces: i
     return flags
 
 
+def _settled(places: np.ndarray) -> tuple:
+    """Route places that are already known to be copies. They travel without their text."""
+    return mix(places["doc_id"] + (places["start"] >> 16)), places, pa.repeat(pa.scalar(b""), len(places))
+
+
 def _routed(pieces: _Pieces, anchors: np.ndarray, hot: np.ndarray, length: int) -> Iterator[tuple]:
-    """Yield routing keys, places and texts. What is already known to be a copy travels without its text.
+    """Yield routing keys, places and texts, with the copies among the pieces settled on the spot.
 
     The pieces of a hot anchor are taken apart, and each window is routed by its own content.
     """
@@ -211,8 +216,7 @@ def _routed(pieces: _Pieces, anchors: np.ndarray, hot: np.ndarray, length: int)
     windows = windows.take(~copied_windows)
     yield mix(windows.sketches()), windows.places, windows.texts()
 
-    settled = np.concatenate([pieces.places[copied], places[copied_windows]])
-    yield mix(settled["doc_id"] + (settled["start"] >> 16)), settled, pa.repeat(pa.scalar(b""), len(settled))
+    yield _settled(np.concatenate([pieces.places[copied], places[copied_windows]]))
 
 
 def _packed(held: list[tuple], groups: int, together: int) -> pa.RecordBatch:
@@ -240,21 +244,29 @@ def _parcels(routed: Iterable[tuple], groups: int, together: int) -> Iterator[pa
         yield _packed(held, groups, together)
 
 
-def _unpacked(parcels: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Return the groups, places and texts in some parcels."""
+def _unpacked(parcels: pa.Array, length: int) -> tuple[np.ndarray, _Pieces, np.ndarray]:
+    """Return the groups and pieces in some parcels that remain open, and the places that are now settled as copies."""
     types = [_PLACE[name] for name in _PLACE.names]
     keys, *fields, has_text, data = unpack(parcels.to_pylist(), np.uint32, *types, np.bool_, np.uint8)
     places = np.asarray(np.rec.fromarrays(fields, dtype=_PLACE))
-    return keys, places, cut_bytes(data, np.append(0, np.cumsum(places["size"] * has_text, dtype=np.int64)))
+    sizes = places["size"][has_text].astype(np.int64)
+    pieces = _Pieces.read(data, np.cumsum(sizes) - sizes, places[has_text], length)
+    copied = _copied_pieces(pieces)
+    settled = np.concatenate([places[~has_text], pieces.places[copied]])
+    return keys[has_text][~copied].astype(np.uint64), pieces.take(~copied), settled
+
+
+def _routed_on(parcels: pa.Array, length: int) -> Iterator[tuple]:
+    """Route pieces a second time. Copies that many tasks have sent meet here, so that few of them go on."""
+    for some in text_slices(parcels, _GROUP_BYTES):
+        keys, pieces, settled = _unpacked(some, length)
+        yield keys, pieces.places, pieces.texts()
+        yield _settled(settled)
 
 
 def _search_group(parcels: pa.Table, length: int) -> pa.Table:
-    _, places, texts = _unpacked(parcels["parcel"])
-    data, offsets = flat_bytes(texts)
-    settled = np.diff(offsets) == 0
-    pieces = _Pieces.read(data, offsets[:-1][~settled], places[~settled], length)
-    copied = _copied_pieces(pieces)
-    found = np.concatenate([places[settled], pieces.places[copied], _copied_windows(pieces.take(~copied), length)])
+    _, pieces, settled = _unpacked(parcels["parcel"], length)
+    found = np.concatenate([settled, _copied_windows(pieces, length)])
     place = found["start"].astype(np.int64) << 8 | found["size"]
     return pa.table({"doc_id": found["doc_id"].copy(), "variant": found["variant"].copy(), "place": place})
 
@@ -271,7 +283,7 @@ def _copied_places(texts: DataFrame, total_bytes: int, length: int, hot_pieces:
         return _parcels((some for found in cut for some in _routed(*found, hot.value, length)), groups, together)
 
     def deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _parcels((_unpacked(some) for batch in batches for some in text_slices(batch["parcel"])), groups, 1)
+        return _parcels((some for batch in batches for some in _routed_on(batch["parcel"], length)), groups, 1)
 
     def search(parcels: pa.Table) -> pa.Table:
         return _search_group(parcels, length)
