@@ -10,14 +10,15 @@ from reelwright.functions.scoring import search_confidence
 from reelwright.functions.similarity import Threshold, key_similarity
 from reelwright.functions.text import clean_title, clean_value, is_present, named_list, title_key
 from reelwright.operators.keyed import last_per_key, lookup, union_all, with_position
-from reelwright.operators.title_index import StoredIndex
 from reelwright.operators.title_search import QUERY, best_matches, searchable_entries
 from reelwright.operators.translations import REQUEST, usable_translations
 from reelwright.runtime.staging import materialize
 from reelwright.schemas import DOCUMENT_FIELDS, TEXT
-from reelwright.settings import EnrichmentSettings
+from reelwright.settings import EnrichmentSettings, TitleKinds
 
 BY_ID, BY_TITLE = "imdb_id", "title_search"
+# All that a lookup reads of a document.
+DOCUMENT_HEAD = ["id", "primary_title", "type", "start_year", "fetch_no", "fetched_at"]
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,18 @@ class MetadataSources:
     details: DataFrame
     translations: DataFrame
 
+    def details_for(self, rows: DataFrame, title_id: Column) -> DataFrame:
+        """Return documents among which are all that the rows' ``title_id`` finds."""
+        return self.details
+
+    def translations_for(self, rows: DataFrame) -> DataFrame:
+        """Return replies among which are all for the rows' ``title``."""
+        return self.translations
+
+    def entries_for(self, queries: DataFrame, kinds: TitleKinds) -> DataFrame:
+        """Return searchable entries among which are all that match the queries."""
+        return searchable_entries(self.index, kinds)
+
 
 def valid_documents(details: DataFrame) -> DataFrame:
     """Keep the fetched documents that have an id and a title."""
@@ -44,7 +57,7 @@ def with_document(rows: DataFrame, details: DataFrame, title_id: Column) -> Data
 
     Only the head is shuffled; its id and ``fetch_no`` lead to the whole document.
     """
-    heads = current_documents(details.select("id", "primary_title", "type", "start_year", "fetch_no", "fetched_at"))
+    heads = current_documents(details.select(*DOCUMENT_HEAD))
     heads = heads.select(F.col("id").alias("_document_id"), F.struct("*").alias("document"))
     return lookup(rows.withColumn("_document_id", service_id(title_id)), heads, ["_document_id"]).drop("_document_id")
 
@@ -134,29 +147,24 @@ def lookup_outcome() -> list[Column]:
 
 
 def lookup_metadata(
-    subjects: DataFrame,
-    sources: MetadataSources,
-    settings: EnrichmentSettings = EnrichmentSettings(),
-    stored_index: StoredIndex | None = None,
+    subjects: DataFrame, sources: MetadataSources, settings: EnrichmentSettings = EnrichmentSettings()
 ) -> DataFrame:
     """Find a metadata record for each row with ``content_type``, ``title``, ``titleEn`` and ``ImdbId``.
 
     Adds ``search_title``, the three ``enrichment_`` columns, the record's ``imdb_id``, its
-    ``record_source`` and ``fetch_no``, and the ``search_similarity``. Failed lookups stay. With a
-    ``stored_index`` of the same entries, the search reads only those around the subjects' titles.
+    ``record_source`` and ``fetch_no``, and the ``search_similarity``. Failed lookups stay.
     """
-    documented = with_document(subjects, sources.details, asked_id(settings))
-    searches = with_search_title(documented, sources.translations, settings)
+    documented = with_document(subjects, sources.details_for(subjects, asked_id(settings)), asked_id(settings))
+    searches = with_search_title(documented, sources.translations_for(subjects), settings)
     if settings.strategy == "imdb_only":
         nothing = "CAST(NULL AS struct<id: string, fetch_no: bigint, similarity: double, confidence: double>)"
         answered = searches.withColumn("found", F.expr(nothing))
     else:
         searches = materialize(searches.withColumn("query_key", title_key("search_title")), "searches")
-        entries = stored_index.around(searches) if stored_index else searchable_entries(sources.index, settings.kinds)
+        entries = sources.entries_for(searches, settings.kinds)
         matches = best_matches(searches, entries, Threshold(settings.threshold))
-        answered = lookup(
-            searches, with_found_record(matches, sources.details, settings).select(*QUERY, "found"), QUERY
-        )
+        found = with_found_record(matches, sources.details_for(entries, F.col("entry.id")), settings)
+        answered = lookup(searches, found.select(*QUERY, "found"), QUERY)
     return answered.select(*subjects.columns, *lookup_outcome())
 
 

@@ -1,18 +1,23 @@
-"""A stored form of the metadata index, from which a few queries fetch just the entries that they might match.
+"""A stored form of the metadata, from which a few lookups fetch just the rows that they might need.
 
 It is for jobs that search again and again, such as streams. The index is taken apart once, into postings of the
 pieces and words by which a query could come across a title. A search then reads only the postings that it asks for.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.ids import service_id
 from reelwright.functions.similarity import SEARCH_WORD_LENGTH, Threshold
 from reelwright.functions.text import words
 from reelwright.operators.keyed import lookup, spread, union_all
-from reelwright.operators.title_search import ENTRY_TITLE
+from reelwright.operators.metadata import DOCUMENT_HEAD, MetadataSources
+from reelwright.operators.title_search import ENTRY_TITLE, searchable_entries
+from reelwright.runtime.staging import concurrently, materialize
+from reelwright.settings import EnrichmentSettings, TitleKinds
 from reelwright.sinks.versioned import VersionedTable
 
 _PIECE_WIDTHS = "array(1, 3, 8)"
@@ -68,3 +73,40 @@ def store_index(entries: DataFrame, threshold: Threshold, path: str) -> StoredIn
     index.postings.replace(union_all([*terms, _terms(_with_rarest_words(titles, threshold), "word", "word")]))
     index.entries.replace(entries.withColumn("title", F.xxhash64(*ENTRY_TITLE)))
     return index
+
+
+@dataclass(frozen=True)
+class StoredSources(MetadataSources):
+    """Metadata sources that hand a lookup only the rows around its subjects."""
+
+    stored_index: StoredIndex | None
+    heads: VersionedTable
+    replies: VersionedTable
+
+    def details_for(self, rows: DataFrame, title_id: Column) -> DataFrame:
+        return self.heads.read(matching=rows.select(service_id(title_id).alias("id")))
+
+    def translations_for(self, rows: DataFrame) -> DataFrame:
+        return self.replies.read(matching=rows.select("title"))
+
+    def entries_for(self, queries: DataFrame, kinds: TitleKinds) -> DataFrame:
+        return materialize(self.stored_index.around(queries), "entries")
+
+
+def store_sources(sources: MetadataSources, settings: EnrichmentSettings, path: str) -> StoredSources:
+    """Store the sources as they are now under ``path``, for lookups with these settings."""
+    spark = sources.index.sparkSession
+    heads = VersionedTable(spark, f"{path}/documents", found_by=["id"])
+    replies = VersionedTable(spark, f"{path}/translations", found_by=["title"])
+
+    def index() -> StoredIndex | None:
+        entries = searchable_entries(sources.index, settings.kinds)
+        return None if settings.strategy == "imdb_only" else store_index(entries, Threshold(settings.threshold), path)
+
+    stored_index, *_ = concurrently(
+        spark,
+        index,
+        partial(heads.replace, sources.details.select(*DOCUMENT_HEAD)),
+        partial(replies.replace, sources.translations),
+    )
+    return StoredSources(sources.index, sources.details, sources.translations, stored_index, heads, replies)

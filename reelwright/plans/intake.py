@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwright.functions.text import null_if_in
 from reelwright.operators.filters import KEPT, ImportSources, audit_listings
@@ -86,6 +87,7 @@ def run_export_load(spark: SparkSession, folder: str, output_dir: str) -> DataFr
     with logged_run(spark, output_dir) as log, log.phase("extract"):
         records = read_csv_records(spark, folder, schema, _EXPORT_FORMATS, listing)
         lines = records.rows.where("line_no > 1").select("file_name", "modified_at", "line_no", "good", "fields.*")
+        lines = lines.to(StructType([*lines.schema[:4], *schema]))
         (_, good), (_, bad) = _save_with_quarantine(lines.where("good").drop("good"), "listings", records.bad(), log)
         counts = F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
         lines.groupBy("file_name", "modified_at").agg(*counts).write.json(log.path("counts"))

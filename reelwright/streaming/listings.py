@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.listings import import_content_type, is_movie, is_parent
 from reelwright.functions.scoring import at_least
-from reelwright.functions.similarity import Threshold
 from reelwright.operators.conform import conform_movies
 from reelwright.operators.enrichment import OUTCOME_COLUMNS
 from reelwright.operators.filters import ImportSources, kept_listings
 from reelwright.operators.keyed import lookup
 from reelwright.operators.metadata import MetadataSources, lookup_metadata
-from reelwright.operators.title_index import store_index
-from reelwright.operators.title_search import searchable_entries
+from reelwright.operators.title_index import store_sources
 from reelwright.runtime.staging import materialize
 from reelwright.settings import EnrichmentSettings, ImportSettings
 from reelwright.sinks.versioned import VersionedTable
@@ -38,20 +36,17 @@ def start_movie_enrichment(
 ) -> StreamJob:
     """Look up the metadata of every movie listed, and append the outcome to ``enriched_movies``.
 
-    The title index is taken apart once, when the job starts. A batch reads only the entries around its own titles.
+    The sources are indexed once, as they are when the job starts. A batch reads only the rows around its own movies.
     """
     table = VersionedTable(listings.sparkSession, output.path("enriched_movies"))
-    index = None
-    if settings.strategy != "imdb_only":
-        entries = searchable_entries(sources.index, settings.kinds)
-        index = store_index(entries, Threshold(settings.threshold), output.path("title_index"))
+    stored = store_sources(sources, settings, output.path("metadata"))
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         movies = conform_movies(batch, corrections).select(
             "row_no", F.col("id").alias("uid"), import_content_type(), "title", "titleEn", "ImdbId"
         )
         accepted = at_least("enrichment_confidence", settings.threshold).alias("accepted")
-        lookups = lookup_metadata(movies, sources, settings, index)
+        lookups = lookup_metadata(materialize(movies, "movies"), stored, settings)
         table.add(lookups.select("row_no", "uid", *OUTCOME_COLUMNS, "imdb_id", accepted), batch_id)
 
     writer = listings.where(is_movie()).writeStream.foreachBatch(enrich)
