@@ -8,14 +8,13 @@ block of documents asks the model's shards for its distinct n-grams, so even the
 per block, and the compressed texts are shuffled only once.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import (
@@ -133,21 +132,23 @@ def _interpolated(counts: DataFrame, order: int) -> DataFrame:
     terms = materialize(terms, "gram-terms")
 
     # ``carried`` sums, over an n-gram's endings, the log back-off of each as a context less that of its context.
-    levels = [counts.sparkSession.sql("SELECT 1L AS gram, 1D / 256 AS probability, 0D AS carried")]
+    levels = []
     for n in range(1, order + 1):
-        shorter = levels[-1].selectExpr("gram AS ending", "probability AS lower", "carried AS carried_lower")
         as_context = terms.where(f"n = {n + 1}").selectExpr("context AS gram", "handed_down AS back_off").distinct()
         level = terms.where(f"n = {n}").withColumn("ending", F.expr(_ending_sql("n - 1")))
         level = level.join(as_context, "gram", "left") if n < order else level.withColumn("back_off", F.lit(1.0))
-        levels.append(
-            level.join(shorter, "ending").selectExpr(
-                "gram",
-                "n",
-                "own + handed_down * lower AS probability",
-                "carried_lower + ln(coalesce(back_off, 1) / if(n > 1, handed_down, 1)) AS carried",
-            )
+        if levels:
+            level = level.join(levels[-1].selectExpr("gram AS ending", "probability AS lower", "carried"), "ending")
+        else:
+            level = level.withColumns({"lower": F.lit(1 / 256), "carried": F.log("handed_down")})
+        level = level.selectExpr(
+            "gram",
+            "n",
+            "own + handed_down * lower AS probability",
+            "carried + ln(coalesce(back_off, 1) / handed_down) AS carried",
         )
-    return union_all(levels[1:]).selectExpr("gram", "n", "probability", "float(ln(probability) + carried) AS weight")
+        levels.append(materialize(level, "gram-level") if n < order else level)
+    return union_all(levels).selectExpr("gram", "n", "probability", "float(ln(probability) + carried) AS weight")
 
 
 def train_ngram_model(trusted: DataFrame, order: int = 5) -> NgramModel:
@@ -252,15 +253,11 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
 def language_thresholds(scores: DataFrame, quantile: float) -> DataFrame:
     """Return per ``lang`` the ``threshold`` that the share ``quantile`` of its perplexities does not exceed.
 
-    All scores are counted in steps of a thousandth of their logarithm, so a language has a few thousand rows
+    Each task counts its scores in steps of a thousandth of their logarithm, so a language costs a few thousand counts
     however large it is, and the threshold is the exact quantile rounded up to such a step.
     """
-    step = F.ceil(F.log("perplexity") * 1000).alias("step")
-    counts = scores.where("perplexity IS NOT NULL").groupBy("lang", step).count()
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("step")) >= F.sum("count").over(language) * quantile - 1e-9
-    steps = counts.withColumn("reached", reached).where("reached")
-    return steps.groupBy("lang").agg(F.exp(F.min("step") / 1000 + math.ulp(64)).alias("threshold"))
+    step = f"percentile_disc({quantile}D) WITHIN GROUP (ORDER BY ceil(ln(perplexity) * 1000))"
+    return scores.groupBy("lang").agg(F.expr(f"exp({step} / 1000 + 1e-12) AS threshold"))
 
 
 def classify_quality(docs: DataFrame, model: NgramModel, keep_quantile: float = 0.9) -> DataFrame:
