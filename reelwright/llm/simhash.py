@@ -28,6 +28,8 @@ BUCKET_LIMIT = 64
 # A long text is taken in stretches that end between words.
 _STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 _LINKS = "a long, b long"
+# Among this many unrelated fingerprints, the coarsest buckets get one member each by chance.
+_ONE_BY_CHANCE = 1 << 28
 _CROWDED_PER_TASK = 2048
 _FINGERPRINTS_PER_TASK = 1 << 16
 # Every choice of three of a fingerprint's sixteen hex digits, as a mask of their bits.
@@ -152,7 +154,8 @@ def _links_in_crowds(crowded: DataFrame, distance: int) -> DataFrame:
 def fingerprint_links(fingerprints: DataFrame, distance: int = 3, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Return links ``a``-``b`` that connect values of ``fingerprint`` exactly as steps of ``distance`` bits do.
 
-    Buckets are counted before they are gathered. Those above ``bucket_limit`` are subdivided, which loses no link.
+    Buckets are counted before they are gathered. Those with ``bucket_limit`` more members than chance explains
+    are subdivided, which loses no link.
     """
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"The fuzzy keys cover distances of 0 to {MAX_DISTANCE} bits")
@@ -162,14 +165,13 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 3, bucket_limit:
             yield pa.record_batch(list(fuzzy_keys(batch[0].to_numpy())), ["key", "fingerprint"])
 
     # Adaptive execution would size these tasks by their few bytes, not by the keys that they make.
-    tasks = max(
-        fingerprints.sparkSession.sparkContext.defaultParallelism, fingerprints.count() // _FINGERPRINTS_PER_TASK
-    )
+    count = fingerprints.count()
+    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, count // _FINGERPRINTS_PER_TASK)
     distinct = fingerprints.select("fingerprint").distinct().repartition(tasks)
     keys = distinct.mapInArrow(with_keys, "key long, fingerprint long")
     shared_keys = keys.groupBy("key").count().where("count > 1")
     members = materialize(lookup(keys, shared_keys, ["key"], "inner"), "fuzzy-buckets")
-    overfull = F.col("count") > bucket_limit
+    overfull = F.col("count") > bucket_limit + 4 * count // _ONE_BY_CHANCE
     crowded = materialize(members.where(overfull).select("fingerprint").distinct(), "crowded")
     return _links_in_buckets(members.where(~overfull), distance).union(_links_in_crowds(crowded, distance))
 
