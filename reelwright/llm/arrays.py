@@ -90,7 +90,8 @@ def pack(*columns: np.ndarray) -> bytes:
     """
     planes = [np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T for column in columns]
     lengths = np.array([len(column) for column in columns], "<u4")
-    return lengths.tobytes() + pa.compress(b"".join(plane.tobytes() for plane in planes), "zstd", asbytes=True)
+    raw = b"".join(plane.tobytes() for plane in planes)
+    return lengths.tobytes() + pa.Codec("zstd", compression_level=5).compress(raw, asbytes=True)
 
 
 def unpack(parcels: list[bytes], *dtypes: type) -> list[np.ndarray]:

@@ -9,6 +9,7 @@ compression instead of ``length``.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ _SHORTEST_ANCHOR, _LONGEST_ANCHOR = 12, 24
 _ANCHOR_CELLS = 1 << 22
 _GROUP_BYTES = 1 << 21
 _SCAN_BYTES = 1 << 20
-_PARCELLED_PIECES = 1 << 20
+_PARCELLED_PIECES = 1 << 19
 # Among more groups than this, a task's parcels would hold too few pieces each, so they are dealt in two steps.
 FAN_OUT = 1 << 15
 _SAMPLE_STEP = 32
@@ -63,7 +64,7 @@ class _Pieces:
         matrix[:, -1] = places["size"]
         return _Pieces(places, matrix)
 
-    def take(self, rows: np.ndarray) -> "_Pieces":
+    def take(self, rows: np.ndarray | slice) -> "_Pieces":
         return _Pieces(self.places[rows], self.matrix[rows])
 
     def sketches(self) -> np.ndarray:
@@ -123,7 +124,8 @@ def _cut_pieces(batch: pa.RecordBatch, length: int, anchor_bytes: int) -> Iterat
 def _may_repeat(sketches: np.ndarray) -> np.ndarray:
     """Return the positions whose sketch, but for its lowest bits, occurs more than once."""
     bits = len(sketches).bit_length()
-    tagged = np.sort(sketches >> bits << bits | np.arange(len(sketches), dtype=np.uint64))
+    tagged = sketches >> bits << bits | np.arange(len(sketches), dtype=np.uint32)
+    tagged.sort()
     again = np.zeros(len(tagged) + 1, bool)
     again[1:-1] = tagged[1:] ^ tagged[:-1] < 1 << bits
     return (tagged[again[1:] | again[:-1]] & (1 << bits) - 1).view(np.int64)
@@ -147,9 +149,20 @@ def _copied_pieces(pieces: _Pieces) -> np.ndarray:
     return copied
 
 
-def _windows(pieces: _Pieces, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the row and column at which each window starts."""
-    return ragged(pieces.places["size"].astype(np.int64) - length + 1)
+def _window_counts(pieces: _Pieces, length: int) -> np.ndarray:
+    return pieces.places["size"].astype(np.int64) - length + 1
+
+
+def _window_sketches(pieces: _Pieces, length: int) -> np.ndarray:
+    """Return a number per window that is the same for equal windows."""
+    rows, columns = ragged(_window_counts(pieces, length))
+    words, starts = eight_bytes_at(pieces.matrix.ravel()).copy(), rows * pieces.matrix.shape[1] + columns
+    sketches = np.zeros(len(rows), np.uint64)
+    for third in range(4):
+        sketches ^= sketches >> 29
+        sketches += words[(length - 8) * third // 3 :].take(starts, mode="wrap")
+        sketches *= GOLDEN
+    return sketches
 
 
 def _window_places(pieces: _Pieces, rows: np.ndarray, columns: np.ndarray, length: int) -> np.ndarray:
@@ -160,17 +173,14 @@ def _window_places(pieces: _Pieces, rows: np.ndarray, columns: np.ndarray, lengt
 
 def _copied_windows(pieces: _Pieces, length: int) -> np.ndarray:
     """Return the places of the windows that an earlier document has as well."""
-    rows, columns = _windows(pieces, length)
-    if not len(rows):
+    counts = _window_counts(pieces, length)
+    if not len(counts):
         return pieces.places
-    words, starts = eight_bytes_at(pieces.matrix.ravel()), rows * pieces.matrix.shape[1] + columns
-    sketches = np.zeros(len(rows), np.uint64)
-    for offset in np.linspace(0, length - 8, 4, dtype=int):
-        sketches ^= sketches >> 29
-        sketches += words[offset:][starts]
-        sketches *= GOLDEN
-    candidates = _may_repeat(sketches)
-    rows, columns = rows[candidates], columns[candidates]
+    few_at_a_time = (pieces.take(slice(first, first + 1024)) for first in range(0, len(counts), 1024))
+    candidates = np.sort(_may_repeat(np.concatenate([_window_sketches(few, length) for few in few_at_a_time])))
+    firsts = np.cumsum(counts) - counts
+    rows = np.searchsorted(firsts, candidates, side="right") - 1
+    columns = candidates - firsts[rows]
     copied = _seen_earlier(pieces, rows, columns, length)
     return _window_places(pieces, rows[copied], columns[copied], length)
 
@@ -209,7 +219,7 @@ def _routed(pieces: _Pieces, anchors: np.ndarray, hot: np.ndarray, length: int)
     whole, crowd = pieces.take(~is_hot & ~copied), pieces.take(is_hot)
     yield keys[~is_hot & ~copied], whole.places, whole.texts()
 
-    rows, columns = _windows(crowd, length)
+    rows, columns = ragged(_window_counts(crowd, length))
     places = _window_places(crowd, rows, columns, length)
     windows = _Pieces.read(crowd.matrix.ravel(), rows * crowd.matrix.shape[1] + columns, places, length)
     copied_windows = _copied_pieces(windows)
@@ -219,16 +229,20 @@ def _routed(pieces: _Pieces, anchors: np.ndarray, hot: np.ndarray, length: int)
     yield _settled(np.concatenate([pieces.places[copied], places[copied_windows]]))
 
 
-def _packed(held: list[tuple], groups: int, together: int) -> pa.RecordBatch:
+def _packed(held: list[tuple], groups: int, together: int) -> Iterator[tuple[int, bytes]]:
     keys, places, texts = zip(*held, strict=True)
     held.clear()
     keys = (np.concatenate(keys) % np.uint64(groups)).astype(np.min_scalar_type(groups))
-    places, texts, parcels = np.concatenate(places), pa.concat_arrays(texts), {}
+    places, texts = np.concatenate(places), pa.concat_arrays(texts)
     for group, rows in rows_by_group(keys // together):
         (data, offsets), chosen = flat_bytes(texts.take(rows)), places[rows]
         fields = (chosen[name] for name in _PLACE.names)
-        parcels[group] = pack(keys[rows].astype(np.uint32), *fields, np.diff(offsets) > 0, data)
-    return parcel_batch(parcels)
+        yield group, pack(keys[rows].astype(np.uint32), *fields, np.diff(offsets) > 0, data)
+
+
+def _in_small_batches(parcels: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
+    yield from (parcel_batch(dict(some)) for some in batched(parcels, 32))
+    pa.default_memory_pool().release_unused()
 
 
 def _parcels(routed: Iterable[tuple], groups: int, together: int) -> Iterator[pa.RecordBatch]:
@@ -239,9 +253,9 @@ def _parcels(routed: Iterable[tuple], groups: int, together: int) -> Iterator[pa
         count += len(some[0])
         if count > _PARCELLED_PIECES:
             count = 0
-            yield _packed(held, groups, together)
+            yield from _in_small_batches(_packed(held, groups, together))
     if held:
-        yield _packed(held, groups, together)
+        yield from _in_small_batches(_packed(held, groups, together))
 
 
 def _unpacked(parcels: pa.Array, length: int) -> tuple[np.ndarray, _Pieces, np.ndarray]:
