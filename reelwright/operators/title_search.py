@@ -54,7 +54,7 @@ def _distinct_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
         queries.where("query_key != ''").selectExpr("content_type", "true AS asked", "query_key AS key"),
     ]
     summary = F.max("asked").alias("asked"), F.min("entry").alias("entry")
-    titles = aggregate_by(union_all(sides), ["content_type", "key"], *summary)
+    titles = spread(aggregate_by(union_all(sides), ["content_type", "key"], *summary))
     return materialize(titles.withColumn("words", F.sort_array(words("key", SEARCH_WORD_LENGTH))), "titles")
 
 
