@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 the stage before it kept. The first four return the surviving rows with all their columns.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from reelwright.llm.language_id import drop_unidentified, train_language_model
 from reelwright.llm.queries import standard_vocabulary
 from reelwright.llm.simhash import drop_near_duplicates
 from reelwright.llm.tables import read_corpus_table
+from reelwright.runtime.session import session_builder
 from reelwright.runtime.staging import materialize
 
 
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    options = parser.parse_args(arguments)
+    run(session_builder("corpus-pipeline").getOrCreate(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
