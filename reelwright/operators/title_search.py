@@ -14,7 +14,7 @@ from reelwright.functions.scoring import content_type_of
 from reelwright.functions.similarity import CONTAINED, SEARCH_WORD_LENGTH, Threshold, key_similarity, shared_word_ratio
 from reelwright.functions.text import is_present, title_key, words
 from reelwright.operators.containment import containment_join
-from reelwright.operators.keyed import aggregate_by, first_per_key, lookup, top_per_key, union_all
+from reelwright.operators.keyed import aggregate_by, first_per_key, lookup, spread, top_per_key, union_all
 from reelwright.operators.word_overlap import Signatures, signatures
 from reelwright.runtime.staging import materialize
 from reelwright.settings import TitleKinds
