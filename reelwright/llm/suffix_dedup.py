@@ -40,6 +40,7 @@ from reelwright.runtime.staging import materialize
 _SHORTEST_ANCHOR, _LONGEST_ANCHOR = 12, 24
 _ANCHOR_CELLS = 1 << 22
 _GROUP_BYTES = 1 << 21
+_GROUPS_PER_TASK = 8
 _SCAN_BYTES = 1 << 20
 _PARCELLED_PIECES = 1 << 19
 # Among more groups than this, a task's parcels would hold too few pieces each, so they are dealt in two steps.
@@ -305,7 +306,10 @@ def _copied_places(texts: DataFrame, total_bytes: int, length: int, hot_pieces:
     parcels = texts.mapInArrow(deal, PARCELS)
     if together > 1:
         parcels = parcels.hint("rebalance", "group").sortWithinPartitions("group").mapInArrow(deal_on, PARCELS)
-    return parcels.groupBy("group").applyInArrow(search, "doc_id long, variant long, place long")
+    # Groups are of equal size, so dealing them in turn is more even than hashing their numbers.
+    tasks = group_count(texts.sparkSession, total_bytes, _GROUPS_PER_TASK * _GROUP_BYTES)
+    dealt = parcels.withColumn("group", F.col("group").cast("int")).repartitionById(tasks, "group")
+    return dealt.groupBy("group").applyInArrow(search, "doc_id long, variant long, place long")
 
 
 def _cut_out(batch: pa.RecordBatch) -> pa.RecordBatch:
