@@ -49,6 +49,12 @@ class Storage:
         file_system, location = self._resolve(path)
         file_system.mkdirs(location)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that no other has."""
+        file_system, location = self._resolve(new_path)
+        if file_system.exists(location) or not file_system.rename(self._hadoop.fs.Path(path), location):
+            raise FileExistsError(f"{new_path} was published by another writer")
+
     def size_in_bytes(self, path: str) -> int:
         """Return the size of a file, or of all files below a folder."""
         file_system, location = self._resolve(path)
@@ -77,9 +83,7 @@ class Storage:
         folder, name = path.rsplit("/", 1)
         draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
         self.write_json(draft, document)
-        file_system, location = self._resolve(path)
-        written = self._hadoop.fs.Path(draft)
         if modified_ms is not None:
+            file_system, written = self._resolve(draft)
             file_system.setTimes(written, modified_ms, -1)
-        if file_system.exists(location) or not file_system.rename(written, location):
-            raise FileExistsError(f"{path} was published by another writer")
+        self.rename(draft, path)
