@@ -12,6 +12,7 @@ from datetime import datetime
 from typing import BinaryIO
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from reelwright.runtime.staging import materialize
 _CAPTURES = (
     "archive string, offset long, problem string, record_id string, warc_type string, target_uri string, date string, "
     "ip_address string, content_type string, block_digest string, head_digest string, payload_digest string, "
-    "payload_bytes long, http_head binary, payload binary"
+    "payload_hash long, payload_bytes long, http_head binary, payload binary"
 )
 # Old crawlers left spaces in addresses and content types, so only the other fields are relied on to have none.
 _COMMON_FIELDS = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<type>.*?)"
@@ -32,6 +33,8 @@ _HEADER_LINES = {
     2: re.compile(_COMMON_FIELDS + rb" (?:\d+|-) \S+ \S+ \d+ \S+ (?P<length>\d{1,10})\s*"),
 }
 _LONGEST_LINE = 1 << 20
+# Files that collide under SHA-1 have been published, so WARC's own digest alone could lose a payload.
+_SAME_PAYLOAD = ["payload_digest", "payload_hash"]
 
 
 def _iso_date(digits: bytes) -> str | None:
@@ -63,6 +66,7 @@ def _capture(archive: str, offset: int, header: re.Match, block: bytes) -> dict:
         "block_digest": sha1_digest(block),
         "head_digest": sha1_digest(head),
         "payload_digest": sha1_digest(payload),
+        "payload_hash": xxhash.xxh3_64_intdigest(payload) >> 1,
         "payload_bytes": len(payload),
         "http_head": head,
         "payload": payload,
@@ -107,12 +111,12 @@ def parse_arc(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
     return archives.select("path", "content").mapInArrow(record_batches(parse, _CAPTURES), _CAPTURES)
 
 
-def _revisits(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Return the ``record_id`` and ``original`` of each response whose payload an earlier one has."""
+def find_revisits(captures: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
+    """Return the ``record_id`` and ``original`` of each response whose payload one of lower ``precedence`` has."""
     responses = captures.where(f"warc_type = 'response' AND problem IS NULL AND payload_bytes >= {min_revisit_bytes}")
     rank = F.expr("struct(precedence IS NULL AS unranked, precedence, record_id, target_uri, date)")
-    originals = aggregate_by(responses, ["payload_digest"], F.min(rank).alias("original"), F.count("*").alias("copies"))
-    matched = lookup(responses, originals.where("copies > 1"), ["payload_digest"], "inner")
+    originals = aggregate_by(responses, _SAME_PAYLOAD, F.min(rank).alias("original"), F.count("*").alias("copies"))
+    matched = lookup(responses, originals.where("copies > 1"), _SAME_PAYLOAD, "inner")
     return matched.where("record_id != original.record_id").select("record_id", "original").distinct()
 
 
@@ -130,7 +134,7 @@ def convert_arc(
     digests = parse_arc(archives, with_payloads=False)
     digests = digests.withColumn("precedence", F.col(precedence) if isinstance(precedence, str) else precedence)
     digests = materialize(digests.drop("http_head", "payload", "block_digest", "head_digest"), "arc-records")
-    revisits = materialize(_revisits(digests, min_revisit_bytes), "revisits")
+    revisits = materialize(find_revisits(digests, min_revisit_bytes), "revisits")
     records = lookup(parse_arc(archives).where("record_id IS NOT NULL"), revisits, ["record_id"]).selectExpr(
         "if(original IS NULL, warc_type, 'revisit') AS warc_type",
         "record_id",

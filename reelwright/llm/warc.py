@@ -7,6 +7,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwright.llm.corpus import text_udf
+from reelwright.runtime.storage import Storage
+
 # The named fields of a record, by the column that holds each.
 FIELDS = {
     "warc_type": "WARC-Type",
@@ -35,6 +39,9 @@ BROKEN_STREAM = (EOFError, zlib.error, gzip.BadGzipFile)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
 _BATCH_BYTES = 1 << 22
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_EMPTY_MEMBER = zlib.compress(b"", wbits=_GZIP_WINDOW)
+_RENAMES_AT_ONCE = 16
 
 
 def sha1_digest(content: bytes) -> str:
@@ -79,19 +86,37 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("path", "content")
 
 
+def _as_gzip_lines(records: pa.Array) -> pa.Array:
+    """Gzip each record by itself, and leave off the final zero byte, which the writer adds as its line separator.
+
+    A gzip member ends in the highest byte of its size. Where that is not zero, an empty member follows.
+    """
+    members = (zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP_WINDOW) for record in records.to_pylist())
+    return pa.array([(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members], pa.binary())
+
+
+def _name_as_archives(storage: Storage, folder: str) -> None:
+    """Replace the ending that Spark gives to the files of its text writer."""
+    written = [entry.path for entry in storage.list(folder) if entry.size]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(storage.rename, written, [f"{path.removesuffix('.txt')}.warc.gz" for path in written]))
+
+
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 2000) -> None:
-    """Write rows of a ``block`` and of any of :data:`FIELDS` as gzipped WARC files into the new ``folder``.
+    """Write rows of a ``block`` and of any of :data:`FIELDS` as ``*.warc.gz`` files into the new ``folder``.
 
-    A record ends in two line breaks, so the files are text files to Spark, and a failed task leaves none behind.
+    Each record is a gzip member of its own, so that indexing and replay tools can seek to it. The bytes go through
+    Spark's text writer, whose commit protocol sees to it that a failed or repeated task leaves no file behind.
     """
     lines = [F.concat(F.lit(f"{field}: "), F.col(name)) for name, field in FIELDS.items() if name in records.columns]
     profile = F.when(F.col("warc_type") == "revisit", f"WARC-Profile: {_REVISIT_PROFILE}")
     block = F.coalesce("block", F.lit(b""))
     length = F.concat(F.lit("Content-Length: "), F.length(block), F.lit("\r\n\r\n"))
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, profile, length)
-    options = {"lineSep": "\r\n\r\n", "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-    rendered = records.select(F.concat(header.cast("binary"), block).cast("string"))
-    rendered.write.options(maxRecordsPerFile=records_per_file, **options).text(folder)
+    gzipped = text_udf(_as_gzip_lines, "binary")(F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n")))
+    writer = records.select(gzipped.cast("string").alias("member")).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, lineSep="\0")
+    _name_as_archives(Storage(records.sparkSession), folder)
 
 
 def _records_in(path: str, stream: BinaryIO) -> Iterator[dict]:

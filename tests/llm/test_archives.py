@@ -1,10 +1,12 @@
 import base64
 import gzip
 import hashlib
+import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelwright.llm.arc import convert_arc, parse_arc
+from reelwright.llm.arc import convert_arc, find_revisits, parse_arc
 from reelwright.llm.warc import parse_warc, read_archives
 from tests.llm.support import documents
 
@@ -67,6 +69,37 @@ def test_both_versions_convert_byte_for_byte(spark, tmp_path):
         assert not content or content.startswith(b"WARC/1.1\r\nWARC-Type: ") and content.endswith(b"\r\n\r\n")
 
 
+def gzip_members(content: bytes) -> list[bytes]:
+    members = []
+    while content:
+        stream = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(stream.decompress(content))
+        assert stream.eof
+        content = stream.unused_data
+    return members
+
+
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    payloads = [BINARY, b"", b"x" * (1 << 24), DECEPTIVE]
+    archive = b"".join(record(1, f"http://f.example/{n}", HEAD + payload) for n, payload in enumerate(payloads))
+    records, _ = converted(spark, tmp_path, [("1.arc", archive)])
+    assert sorted(bytes(row.payload) for row in records) == sorted(payloads)
+    written = [path for path in tmp_path.glob("warc/part-*") if path.stat().st_size]
+    assert written and all(path.name.endswith(".warc.gz") for path in written)
+    members = [member for path in written for member in gzip_members(path.read_bytes()) if member]
+    assert all(member.startswith(b"WARC/1.1\r\n") for member in members)
+    blocks = [member.partition(b"\r\n\r\n")[2] for member in members]
+    assert sorted(blocks) == sorted(HEAD + payload + b"\r\n\r\n" for payload in payloads)
+
+
+def test_payloads_that_share_only_their_digest_are_both_kept(spark):
+    archive = b"".join(record(1, f"http://g.example/{n}", HEAD + text) for n, text in enumerate([b"a", b"b", b"b"]))
+    captures = parse_arc(documents(spark, [("1.arc", archive)], FILES))
+    # The collision is made up for the test.
+    colliding = captures.withColumns({"payload_digest": F.lit(digest(b"a")), "precedence": F.col("offset")})
+    assert [row.original.target_uri for row in find_revisits(colliding).collect()] == ["http://g.example/1"]
+
+
 def test_later_copies_revisit_the_earliest_unless_they_are_small(spark, tmp_path):
     def copies(payload: bytes, *years: int) -> bytes:
         return b"".join(record(1, f"http://c.example/{year}", HEAD + payload, f"{year}0101000000") for year in years)
