@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelwright.llm.arrays import GOLDEN, ragged
+from reelwright.llm.arrays import GOLDEN, ragged, slice_bounds
 
 # A passage's words and a walk's coins each fit the bits of one number.
 MAX_WORDS = 64
@@ -28,6 +28,49 @@ _SAMPLES = 4
 _TABLES_PER_WALK = 6
 _MAX_WALKS = 64
 _TRIALS = 4000
+_WINDOWS_AT_ONCE = 1 << 13
+_CANDIDATES_AT_ONCE = 1 << 14
+# No stretch that is compared with a passage is longer than a tile.
+_TILE_WORDS = 2 * (MAX_WORDS + STRIDE)
+
+
+class _Sieve:
+    """A Bloom filter of at most 8 MB that turns most keys away with one look: a key sets two bits of one byte."""
+
+    def __init__(self, keys: np.ndarray):
+        self._shift = 64 - min(len(keys).bit_length() + 7, 23)
+        self._cells = np.zeros(1 << 64 - self._shift, np.uint8)
+        np.bitwise_or.at(self._cells, keys >> self._shift, self._bits(keys))
+
+    @staticmethod
+    def _bits(keys: np.ndarray) -> np.ndarray:
+        choice = (keys >> 32).astype(np.uint8)
+        return 1 << (choice & 7) | 1 << (choice >> 5)
+
+    def passing(self, keys: np.ndarray) -> np.ndarray:
+        """Return the positions of all keys that were added, and of a few others."""
+        cells = self._cells.take((keys >> self._shift).view(np.int64), mode="wrap")
+        occupied = np.flatnonzero(cells != 0)
+        return occupied[self._bits(keys[occupied]) & ~cells[occupied] == 0]
+
+
+class _Surroundings:
+    """The symbols in each tile of a text and in the next. An absent one may pass for present, never the reverse."""
+
+    def __init__(self, symbols: np.ndarray):
+        known = np.flatnonzero(symbols)
+        self._shift = 64 - min(len(known).bit_length() + 4, 28)
+        self._present = np.zeros(1 << 64 - self._shift, bool)
+        for earlier in (0, 1):
+            self._present[self._cell(known // _TILE_WORDS - earlier, symbols[known])] = True
+
+    def _cell(self, tiles: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        return ((tiles << 32 | symbols).view(np.uint64) * GOLDEN >> self._shift).view(np.int64)
+
+    def missing(self, passages: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Count the words of each passage that the stretch at its start surely lacks. Each costs an edit."""
+        present = self._present.take(self._cell(starts[:, None] // _TILE_WORDS, passages), mode="wrap")
+        return (~present & (passages != NO_WORD)).sum(axis=1)
 
 
 class _Walk:
@@ -55,10 +98,7 @@ class _Walk:
         keys = self._keys(symbols, starts)[table, entry]
         order = np.argsort(keys)
         self._filed, self._entries = keys[order], entry[order].astype(np.int32)
-        # A table of the filed keys' leading bits turns most windows away with one look.
-        self._shift = 64 - min(len(keys).bit_length() + 7, 22)
-        self._sieve = np.zeros(1 << 64 - self._shift, bool)
-        self._sieve[keys >> self._shift] = True
+        self._sieve = _Sieve(self._filed)
 
     def _keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Embed the windows at ``starts``; return a row of keys per table."""
@@ -77,15 +117,21 @@ class _Walk:
         return keys
 
     def candidates(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield two rows at a time: the passages that share a key with a window, and where they would begin."""
-        for first in range(0, len(starts), 1 << 13):
-            some = starts[first : first + (1 << 13)]
+        """Yield two rows at a time: the passages that share a key with a window, and where they would begin.
+
+        Items made from one template share keys by the thousand, so the rows are yielded in bounded portions.
+        """
+        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+            some = starts[first : first + _WINDOWS_AT_ONCE]
             keys = self._keys(symbols[some[0] : some[-1] + MAX_WORDS], some - some[0]).ravel()
-            passed = np.flatnonzero(self._sieve.take((keys >> self._shift).view(np.int64), mode="wrap"))
+            passed = self._sieve.passing(keys)
+            passed = passed[np.argsort(keys[passed])]
             low, high = (np.searchsorted(self._filed, keys[passed], side) for side in ("left", "right"))
-            hit, number = ragged(high - low)
-            passage, skipped = np.divmod(self._entries[low[hit] + number], STRIDE)
-            yield np.stack([passage, some[passed[hit] % len(some)] - skipped])
+            windows = some[passed % len(some)]
+            for begin, end in slice_bounds(np.append(0, np.cumsum(high - low)), _CANDIDATES_AT_ONCE):
+                hit, number = ragged(high[begin:end] - low[begin:end])
+                passage, skipped = np.divmod(self._entries[low[begin + hit] + number], STRIDE)
+                yield np.stack([passage, windows[begin + hit] - skipped])
 
 
 def edit_distances(passages: np.ndarray, sizes: np.ndarray, stretches: np.ndarray) -> np.ndarray:
@@ -116,16 +162,19 @@ class PassageIndex:
     def search(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Return three rows for the verified matches of the windows: passage, approximate position and distance.
 
-        Texts must lie ``2 * MAX_WORDS`` symbols of padding away from each other and from the ends.
+        Texts must lie ``2 * MAX_WORDS`` symbols of padding away from each other and from the ends. Most candidates
+        share a key by a few common words; those that lack more words than edits are allowed need no edit distance.
         """
-        found = [np.zeros(0, np.int64)]
+        found, nearby, margin = [np.zeros(0, np.int64)], _Surroundings(symbols), self.allowed.max() + STRIDE
         for walk in self.walks:
             for passage, position in walk.candidates(symbols, starts):
-                found.append(passage << 32 | position // STRIDE)
-        pairs = np.unique(np.concatenate(found))
-        matches, margin = [np.zeros((3, 0), np.int64)], self.allowed.max() + STRIDE
-        for first in range(0, len(pairs), 1 << 14):
-            passage, cell = np.divmod(pairs[first : first + (1 << 14)], 1 << 32)
+                pairs = np.unique(passage << 32 | position // STRIDE)
+                passage, cell = np.divmod(pairs, 1 << 32)
+                missing = nearby.missing(self.passages[passage], STRIDE * cell - margin)
+                found.append(pairs[missing <= self.allowed[passage]])
+        pairs, matches = np.unique(np.concatenate(found)), [np.zeros((3, 0), np.int64)]
+        for first in range(0, len(pairs), _CANDIDATES_AT_ONCE):
+            passage, cell = np.divmod(pairs[first : first + _CANDIDATES_AT_ONCE], 1 << 32)
             stretches = symbols[STRIDE * cell[:, None] + np.arange(-margin, self.sizes.max() + margin)]
             distances = edit_distances(self.passages[passage], self.sizes[passage], stretches)
             matches.append(np.stack([passage, STRIDE * cell, distances])[:, distances <= self.allowed[passage]])

@@ -23,6 +23,10 @@ from reelwright.runtime.staging import materialize, small_frame
 _IN_WORD, _OWN_WORD = 1, 2
 _GAP = 2 * MAX_WORDS
 _MATCHES = "row_key string, item_id long, distance int"
+# So much of the benchmark meets the corpus in one pass. Its index takes some 130 MB in each Python worker.
+BLOCK_BYTES = 1 << 24
+# A short item takes as much room in the index as a full passage, so it counts as one.
+_PASSAGE_BYTES = 4 * MAX_WORDS
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,8 @@ class _Block:
 def _blocks(benchmark: DataFrame, rule: MatchRule, block_bytes: int) -> Iterator[_Block]:
     """Deal the items into blocks of about ``block_bytes`` by hash, and index one block at a time."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), valid_text().alias("text")).distinct()
-    count = math.ceil((benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
+    size = F.greatest(F.octet_length(valid_text()), F.lit(_PASSAGE_BYTES))
+    count = math.ceil((benchmark.agg(F.sum(size)).first()[0] or 0) / block_bytes)
     for number in range(count):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
         if block := _Block.build(some, rule):
@@ -130,7 +135,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_bytes
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_bytes: int = 1 << 21
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Search every whole ``text`` of ``docs`` for the items (``item_id``, ``text``) of ``benchmark``.
 
@@ -152,7 +157,7 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_bytes: int = 1 << 21
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Return the rows, with all their columns, that :func:`find_contamination` finds clean."""
     quoting = _matches(docs, benchmark, rule, block_bytes).select("row_key").distinct()

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelwright.llm.cgk import MAX_WORDS, edit_distances
+from reelwright.llm.cgk import MAX_WORDS, STRIDE, edit_distances, index_passages
 from reelwright.llm.decontamination import MatchRule, drop_contaminated, find_contamination
 from reelwright.llm.queries import benchmark_contamination
 from tests.llm.support import bag, documents, odd_rows, prose, stored
@@ -52,6 +52,33 @@ def test_recall_and_exact_verification_on_edited_quotations(spark):
     assert np.mean([doc_id in found for doc_id, (_, distance) in truth.items() if distance]) >= 0.9
 
 
+@pytest.mark.parametrize("max_error", [0.15, 0.5])
+def test_no_candidate_within_the_allowed_edits_is_screened_out(max_error):
+    draw = np.random.default_rng(1)
+    sizes = np.append(draw.integers(8, MAX_WORDS, 59), MAX_WORDS)
+    passages = draw.integers(1, 3000, (60, MAX_WORDS), np.int32) * (np.arange(MAX_WORDS) < sizes[:, None])
+    copies = np.concatenate([passages[n % 60, : sizes[n % 60]] for n in range(600)])
+    symbols = np.pad(copies * (draw.random(len(copies)) > max_error), 2 * MAX_WORDS)
+    starts = np.arange(2 * MAX_WORDS, 2 * MAX_WORDS + len(copies), STRIDE)
+    index = index_passages(passages, max_error, target_recall=0.3)
+
+    passage, position = np.hstack([found for walk in index.walks for found in walk.candidates(symbols, starts)])
+    position, margin = position // STRIDE * STRIDE, index.allowed.max() + STRIDE
+    stretches = symbols[position[:, None] + np.arange(-margin, MAX_WORDS + margin)]
+    distance = edit_distances(passages[passage], sizes[passage], stretches)
+    expected = np.stack([passage, position, distance])[:, distance <= index.allowed[passage]]
+    assert (distance == index.allowed[passage]).any()
+    assert set(map(tuple, index.search(symbols, starts).T)) == set(map(tuple, expected.T))
+
+
+def test_items_from_one_template_are_told_apart(spark):
+    template = prose(0, 24)
+    items = [(n, f"{template} {prose(100 + n, 12)}") for n in range(1000)]
+    rows = [(1, f"{template} " * 10), (2, f"{prose(1)} {items[234][1]} {template}")]
+    judged = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert {row.doc_id: row.item_ids for row in judged.collect()} == {1: [], 2: [234]}
+
+
 def test_odd_rows_on_both_sides(spark):
     ending, long_item = " ".join(prose(1, 200_000).split()[-20:]), prose(8, 300)
     items = [(1, prose(3)), (1, prose(3)), (2, ending), (3, None), (4, ""), (5, "x"), (None, prose(4)), (6, long_item)]
