@@ -16,7 +16,7 @@ from reelwright.functions.text import is_present, title_key, words
 from reelwright.operators.containment import containment_join
 from reelwright.operators.keyed import aggregate_by, first_per_key, lookup, spread, top_per_key, union_all
 from reelwright.operators.word_overlap import Signatures, signatures
-from reelwright.runtime.staging import materialize
+from reelwright.runtime.staging import concurrently, materialize
 from reelwright.settings import TitleKinds
 
 QUERY = ["content_type", "query_key"]
@@ -86,13 +86,22 @@ def _scored(pairs: DataFrame, titles: DataFrame, threshold: Threshold) -> DataFr
     return scored.where(threshold.admits(F.col("similarity")))
 
 
-def _leading_pairs(literal: DataFrame, signed: Signatures, best: int) -> DataFrame:
-    """Add to the ``literal`` pairs enough of each family that no query misses one of its ``best`` matches.
+def _leading_pairs(sides: DataFrame, threshold: Threshold, best: int) -> DataFrame:
+    """Add to the containing pairs enough of each family that no query misses one of its ``best`` matches.
 
     A title that is left out has so many before it that match as well and have smaller ids. The exception is a title
     that containment scores below its words. A query with more of those than are spared looks deeper into its families.
     """
-    pairs = materialize(union_all([literal, signed.pairs(best + _SPARE)]), "title-pairs")
+
+    def by_containment() -> DataFrame:
+        return materialize(_containing_pairs(sides), "containing-pairs")
+
+    def by_words() -> tuple[Signatures, DataFrame]:
+        signed = signatures(sides, threshold)
+        return signed, materialize(signed.pairs(best + _SPARE), "overlapping-pairs")
+
+    containing, (signed, overlapping) = concurrently(sides.sparkSession, by_containment, by_words)
+    pairs = union_all([containing, overlapping])
     demoted = F.isnull("rank") & (F.col("query_key") != F.col("entry_key")) & (_word_ratio() > CONTAINED)
     doubts = pairs.where(demoted | (F.col("rank") == best + _SPARE)).groupBy(*QUERY)
     depths = doubts.agg((F.count_if(F.isnull("rank")) + best).alias("depth"), F.max("rank").alias("met"))
@@ -123,9 +132,11 @@ def similar_titles(
     equal = titles.where("asked AND entry IS NOT NULL").selectExpr(
         "content_type", "key AS query_key", "key AS entry_key"
     )
-    literal = _containing_pairs(sides) if best or threshold.admits(CONTAINED) else equal
-    signed = signatures(sides, threshold)
-    pairs = _leading_pairs(literal, signed, best) if best else union_all([literal, signed.pairs()])
+    if best:
+        pairs = _leading_pairs(sides, threshold, best)
+    else:
+        literal = _containing_pairs(sides) if threshold.admits(CONTAINED) else equal
+        pairs = union_all([literal, signatures(sides, threshold).pairs()])
     return _scored(union_all([pairs, equal]) if stop_at_equal else pairs, titles, threshold)
 
 
