@@ -36,13 +36,17 @@ def start_movie_enrichment(
 ) -> StreamJob:
     """Look up the metadata of every movie listed, and append the outcome to ``enriched_movies``.
 
-    The sources are indexed once, as they are when the job starts. A batch reads only the rows around its own movies.
+    The sources and corrections are indexed once, as they are when the job starts. A batch reads only the rows around
+    its own movies.
     """
     table = VersionedTable(listings.sparkSession, output.path("enriched_movies"))
     stored = store_sources(sources, settings, output.path("metadata"))
+    by_uid = F.lower("uid").alias("folded_uid")
+    corrected = VersionedTable(listings.sparkSession, output.path("corrections"), found_by=["folded_uid"])
+    corrected.replace(corrections.select("*", by_uid))
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        movies = conform_movies(batch, corrections).select(
+        movies = conform_movies(batch, corrected.read(matching=batch.select(by_uid))).select(
             "row_no", F.col("id").alias("uid"), import_content_type(), "title", "titleEn", "ImdbId"
         )
         accepted = at_least("enrichment_confidence", settings.threshold).alias("accepted")
