@@ -7,6 +7,7 @@ import pytest
 
 from reelwright.llm.kneser_ney import classify_quality, perplexities, train_ngram_model
 from reelwright.llm.queries import document_quality
+from reelwright.llm.tables import read_corpus_table
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose, stored
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -87,6 +88,16 @@ def test_empty_tables(spark):
     assert perplexities(documents(spark, [(1, "abc", "en")], SCHEMA), uniform).first().perplexity == pytest.approx(256)
 
 
+def test_good_documents_are_kept_although_the_model_never_saw_them(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    trusted = read_corpus_table(spark, sample_dir, "labels").where("quality = 1 AND toxic = 0 AND doc_id % 2 = 0")
+    judged = classify_quality(docs, train_ngram_model(docs.join(trusted, "doc_id", "left_semi")))
+    kept = {row.doc_id: row.kept for row in judged.collect()}
+    unseen = [(n, good) for n, good in stored(sample_dir, "labels", "doc_id", "quality") if n % 2]
+    assert np.mean([kept[n] for n, good in unseen if good]) > 0.95
+    assert np.mean([kept[n] for n, good in unseen if not good]) < 0.6
+
+
 def test_the_query_drops_mostly_documents_labelled_bad(spark, sample_dir):
     kept = {row.doc_id: row.kept for row in document_quality(spark, sample_dir).collect()}
     labels = stored(sample_dir, "labels", "doc_id", "quality")
