@@ -1,8 +1,9 @@
 """The main text of web pages, found through a wrapper that is inferred for each host.
 
 Pages are reduced to their shapes, and a host's commonest shapes are aligned into its wrapper. Every page is then
-aligned with the wrapper, which assigns its texts to slots, and Spark counts over all pages how much of each slot's
-text is new. The article is the element in which the new text gathers; a slot that keeps saying the same is template.
+aligned with the wrapper, which assigns its texts to slots; a slot that the wrapper lacks is known by its path of
+labels. Spark counts over all pages how much of each slot's text is new. The article is the element in which the new
+text gathers; a slot that keeps saying the same is template.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.arrays import SLICE_BYTES, flat_bytes, slice_bounds
 from reelwright.llm.corpus import valid_text
 from reelwright.llm.html_tokens import LIKELY_ASIDE, SURELY_ASIDE, TEXT, Page, tag_of, tokenize
-from reelwright.llm.wrappers import GROUP, Pattern, align, from_json, infer_wrapper, pattern_of, to_json
+from reelwright.llm.wrappers import GROUP, Pattern, extend, from_json, infer_wrapper, pattern_of, to_json
 from reelwright.operators.keyed import lookup, top_per_key
 from reelwright.runtime.staging import materialize
 
@@ -36,30 +37,38 @@ class _Slot(NamedTuple):
     texts: int
     novelty: float
     linked: float
-    fresh_per_page: float
+    fresh_chars: float
 
 
-def _slot_of(counted: dict, pages: int) -> _Slot:
-    return _Slot(counted["texts"], counted["novelty"], counted["linked"], counted["fresh_chars"] / pages)
+def _known(counted: list[dict]) -> tuple[dict[int, _Slot], dict[int, int]]:
+    """Return, by number, a host's text slots and on how many of its pages each part occurs."""
+    slots = {one["slot"]: _Slot(*(one[name] for name in _Slot._fields)) for one in counted if one["texts"]}
+    return slots, {one["slot"]: one["pages"] for one in counted}
 
 
 def _matched(wrapper: str, tokens: tuple[str, ...]) -> Pattern:
     """Align a page with its host's wrapper. What the wrapper lacks is added for this page, so no text is lost."""
-    return align(from_json(wrapper), pattern_of(tokens))
+    return extend(from_json(wrapper), pattern_of(tokens))
+
+
+def _is_present(part: Pattern) -> bool:
+    return any(inner.tokens for inner in part.walk())
 
 
 class _Reading:
     """The choice of one page's main text."""
 
-    def __init__(self, page: Page, root: Pattern, slots: dict[int, _Slot]):
-        self._page, self._root, self._slots = page, root, slots
+    def __init__(self, page: Page, root: Pattern, slots: dict[int, _Slot], pages: dict[int, int]):
+        self._page, self._root, self._slots, self._pages = page, root, slots, pages
 
     def _slot(self, part: Pattern) -> _Slot:
+        """Look a slot up, or count it here if no other page has it."""
         if part.number in self._slots:
             return self._slots[part.number]
         blocks = [self._page.blocks[position] for position in part.tokens]
-        chars, linked = sum(len(text) for text, _ in blocks), sum(linked for _, linked in blocks)
-        return _Slot(len(blocks), 1, linked / max(chars, 1), chars - linked)
+        chars, distinct = max(sum(len(text) for text, _ in blocks), 1), sum(map(len, {text for text, _ in blocks}))
+        linked = sum(linked for _, linked in blocks) / chars
+        return _Slot(len(blocks), distinct / chars, linked, distinct * (1 - linked))
 
     def _chars(self, part: Pattern) -> int:
         return sum(len(self._page.blocks[at][0]) for slot in part.walk() if slot.label == TEXT for at in slot.tokens)
@@ -78,19 +87,33 @@ class _Reading:
         own = bool(part.tokens) and tag_of(part.label) == tag
         return own or any(self._declares(child, tag) for child in self._inside(part))
 
-    def _weight(self, part: Pattern) -> float:
-        """Weigh the new, unlinked text below a pattern. Lists of records, like comments and teasers, count little."""
+    def _fresh(self, part: Pattern) -> float:
+        """Sum the new, unlinked text below a pattern. Lists of records, like comments and teasers, count little."""
         if part.label == TEXT:
-            return self._slot(part).fresh_per_page
+            return self._slot(part).fresh_chars
         is_record = part.repeated and len(part.children) > 1 and tag_of(part.label) in ("div", "li")
-        return sum(map(self._weight, self._inside(part))) * (0.1 if is_record else 1)
+        return sum(map(self._fresh, self._inside(part))) * (0.1 if is_record else 1)
+
+    def _weight(self, part: Pattern) -> float:
+        """Weigh a pattern by its new text per page that has it, so that a rare layout counts like a common one."""
+        return self._fresh(part) / self._pages.get(part.number, 1)
+
+    def _usual_novelty(self, part: Pattern) -> float:
+        slots = [self._slot(inner) for inner in part.walk() if inner.label == TEXT]
+        return max(slots, key=lambda slot: slot.fresh_chars).novelty if slots else 0
+
+    def _dominates(self, best: Pattern, present: list[Pattern], parent: Pattern) -> bool:
+        """Compare an element with its siblings on this page. One that reads like template must beat the absent too."""
+        if self._weight(best) < 0.6 * sum(map(self._weight, present)):
+            return False
+        beats_all = self._fresh(best) >= 0.6 * sum(map(self._fresh, self._inside(parent)))
+        return beats_all or not self._is_template(best, self._usual_novelty(parent))
 
     def _article(self) -> Pattern:
         """Descend as long as one element has most of the weight, or the markup declares the article to be in it."""
         part = self._root
         while tag_of(part.label) != "article":
-            inside = self._inside(part)
-            present = [child for child in inside if any(inner.tokens for inner in child.walk())]
+            present = list(filter(_is_present, self._inside(part)))
             declared = [child for child in present if self._declares(child, "main")]
             declared = declared or [child for child in present if self._declares(child, "article")]
             choices = declared or [child for child in present if tag_of(child.label) not in _BLOCKS_OF_AN_ARTICLE]
@@ -98,7 +121,7 @@ class _Reading:
                 break
             best = max(choices, key=self._weight) if len(choices) > 1 else choices[0]
             beside_prose = part is not self._root and any(child.label == "p" for child in present)
-            if not declared and (beside_prose or self._weight(best) < 0.6 * sum(map(self._weight, inside))):
+            if not declared and (beside_prose or not self._dominates(best, present, part)):
                 break
             if best.label == GROUP or best.repeated and not declared:
                 break
@@ -131,9 +154,7 @@ class _Reading:
     def text(self) -> str:
         """Join the main blocks in page order."""
         article = self._article()
-        slots = [self._slot(part) for part in article.walk() if part.label == TEXT]
-        usual_novelty = max(slots, key=lambda slot: slot.fresh_per_page).novelty if slots else 0
-        positions = {*self._kept(article, usual_novelty), *self._headline(article)}
+        positions = {*self._kept(article, self._usual_novelty(article)), *self._headline(article)}
         return " ".join(self._page.blocks[position][0] for position in sorted(positions))
 
 
@@ -166,16 +187,16 @@ def _slot_statistics(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     def slots_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         @lru_cache(maxsize=1024)
-        def numbers(wrapper: str, tokens: str) -> list[int | None]:
+        def numbers(wrapper: str, tokens: str) -> list[int]:
             slots = (part for part in _matched(wrapper, tuple(tokens.split(" "))).walk() if part.label == TEXT)
             by_position = {position: slot.number for slot in slots for position in slot.tokens}
             return [by_position[position] for position in sorted(by_position)]
 
         for wrapper, tokens in batches:
-            yield pa.array(list(map(numbers, wrapper.to_pylist(), tokens.to_pylist())), pa.list_(pa.int32()))
+            yield pa.array(list(map(numbers, wrapper.to_pylist(), tokens.to_pylist())), pa.list_(pa.int64()))
 
     matched = lookup(outlines, wrappers.select("host", "wrapper"), ["host"], "inner")
-    matched = matched.withColumn("slot", F.arrow_udf(slots_of, "array<int>")("wrapper", "tokens"))
+    matched = matched.withColumn("slot", F.arrow_udf(slots_of, "array<long>")("wrapper", "tokens"))
     blocks = matched.select("host", F.inline_outer(F.arrays_zip("slot", "hashes", "chars", "linked")))
     by_text = blocks.groupBy("host", "slot", "hashes").agg(
         F.count("*").alias("texts"), F.max("chars").alias("chars"), F.sum("linked").alias("linked")
@@ -188,11 +209,31 @@ def _slot_statistics(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
     )
 
 
+def _pages_per_part(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Return per ``host`` and ``slot``, be it an element or a text, the number of ``pages`` that have it."""
+
+    def as_page(part: Pattern) -> Pattern:
+        return part._replace(children=tuple(map(as_page, part.children)), number=None, tokens=(0,))
+
+    def numbers(wrapper: pa.Scalar, shape: pa.Scalar) -> list[int]:
+        root = extend(from_json(wrapper.as_py()), as_page(from_json(shape.as_py())))
+        return [part.number for part in root.walk() if _is_present(part)]
+
+    def parts_of(wrapper: pa.Array, shape: pa.Array) -> pa.Array:
+        return pa.array(list(map(numbers, wrapper, shape)), pa.list_(pa.int64()))
+
+    matched = lookup(shapes, wrappers.select("host", "wrapper"), ["host"], "inner")
+    matched = matched.withColumn("parts", F.arrow_udf(parts_of, "array<long>")("wrapper", "shape"))
+    parts = matched.select("host", "count", F.explode_outer("parts").alias("slot"))
+    return parts.groupBy("host", "slot").agg(F.sum("count").alias("pages"))
+
+
 def infer_wrappers(pages: DataFrame, max_shapes: int = 32) -> DataFrame:
-    """Return per ``host`` its number of ``pages``, its ``wrapper`` and what is known of the wrapper's ``slots``.
+    """Return per ``host`` its number of ``pages``, its ``wrapper`` and what is known of its pages' ``slots``.
 
-    The wrapper is aligned from the host's ``max_shapes`` commonest shapes, so a large host costs a task no more than
-    a small one. The slots are counted over all pages.
+    The wrapper is aligned from the host's ``max_shapes`` commonest shapes. What other shapes add to it is numbered
+    by its path, and all slots are counted over all pages. An added slot that a single page has is not listed, since
+    that page tells all there is to know of it.
     """
     outlines = _outlines(pages)
     shapes = materialize(outlines.groupBy("host", "shape").count(), "shapes")
@@ -204,10 +245,12 @@ def infer_wrappers(pages: DataFrame, max_shapes: int = 32) -> DataFrame:
 
     wrappers = listed.select("host", F.arrow_udf(infer, "string")(F.col("shapes.shape")).alias("wrapper"))
     wrappers = materialize(wrappers.join(shapes.groupBy("host").agg(F.sum("count").alias("pages")), "host"), "wrappers")
-    slot = """if(slot IS NULL, NULL, struct(
-        slot, texts, distinct_chars / all_chars AS novelty, linked_chars / all_chars AS linked,
-        distinct_chars * (1 - linked_chars / all_chars) AS fresh_chars))"""
-    slots = _slot_statistics(outlines, wrappers).groupBy("host").agg(F.collect_list(F.expr(slot)).alias("slots"))
+    counted = _pages_per_part(shapes, wrappers).where("slot >= 0 OR pages > 1")
+    counted = counted.join(_slot_statistics(outlines, wrappers), ["host", "slot"], "left")
+    slot = """struct(
+        slot, pages, texts, distinct_chars / all_chars AS novelty, linked_chars / all_chars AS linked,
+        distinct_chars * (1 - linked_chars / all_chars) AS fresh_chars)"""
+    slots = counted.groupBy("host").agg(F.collect_list(F.expr(slot)).alias("slots"))
     return materialize(wrappers.join(slots, "host", "left"), "host-models")
 
 
@@ -227,10 +270,9 @@ def extract_main_text(pages: DataFrame, max_shapes: int = 32) -> DataFrame:
                 rows, texts, by_host = batch[first:end], [], {}
                 for at, (host, html) in enumerate(zip(rows["host"].to_pylist(), rows["html"].to_pylist(), strict=True)):
                     if host not in by_host:
-                        wrapper, count, listed = (rows[name][at].as_py() for name in ("wrapper", "pages", "slots"))
-                        by_host[host] = wrapper, {one["slot"]: _slot_of(one, count) for one in listed or []}
-                    (wrapper, slots), page = by_host[host], tokenize(html)
-                    texts.append(_Reading(page, matched(wrapper, page.tokens), slots).text())
+                        by_host[host] = rows["wrapper"][at].as_py(), _known(rows["slots"][at].as_py() or [])
+                    (wrapper, known), page = by_host[host], tokenize(html)
+                    texts.append(_Reading(page, matched(wrapper, page.tokens), *known).text())
                 yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     with_models = lookup(_with_host(pages), infer_wrappers(pages, max_shapes), ["host"])

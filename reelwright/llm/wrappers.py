@@ -5,12 +5,15 @@ slot, a stretch that follows itself becomes a repeated group, and a stretch that
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
+import xxhash
+
 from reelwright.llm.html_tokens import CLOSE, TEXT
 
 GROUP = ""
@@ -108,6 +111,21 @@ def align(wrapper: Pattern, sample: Pattern) -> Pattern:
     )
 
 
+def _numbered(part: Pattern, parent: int, seen: Counter) -> Pattern:
+    """Number what the wrapper lacks by its path: the enclosing element, its label, and which of that label it is."""
+    number = part.number
+    if number is None:
+        seen[part.label] += 1
+        number = ~(xxhash.xxh3_64_intdigest(f"{parent} {part.label} {seen[part.label]}".encode()) >> 1)
+    scope = (parent, seen) if part.label == GROUP else (number, Counter())
+    return part._replace(number=number, children=tuple(_numbered(child, *scope) for child in part.children))
+
+
+def extend(wrapper: Pattern, page: Pattern) -> Pattern:
+    """Align a page with a wrapper. Added parts get negative numbers, equal on all pages that have them in one place."""
+    return _numbered(align(wrapper, page), 0, Counter())
+
+
 def _align_all(turns: Sequence[Pattern]) -> Pattern:
     half = len(turns) // 2
     return align(_align_all(turns[:half]), _align_all(turns[half:])) if half else turns[0]

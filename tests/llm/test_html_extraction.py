@@ -72,6 +72,24 @@ def test_articles_are_found_on_all_sites_also_on_pages_that_the_wrapper_has_not_
     assert {row.url: row.text for row in found.collect()} == {row[1]: text for row, text in pages}
 
 
+def test_a_second_layout_is_read_on_a_host_with_more_shapes_than_its_wrapper_holds(spark):
+    pages = [site_page("bare", n) for n in range(12)]
+    for n in range(100, 500):
+        (_, url, page), text = site_page("table", n)
+        pages += [((n, url, f"{page}<div class={'x' * (1 + n % 40)}></div>"), text)]
+    rows = [(n, f"https://mixed.example/{n}", page) for (n, _, page), _ in pages]
+    shapes = Counter(to_json(pattern_of(tokenize(page).tokens)) for _, _, page in rows)
+    assert not any("div.c" in shape for shape, _ in shapes.most_common(40))
+    found = extract_main_text(documents(spark, rows, PAGES))
+    assert {row.page_id: row.text for row in found.collect()} == {row[0]: text for row, text in pages}
+
+
+def test_a_fixed_sidebar_does_not_stand_in_for_a_missing_article(spark):
+    rows = [site_page("bare", n)[0] for n in range(12)]
+    rows.append((12, "https://bare.example/12", rows[0][2].partition("<div class=c>")[0]))
+    assert extract_main_text(documents(spark, rows, PAGES)).where("page_id = 12").first().text == ""
+
+
 def test_odd_pages(spark):
     (_, _, page), text = site_page("semantic", 3)
     long = [prose(n, 20) for n in range(10_000)]
