@@ -140,6 +140,16 @@ def similar_titles(
     return _scored(union_all([pairs, equal]) if stop_at_equal else pairs, titles, threshold)
 
 
+def containing_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair each query with every ``entry_key`` that it contains or lies in; rows may repeat."""
+    return _containing_pairs(_sides(_distinct_titles(queries, entries)))
+
+
+def overlapping_titles(queries: DataFrame, entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """Pair each query with every ``entry_key`` that shares enough of its words, contained or not; rows may repeat."""
+    return signatures(_sides(_distinct_titles(queries, entries)), threshold).pairs().drop("rank")
+
+
 def look_alike_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
     """Give each index title a ``stand_in``: the first of those that are exactly as similar to every query.
 

@@ -1,12 +1,13 @@
 """The blocked title joins against brute force, on titles that are made to collide in every way."""
 
+import math
 import random
 from itertools import zip_longest
 
 import pytest
 
 from reelwright.functions.similarity import Threshold
-from reelwright.learning.title_matcher import CLOSEST, describe_candidates
+from reelwright.learning.title_matcher import describe_candidates
 from reelwright.operators import assignment
 from reelwright.operators.assignment import assign_one_to_one
 from reelwright.operators.containment import containment_join
@@ -163,9 +164,27 @@ def test_one_query_reads_a_small_part_of_a_stored_index(spark, tmp_path):
 def test_the_learned_matcher_weighs_a_few_of_a_family(spark):
     asked, offered = family("numbered", 2000)
     index = table(spark, "title_index", [{"id": i, "type": "movie", "primary_title": t} for i, t in offered.items()])
-    per_title = describe_candidates(as_queries(spark, asked), index).groupBy("query_key").count()
-    counts = values(per_title, "count")
-    assert len(counts) == 2000 and CLOSEST <= counts[0] and counts[-1] <= 2 * CLOSEST
+    per_title = describe_candidates(as_queries(spark, asked), index).groupBy("query_key", "rivals").count()
+    counts, rivals = zip(*values(per_title, "count", "rivals"), strict=True)
+    assert len(counts) == 2000 and counts[-1] <= 3
+    assert rivals == pytest.approx([math.log(2000)] * 2000)
+
+
+def test_the_learned_matcher_sees_every_member_of_a_family_that_it_can_tell_apart(spark):
+    offered = {f"tt{n:05d}": f"evening news {n // 100:02d} {n % 100:02d}" for n in range(2000)}
+    offered["tt09999"] = "evening news 2"
+    asked, expected = ["evening news 12 34 hd", "evening news"], set()
+    for title in asked:
+        by_rule, classes = min(offered, key=lambda i: (-similarity(title, offered[i]), i)), {}
+        for entry_id, other in offered.items():
+            a, b = set(title.split()), set(other.split())
+            by_words = similarity(title, other), title in other, other in title, len(a & b) / len(a | b)
+            classes.setdefault((by_words, len(other), edit_distance(title, other) <= 2, entry_id == by_rule), entry_id)
+        expected |= {(title, entry_id) for entry_id in classes.values()}
+    index = table(spark, "title_index", [{"id": i, "type": "movie", "primary_title": t} for i, t in offered.items()])
+    found = values(describe_candidates(as_queries(spark, asked), index), "query_key", "id")
+    assert (asked[0], "tt01234") in found and (asked[1], "tt09999") in found
+    assert found == sorted(expected)
 
 
 @pytest.mark.parametrize("crowd", [0, 1, 1000])
