@@ -7,6 +7,7 @@ few coordinates is a locality-sensitive hash.
 
 A walk never looks ahead, so the embedding of a short window is the beginning of that of a longer one. One walk per
 start therefore serves the windows of all passage sizes, each sampled within the steps that its passage lasts.
+Passages that are too short to be sampled are looked up by exact pieces instead.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ NO_WORD = 0
 
 _SPANS = np.array([4, 8, 16, 32, 64])
 _SAMPLES = 4
+_SHORTEST_WALKED = 2 * STRIDE
 _TABLES_PER_WALK = 6
 _MAX_WALKS = 64
 _TRIALS = 4000
@@ -80,7 +82,8 @@ class _Walk:
         random = np.random.default_rng(seed)
         # Bit j of a symbol's number is its coin at step j; the whole number stands for the symbol in keys.
         self._coins = random.integers(1 << 64, size=passages.max() + 1, dtype=np.uint64)
-        passage, skipped = np.divmod(np.arange(len(sizes) * STRIDE), STRIDE)
+        entries = np.flatnonzero(np.repeat(sizes >= _SHORTEST_WALKED, STRIDE))
+        passage, skipped = np.divmod(entries, STRIDE)
         symbols, starts = np.pad(passages, ((0, 0), (0, STRIDE))).ravel(), passage * (MAX_WORDS + STRIDE) + skipped
         coins, at, lasted = self._coins[symbols], starts.copy(), np.zeros(len(starts), np.int64)
         for step in range(_SPANS[-1]):
@@ -97,7 +100,7 @@ class _Walk:
         table, entry = np.nonzero(table_spans == spans)
         keys = self._keys(symbols, starts)[table, entry]
         order = np.argsort(keys)
-        self._filed, self._entries = keys[order], entry[order].astype(np.int32)
+        self._filed, self._entries = keys[order], entries[entry[order]].astype(np.int32)
         self._sieve = _Sieve(self._filed)
 
     def _keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -134,6 +137,39 @@ class _Walk:
                 yield np.stack([passage, windows[begin + hit] - skipped])
 
 
+class _Pieces:
+    """The short passages, each cut into one piece more than it allows edits. Every match has a piece unchanged."""
+
+    def __init__(self, passages: np.ndarray, sizes: np.ndarray, allowed: np.ndarray):
+        passage, piece = ragged(np.where(sizes < _SHORTEST_WALKED, allowed + 1, 0))
+        first, end = (sizes[passage] * bound // (allowed[passage] + 1) for bound in (piece, piece + 1))
+        self._tables = {}
+        for size in np.unique(end - first).tolist():
+            filed = np.stack([passage, first])[:, end - first == size]
+            keys = self._keys(passages.ravel(), filed[0] * MAX_WORDS + filed[1], size)
+            order = np.argsort(keys)
+            self._tables[size] = keys[order], filed[:, order]
+
+    @staticmethod
+    def _keys(symbols: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        keys = np.zeros(len(starts), np.uint64)
+        for step in range(size):
+            keys = (keys ^ symbols[starts + step].astype(np.uint64)) * GOLDEN
+        return keys
+
+    def candidates(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Like :meth:`_Walk.candidates`, for the pieces at every word from one window's start to the next."""
+        places = (starts[:, None] + np.arange(STRIDE)).ravel()
+        places = places[symbols[places] != NO_WORD]
+        for size, (known, filed) in self._tables.items():
+            keys = self._keys(symbols, places, size)
+            low, high = (np.searchsorted(known, keys, side) for side in ("left", "right"))
+            for begin, end in slice_bounds(np.append(0, np.cumsum(high - low)), _CANDIDATES_AT_ONCE):
+                hit, number = ragged(high[begin:end] - low[begin:end])
+                passage, skipped = filed[:, low[begin + hit] + number]
+                yield np.stack([passage, places[begin + hit] - skipped])
+
+
 def edit_distances(passages: np.ndarray, sizes: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     """Return, row by row, the least edit distance of a passage to any part of a stretch (Myers, 1999)."""
     last = (sizes - 1).astype(np.uint64)
@@ -158,6 +194,7 @@ class PassageIndex:
     allowed: np.ndarray
     walks: list[_Walk]
     recall: float
+    pieces: _Pieces | None = None
 
     def search(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Return three rows for the verified matches of the windows: passage, approximate position and distance.
@@ -166,8 +203,8 @@ class PassageIndex:
         share a key by a few common words; those that lack more words than edits are allowed need no edit distance.
         """
         found, nearby, margin = [np.zeros(0, np.int64)], _Surroundings(symbols), self.allowed.max() + STRIDE
-        for walk in self.walks:
-            for passage, position in walk.candidates(symbols, starts):
+        for finder in filter(None, [*self.walks, self.pieces]):
+            for passage, position in finder.candidates(symbols, starts):
                 pairs = np.unique(passage << 32 | position // STRIDE)
                 passage, cell = np.divmod(pairs, 1 << 32)
                 missing = nearby.missing(self.passages[passage], STRIDE * cell - margin)
@@ -184,7 +221,7 @@ class PassageIndex:
 def _edited_copies(passages: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return random passages, and a row for each in which it stands with all the edits that it allows."""
     random = np.random.default_rng(0)
-    chosen = random.integers(len(sizes), size=_TRIALS)
+    chosen = random.choice(np.flatnonzero(sizes >= _SHORTEST_WALKED), size=_TRIALS)
     rows = np.zeros((_TRIALS, 4 * MAX_WORDS), np.int32)
     for row, passage in zip(rows, chosen, strict=True):
         words = passages[passage, : sizes[passage]].tolist()
@@ -197,12 +234,16 @@ def _edited_copies(passages: np.ndarray, sizes: np.ndarray, allowed: np.ndarray)
 
 
 def index_passages(passages: np.ndarray, max_error: float, target_recall: float) -> PassageIndex:
-    """File rows of at least eight symbols under as many walks as it takes to reach ``target_recall``.
+    """File rows of symbols under as many walks as it takes to reach ``target_recall``.
 
-    Recall is measured on copies with the most edits allowed. An exact copy is found by every walk.
+    Recall is measured on copies with the most edits allowed. An exact copy is found by every walk, and no match of a
+    passage of fewer than eight symbols is missed.
     """
     sizes = (passages != NO_WORD).sum(axis=1)
     allowed = (sizes * max_error + 1e-9).astype(np.int64)
+    pieces = _Pieces(passages, sizes, allowed) if sizes.min() < _SHORTEST_WALKED else None
+    if sizes.max() < _SHORTEST_WALKED:
+        return PassageIndex(passages, sizes, allowed, [], 1, pieces)
     chosen, rows = _edited_copies(passages, sizes, allowed)
     near_start = np.arange(MAX_WORDS - STRIDE, MAX_WORDS + 3 * STRIDE, STRIDE)
     missed, walks = np.arange(_TRIALS), []
@@ -215,4 +256,4 @@ def index_passages(passages: np.ndarray, max_error: float, target_recall: float)
         passage, position, _ = latest.search(rows.ravel(), starts)
         trial = position // rows.shape[1]
         missed = np.setdiff1d(missed, trial[chosen[trial] == passage])
-    return PassageIndex(passages, sizes, allowed, walks, 1 - len(missed) / _TRIALS)
+    return PassageIndex(passages, sizes, allowed, walks, 1 - len(missed) / _TRIALS, pieces)

@@ -27,6 +27,9 @@ _MATCHES = "row_key string, item_id long, distance int"
 BLOCK_BYTES = 1 << 24
 # A short item takes as much room in the index as a full passage, so it counts as one.
 _PASSAGE_BYTES = 4 * MAX_WORDS
+# A word in the middle of a long item lies in so many passages.
+_OVERLAP = 4
+_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\pL\pN\pM&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]++"
 
 
 @dataclass(frozen=True)
@@ -34,10 +37,11 @@ class MatchRule:
     """When a document counts as quoting an item.
 
     Texts are compared as lower-cased runs of letters and digits; a Chinese or Japanese character is a word. An item
-    of more than 64 words is cut into equal passages, of which any one suffices. A passage matches if at most the
-    share ``max_error`` of its words must be inserted, deleted or replaced. An item of fewer than ``min_words`` words
-    is no evidence of a leak and matches nothing. Exact quotations are always found, and those with the most edits
-    allowed with probability ``target_recall``.
+    of more than 64 words is covered by equal passages that overlap by three quarters, of which any one suffices; any
+    80 consecutive words hold a whole one. A passage matches if at most the share ``max_error`` of its words must be
+    inserted, deleted or replaced. An item of fewer than ``min_words`` words is no evidence of a leak and matches
+    nothing; with 1, every item counts. Exact quotations are always found, and those with the most edits allowed with
+    probability ``target_recall``.
     """
 
     max_error: float = 0.15
@@ -45,8 +49,8 @@ class MatchRule:
     min_words: int = 8
 
     def __post_init__(self):
-        if not (0 <= self.max_error <= 0.5 and 0 < self.target_recall < 1 and 2 * STRIDE <= self.min_words):
-            raise ValueError(f"Needs max_error up to 0.5, target_recall below 1 and min_words of at least {2 * STRIDE}")
+        if not (0 <= self.max_error <= 0.5 and 0 < self.target_recall < 1 and 1 <= self.min_words):
+            raise ValueError("Needs max_error up to 0.5, target_recall below 1 and min_words of at least 1")
 
 
 def _word_classes(characters: pa.Array) -> np.ndarray:
@@ -79,10 +83,10 @@ class _Block:
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words, counts = _words(items["text"].combine_chunks())
         parts = np.where(counts < rule.min_words, 0, -(-counts // MAX_WORDS))
-        item, part = ragged(parts)
+        item, part = ragged(np.maximum(_OVERLAP * (parts - 1) + 1, 0))
         if not len(item):
             return None
-        first, end = (counts[item] * bound // parts[item] for bound in (part, part + 1))
+        first, end = (counts[item] * bound // (_OVERLAP * parts[item]) for bound in (part, part + _OVERLAP))
         passage, place = ragged(end - first)
         numbered = words.dictionary_encode()
         passages = np.zeros((len(item), MAX_WORDS), np.int32)
@@ -100,7 +104,7 @@ class _Block:
         symbols[origins[text] + place] = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1
         text, window = ragged(-(-counts // STRIDE))
         passage, position, distance = self.index.search(symbols, origins[text] + STRIDE * window)
-        keys = documents["row_key"].take(np.searchsorted(origins - 2 * STRIDE, position, side="right") - 1)
+        keys = documents["row_key"].take(np.searchsorted(origins - _GAP // 2, position, side="right") - 1)
         columns = [keys, self.item_ids.take(passage), distance.astype(np.int32)]
         return pa.record_batch(columns, ["row_key", "item_id", "distance"])
 
@@ -108,7 +112,8 @@ class _Block:
 def _blocks(benchmark: DataFrame, rule: MatchRule, block_bytes: int) -> Iterator[_Block]:
     """Deal the items into blocks of about ``block_bytes`` by hash, and index one block at a time."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), valid_text().alias("text")).distinct()
-    size = F.greatest(F.octet_length(valid_text()), F.lit(_PASSAGE_BYTES))
+    size = F.greatest(F.octet_length(valid_text()), F.lit(_PASSAGE_BYTES)).cast("long")
+    size *= F.when(F.regexp_count(valid_text(), F.lit(_WORD)) > MAX_WORDS, _OVERLAP).otherwise(1)
     count = math.ceil((benchmark.agg(F.sum(size)).first()[0] or 0) / block_bytes)
     for number in range(count):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()

@@ -79,6 +79,26 @@ def test_items_from_one_template_are_told_apart(spark):
     assert {row.doc_id: row.item_ids for row in judged.collect()} == {1: [], 2: [234]}
 
 
+def test_a_long_item_is_found_from_any_of_its_words_on(spark):
+    words = prose(5, 128).split()
+    rows = [(1000 * size + at, " ".join(words[at : at + size])) for size in (80, 104) for at in range(129 - size)]
+    judged = find_contamination(documents(spark, rows), documents(spark, [(1, " ".join(words))], ITEMS))
+    assert bag(judged, "doc_id", "edit_distance") == Counter((doc_id, 0) for doc_id, _ in rows)
+
+
+@pytest.mark.parametrize(("max_error", "others"), [(0.15, []), (0.4, [(99, prose(99, 12))])])
+def test_no_quotation_of_a_short_item_is_missed(spark, max_error, others):
+    draw = random.Random(2)
+    items = [(n, " ".join(draw.choices("abcd", k=1 + n % 7))) for n in range(28)]
+    rows = [(n, " ".join(draw.choices("abcde", k=n % 30))) for n in range(120)]
+    rule = MatchRule(max_error, min_words=1)
+    judged = find_contamination(documents(spark, rows), documents(spark, items + others, ITEMS), rule)
+    assert {row.doc_id: row.item_ids for row in judged.collect()} == {
+        doc_id: [n for n, item in items if least_distance(item.split(), text.split()) <= max_error * len(item.split())]
+        for doc_id, text in rows
+    }
+
+
 def test_odd_rows_on_both_sides(spark):
     ending, long_item = " ".join(prose(1, 200_000).split()[-20:]), prose(8, 300)
     items = [(1, prose(3)), (1, prose(3)), (2, ending), (3, None), (4, ""), (5, "x"), (None, prose(4)), (6, long_item)]
