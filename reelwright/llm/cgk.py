@@ -19,7 +19,8 @@ from reelwright.llm.arrays import GOLDEN, ragged, slice_bounds
 
 # A passage's words and a walk's coins each fit the bits of one number.
 MAX_WORDS = 64
-# Windows start at every fourth word, and passages are indexed from each of their first four words.
+# Windows start at every fourth word, and passages are indexed from each of their first four words, both as they
+# stand and without as many leading words as they allow edits.
 STRIDE = 4
 # The symbol of padding, and of words that no passage has.
 NO_WORD = 0
@@ -78,13 +79,15 @@ class _Surroundings:
 class _Walk:
     """One random embedding, and the hash tables in which it files the passages."""
 
-    def __init__(self, passages: np.ndarray, sizes: np.ndarray, seed: int):
+    def __init__(self, passages: np.ndarray, sizes: np.ndarray, allowed: np.ndarray, seed: int):
         random = np.random.default_rng(seed)
         # Bit j of a symbol's number is its coin at step j; the whole number stands for the symbol in keys.
         self._coins = random.integers(1 << 64, size=passages.max() + 1, dtype=np.uint64)
-        entries = np.flatnonzero(np.repeat(sizes >= _SHORTEST_WALKED, STRIDE))
-        passage, skipped = np.divmod(entries, STRIDE)
-        symbols, starts = np.pad(passages, ((0, 0), (0, STRIDE))).ravel(), passage * (MAX_WORDS + STRIDE) + skipped
+        place, head = np.arange(MAX_WORDS), np.minimum(allowed, sizes - _SHORTEST_WALKED + 1)[:, None]
+        opening = (place < STRIDE) | (head <= place) & (place < head + STRIDE)
+        entries = np.flatnonzero(opening & (sizes >= _SHORTEST_WALKED)[:, None])
+        passage, skipped = np.divmod(entries, MAX_WORDS)
+        symbols, starts = np.pad(passages, ((0, 0), (0, MAX_WORDS))).ravel(), passage * 2 * MAX_WORDS + skipped
         coins, at, lasted = self._coins[symbols], starts.copy(), np.zeros(len(starts), np.int64)
         for step in range(_SPANS[-1]):
             lasted += symbols[at] != NO_WORD
@@ -133,7 +136,7 @@ class _Walk:
             windows = some[passed % len(some)]
             for begin, end in slice_bounds(np.append(0, np.cumsum(high - low)), _CANDIDATES_AT_ONCE):
                 hit, number = ragged(high[begin:end] - low[begin:end])
-                passage, skipped = np.divmod(self._entries[low[begin + hit] + number], STRIDE)
+                passage, skipped = np.divmod(self._entries[low[begin + hit] + number], MAX_WORDS)
                 yield np.stack([passage, windows[begin + hit] - skipped])
 
 
@@ -219,16 +222,22 @@ class PassageIndex:
 
 
 def _edited_copies(passages: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return random passages, and a row for each in which it stands with all the edits that it allows."""
+    """Return random passages, and a row for each in which it stands with all the edits that it allows.
+
+    In the first half of the rows the edits fall anywhere. In the second they cut off the head, and open a text.
+    """
     random = np.random.default_rng(0)
-    chosen = random.choice(np.flatnonzero(sizes >= _SHORTEST_WALKED), size=_TRIALS)
-    rows = np.zeros((_TRIALS, 4 * MAX_WORDS), np.int32)
-    for row, passage in zip(rows, chosen, strict=True):
+    chosen = random.choice(np.flatnonzero(sizes >= _SHORTEST_WALKED), size=2 * _TRIALS)
+    rows = np.zeros((len(chosen), 4 * MAX_WORDS), np.int32)
+    for trial, (row, passage) in enumerate(zip(rows, chosen, strict=True)):
         words = passages[passage, : sizes[passage]].tolist()
-        for place, kind in random.random((allowed[passage], 2)).tolist():
-            at = int(place * len(words))
-            words[at : at + (kind > 1 / 3)] = [NO_WORD] * (kind < 2 / 3)
-        start = MAX_WORDS + random.integers(STRIDE)
+        if trial < _TRIALS:
+            for place, kind in random.random((allowed[passage], 2)).tolist():
+                at = int(place * len(words))
+                words[at : at + (kind > 1 / 3)] = [NO_WORD] * (kind < 2 / 3)
+        else:
+            words[: allowed[passage]] = [NO_WORD] * allowed[passage]
+        start = MAX_WORDS + (random.integers(STRIDE) if trial < _TRIALS else -allowed[passage] % STRIDE)
         row[start : start + len(words)] = words
     return chosen, rows
 
@@ -236,8 +245,8 @@ def _edited_copies(passages: np.ndarray, sizes: np.ndarray, allowed: np.ndarray)
 def index_passages(passages: np.ndarray, max_error: float, target_recall: float) -> PassageIndex:
     """File rows of symbols under as many walks as it takes to reach ``target_recall``.
 
-    Recall is measured on copies with the most edits allowed. An exact copy is found by every walk, and no match of a
-    passage of fewer than eight symbols is missed.
+    Recall is measured on copies with the most edits allowed, scattered or all at the head, and the lower counts.
+    An exact copy is found by every walk, and no match of a passage of fewer than eight symbols is missed.
     """
     sizes = (passages != NO_WORD).sum(axis=1)
     allowed = (sizes * max_error + 1e-9).astype(np.int64)
@@ -245,15 +254,16 @@ def index_passages(passages: np.ndarray, max_error: float, target_recall: float)
     if sizes.max() < _SHORTEST_WALKED:
         return PassageIndex(passages, sizes, allowed, [], 1, pieces)
     chosen, rows = _edited_copies(passages, sizes, allowed)
-    near_start = np.arange(MAX_WORDS - STRIDE, MAX_WORDS + 3 * STRIDE, STRIDE)
-    missed, walks = np.arange(_TRIALS), []
-    while not walks or len(missed) > (1 - target_recall) * _TRIALS:
+    near_start = np.arange(MAX_WORDS - STRIDE, MAX_WORDS + 3 * STRIDE + allowed.max(), STRIDE)
+    missed, walks, recall = np.arange(len(rows)), [], 0
+    while not walks or recall < target_recall:
         if len(walks) == _MAX_WALKS:
             raise ValueError(f"{_MAX_WALKS} walks do not reach a recall of {target_recall}; lower it or max_error")
-        walks.append(_Walk(passages, sizes, seed=len(walks)))
+        walks.append(_Walk(passages, sizes, allowed, seed=len(walks)))
         starts = (missed[:, None] * rows.shape[1] + near_start).ravel()
         latest = PassageIndex(passages, sizes, allowed, walks[-1:], 0)
         passage, position, _ = latest.search(rows.ravel(), starts)
         trial = position // rows.shape[1]
         missed = np.setdiff1d(missed, trial[chosen[trial] == passage])
-    return PassageIndex(passages, sizes, allowed, walks, 1 - len(missed) / _TRIALS, pieces)
+        recall = 1 - np.bincount(missed // _TRIALS, minlength=1).max() / _TRIALS
+    return PassageIndex(passages, sizes, allowed, walks, recall, pieces)

@@ -102,9 +102,11 @@ class _Block:
         text, place = ragged(counts)
         symbols = np.zeros(len(words) + _GAP * (len(counts) + 1), np.int32)
         symbols[origins[text] + place] = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1
-        text, window = ragged(-(-counts // STRIDE))
-        passage, position, distance = self.index.search(symbols, origins[text] + STRIDE * window)
-        keys = documents["row_key"].take(np.searchsorted(origins - _GAP // 2, position, side="right") - 1)
+        # A text may open with a quotation that lacks its first words, so windows start in the padding before it.
+        early = -(-self.index.allowed.max() // STRIDE)
+        text, window = ragged(np.where(counts > 0, early - (-counts // STRIDE), 0))
+        passage, position, distance = self.index.search(symbols, origins[text] + STRIDE * (window - early))
+        keys = documents["row_key"].take(np.searchsorted(origins - _GAP, position, side="right") - 1)
         columns = [keys, self.item_ids.take(passage), distance.astype(np.int32)]
         return pa.record_batch(columns, ["row_key", "item_id", "distance"])
 

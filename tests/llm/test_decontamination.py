@@ -99,6 +99,16 @@ def test_no_quotation_of_a_short_item_is_missed(spark, max_error, others):
     }
 
 
+def test_recall_on_texts_that_open_with_a_quotation_without_its_head(spark):
+    items = [(n, prose(n, 27 + n % 38)) for n in range(400)]
+    cuts = {n: int(len(item.split()) * MatchRule().max_error + 1e-9) for n, item in items}
+    rows = [(n, f"{' '.join(item.split()[cuts[n] :])} {prose(1000 + n, n % 9)}") for n, item in items]
+    judged = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    found = [row for row in judged.collect() if row.contaminated]
+    assert all((row.item_ids, row.edit_distance) == ([row.doc_id], cuts[row.doc_id]) for row in found)
+    assert len(found) >= 0.93 * len(rows)
+
+
 def test_odd_rows_on_both_sides(spark):
     ending, long_item = " ".join(prose(1, 200_000).split()[-20:]), prose(8, 300)
     items = [(1, prose(3)), (1, prose(3)), (2, ending), (3, None), (4, ""), (5, "x"), (None, prose(4)), (6, long_item)]
