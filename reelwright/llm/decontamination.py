@@ -1,16 +1,18 @@
 """Finding the documents that quote a benchmark item, word for word or with a few edits.
 
-The benchmark is indexed in blocks of a bounded size. One block at a time meets every document where it lies, and
+Tasks index the benchmark in blocks of a bounded size. One block at a time meets every document where it lies, and
 only the matches are kept. See :mod:`reelwright.llm.cgk` for the search.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ _MATCHES = "row_key string, item_id long, distance int"
 BLOCK_BYTES = 1 << 24
 # A short item takes as much room in the index as a full passage, so it counts as one.
 _PASSAGE_BYTES = 4 * MAX_WORDS
+# A stored index is cut into rows of this size.
+_PART_BYTES = 1 << 13
 # A word in the middle of a long item lies in so many passages.
 _OVERLAP = 4
 _WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\pL\pN\pM&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]++"
@@ -111,15 +115,30 @@ class _Block:
         return pa.record_batch(columns, ["row_key", "item_id", "distance"])
 
 
+def _fetched(parts: DataFrame) -> _Block | None:
+    stored = b"".join(parts.toArrow().sort_by("at")["part"].to_pylist())
+    return pickle.loads(stored) if stored else None
+
+
 def _blocks(benchmark: DataFrame, rule: MatchRule, block_bytes: int) -> Iterator[_Block]:
-    """Deal the items into blocks of about ``block_bytes`` by hash, and index one block at a time."""
+    """Deal the items into blocks of about ``block_bytes`` by hash, index them in tasks, and fetch one at a time."""
+
+    def build(some: pa.Table) -> pa.Table:
+        stored = cloudpickle.dumps(_Block.build(some, rule))
+        offsets = range(0, len(stored), _PART_BYTES)
+        parts = pa.array((stored[at : at + _PART_BYTES] for at in offsets), pa.binary())
+        return pa.table({"block": pa.repeat(some["block"][0], len(offsets)), "at": pa.array(offsets), "part": parts})
+
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), valid_text().alias("text")).distinct()
     size = F.greatest(F.octet_length(valid_text()), F.lit(_PASSAGE_BYTES)).cast("long")
     size *= F.when(F.regexp_count(valid_text(), F.lit(_WORD)) > MAX_WORDS, _OVERLAP).otherwise(1)
     count = math.ceil((benchmark.agg(F.sum(size)).first()[0] or 0) / block_bytes)
+    if not count:
+        return
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count))).repartition(count, "block")
+    indexes = materialize(dealt.groupBy("block").applyInArrow(build, "block long, at long, part binary"), "indexes")
     for number in range(count):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
-        if block := _Block.build(some, rule):
+        if block := _fetched(indexes.where(F.col("block") == number)):
             yield block
 
 

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 from collections import Counter
@@ -5,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reelwright.llm import decontamination
 from reelwright.llm.cgk import MAX_WORDS, STRIDE, edit_distances, index_passages
 from reelwright.llm.decontamination import MatchRule, drop_contaminated, find_contamination
 from reelwright.llm.queries import benchmark_contamination
@@ -109,6 +111,20 @@ def test_recall_on_texts_that_open_with_a_quotation_without_its_head(spark):
     assert len(found) >= 0.93 * len(rows)
 
 
+def test_the_benchmark_is_indexed_in_tasks(spark, monkeypatch):
+    caller = os.getpid()
+
+    def index_elsewhere(*arguments):
+        if os.getpid() == caller:
+            raise RuntimeError("Indexed outside of a task")
+        return index_passages(*arguments)
+
+    monkeypatch.setattr(decontamination, "index_passages", index_elsewhere)
+    rows = [(n, prose(n, 20)) for n in range(6)]
+    judged = find_contamination(documents(spark, rows), documents(spark, rows, ITEMS), block_bytes=600)
+    assert {row.doc_id: row.item_ids for row in judged.collect()} == {n: [n] for n in range(6)}
+
+
 def test_odd_rows_on_both_sides(spark):
     ending, long_item = " ".join(prose(1, 200_000).split()[-20:]), prose(8, 300)
     items = [(1, prose(3)), (1, prose(3)), (2, ending), (3, None), (4, ""), (5, "x"), (None, prose(4)), (6, long_item)]
