@@ -96,6 +96,14 @@ def test_no_row_is_predicted_from_the_labels_of_its_own_series(spark, series_of_
     assert labelled == expected and unlabelled[1] in ("comedy", "drama")
 
 
+def test_the_rarest_of_many_genres_is_predicted(spark):
+    listings = [{"genre": f"genre {n}", "plot": f"word{n}"} for n in range(205) for _ in range(12)]
+    listings += [{"genre": "western", "plot": "saloon sheriff duel"}] * 9 + [{"plot": "saloon sheriff duel"}]
+    catalog = table(spark, "provider_catalog", listings)
+    predictions = genres.predict_genres(catalog, genres.train_genre_model(catalog))
+    assert values(predictions.where("label IS NULL"), "predicted_genre") == ["western"]
+
+
 def test_the_lexicon_gives_each_word_its_closest_companion(spark, sample_dir, catalog):
     pairs = [[set(title.lower().split()) for title in row] for row in set(bilingual_titles(catalog).collect())]
     persian, english = (Counter(word for pair in pairs for word in pair[side]) for side in (0, 1))
