@@ -25,7 +25,7 @@ from reelwright.runtime.staging import materialize, small_frame
 _IN_WORD, _OWN_WORD = 1, 2
 _GAP = 2 * MAX_WORDS
 _MATCHES = "row_key string, item_id long, distance int"
-# So much of the benchmark meets the corpus in one pass. Its index takes some 130 MB in each Python worker.
+# So much of the benchmark meets the corpus in one pass. Each Python worker holds its index.
 BLOCK_BYTES = 1 << 24
 # A short item takes as much room in the index as a full passage, so it counts as one.
 _PASSAGE_BYTES = 4 * MAX_WORDS
