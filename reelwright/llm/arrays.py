@@ -65,6 +65,18 @@ def ragged(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run]
 
 
+def offsets_of(sizes: np.ndarray) -> np.ndarray:
+    """Return where consecutive runs of the given sizes begin, and where the last one ends."""
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    return offsets
+
+
+def cut_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """View values as the lists between consecutive offsets."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def rows_by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Yield each group's number and the positions of its rows, in their order."""
     order = np.argsort(groups, kind="stable")
