@@ -12,10 +12,14 @@ from reelwright.llm.decontamination import find_contamination
 from reelwright.llm.html_extraction import extract_main_text
 from reelwright.llm.kneser_ney import classify_quality, train_ngram_model
 from reelwright.llm.language_id import identify_languages, train_language_model
+from reelwright.llm.quality_rules import BASE_RULES, apply_quality_rules
 from reelwright.llm.sharding import assign_shards
 from reelwright.llm.simhash import near_duplicates
 from reelwright.llm.suffix_dedup import remove_repeated_passages
 from reelwright.llm.tables import read_corpus_table
+from reelwright.llm.token_alignment import align_tokenizers, count_links, groups_digest, score_links
+from reelwright.llm.tokenizer_files import ByteLevelTokenizer, PieceTokenizer, Tokenizer
+from reelwright.runtime.staging import materialize
 
 # One document in five is kept out of training, to measure the language model on.
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, true)"
@@ -27,6 +31,12 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def standard_tokenizers(folder: str | None = None) -> tuple[Tokenizer, Tokenizer]:
+    """Load that vocabulary and the SentencePiece model of 32,000 pieces beside it, for alignment."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return ByteLevelTokenizer(f"{folder}/byte_bpe_50k.json"), PieceTokenizer(f"{folder}/piece_bpe_32k.model")
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its number of tokens, and digests of the token ids and of the text that they decode to."""
     docs = read_corpus_table(spark, tables_dir, "documents")
@@ -93,3 +103,22 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how the tokens of two vocabularies line up, and how usual its links are in the corpus."""
+    docs = read_corpus_table(spark, tables_dir, "documents")
+    aligned = materialize(align_tokenizers(docs, *standard_tokenizers()), "alignments")
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    sizes = {name: F.size(column).cast("long") for name, column in lists.items()}
+    scored = score_links(aligned, count_links(aligned), **sizes, groups_sha256=groups_digest())
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its main counts, whether it fails the base rules, whether it passes all, and which it fails."""
+    judged = apply_quality_rules(read_corpus_table(spark, tables_dir, "documents"))
+    base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", failed_rules)
