@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from reelwright.operators import scans
 from reelwright.plans.intake import run_export_load, run_snapshot_scan
 from reelwright.runtime.run_log import RunLog
 from reelwright.schemas import LISTING_FIELDS, TABLES, struct, texts
@@ -21,12 +22,12 @@ HEADER = ",".join(LISTING_FIELDS)
 FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)'
 
 
-def from_the_top(content: str, width: int, most_lines: int) -> list[tuple[int, bool, str]]:
+def from_the_top(content: str, width: int) -> list[tuple[int, bool, str]]:
     """Read a file as one reader would: the record that starts at a line, or else that line as bad."""
     lines, at, found = content.split("\n")[:-1], 1, []
     record = re.compile(",".join([FIELD] * width) + "\r?")
     while at < len(lines):
-        ends = range(at + 1, min(at + most_lines, len(lines)) + 1)
+        ends = range(at + 1, len(lines) + 1)
         end = next((end for end in ends if record.fullmatch("\n".join(lines[at:end]))), None)
         found.append((at + 1, end is not None, "\n".join(lines[at : end or at + 1]).removesuffix("\r")))
         at = end or at + 1
@@ -45,14 +46,34 @@ def test_random_quotes_are_read_as_from_the_top(spark, tmp_path, monkeypatch, wi
     )
     content = ",".join(names) + "\n" + "".join(pieces) + '\n"' * 9 + "\n"
     land(tmp_path / "random.csv", content, modified=0)
-    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 6)
+    monkeypatch.setattr(scans, "SECTION_ROWS", block_bytes // 20)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
         rows = read_csv_records(spark, str(tmp_path), struct(**texts(*names))).rows.where("line_no > 1")
-    expected = from_the_top(content, width, most_lines=6)
+    expected = from_the_top(content, width)
     assert sum("\n" in text for _, _, text in expected) > 20
     assert values(rows, "line_no", "good", "csv_text") == expected
 
 
+@pytest.mark.parametrize("block_bytes", [40_000, 1 << 27])
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path, block_bytes):
+    plots = ["short", "x\n" * 49_000, 'a "b",\n' * 50_010 + "end", "\n" * 120_000]
+    records = [f'{n},"{plot.replace(chr(34), 2 * chr(34))}"' for n, plot in enumerate(plots)]
+    land(tmp_path / "long.csv", "\n".join(["uid,plot", *records[:2], '8,"never closed', *records[2:]]), modified=0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        read = read_csv_records(spark, str(tmp_path), struct(**texts("uid", "plot")))
+    assert values(read.good(), "int(fields.uid)", "fields.plot") == list(enumerate(plots))
+    assert values(read.bad(), "csv_text") == ['8,"never closed']
+
+
+def test_lines_between_two_stray_quotes_are_never_gathered(spark, tmp_path, monkeypatch):
+    lines = ["a,b,c", '1,2,"open', *["x,y,z"] * 40_000, '12",y,z']
+    land(tmp_path / "stray.csv", "\n".join(lines), modified=0)
+    found, find = [], csv_records._quoted_stretches
+    monkeypatch.setattr(csv_records, "_quoted_stretches", lambda *given: found.append(find(*given)) or found[0])
+    read = read_csv_records(spark, str(tmp_path), struct(**texts(*"abc")))
+    assert (read.good().count(), values(read.bad(), "line_no"), found[0].count()) == (40_001, [2], 0)
+
+
 def test_one_large_csv_file_is_read_by_many_tasks_in_file_order(spark, tmp_path):
     chance = random.Random(1)
     pieces = ["a", "شب", ",", '"', "\n", "\r\n", "\\", " ", "\n\n"]
