@@ -15,7 +15,7 @@ from reelwright.functions.similarity import CONTAINED, SEARCH_WORD_LENGTH, Thres
 from reelwright.functions.text import is_present, title_key, words
 from reelwright.operators.containment import containment_join
 from reelwright.operators.keyed import aggregate_by, first_per_key, lookup, spread, top_per_key, union_all
-from reelwright.operators.word_overlap import Signatures, signatures
+from reelwright.operators.word_overlap import long_titles, signatures
 from reelwright.runtime.staging import concurrently, materialize
 from reelwright.settings import TitleKinds
 
@@ -86,29 +86,40 @@ def _scored(pairs: DataFrame, titles: DataFrame, threshold: Threshold) -> DataFr
     return scored.where(threshold.admits(F.col("similarity")))
 
 
+def _overlapping_pairs(sides: DataFrame, threshold: Threshold) -> DataFrame:
+    join, sets = long_titles(sides, threshold)
+    return signatures(sides, threshold).pairs().drop("rank").union(join.all_pairs(sets))
+
+
 def _leading_pairs(sides: DataFrame, threshold: Threshold, best: int) -> DataFrame:
-    """Add to the containing pairs enough of each family that no query misses one of its ``best`` matches.
+    """Add to the containing pairs enough of the others that no query misses one of its ``best`` matches.
 
     A title that is left out has so many before it that match as well and have smaller ids. The exception is a title
-    that containment scores below its words. A query with more of those than are spared looks deeper into its families.
+    that containment scores below its words. A query with such titles looks as much deeper: among long titles always,
+    and in the families of ordinary ones if it has more than are spared.
     """
+    signed, (join, sets) = signatures(sides, threshold), long_titles(sides, threshold)
+    containing, overlapping, blocks = concurrently(
+        sides.sparkSession,
+        lambda: materialize(_containing_pairs(sides), "containing-pairs"),
+        lambda: materialize(signed.pairs(best + _SPARE), "overlapping-pairs"),
+        lambda: join.blocks(sets),
+    )
+    demoted = containing.where((F.col("query_key") != F.col("entry_key")) & (_word_ratio() > CONTAINED))
 
-    def by_containment() -> DataFrame:
-        return materialize(_containing_pairs(sides), "containing-pairs")
+    def ordinary_pairs() -> DataFrame:
+        doubts = union_all([demoted, overlapping.where(F.col("rank") == best + _SPARE)]).groupBy(*QUERY)
+        depths = doubts.agg((F.count_if(F.isnull("rank")) + best).alias("depth"), F.max("rank").alias("met"))
+        depths = materialize(depths, "depths")
+        needed = lookup(overlapping, depths, QUERY).where(f"rank <= coalesce(depth, {best + _SPARE})")
+        needed, deep = needed.select(*overlapping.columns), depths.where("depth > met").drop("met")
+        return (needed if deep.isEmpty() else needed.union(signed.deeper_pairs(deep))).drop("rank")
 
-    def by_words() -> tuple[Signatures, DataFrame]:
-        signed = signatures(sides, threshold)
-        return signed, materialize(signed.pairs(best + _SPARE), "overlapping-pairs")
+    def long_pairs() -> DataFrame:
+        extra = demoted.groupBy(*QUERY).count().toDF("scope", "key", "count")
+        return join.closest_pairs(blocks, best, extra).withColumnRenamed("scope", "content_type")
 
-    containing, (signed, overlapping) = concurrently(sides.sparkSession, by_containment, by_words)
-    pairs = union_all([containing, overlapping])
-    demoted = F.isnull("rank") & (F.col("query_key") != F.col("entry_key")) & (_word_ratio() > CONTAINED)
-    doubts = pairs.where(demoted | (F.col("rank") == best + _SPARE)).groupBy(*QUERY)
-    depths = doubts.agg((F.count_if(F.isnull("rank")) + best).alias("depth"), F.max("rank").alias("met"))
-    depths = materialize(depths, "depths")
-    needed = lookup(pairs, depths, QUERY).where(f"rank IS NULL OR rank <= coalesce(depth, {best + _SPARE})")
-    needed, deep = needed.select(*pairs.columns), depths.where("depth > met").drop("met")
-    return needed if deep.isEmpty() else needed.union(signed.deeper_pairs(deep))
+    return union_all([containing, *concurrently(sides.sparkSession, ordinary_pairs, long_pairs)])
 
 
 def similar_titles(
@@ -136,7 +147,7 @@ def similar_titles(
         pairs = _leading_pairs(sides, threshold, best)
     else:
         literal = _containing_pairs(sides) if threshold.admits(CONTAINED) else equal
-        pairs = union_all([literal, signatures(sides, threshold).pairs()])
+        pairs = union_all([literal, _overlapping_pairs(sides, threshold)])
     return _scored(union_all([pairs, equal]) if stop_at_equal else pairs, titles, threshold)
 
 
@@ -147,7 +158,7 @@ def containing_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
 
 def overlapping_titles(queries: DataFrame, entries: DataFrame, threshold: Threshold) -> DataFrame:
     """Pair each query with every ``entry_key`` that shares enough of its words, contained or not; rows may repeat."""
-    return signatures(_sides(_distinct_titles(queries, entries)), threshold).pairs().drop("rank")
+    return _overlapping_pairs(_sides(_distinct_titles(queries, entries)), threshold)
 
 
 def look_alike_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Find the titles that share enough of their words, without missing any and without comparing all pairs.
 
 Ordinary titles are joined on the very subsets of their words that would be enough to share, so every
-joined pair is a match and a frequent word forms no block. Long titles have too many subsets; they are
-joined on their rarest words instead (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+joined pair is a match and a frequent word forms no block. Long titles have too many subsets; they go to
+:mod:`reelwright.operators.set_similarity`.
 
 Numbered or dated shows form *families*: index titles that match every query of a signature equally well.
 Where only a query's best few matches are wanted, it meets only the first few of each family.
@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.similarity import Threshold
-from reelwright.operators.keyed import lookup, sifted, top_per_key, union_all, with_position
+from reelwright.operators.keyed import lookup, sifted, top_per_key, with_position
+from reelwright.operators.set_similarity import SetJoin
 
 # Titles with more words than this are long.
 SUBSET_WORDS = 8
 
-_FAMILY = ["signature", "size", "rest"]
-
 
 class _Overlap(NamedTuple):
     """A way to match: the two titles have so many words, and share so many."""
@@ -59,53 +58,17 @@ def _subset_signatures(titles: DataFrame, threshold: Threshold) -> DataFrame:
     return titles.selectExpr("*", choices).selectExpr("content_type", "is_query", "key", "entry.id", signature)
 
 
-def _rare_word_signatures(titles: DataFrame, threshold: Threshold) -> DataFrame:
-    """Give long titles, and those that could match one, a ``signature`` per word that may be the rarest they share.
-
-    Beside that word, two titles can then share only the ``rest`` of their commoner words.
-    """
-    size = F.col("size")
-    # Against a long partner, the words of both titles together are at least this many.
-    least_union = F.greatest(size, F.lit(SUBSET_WORDS + 1))
-    occurrences = (
-        titles.withColumn("size", F.size("words"))
-        .where(threshold.admits(size / least_union))
-        .select("content_type", "is_query", "key", "entry.id", "size", F.explode("words").alias("word"))
-    )
-    ordered = (
-        lookup(occurrences, occurrences.groupBy("word").count(), ["word"])
-        .groupBy("content_type", "is_query", "key", "id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
-    )
-    prefixes = ordered.select("*", F.posexplode("words").alias("skipped", "word"))
-    prefixes = prefixes.where(threshold.admits((size - F.col("skipped")) / least_union))
-    # Long queries meet every index title, ordinary queries only the long ones.
-    long = f"size > {SUBSET_WORDS}"
-    lanes = f"explode(if(is_query, array({long}), array_distinct(array(true, NOT {long})))) AS lane"
-    return prefixes.selectExpr("*", lanes).selectExpr(
-        "content_type",
-        "is_query",
-        "key",
-        "id",
-        "concat_ws(' ', word, content_type, string(lane)) AS signature",
-        "size",
-        "slice(words, skipped + 2, size) AS rest",
-    )
-
-
 class Signatures(NamedTuple):
-    """The signatures of the queries and of the index titles, for one threshold."""
+    """The signatures of the ordinary queries and index titles, for one threshold."""
 
     asked: DataFrame
     offered: DataFrame
-    threshold: Threshold
 
-    def _pairs(self, asked: DataFrame, offered: DataFrame, on: list[str]) -> DataFrame:
+    @staticmethod
+    def _pairs(asked: DataFrame, offered: DataFrame, on: list[str]) -> DataFrame:
         # Both sides are exploded, so their estimated sizes are no ground for a broadcast.
         joined = lookup(asked, offered.hint("merge"), on, "inner")
-        shared = 1 + F.size(F.array_intersect("rest", "query_rest"))
-        enough = F.isnull("rest") | self.threshold.admits(shared / (F.col("size") + F.col("query_size") - shared))
-        return joined.where(enough).select("content_type", "query_key", "entry_key", F.col("rank").cast("long"))
+        return joined.select("content_type", "query_key", "entry_key", F.col("rank").cast("long"))
 
     def pairs(self, first: int | None = None) -> DataFrame:
         """Pair queries and index titles that share enough words; rows may repeat.
@@ -114,24 +77,28 @@ class Signatures(NamedTuple):
         """
         if first is None:
             return self._pairs(self.asked, self.offered.withColumn("rank", F.lit(None)), ["signature"])
-        return self._pairs(self.asked, top_per_key(self.offered, _FAMILY, ["id"], first), ["signature"])
+        return self._pairs(self.asked, top_per_key(self.offered, ["signature"], ["id"], first), ["signature"])
 
     def deeper_pairs(self, depths: DataFrame) -> DataFrame:
         """Pair each ``content_type`` and ``query_key`` with the first ``depth`` of every family that it matches."""
         asked = lookup(self.asked, depths, ["content_type", "query_key"], "inner")
         wanted = lookup(self.offered, asked.select("signature").distinct(), ["signature"], "left_semi")
-        family = F.to_json(F.struct(*_FAMILY)).alias("family")
-        ranked = with_position(wanted.select("*", family), ["id"], ["family"], "rank")
+        ranked = with_position(wanted, ["id"], ["signature"], "rank")
         return self._pairs(asked.selectExpr("*", "explode(sequence(1L, depth)) AS rank"), ranked, ["signature", "rank"])
 
 
 def signatures(titles: DataFrame, threshold: Threshold) -> Signatures:
-    """Sign the titles of both sides. Index signatures that no query has are mostly dropped before any shuffle."""
-    subsets, rare = _subset_signatures(titles, threshold), _rare_word_signatures(titles, threshold)
-    asked = union_all([subsets, rare]).where("is_query")
-    offered = union_all([sifted(subsets.where("NOT is_query"), subsets.where("is_query"), "signature"), rare])
-    return Signatures(
-        asked.selectExpr("content_type", "key AS query_key", "signature", "size AS query_size", "rest AS query_rest"),
-        offered.where("NOT is_query").selectExpr("key AS entry_key", "id", *_FAMILY),
-        threshold,
-    )
+    """Sign the ordinary titles. Index signatures that no query has are mostly dropped before any shuffle."""
+    subsets = _subset_signatures(titles, threshold)
+    asked = subsets.where("is_query").selectExpr("content_type", "key AS query_key", "signature")
+    offered = subsets.where("NOT is_query").selectExpr("key AS entry_key", "id", "signature")
+    return Signatures(asked, sifted(offered, asked, "signature"))
+
+
+def long_titles(titles: DataFrame, threshold: Threshold) -> tuple[SetJoin, DataFrame]:
+    """Return the join for the pairs with a long title, and its sets: the long titles and those that could match one."""
+    join, long = SetJoin(threshold, least_union=SUBSET_WORDS + 1), f"size(words) > {SUBSET_WORDS}"
+    # Long queries meet every index title, ordinary queries only the long ones.
+    lanes = f"explode(if(is_query, array({long}), array_distinct(array(true, NOT {long})))) AS lane"
+    taking_part = titles.where(threshold.admits(F.size("words") / join.least_union))
+    return join, taking_part.selectExpr("content_type AS scope", lanes, "is_query", "key", "entry.id", "words")
