@@ -3,19 +3,32 @@
 A haystack is cut only at the places where some needle begins, and only to that needle's length. The
 pieces are then equi-joined with the whole needles. Needles that begin alike share one row per length,
 so the work per haystack is bounded by its own length, however many needles or copies there are.
+
+Up to about a million needles, a broadcast sieve tells which places are worth a shuffle. Beyond that it lets every place
+through, and texts are routed by *minimizers* instead (Roberts et al., 2004): of the short pieces in the first letters
+of a needle, the first in a fixed order. Neighbouring places of a haystack mostly share theirs, so the haystack
+travels once per minimizer, and is cut and compared in the task that holds those needles.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.keyed import lookup, sifted
+from reelwright.operators.keyed import lookup, sieve_capacity, sifted, union_all
+from reelwright.runtime.staging import materialize
 
 # Needles are recognised by this many leading code points, and shorter needles by their first one.
 ANCHOR_WIDTH = 8
 # The first code points of short needles are folded to this many values, which bounds their table.
 _SHORT_ANCHORS = 4096
+_MINIMIZER_WIDTH = 3
+_PIECES_PER_ANCHOR = ANCHOR_WIDTH - _MINIMIZER_WIDTH + 1
+# A task keeps its needles in a hash table, so there are enough tasks for each to get about this many texts.
+_TEXTS_PER_TASK = 1 << 20
+# A minimizer of no more texts than this is never too common for one task.
+SMALLEST_CROWD = 1 << 12
 
 
 def _fingerprint(scope: Sequence[str]) -> str:
@@ -32,6 +45,21 @@ def _shapes(needles: DataFrame, scope: Sequence[str], anchor: str) -> DataFrame:
     )
 
 
+def _anchor(text: str, start: str = "1") -> str:
+    return f"xxhash64(substring({text}, {start}, {ANCHOR_WIDTH}))"
+
+
+def _long(texts: DataFrame, text: str) -> DataFrame:
+    return texts.where(f"length({text}) >= {ANCHOR_WIDTH}")
+
+
+def _places(haystacks: DataFrame, first: str = "1", last: str = "length(haystack)") -> DataFrame:
+    """Return a row per ``_start`` from ``first`` to ``last`` at which an ``_anchor`` fits; there must be one."""
+    starts = f"sequence(greatest({first}, 1), least({last}, length(haystack) - {ANCHOR_WIDTH - 1}))"
+    places = haystacks.selectExpr("*", f"explode({starts}) AS _start")
+    return places.selectExpr("*", f"{_anchor('haystack', '_start')} AS _anchor")
+
+
 def _short_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str]) -> DataFrame:
     short = needles.where(f"length(needle) BETWEEN 1 AND {ANCHOR_WIDTH - 1}")
     # At most _SHORT_ANCHORS times seven rows, whatever the data.
@@ -42,30 +70,95 @@ def _short_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequen
     return places.join(shapes, "_anchor", "left")
 
 
-def _long_needle_places(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str]) -> DataFrame:
-    long, anchor = needles.where(f"length(needle) >= {ANCHOR_WIDTH}"), f"xxhash64(left(needle, {ANCHOR_WIDTH}))"
-    places = haystacks.where(f"length(haystack) >= {ANCHOR_WIDTH}").selectExpr(
-        "*", f"explode(sequence(1, length(haystack) - {ANCHOR_WIDTH - 1})) AS _start"
-    )
-    anchored = places.selectExpr("*", f"xxhash64(substring(haystack, _start, {ANCHOR_WIDTH})) AS _anchor")
+def _long_needle_places(needles: DataFrame, places: DataFrame, scope: Sequence[str]) -> DataFrame:
+    long = _long(needles, "needle")
     # Only the places where a needle may begin are shuffled, not a row per letter.
-    promising = sifted(anchored, long.selectExpr(*scope, f"{anchor} AS _anchor"), "_anchor", scope)
-    return lookup(promising, _shapes(long, scope, anchor), ["_anchor"])
+    promising = sifted(places, long.selectExpr(*scope, f"{_anchor('needle')} AS _anchor"), "_anchor", scope)
+    return lookup(promising, _shapes(long, scope, _anchor("needle")), ["_anchor"])
 
 
-def containment_join(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Return each row of ``haystacks`` with every ``needle`` that its column ``haystack`` contains.
-
-    ``needles`` has one row per ``scope`` and ``needle``; texts are only compared within a scope. Empty
-    and null texts match nothing. A pair may be returned more than once.
-    """
-    places = _short_needle_places(needles, haystacks, scope).unionByName(_long_needle_places(needles, haystacks, scope))
+def _pieces(places: Sequence[DataFrame], columns: Sequence[str], scope: Sequence[str]) -> DataFrame:
     # Places without a shape drop out here rather than in an inner join, where Spark, which underestimates
     # the size of exploded rows, might broadcast them.
-    pieces = (
-        places.selectExpr(*haystacks.columns, "_start", "inline(coalesce(_shape, array()))")
+    return (
+        union_all([some.selectExpr(*columns, "_start", "inline(coalesce(_shape, array()))") for some in places])
         .withColumn("needle", F.expr("substring(haystack, _start, _length)"))
         .where(f"(_fingerprints & {_fingerprint(scope)}) != 0")
-        .selectExpr(*haystacks.columns, "needle")
+        .selectExpr(*columns, "needle")
     )
+
+
+def sieve_join(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`containment_join` for few enough needles to fit a sieve. Little but the matches is shuffled."""
+    long = _long_needle_places(needles, _places(_long(haystacks, "haystack")), scope)
+    pieces = _pieces([_short_needle_places(needles, haystacks, scope), long], haystacks.columns, scope)
     return lookup(pieces, needles.selectExpr(*scope, "needle"), [*scope, "needle"], "left_semi")
+
+
+def _by_minimizer(texts: DataFrame, text: str, scope: Sequence[str]) -> DataFrame:
+    """Return a row per minimizer of the anchors in ``text``: where it stands, ``_at``, and the ``_route`` it names.
+
+    Pieces whose middle letter is their lowest go first. No two of them are neighbours, so fewer are chosen.
+    """
+    rank = f"hash(l[at - 1], l[at], l[at + 1]) div 4 + if(l[at] < least(l[at - 1], l[at + 1]), 0, {1 << 30})"
+    ranked = f"transform(sequence(1, size(l) - {_MINIMIZER_WIDTH - 1}), at -> shiftleft({rank}, 32) + at)"
+    pieces = f"transform(array(split({text}, '')), l -> {ranked})[0]"
+    smallest = f"least({', '.join(f'pieces[start + {n}]' for n in range(_PIECES_PER_ANCHOR))})"
+    per_anchor = f"transform(sequence(0, size(pieces) - {_PIECES_PER_ANCHOR}), start -> {smallest})"
+    found = texts.selectExpr("*", f"explode(array_distinct(transform(array({pieces}), pieces -> {per_anchor})[0])) _min")
+    route = f"hash({', '.join(['shiftright(_min, 32)', *scope])}) AS _route"
+    return found.selectExpr(*texts.columns, f"int(_min & {(1 << 31) - 1}) AS _at", route)
+
+
+def _plan_routes(routes: DataFrame) -> tuple[int, list[int]]:
+    """Choose the number of tasks, and list the routes with more than one task's share of the texts: fewer than those."""
+    loads = materialize(routes.groupBy("_route").count(), "routes")
+    texts = loads.agg(F.sum("count")).first()[0] or 0
+    tasks = max(int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(texts / _TEXTS_PER_TASK))
+    return tasks, [route for route, _ in loads.where(F.col("count") > max(texts / tasks, SMALLEST_CROWD)).collect()]
+
+
+def _joined_in_tasks(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str], tasks: int) -> DataFrame:
+    """Send both sides along their routes. Every later step has the task among its keys, and so needs no shuffle."""
+    needles, haystacks = (
+        side.withColumn("_task", F.pmod("_route", F.lit(tasks))).drop("_route").repartitionById(tasks, "_task")
+        for side in (needles.select(*scope, "needle", "_route"), haystacks)
+    )
+    # A length that could be null would earn this use of the needles a filter, and so a shuffle, of its own.
+    lengths = needles.selectExpr("_task", *scope, f"{_anchor('needle')} _anchor", "zeroifnull(length(needle)) _length")
+    places = _places(haystacks, f"_at - {_PIECES_PER_ANCHOR - 1}", "_at")
+    pieces = places.join(lengths.distinct().hint("shuffle_hash"), ["_task", *scope, "_anchor"])
+    pieces = pieces.withColumn("needle", F.expr("substring(haystack, _start, _length)"))
+    return pieces.join(needles.hint("shuffle_hash"), ["_task", *scope, "needle"], "left_semi")
+
+
+def minimizer_join(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`containment_join` for any number of needles. Both sides are read several times.
+
+    Short needles, and those under a minimizer that is too common for one task, go through a sieve of their own.
+    """
+    routed_needles = _by_minimizer(_long(needles, "needle"), f"left(needle, {ANCHOR_WIDTH})", scope)
+    routed = _by_minimizer(_long(haystacks, "haystack"), "haystack", scope)
+    tasks, crowded = _plan_routes(routed_needles.select("_route").union(routed.select("_route")))
+    is_crowded = F.expr(f"_route IN ({', '.join(map(str, crowded))})" if crowded else "false")
+
+    others = union_all([needles.where(f"length(needle) < {ANCHOR_WIDTH}"), routed_needles.where(is_crowded)])
+    others = others.select(*scope, "needle")
+    crowded_places = _places(routed.where(is_crowded), f"_at - {_PIECES_PER_ANCHOR - 1}", "_at")
+    places = [_short_needle_places(needles, haystacks, scope), _long_needle_places(others, crowded_places, scope)]
+    pieces = sifted(_pieces(places, haystacks.columns, scope), others, "needle", scope)
+    in_tasks = _joined_in_tasks(routed_needles.where(~is_crowded), routed.where(~is_crowded), scope, tasks)
+    # A semi join would be moved ahead of the sieve.
+    return lookup(pieces, others.hint("merge"), [*scope, "needle"], "inner").union(in_tasks.select(*pieces.columns))
+
+
+def containment_join(needles: DataFrame, haystacks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Return each row of ``haystacks`` with every ``needle`` that its column ``haystack`` contains.
+
+    ``needles`` has one row per ``scope`` and ``needle``; texts are only compared within a scope. Empty
+    and null texts match nothing. A pair may be returned more than once. The number of needles chooses the plan,
+    and does not change the pairs.
+    """
+    if needles.count() <= sieve_capacity():
+        return sieve_join(needles, haystacks, scope)
+    return minimizer_join(materialize(needles, "needles"), materialize(haystacks, "haystacks"), scope)

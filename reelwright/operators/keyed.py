@@ -76,6 +76,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def sieve_capacity() -> int:
+    """Return the number of wanted keys at which :func:`sifted` lets a fifth of the other rows through."""
+    return _SIEVE_ROWS * 16
+
+
 def sifted(rows: DataFrame, wanted: DataFrame, key: str, scope: Sequence[str] = ()) -> DataFrame:
     """Drop, without a shuffle, most ``rows`` whose ``key`` no row of ``wanted`` has; the others all stay.
 

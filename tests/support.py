@@ -108,6 +108,20 @@ def rows_scanned(spark, frame: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def bytes_shuffled(spark, frame: DataFrame) -> int:
+    """Compute a frame, and return how many bytes its shuffles wrote."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        execution = frame.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        return written(execution.executedPlan())
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, dict):
         value = list(value.values())
