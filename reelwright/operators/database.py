@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.ids import link_id, numeric_id, plain_number
 from reelwright.functions.text import clean_title, clean_value, fold_persian, trim
-from reelwright.operators.containment import containment_join
+from reelwright.operators.containment import containment_join, minimizer_join
+from reelwright.operators.grid import grid_join
 from reelwright.operators.keyed import lookup, union_all
 from reelwright.runtime.staging import materialize
 
@@ -71,8 +72,9 @@ def title_candidates(catalog: DataFrame, content_db: DataFrame) -> DataFrame:
         .selectExpr("content_id", "lower(title_fa) AS title", "lower(title) AS title_en")
         .unpivot("content_id", texts.columns, "field", "haystack")
     )
-    haystacks = records.select("field", "haystack").distinct()
-    pairs = containment_join(materialize(needles, "search-texts"), haystacks, ["field"]).distinct()
+    haystacks = materialize(records.select("field", "haystack").distinct(), "stored-titles")
+    # Unlike the new titles of one import, those of a whole catalog are about as many as the database has.
+    pairs = minimizer_join(materialize(needles, "search-texts"), haystacks, ["field"]).distinct()
     return lookup(records, pairs, ["field", "haystack"], "inner").selectExpr(
         "field", "needle AS search_text", "content_id", "needle = haystack AS is_equal"
     )
@@ -184,11 +186,14 @@ def with_clean_records(lookups: DataFrame, content_db: DataFrame) -> DataFrame:
 
 
 def records_by_imdb_id(catalog: DataFrame, content_db: DataFrame) -> DataFrame:
-    """Pair each listing with the active records that store exactly the id in its link."""
+    """Pair each listing with the active records that store exactly the id in its link.
+
+    One id may be frequent on both sides, such as a placeholder or that of a daily series.
+    """
     linked = catalog.select("row_no", "uid", link_id("imdb_url").alias("imdb_id")).where("imdb_id != ''")
     stored = ["imdb_id", "title", "title_fa", "movie_type_id"]
     records = active_records(content_db).select("content_id", *stored)
-    return linked.join(records, "imdb_id").select("row_no", "content_id", "uid", *stored)
+    return grid_join(linked, records, ["imdb_id"]).select("row_no", "content_id", "uid", *stored)
 
 
 def folded_title_matches(listings: DataFrame, content_db: DataFrame) -> DataFrame:
