@@ -62,6 +62,10 @@ FROM (
 )
 """
 
+BUNDLE_MATCH_RUN = f"""
+SELECT row_number() OVER (ORDER BY type = 'series', row_no) AS position, * EXCLUDE (row_no) FROM ({CANONICAL_MATCH})
+"""
+
 SNAPSHOT_TO_MATCH_RUN = f"""
 WITH provider_catalog AS MATERIALIZED {landed_catalog(1)}
 SELECT row_no AS record_no, Id, url, type, title, imdbId, imdbIdSource, unverified FROM ({CANONICAL_MATCH})

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,12 +24,18 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self._hadoop = spark._jvm.org.apache.hadoop
+        self._gateway = spark.sparkContext._gateway
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
         location = self._hadoop.fs.Path(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """Return a path in full, with its file system."""
+        file_system, location = self._resolve(path)
+        return file_system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder is present."""
         file_system, location = self._resolve(path)
@@ -63,20 +71,40 @@ class Storage:
     def read_json(self, path: str) -> dict:
         """Read a small JSON document."""
         file_system, location = self._resolve(path)
-        stream = file_system.open(location)
-        try:
+        with closing(file_system.open(location)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file."""
+        file_system, location = self._resolve(path)
+        with closing(file_system.create(location, True)) as stream:
+            stream.write(bytearray(text, "utf-8"))
 
     def write_json(self, path: str, document: dict) -> None:
         """Write a small JSON document as one UTF-8 line, so that Spark can read it as a row."""
-        file_system, location = self._resolve(path)
-        stream = file_system.create(location, True)
-        try:
-            stream.write(bytearray(json.dumps(document, ensure_ascii=False, default=str) + "\n", "utf-8"))
-        finally:
-            stream.close()
+        self.write_text(path, json.dumps(document, ensure_ascii=False, default=str) + "\n")
+
+    def join_files(self, parts: Sequence[str], path: str) -> None:
+        """Make one new file of ``parts``, which lie in one folder and were written for this purpose.
+
+        A file system that can, such as HDFS, takes over their blocks without moving a byte. On any other, the bytes
+        are streamed through a small buffer. Readers see the file whole or not at all.
+        """
+        (file_system, location), sources = self._resolve(path), [self._resolve(part) for part in parts]
+        in_place = sources[0][0].getUri() == file_system.getUri()
+        in_place = in_place and file_system.hasPathCapability(location, "fs.capability.paths.concat")
+        draft = self._hadoop.fs.Path((sources[0][1] if in_place else location).getParent(), f"_{uuid.uuid4().hex}")
+        if in_place:
+            listed = self._gateway.new_array(self._hadoop.fs.Path, len(sources))
+            listed[:] = [source for _, source in sources]
+            file_system.create(draft).close()
+            file_system.concat(draft, listed)
+        else:
+            with closing(file_system.create(draft)) as joined:
+                for source_system, source in sources:
+                    with closing(source_system.open(source)) as part:
+                        self._hadoop.io.IOUtils.copyBytes(part, joined, 1 << 20)
+        self.rename(draft.toString(), path)
 
     def publish_json(self, path: str, document: dict, modified_ms: int | None = None) -> None:
         """Create a JSON document that readers see whole or not at all. The path must be new."""

@@ -5,7 +5,6 @@ import json
 from itertools import product
 
 import pytest
-from pyspark.errors import PySparkException
 
 from reelwright.cli import main
 from reelwright.operators.documents import DOCUMENT_SCHEMA, assemble_documents, match_rows
@@ -18,6 +17,7 @@ from reelwright.queries.importing import imported_rows, lookup_subjects
 from reelwright.runtime.staging import concurrently, materialize, small_frame
 from reelwright.schemas import LISTING_FIELDS
 from reelwright.settings import EnrichmentSettings
+from reelwright.sources.json_bundles import DamagedBundle
 from reelwright.sources.routing import Location, Route, table_routes
 from reelwright.sources.tables import read_metadata_sources, read_table
 from tests.small_catalog import CATALOG, write_small_catalog
@@ -148,7 +148,7 @@ def test_documents_need_no_enrichment_and_may_come_bundled(spark, tables, tmp_pa
     assert values(matched.where("unverified"), "url") == ["e1", "e2", "m3"]
     # The same bundle, deliberately cut off.
     (tmp_path / "cut.json").write_text(json.dumps(bundle)[:900])
-    with pytest.raises(PySparkException, match="damaged"):
+    with pytest.raises(DamagedBundle, match="damaged"):
         run_match(spark, f"{tmp_path}/cut.json", f"{tmp_path}/out", bundled=True)
     with pytest.raises(FileNotFoundError):
         run_match(spark, f"{tmp_path}/missing", f"{tmp_path}/out")
