@@ -34,14 +34,14 @@ class _DocumentRefresh:
         self._is_fresh = F.col("fetched_at") >= F.lit(deadline.isoformat()).cast("timestamp_ntz")
         self.calls: list[DataFrame] = []
 
-    def documents_with(self, rows: DataFrame, title_id: Column) -> DataFrame:
-        """Request those ids that have no fresh document and no request yet; return all documents, merged."""
+    def newer_with(self, rows: DataFrame, title_id: Column) -> DataFrame:
+        """Request those ids that have no fresh document and no request yet; return all newer documents so far."""
         known = [self._stored.where(self._is_fresh).select("id"), *(c.selectExpr("request AS id") for c in self.calls)]
         due = lookup(rows.select(service_id(title_id).alias("id")), union_all(known), ["id"], "left_anti")
         self.calls.append(self._fetcher.answer(requests_to("title", due, F.col("id"))))
         requested = union_all(self.calls).selectExpr("request AS id")
         answers = lookup(parse_title_replies(self._fetcher.replies()), requested, ["id"], "left_semi")
-        return merges.merge_into_document_store(self._stored, answers)
+        return merges.newer_documents(self._stored, answers)
 
     def source(self) -> Column:
         """Where a merged document that a lookup uses has come from."""
@@ -85,7 +85,7 @@ def run_fetch_and_enrich(
     the outputs of a metadata enrichment, and its ``requests`` with their outcome; the next run repeats the open ones.
     """
     spark = rows.sparkSession
-    table = VersionedTable(spark, f"{output_dir}/documents")
+    table = VersionedTable(spark, f"{output_dir}/documents", ["id"])
     latest_fetch = None if client else details.agg(F.max("fetched_at")).first()[0]
     deadline = (latest_fetch or datetime.now(UTC).replace(tzinfo=None)) - lifetime
     fetcher = Fetcher(landed, f"{output_dir}/replies", client, policy, deadline)
@@ -94,14 +94,17 @@ def run_fetch_and_enrich(
             subjects = materialize(lookup_subjects(rows), "subjects")
             stored = table.read() if table.exists() else table.replace(merges.initial_document_store(details))
             refresh, by_id = _DocumentRefresh(stored, fetcher, deadline), metadata.asked_id(settings)
-            documented = metadata.with_document(subjects, refresh.documents_with(subjects, by_id), by_id)
+            documents = merges.with_newer_documents(stored, refresh.newer_with(subjects, by_id))
+            documented = metadata.with_document(subjects, documents, by_id)
             searches = metadata.with_search_title(documented, translations, settings)
             searches = materialize(searches.withColumn("request", trim("search_title")), "searches")
 
             searched = fetcher.answer(search_requests(searches))
             winners = search_winners(fetcher.replies(), Threshold(settings.threshold), settings.kinds)
             winners = materialize(winners.join(searched, _SEARCH, "left_semi"), "winners")
-            documents = table.replace(refresh.documents_with(winners, F.col("hit.id")))
+            newer = refresh.newer_with(winners, F.col("hit.id"))
+            table.merge(newer)
+            documents = merges.with_newer_documents(stored, newer)
 
             requests = save_and_reload(union_all([*refresh.calls, searched]).drop("body"), log.path("requests"))
             made, unanswered = requests.agg(F.count("*"), F.count_if(is_open())).first()
@@ -130,9 +133,9 @@ def run_database_sync(
     ``output_dir`` gets the kept table ``content_db``, the ``intake`` with its report on unusable replies and rows, and
     the ``enrichment``. Returns the copy and the enrichment.
     """
-    table = VersionedTable(rows.sparkSession, f"{output_dir}/content_db")
-    stored = table.read() if table.exists() else content_db.withColumn("origin", F.lit("stored"))
+    table = VersionedTable(rows.sparkSession, f"{output_dir}/content_db", ["content_id"])
+    stored = table.read() if table.exists() else table.replace(content_db.withColumn("origin", F.lit("stored")))
     arrivals = responses.where("service = 'dataset'").select("response_no", "received_at").distinct()
     fetched = lookup(run_dataset_reply_intake(responses, f"{output_dir}/intake"), arrivals, ["response_no"])
-    copy = table.replace(merges.merge_into_content_db(stored, fetched))
+    copy = table.merge(merges.changed_content_records(stored, fetched))
     return copy, run_database_enrichment(rows, copy, f"{output_dir}/enrichment", settings)

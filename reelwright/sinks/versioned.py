@@ -80,8 +80,16 @@ class VersionedTable:
         folders = [f"{self._path}/{folder}" for folder in commit["folders"]]
         return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
 
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self._key, _VERSION).select(*rows.columns)
+    @staticmethod
+    def _newest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+        return last_per_key(rows, key, _VERSION).select(*rows.columns)
+
+    def _with_changes(self, commit: dict, key: list[str]) -> DataFrame:
+        """Lay the later folders over the first, which is the largest and is not shuffled while they are small."""
+        first, *later = commit["folders"]
+        base, changes = self._scan({**commit, "folders": [first]}), self._scan({**commit, "folders": later})
+        unchanged = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in key], "left_anti")
+        return unchanged.union(self._newest_per_key(changes, key))
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self._found_by), F.lit(_BUCKETS)).alias(_BUCKET)
@@ -104,11 +112,12 @@ class VersionedTable:
         if commit is None:
             raise FileNotFoundError(f"No table has been committed at {self._path}")
         rows = stored = self._scan(commit)
+        key = commit.get("key", self._key)
         if matching is not None:
             rows = self._in_buckets_of(stored, matching) if matching.columns == self._found_by else stored
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi").select(*stored.columns)
-        if self._key and len(commit["folders"]) > 1:
-            rows = self._newest_per_key(rows)
+        if key and len(commit["folders"]) > 1:
+            rows = self._with_changes(commit, key) if matching is None else self._newest_per_key(rows, key)
         return rows.drop(_VERSION, _BUCKET)
 
     def added_in(self, version: int) -> DataFrame:
@@ -125,7 +134,8 @@ class VersionedTable:
             rows = rows.withColumns({_BUCKET: self._bucket(), "_section": F.shiftright(self._bucket(), 8)})
             rows = rows.hint("rebalance", "_section").drop("_section").sortWithinPartitions(_BUCKET)
         rows.write.options(**small_pages).parquet(f"{self._path}/{folder}")
-        commit = {"folders": [*kept, folder], "levels": levels, "schema": rows.schema.jsonValue(), "note": note or {}}
+        commit = {"folders": [*kept, folder], "levels": levels, "key": self._key, "note": note or {}}
+        commit["schema"] = rows.schema.jsonValue()
         self._storage.write_json(f"{self._path}/newest.json", {"version": version})
         self._storage.publish_json(self._commit_path(version), commit)
 
@@ -140,7 +150,7 @@ class VersionedTable:
         self._publish(rows.withColumn(_VERSION, F.lit(version).cast("long")), version, [], [0], note)
         return self.read()
 
-    def add(self, rows: DataFrame, version: int) -> bool:
+    def add(self, rows: DataFrame, version: int, note: dict | None = None) -> bool:
         """Append or upsert ``rows`` as this version, such as the number of a micro-batch.
 
         A version that the table has already reached is ignored, and False is returned, so a replayed
@@ -158,6 +168,12 @@ class VersionedTable:
         if level:
             merged = self._scan({**commit, "folders": commit["folders"][len(levels) :]}).drop(_BUCKET)
             rows = rows.unionByName(merged)
-            rows = self._newest_per_key(rows) if self._key else rows
-        self._publish(rows, version, commit["folders"][: len(levels)], [*levels, level], None)
+            rows = self._newest_per_key(rows, self._key) if self._key else rows
+        self._publish(rows, version, commit["folders"][: len(levels)], [*levels, level], note)
         return True
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """Add ``changes``, which should be cheap to read, as the next version if there are any. Return the table."""
+        if not changes.isEmpty():
+            self.add(changes, self.next_version())
+        return self.read()
