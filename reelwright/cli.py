@@ -8,15 +8,18 @@ from dataclasses import asdict, replace
 from pathlib import Path
 
 from reelwright.plans.catalog_import import ValidationFailed
+from reelwright.plans.ledger_imports import import_folder, run_export_import, run_withdrawal
+from reelwright.plans.matching import read_documents, run_bundle_export, run_match
 from reelwright.plans.providers import CatalogProvider, TitleListProvider, run_providers
 from reelwright.plans.recurring import run_recurring_match, run_rematch
 from reelwright.plans.workflow import MODES, Workflow
 from reelwright.queries import available_queries
-from reelwright.runtime.run_log import RunLog, current_run, logged_run
+from reelwright.runtime.run_log import RunLog, current_output, current_run, logged_run
 from reelwright.runtime.session import session_builder
 from reelwright.runtime.staging import materialize
 from reelwright.settings import PRESETS, STRATEGIES, Preset, SecondProviderSettings
 from reelwright.sinks.files import export_formats
+from reelwright.sources.json_bundles import DamagedBundle
 from reelwright.sources.routing import Location, Route, table_routes
 
 
@@ -50,6 +53,23 @@ def _parser() -> argparse.ArgumentParser:
     rematch = commands.add_parser("rematch", parents=[common], help="apply the corrections to a finished run's output")
     rematch.set_defaults(handler=_run_rematch)
 
+    export = commands.add_parser("import-export", parents=[common], help="import the newest export as a numbered run")
+    export.set_defaults(handler=_run_export_import)
+
+    withdraw = commands.add_parser("withdraw", help="take a run of 'import-export' back")
+    withdraw.add_argument("run_no", type=int)
+    withdraw.add_argument("--output", required=True, help="output folder of the imports")
+    withdraw.set_defaults(handler=_run_withdrawal)
+
+    bundle = commands.add_parser("bundle", help="write a finished run's documents as one JSON file")
+    bundle.add_argument("--output", required=True, help="output folder of the run")
+    bundle.set_defaults(handler=_run_bundle_export)
+
+    match = commands.add_parser("match-bundle", help="choose the canonical ids of the documents in such a file")
+    match.add_argument("path", help="a bundle, or a folder of them")
+    match.add_argument("--output", required=True, help="folder for the matches")
+    match.set_defaults(handler=_run_bundle_match)
+
     providers = commands.add_parser("providers", parents=[common], help="import several providers at once")
     providers.set_defaults(handler=_run_providers)
     providers.add_argument("names", nargs="+", choices=["main", "second"])
@@ -118,6 +138,34 @@ def _run_rematch(options: argparse.Namespace) -> int:
     return 0
 
 
+def _run_export_import(options: argparse.Namespace) -> int:
+    spark = session_builder().getOrCreate()
+    run = run_export_import(spark, _routes(options), options.output, settings=_settings(options).importing)
+    print(f"run {run.run_no}: {current_run(spark, import_folder(options.output, run.run_no)).folder}")
+    return 0
+
+
+def _run_withdrawal(options: argparse.Namespace) -> int:
+    print(run_withdrawal(session_builder().getOrCreate(), options.output, options.run_no))
+    return 0
+
+
+def _run_bundle_export(options: argparse.Namespace) -> int:
+    spark = session_builder().getOrCreate()
+    documents = read_documents(spark, current_output(spark, f"{options.output}/documents", "documents"))
+    print(run_bundle_export(documents, f"{options.output}/bundle"))
+    return 0
+
+
+def _run_bundle_match(options: argparse.Namespace) -> int:
+    try:
+        print(run_match(session_builder().getOrCreate(), options.path, options.output, bundled=True).log.path("matches"))
+    except (DamagedBundle, FileNotFoundError):
+        # The run has logged the reason.
+        return 1
+    return 0
+
+
 def _run_providers(options: argparse.Namespace) -> int:
     routes = _routes(options)
     known = {

@@ -1,13 +1,11 @@
 """Deliveries that build on earlier ones: the whole chain over a ledger of its own, and corrections after the fact."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.listings import import_content_type
-from reelwright.operators import merges
 from reelwright.operators.conform import lookup_subjects, with_corrected_ids
 from reelwright.operators.documents import SUBJECT, assemble_documents, match_rows
 from reelwright.operators.enrichment import metadata_enriched_rows, scored_metadata_lookups
@@ -21,19 +19,18 @@ from reelwright.runtime.run_log import RunLog, current_run, logged_run
 from reelwright.runtime.staging import materialize, save_and_reload
 from reelwright.settings import Preset
 from reelwright.sinks.files import write_files
+from reelwright.sinks.ledger import Ledger
 from reelwright.sinks.versioned import VersionedTable
 from reelwright.sources.routing import Route
 
 _OUTCOME = ["imdbId", "imdbIdSource", "unverified"]
 
 
-def _enter_last_delivery(spark: SparkSession, ledger: VersionedTable, output_dir: str) -> None:
+def _enter_last_delivery(spark: SparkSession, ledger: Ledger, output_dir: str) -> None:
     """Add the newest completed run to the ledger, unless it is there already."""
     run = current_run(spark, output_dir)
-    if run and ledger.note().get("delivered_at") != run.ended_at.isoformat():
-        rows = read_import_rows(spark, f"{run.folder}/import")
-        extended = merges.merge_into_ledger(ledger.read(), rows, run.ended_at.replace(tzinfo=None))
-        ledger.replace(extended, note={"delivered_at": run.ended_at.isoformat()})
+    if run and ledger.runs()[-1].note != (note := {"delivered_at": run.ended_at.isoformat()}):
+        ledger.add(read_import_rows(spark, f"{run.folder}/import"), note)
 
 
 def run_recurring_match(
@@ -45,19 +42,20 @@ def run_recurring_match(
 ) -> MatchRun:
     """Go from the catalog to canonical ids, delivering only what no earlier run into ``output_dir`` has delivered.
 
-    The table ``ledger`` there starts from the routed ledger. Each run keeps its stages in a folder of its own and
-    counts as delivered once its log is published. Only then is the ledger extended; after a stop in between, the next
-    run does that first. So a failed run changes nothing, and no record is lost or delivered twice.
+    The ledger ``delivered`` there starts from the routed one. Each run keeps its stages in a folder of its own and
+    counts as delivered once its log is published. Only then are its own uris appended; after a stop in between, the
+    next run does that first. So a failed run changes nothing, and no record is lost or delivered twice.
     """
     if ("import",) not in MODES[mode] or ("match",) not in MODES[mode]:
         raise ValueError(f"The mode {mode!r} does not go from an import to canonical ids")
-    ledger = VersionedTable(spark, f"{output_dir}/ledger")
+    ledger = Ledger(spark, f"{output_dir}/delivered")
+    if not ledger.runs():
+        # Deliveries from before the ledger was kept as additions have left it as one table.
+        whole, routed = VersionedTable(spark, f"{output_dir}/ledger"), Workflow(spark, routes, output_dir)
+        ledger.start(whole.read() if whole.exists() else routed.sources(RunLog(), "import_ledger")[0])
     _enter_last_delivery(spark, ledger, output_dir)
     with logged_run(spark, output_dir, settings.importing.provider) as log:
-        workflow = Workflow(spark, routes, log.folder, settings)
-        if not ledger.exists():
-            ledger.replace(merges.initial_ledger(*workflow.sources(log, "import_ledger")))
-        delivered = replace(workflow, routes={**routes, "import_ledger": ledger.read()}).run(mode)["match"]
+        delivered = Workflow(spark, {**routes, "import_ledger": ledger}, log.folder, settings).run(mode)["match"]
         log.record("load", "matches", delivered.log.output_count("matches"), path=delivered.log.path("matches"))
     _enter_last_delivery(spark, ledger, output_dir)
     return delivered

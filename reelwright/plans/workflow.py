@@ -24,6 +24,7 @@ from reelwright.plans.matching import MatchRun, run_aggregation, run_match
 from reelwright.runtime.run_log import RunLog, current_output, current_run, logged_run
 from reelwright.runtime.staging import concurrently, small_frame
 from reelwright.settings import Preset
+from reelwright.sinks.ledger import Ledger
 from reelwright.sources.landing import as_catalog
 from reelwright.sources.routing import Route, extract_sources, with_declared_columns
 
@@ -45,7 +46,7 @@ class Workflow:
     """Where a provider's sources lie, where its outputs go, and with which settings."""
 
     spark: SparkSession
-    routes: Mapping[str, Route | DataFrame]
+    routes: Mapping[str, Route | DataFrame | Ledger]
     output_dir: str
     settings: Preset = Preset()
 

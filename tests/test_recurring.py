@@ -13,6 +13,7 @@ from reelwright.plans.refreshing import run_database_sync, run_fetch_and_enrich
 from reelwright.queries.importing import imported_rows
 from reelwright.runtime.run_log import RunLog
 from reelwright.settings import EnrichmentSettings, ImportSettings, Preset
+from reelwright.sinks.ledger import Ledger
 from reelwright.sinks.versioned import VersionedTable
 from reelwright.sources.routing import Location, Route, extract_source, table_routes
 from reelwright.sources.tables import read_table
@@ -59,6 +60,8 @@ def test_missing_stale_and_translated_titles_are_fetched_once_and_then_used(spar
     assert values(second.scored, "record_source") == [None, *["cached"] * 4]
     assert [call[2] for call in service.calls()[5:]] == ["Wind"]
 
+    stored_documents = VersionedTable(spark, f"{out}/documents")
+    assert stored_documents.version() == 1 and stored_documents.added_in(1).count() == 3
     kept = extract_source(spark, "title_details", Route(Location(f"{out}/documents", "kept")), RunLog()).rows
     sources = MetadataSources(table(spark, "title_index", []), kept, stored[1])
     later = run_metadata_enrichment(rows, sources, f"{tmp_path}/later", BY_ID_ONLY.enrichment)
@@ -87,6 +90,8 @@ def test_fetched_fields_are_merged_one_by_one_and_a_second_merge_changes_nothing
             ("خانه", "1994", None, "stored"),
             ("کوه", "2001", "", "fetched"),
         ]
+    kept = VersionedTable(spark, f"{tmp_path}/out/content_db")
+    assert kept.version() == 1 and values(kept.added_in(1), "content_id") == [1, 9]
     assert values(run.scored.where("id = 'm3'"), "db_content_id", "db_year") == [(9, 2001.0)]
     intake = read_json(last_run(tmp_path / "out" / "intake") / "metrics.json")
     assert (intake["error_count"], intake["warnings"]) == (1, ["1 dataset rows have no content_id"])
@@ -101,17 +106,19 @@ def test_stops_before_and_after_the_final_file_neither_lose_nor_double_records(s
     def power_cut(*_):
         raise OSError("power cut")
 
-    for module, step in ((workflow, "run_aggregation"), (recurring.merges, "merge_into_ledger")):
+    for module, step in ((workflow, "run_aggregation"), (Ledger, "add")):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
             patch.setattr(module, step, power_cut)
             deliver()
-        assert values(VersionedTable(spark, f"{out}/ledger").read(), "uri") == ["m4", "s2"]
+        assert values(Ledger(spark, f"{out}/delivered").read(), "uri") == ["m4", "s2"]
 
     routes["provider_catalog"] = table(spark, "provider_catalog", [*CATALOG, movie("m7", "تازه")])
     assert values(deliver().rows, "url") == ["m7"]
     delivered = [row["url"] for folder in out.glob("run-*/match/run-*/matches") for row in read_csv_parts(folder)]
     assert sorted(delivered) == ["e1", "e2", "e3", "m1", "m2", "m3", "m7"]
-    assert values(VersionedTable(spark, f"{out}/ledger").read(), "uri") == sorted([*delivered, "m4", "s2"])
+    ledger = Ledger(spark, f"{out}/delivered")
+    assert values(ledger.read(), "uri") == sorted([*delivered, "m4", "s2"])
+    assert values(ledger.additions().where("run_no = 2"), "uri") == ["m7"]
 
 
 def test_late_corrections_deliver_only_the_changed_matches_and_only_once(spark, tmp_path):
