@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.functions.text import null_if_in
+from reelwright.operators.conform import import_rows, without_descriptions
 from reelwright.operators.filters import KEPT, ImportSources, audit_listings
 from reelwright.operators.keyed import union_all
 from reelwright.operators.profiling import split_name, type_profile
+from reelwright.operators.reconciliation import ID_LISTS, reconcile_ids, repaired_list
 from reelwright.operators.validation import with_broken_rules
 from reelwright.runtime.run_log import RunLog, logged_run
 from reelwright.runtime.staging import concurrently, materialize, save_and_reload
 from reelwright.schemas import LISTING_FIELDS, LONG, struct
 from reelwright.settings import FilterSettings, ImportSettings
+from reelwright.sources import schema_drift
 from reelwright.sources.csv_files import NULL_TEXT
 from reelwright.sources.csv_records import read_csv_records
 from reelwright.sources.landing import bad_records, newest_export, parse_listings
@@ -112,6 +115,11 @@ def run_title_reply_intake(responses: DataFrame, output_dir: str) -> DataFrame:
     return replies
 
 
+def _report_faults(replies: DataFrame, log: RunLog) -> None:
+    for fault, count in sorted(replies.groupBy("fault").count().collect()):
+        log.error(f"{count} dataset replies were set aside as {fault}")
+
+
 def run_dataset_reply_intake(responses: DataFrame, output_dir: str) -> DataFrame:
     """Write and return the ``records`` of 'dataset' replies. Replies without any data are logged as errors."""
     with logged_run(responses.sparkSession, output_dir) as log, log.phase("extract"):
@@ -120,13 +128,62 @@ def run_dataset_reply_intake(responses: DataFrame, output_dir: str) -> DataFrame
             decode_dataset_rows(replies), "records", replies.where("fault IS NOT NULL").drop("data"), log
         )
         log.record("extract", "dataset_records", decoded)
-        for fault, count in sorted(faulty.groupBy("fault").count().collect()):
-            log.error(f"{count} dataset replies were set aside as {fault}")
+        _report_faults(faulty, log)
         if unnamed := records.where("content_id IS NULL").count():
             log.warn(f"{unnamed} dataset rows have no content_id")
     return records
 
 
+def run_schema_discovery(
+    responses: DataFrame, output_dir: str, declared: StructType = schema_drift.DECLARED_COLUMNS
+) -> DataFrame:
+    """Write the ``records`` of 'dataset' replies with all their columns, and the ``schema`` found in them.
+
+    Returns a row per value. The log warns of the columns that are not as ``declared``, and reports the replies without
+    any data, which go to ``quarantine``, as errors.
+    """
+    spark = responses.sparkSession
+    with logged_run(spark, output_dir) as log, log.phase("extract"):
+        replies = materialize(parse_dataset_replies(responses), "dataset-replies")
+        described = materialize(schema_drift.describe_dataset_rows(replies, declared), "dataset-values")
+        values, unusable = schema_drift.as_values(described), replies.where("fault IS NOT NULL").drop("data")
+        ((_, decoded), (faulty, _)), schema = concurrently(
+            spark,
+            partial(_save_with_quarantine, schema_drift.as_records(described), "records", unusable, log),
+            partial(save_and_reload, schema_drift.schema_found(values), log.path("schema")),
+        )
+        log.record("extract", "dataset_records", decoded)
+        _report_faults(faulty, log)
+        drifted = schema.where("status != 'declared'").groupBy("status").agg(F.count_distinct("column_name"))
+        for status, count in sorted(drifted.collect()):
+            log.warn(f"{count} columns are {status}; see {log.path('schema')}")
+    return values
+
+
+def run_id_reconciliation(
+    sources: ImportSources, output_dir: str, settings: ImportSettings = ImportSettings()
+) -> DataFrame:
+    """Write and return the ``entries`` of the ledger and the exclusion lists, each held against the catalog.
+
+    ``proposed/<list>`` is a copy of each list with its repairable ids replaced, to be routed in its place after a
+    review. The log counts the entries per list and status.
+    """
+    spark = sources.provider_catalog.sparkSession
+    with logged_run(spark, output_dir) as log, log.phase("transform"):
+        imported = import_rows(without_descriptions(sources), settings)
+        entries = save_and_reload(reconcile_ids(sources, imported), log.path("entries"))
+        counts, *_ = concurrently(
+            spark,
+            entries.groupBy("source", "status").agg(F.count("*"), F.sum("slipped_rows")).collect,
+            *(partial(repaired_list(sources, n, entries).write.parquet, log.path(f"proposed/{n}")) for n in ID_LISTS),
+        )
+        for source, status, count, slipped in sorted(counts):
+            log.record("transform", f"{source}: {status}", count, slipped_rows=slipped)
+            if slipped:
+                log.warn(f"{count} mangled ids of {source} miss {slipped} import rows; see {log.path('proposed')}")
+    return entries
+
+
 def run_quarantine(catalog: DataFrame, output_dir: str, link_host: str = ImportSettings.link_host) -> DataFrame:
     """Write the listings that break no rule as ``clean``; quarantine and return the others with their ``rules``."""
     with logged_run(catalog.sparkSession, output_dir) as log, log.phase("transform"):

@@ -11,7 +11,7 @@ from reelwright.operators.filters import split_by_type
 from reelwright.operators.keyed import union_all
 from reelwright.operators.profiling import compare_filter_switches
 from reelwright.plans.catalog_import import ValidationFailed, read_violations, run_import
-from reelwright.plans.intake import run_filter_audit
+from reelwright.plans.intake import run_filter_audit, run_id_reconciliation
 from reelwright.plans.providers import CatalogProvider, TitleListProvider, run_providers, run_second_import
 from reelwright.runtime.run_log import current_output, logged_run
 from reelwright.runtime.staging import concurrently, materialize, scratch_folder, small_frame
@@ -129,3 +129,8 @@ def combined_provider_catalog(spark: SparkSession, tables_dir: str) -> DataFrame
     folder, routes = scratch_folder(spark, "providers"), table_routes(tables_dir)
     run_providers(spark, [CatalogProvider(routes), TitleListProvider(routes)], folder)
     return spark.read.parquet(current_output(spark, folder, "combined"))
+
+
+def id_list_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each id of the ledger and the exclusion lists with its listing, and the rows that a mangled one misses."""
+    return run_id_reconciliation(read_import_sources(spark, tables_dir), scratch_folder(spark, "reconciliation"))

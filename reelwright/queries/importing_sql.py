@@ -3,7 +3,7 @@
 from itertools import product
 
 from reelwright.queries.quality_sql import CATALOG_QUARANTINE, CATALOG_VALIDATION_REPORT
-from reelwright.queries.sql_fragments import IS_MOVIE, IS_PARENT, linked
+from reelwright.queries.sql_fragments import IS_MOVIE, IS_PARENT, keyed, linked
 from reelwright.schemas import IMPORT_FIELDS, TEXT
 from reelwright.settings import EXCLUDED_PHRASES
 
@@ -189,3 +189,33 @@ SELECT 'main' AS provider, * REPLACE (type::VARCHAR AS type) FROM ({CATALOG_IMPO
 UNION ALL BY NAME
 SELECT 'second' AS provider, * FROM ({SECOND_PROVIDER_IMPORT})
 """
+
+
+def _folded(raw_id: str) -> str:
+    number = f"'0' || ltrim(split_part({keyed(raw_id)}, '.', 1), '0')"
+    return f"if(regexp_full_match({keyed(raw_id)}, '[0-9]+([.]0)?'), {number}, {keyed(raw_id)})"
+
+
+ID_LIST_RECONCILIATION = f"""
+WITH entries AS (
+    SELECT source, entry, count(*) AS entry_rows, {_folded("entry")} AS folded FROM (
+        SELECT 'import_ledger' AS source, uri AS entry FROM import_ledger
+        UNION ALL SELECT 'excluded_uids', uid FROM excluded_uids
+        UNION ALL SELECT 'excluded_parents', parent_id FROM excluded_parents
+    ) WHERE entry IS NOT NULL GROUP BY ALL
+), targets AS (
+    SELECT is_parent, id, {_folded("id")} AS folded,
+        count(*) FILTER (row_no IN (SELECT row_no FROM ({CATALOG_IMPORT}))) AS imported
+    FROM (
+        SELECT row_no, false AS is_parent, uid AS id FROM provider_catalog
+        UNION ALL SELECT row_no, true, serial_parent_id FROM provider_catalog
+    ) GROUP BY ALL
+)
+SELECT source, entry, entry_rows,
+    CASE WHEN bool_or(id = entry) THEN 'exact' WHEN count(id) = 1 THEN 'repairable'
+        WHEN count(id) > 1 THEN 'ambiguous' ELSE 'unknown' END AS status,
+    CASE status WHEN 'exact' THEN entry WHEN 'repairable' THEN min(id) END AS target,
+    if(status = 'repairable', min(imported), 0) AS slipped_rows
+FROM entries e LEFT JOIN targets t ON e.folded = t.folded AND is_parent = (source = 'excluded_parents')
+GROUP BY source, entry, entry_rows
+"""

@@ -148,6 +148,31 @@ SELECT response_no, row_index, coalesce(array_to_string(names, ','), '') AS colu
 FROM (SELECT *, unnest(value_lists) AS cells, generate_subscripts(value_lists, 1)::INT - 1 AS row_index FROM replies)
 """
 
+DATASET_SCHEMA_DRIFT = f"""
+WITH replies AS (
+    SELECT response_no, (reply -> '$.data.rows')::JSON[] AS value_lists, (reply -> '$.data.cols')::JSON[] AS cols
+    FROM ({_calls("dataset")})
+), described AS (
+    SELECT response_no, place, coalesce(col ->> 'name', 'col_' || place) AS column_name, (col ->> 'name') AS given,
+        CASE WHEN given IN ('content_id', 'movie_status_id') THEN 'number'
+            WHEN given IN ('imdb_id', 'title', 'title_fa', 'year', 'rate') THEN 'string' END AS declared
+    FROM (SELECT response_no, unnest(cols) AS col, generate_subscripts(cols, 1) - 1 AS place FROM replies)
+    QUALIFY place = max(place) OVER (PARTITION BY response_no, column_name)
+), cells AS (
+    SELECT *, coalesce(value_list -> place::INT, 'null') AS cell,
+        CASE WHEN json_type(cell) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE replace(lower(json_type(cell)), 'varchar', 'string') END AS kind
+    FROM (SELECT *, unnest(value_lists) AS value_list, generate_subscripts(value_lists, 1) AS number FROM replies)
+    JOIN described USING (response_no)
+)
+SELECT response_no, number::INT - 1 AS row_index, column_name,
+    CASE WHEN given IS NULL THEN 'unnamed' WHEN declared IS NULL THEN 'new'
+        WHEN kind NOT IN ('null', declared) THEN 'retyped' ELSE 'declared' END AS status,
+    kind AS json_type, if(kind = 'string', cell ->> '$', NULL) AS text_value,
+    if(kind = 'number', cell::VARCHAR, NULL)::DOUBLE AS number_value, cell::VARCHAR AS json_value
+FROM cells
+"""
+
 SEARCH_RESPONSE_MATCH = f"""
 WITH replies AS (
     SELECT *, coalesce(
