@@ -1,12 +1,16 @@
 """DuckDB SQL for the final tables of the queries in :mod:`reelwright.queries.streams`."""
 
-from reelwright.queries.importing_sql import CATALOG_IMPORT, CONFORM_MOVIES
+from reelwright.queries.importing_sql import CATALOG_IMPORT, CONFORM_MOVIES, IMPORT_RUN_METRICS
 from reelwright.queries.metadata_sql import OUTCOME, lookups_of
 from reelwright.queries.quality_sql import BROKEN
 from reelwright.queries.sql_fragments import IS_PARENT, reaches
 
 STREAM_MOVIE_IMPORT = f"SELECT * FROM ({CATALOG_IMPORT}) WHERE type = 1"
 
+STREAM_MOVIE_IMPORT_STEPS = f"""
+SELECT * EXCLUDE (phase) FROM ({IMPORT_RUN_METRICS}) WHERE phase = 'transform' AND operation <> 'series_formatting'
+"""
+
 STREAM_MOVIE_ENRICHMENT = f"""
 SELECT row_no, id AS uid, {OUTCOME}, record_id AS imdb_id, {reaches("enrichment_confidence", 0.7)} AS accepted
 FROM ({lookups_of(f"SELECT *, 'movie' AS content_type FROM ({CONFORM_MOVIES})")})

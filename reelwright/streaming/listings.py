@@ -1,5 +1,7 @@
 """Jobs that follow the provider's listings as they arrive, in any order and however late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,17 @@ from reelwright.functions.listings import import_content_type, is_movie, is_pare
 from reelwright.functions.scoring import at_least
 from reelwright.operators.conform import conform_movies
 from reelwright.operators.enrichment import OUTCOME_COLUMNS
-from reelwright.operators.filters import ImportSources, kept_listings
+from reelwright.operators.filters import KEPT, ImportSources, audit_listings, kept_listings
 from reelwright.operators.keyed import lookup
 from reelwright.operators.metadata import MetadataSources, lookup_metadata
+from reelwright.operators.step_counts import import_row_counts, listing_counts, record_steps
 from reelwright.operators.title_index import store_sources
+from reelwright.runtime.run_log import RunLog
 from reelwright.runtime.staging import materialize
 from reelwright.settings import EnrichmentSettings, ImportSettings
 from reelwright.sinks.versioned import VersionedTable
-from reelwright.streaming.jobs import StreamJob, StreamOutput
+from reelwright.streaming.jobs import StreamJob, StreamOutput, add_batch
+from reelwright.streaming.journal import BatchJournal
 
 
 def start_movie_import(
@@ -27,6 +32,29 @@ def start_movie_import(
     return StreamJob([output.append(rows, "movies")], lambda: reader.parquet(output.path("movies")))
 
 
+def start_metered_movie_import(
+    sources: ImportSources, output: StreamOutput, settings: ImportSettings = ImportSettings()
+) -> StreamJob:
+    """Like :func:`start_movie_import`, into a versioned table, and with every batch's step counts in the journal.
+
+    The rows are counted as they flow by, at no extra pass. So that the counts are those of a batch import, the series
+    go through the filters too.
+    """
+    audited = audit_listings(sources, settings.filters).observe("listings", *listing_counts())
+    kept = audited.where((F.col("outcome") == KEPT) & is_movie()).select(*sources.provider_catalog.columns)
+    rows = conform_movies(kept, sources.id_corrections, settings.format).observe("import_rows", *import_row_counts())
+    table = VersionedTable(rows.sparkSession, output.path("metered_movies"))
+    return output.journaled(rows, "metered_movies", partial(add_batch, table), table.read)
+
+
+def movie_import_steps(journal: BatchJournal) -> DataFrame:
+    """Return the rows that each step of a metered movie import has read, removed and passed on in all its batches."""
+    log = RunLog()
+    record_steps(log, journal.totals())
+    steps = log.to_frame(journal.read().sparkSession)
+    return steps.where("phase = 'transform' AND operation != 'series_formatting'").drop("phase")
+
+
 def start_movie_enrichment(
     listings: DataFrame,
     corrections: DataFrame,

@@ -1,8 +1,9 @@
 """Running figures on the provider's feed, the imports and the remote services.
 
-No job here sets a watermark: a late row corrects the figures of its own day or hour, however late.
+No job here drops a late row: it corrects the figures of its own day or hour, however late.
 """
 
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -16,9 +17,11 @@ from reelwright.runtime.staging import materialize
 from reelwright.settings import ImportSettings
 from reelwright.sinks.versioned import VersionedTable
 from reelwright.sources.replies import succeeded
+from reelwright.streaming.arrivals import FirstArrivals
 from reelwright.streaming.jobs import StreamJob, StreamOutput
 
 DAILY_RULES = ("null_uid", "missing_title", "invalid_type", "parent_with_parent", "invalid_imdb_url")
+_SERVICE_HOUR = ["service", "hour_start"]
 
 
 def start_daily_validation(
@@ -34,26 +37,48 @@ def start_daily_validation(
     return output.upsert(daily, "daily_validation", ["day"])
 
 
-def start_service_health(responses: DataFrame, output: StreamOutput) -> StreamJob:
-    """Keep the table ``service_health``: per service and hour, the calls, their outcomes and their duration."""
+def _call_figures(calls: DataFrame) -> DataFrame:
+    """Give each call the figures of an hour that has only that call."""
     status = F.col("http_status")
     # Built from the parts of the time, because truncating would go through the session's time zone.
     hour_start = F.expr("CAST(date(received_at) AS timestamp_ntz) + make_dt_interval(0, hour(received_at))")
-    hourly = (
-        responses.select("response_no", "service", hour_start.alias("hour_start"), "http_status", "elapsed_ms")
-        .dropDuplicates(["response_no"])
-        .groupBy("service", "hour_start")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(succeeded()).alias("succeeded"),
-            F.count_if(status == 404).alias("not_found"),
-            F.count_if(status == 429).alias("throttled"),
-            F.count_if(status.isNull()).alias("timed_out"),
-            F.avg("elapsed_ms").alias("avg_elapsed_ms"),
-            F.max("elapsed_ms").alias("max_elapsed_ms"),
-        )
-    )
-    return output.upsert(hourly, "service_health", ["service", "hour_start"])
+    counted = {
+        "calls": F.lit(True),
+        "succeeded": succeeded(),
+        "not_found": status.eqNullSafe(404),
+        "throttled": status.eqNullSafe(429),
+        "timed_out": status.isNull(),
+        "timed_calls": F.isnotnull("elapsed_ms"),
+        "total_elapsed_ms": F.col("elapsed_ms"),
+    }
+    figures = [value.cast("long").alias(name) for name, value in counted.items()]
+    return calls.select("service", hour_start.alias("hour_start"), *figures, F.col("elapsed_ms").alias("max_elapsed_ms"))
+
+
+def start_service_health(responses: DataFrame, output: StreamOutput, delay: timedelta = timedelta(days=1)) -> StreamJob:
+    """Keep the table ``service_health``: per service and hour, the calls, their outcomes and their duration.
+
+    A call counts once, however often and late it is delivered. The stream's state holds only the calls within
+    ``delay`` of the newest; the hourly figures are added to where they are stored.
+    """
+    spark = responses.sparkSession
+    arrivals = FirstArrivals(spark, output.path("calls"), "response_no", "received_at", delay)
+    health = VersionedTable(spark, output.path("service_health"), _SERVICE_HOUR)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        figures = _call_figures(arrivals.settle(batch, batch_id))
+        if health.exists():
+            figures = figures.union(health.read(matching=figures.select(*_SERVICE_HOUR)).select(*figures.columns))
+        sums = [F.sum(name).alias(name) for name in figures.drop(*_SERVICE_HOUR, "max_elapsed_ms").columns]
+        mean = F.try_divide(F.sum("total_elapsed_ms"), F.sum("timed_calls")).alias("avg_elapsed_ms")
+        longest = F.max("max_elapsed_ms").alias("max_elapsed_ms")
+        health.add(figures.groupBy(*_SERVICE_HOUR).agg(*sums, mean, longest), batch_id)
+
+    def read() -> DataFrame:
+        return health.read().drop("timed_calls", "total_elapsed_ms")
+
+    calls = responses.select("response_no", "service", "received_at", "http_status", "elapsed_ms")
+    return output.journaled(arrivals.marked(calls), "service_health", update, read)
 
 
 def start_import_lag(listings: DataFrame, ledger: DataFrame, output: StreamOutput, allowed_days: int = 7) -> StreamJob:
