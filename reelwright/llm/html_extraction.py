@@ -1,279 +1,137 @@
 """The main text of web pages, found through a wrapper that is inferred for each host.
 
-Pages are reduced to their shapes, and a host's commonest shapes are aligned into its wrapper. Every page is then
+Pages are reduced to their shapes, and a host's commonest shapes are aligned into its wrapper. Every shape is then
 aligned with the wrapper, which assigns its texts to slots; a slot that the wrapper lacks is known by its path of
-labels. Spark counts over all pages how much of each slot's text is new. The article is the element in which the new
-text gathers; a slot that keeps saying the same is template.
+labels. Spark counts over all pages how much of each slot's text is new, and joins those figures to each shape, for
+which :mod:`reelwright.llm.main_text` chooses the article once. A page gets only a flag for each of its own slots.
 """
 
-from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from itertools import starmap
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import SLICE_BYTES, flat_bytes, slice_bounds
-from reelwright.llm.corpus import valid_text
-from reelwright.llm.html_tokens import LIKELY_ASIDE, SURELY_ASIDE, TEXT, Page, tag_of, tokenize
-from reelwright.llm.wrappers import GROUP, Pattern, extend, from_json, infer_wrapper, pattern_of, to_json
+from reelwright.llm.corpus import text_udf, valid_text
+from reelwright.llm.html_tokens import TEXT, tokenize
+from reelwright.llm.main_text import Slot, article_slots
+from reelwright.llm.wrappers import from_json, infer_wrapper, pattern_of, slot_numbers, to_json
 from reelwright.operators.keyed import lookup, top_per_key
 from reelwright.runtime.staging import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-_BLOCKS_OF_AN_ARTICLE = _PROSE | {"ul", "ol", "dl", "figure", TEXT}
-_OUTLINE = pa.struct(
-    [("tokens", pa.string()), ("shape", pa.string())]
-    + [(name, pa.list_(pa.int64())) for name in ("hashes", "chars", "linked")]
-)
+_LAYOUT = ["host", "shape_id"]
+_SLICE_BYTES = 1 << 23
+# A slot is template if its text is less new than this, compared with that of the host's richest slot.
+TEMPLATE_NOVELTY = 0.4
 
 
-class _Slot(NamedTuple):
-    """What a host's pages put into a slot: how many texts, the shares that are distinct and linked, and new text."""
+def shape_of(tokens: tuple[str, ...]) -> tuple[str, list[int]]:
+    """Return a page's shape, and for each of its texts which of the shape's slots it fills."""
+    pattern = pattern_of(tokens)
+    slots = (part for part, _ in pattern.walk() if part.label == TEXT)
+    filled = sorted((position, place) for place, slot in enumerate(slots) for position in slot.tokens)
+    return to_json(pattern), [place for _, place in filled]
 
-    texts: int
-    novelty: float
-    linked: float
-    fresh_chars: float
 
+def _outline(htmls: pa.Array) -> pa.Array:
+    known_shapes, outlines = lru_cache(maxsize=1024)(shape_of), []
+    for tokens, blocks in map(tokenize, htmls.to_pylist()):
+        outlines.append((*known_shapes(tokens), *([block[part] for block in blocks.values()] for part in (0, 1))))
+    numbers = pa.list_(pa.int32())
+    fields = {"shape": pa.string(), "places": numbers, "texts": pa.list_(pa.string()), "linked": numbers}
+    return pa.array(outlines, pa.struct(fields))
 
-def _known(counted: list[dict]) -> tuple[dict[int, _Slot], dict[int, int]]:
-    """Return, by number, a host's text slots and on how many of its pages each part occurs."""
-    slots = {one["slot"]: _Slot(*(one[name] for name in _Slot._fields)) for one in counted if one["texts"]}
-    return slots, {one["slot"]: one["pages"] for one in counted}
 
+def _outlined(pages: DataFrame) -> DataFrame:
+    """Give each page its ``host`` and ``shape``, and its ``texts`` with their ``places`` and ``linked`` characters."""
+    host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit("")).alias("host")
+    ids = F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url")
+    returns = "shape string, places array<int>, texts array<string>, linked array<int>"
+    outlined = pages.select(*ids, host, text_udf(_outline, returns, _SLICE_BYTES)(valid_text("html")).alias("outline"))
+    return outlined.select("page_id", "url", "host", F.xxhash64("outline.shape").alias("shape_id"), "outline.*")
 
-def _matched(wrapper: str, tokens: tuple[str, ...]) -> Pattern:
-    """Align a page with its host's wrapper. What the wrapper lacks is added for this page, so no text is lost."""
-    return extend(from_json(wrapper), pattern_of(tokens))
-
-
-def _is_present(part: Pattern) -> bool:
-    return any(inner.tokens for inner in part.walk())
-
-
-class _Reading:
-    """The choice of one page's main text."""
-
-    def __init__(self, page: Page, root: Pattern, slots: dict[int, _Slot], pages: dict[int, int]):
-        self._page, self._root, self._slots, self._pages = page, root, slots, pages
-
-    def _slot(self, part: Pattern) -> _Slot:
-        """Look a slot up, or count it here if no other page has it."""
-        if part.number in self._slots:
-            return self._slots[part.number]
-        blocks = [self._page.blocks[position] for position in part.tokens]
-        chars, distinct = max(sum(len(text) for text, _ in blocks), 1), sum(map(len, {text for text, _ in blocks}))
-        linked = sum(linked for _, linked in blocks) / chars
-        return _Slot(len(blocks), distinct / chars, linked, distinct * (1 - linked))
-
-    def _chars(self, part: Pattern) -> int:
-        return sum(len(self._page.blocks[at][0]) for slot in part.walk() if slot.label == TEXT for at in slot.tokens)
-
-    def _is_aside(self, part: Pattern) -> bool:
-        """A suggestive name does not count on an element that wraps the main part of the page."""
-        if not part.label.endswith(LIKELY_ASIDE):
-            return part.label.endswith(SURELY_ASIDE)
-        tags = {tag_of(inner.label) for inner in part.walk() if inner.tokens}
-        return not ("main" in tags or "h1" in tags and 2 * self._chars(part) > self._chars(self._root))
-
-    def _inside(self, part: Pattern) -> list[Pattern]:
-        return [child for child in part.children if not self._is_aside(child)]
-
-    def _declares(self, part: Pattern, tag: str) -> bool:
-        own = bool(part.tokens) and tag_of(part.label) == tag
-        return own or any(self._declares(child, tag) for child in self._inside(part))
-
-    def _fresh(self, part: Pattern) -> float:
-        """Sum the new, unlinked text below a pattern. Lists of records, like comments and teasers, count little."""
-        if part.label == TEXT:
-            return self._slot(part).fresh_chars
-        is_record = part.repeated and len(part.children) > 1 and tag_of(part.label) in ("div", "li")
-        return sum(map(self._fresh, self._inside(part))) * (0.1 if is_record else 1)
-
-    def _weight(self, part: Pattern) -> float:
-        """Weigh a pattern by its new text per page that has it, so that a rare layout counts like a common one."""
-        return self._fresh(part) / self._pages.get(part.number, 1)
-
-    def _usual_novelty(self, part: Pattern) -> float:
-        slots = [self._slot(inner) for inner in part.walk() if inner.label == TEXT]
-        return max(slots, key=lambda slot: slot.fresh_chars).novelty if slots else 0
-
-    def _dominates(self, best: Pattern, present: list[Pattern], parent: Pattern) -> bool:
-        """Compare an element with its siblings on this page. One that reads like template must beat the absent too."""
-        if self._weight(best) < 0.6 * sum(map(self._weight, present)):
-            return False
-        beats_all = self._fresh(best) >= 0.6 * sum(map(self._fresh, self._inside(parent)))
-        return beats_all or not self._is_template(best, self._usual_novelty(parent))
-
-    def _article(self) -> Pattern:
-        """Descend as long as one element has most of the weight, or the markup declares the article to be in it."""
-        part = self._root
-        while tag_of(part.label) != "article":
-            present = list(filter(_is_present, self._inside(part)))
-            declared = [child for child in present if self._declares(child, "main")]
-            declared = declared or [child for child in present if self._declares(child, "article")]
-            choices = declared or [child for child in present if tag_of(child.label) not in _BLOCKS_OF_AN_ARTICLE]
-            if not choices:
-                break
-            best = max(choices, key=self._weight) if len(choices) > 1 else choices[0]
-            beside_prose = part is not self._root and any(child.label == "p" for child in present)
-            if not declared and (beside_prose or not self._dominates(best, present, part)):
-                break
-            if best.label == GROUP or best.repeated and not declared:
-                break
-            part = best
-        return part
-
-    def _is_template(self, part: Pattern, usual_novelty: float) -> bool:
-        """Tell whether a pattern holds only links, and phrases that recur far more than the article's text does."""
-        slots = (self._slot(inner) for inner in part.walk() if inner.label == TEXT)
-        return all(slot.texts >= 3 and slot.novelty < 0.4 * usual_novelty or slot.linked > 0.7 for slot in slots)
-
-    def _kept(self, part: Pattern, usual_novelty: float, in_prose: bool = False) -> Iterator[int]:
-        """Yield the text positions below a pattern, but for asides, nested articles and template outside of prose."""
-        for child in self._inside(part):
-            is_prose = in_prose or child.label in _PROSE or child.label == "table"
-            is_reply = tag_of(child.label) == tag_of(part.label) == "article"
-            if is_prose or child.label == GROUP or not (is_reply or self._is_template(child, usual_novelty)):
-                yield from child.tokens if child.label == TEXT else self._kept(child, usual_novelty, is_prose)
-
-    def _headline(self, article: Pattern) -> tuple[int, ...]:
-        """Return the article's own first-level heading, or else one that differs from page to page."""
-        for scope in (article, self._root):
-            for heading in (part for part in scope.walk() if tag_of(part.label) == "h1"):
-                for text in (part for part in heading.walk() if part.label == TEXT and part.tokens):
-                    slot = self._slot(text)
-                    if scope is article or slot.texts > 1 and slot.novelty > 0.5 and slot.linked < 0.7:
-                        return text.tokens[:1]
-        return ()
 
-    def text(self) -> str:
-        """Join the main blocks in page order."""
-        article = self._article()
-        positions = {*self._kept(article, self._usual_novelty(article)), *self._headline(article)}
-        return " ".join(self._page.blocks[position][0] for position in sorted(positions))
+def _in_order(order: str, value: Column | str) -> Column:
+    return F.sort_array(F.collect_list(F.named_struct(F.lit("at"), order, F.lit("value"), value)))["value"]
 
 
-def _with_host(pages: DataFrame) -> DataFrame:
-    host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit("")).alias("host")
-    ids = F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url")
-    return pages.select(*ids, host, valid_text("html").alias("html"))
+def _wrappers(shapes: DataFrame, max_shapes: int) -> DataFrame:
+    def infer(lists: pa.Array) -> pa.Array:
+        return pa.array([infer_wrapper(one.as_py()) for one in lists], pa.string())
 
+    commonest = top_per_key(shapes, ["host"], [F.desc("count"), "shape"], max_shapes)
+    listed = commonest.groupBy("host").agg(_in_order("rank", "shape").alias("shapes"))
+    return listed.select("host", F.arrow_udf(infer, "string")("shapes").alias("wrapper"))
 
-def _outlines(pages: DataFrame) -> DataFrame:
-    """Reduce each page to its ``host``, ``tokens`` and ``shape``, and a hash and two counts per text."""
 
-    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shape_of = lru_cache(maxsize=1024)(lambda tokens: to_json(pattern_of(tokens)))
-        for htmls in batches:
-            outlines = []
-            for tokens, blocks in (tokenize(html.as_py()) for html in htmls):
-                hashes = [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in blocks.values()]
-                counts = [len(text) for text, _ in blocks.values()], [linked for _, linked in blocks.values()]
-                outlines.append((" ".join(tokens), shape_of(tokens), hashes, *counts))
-            yield pa.array(outlines, _OUTLINE)
+def infer_wrappers(pages: DataFrame, max_shapes: int = 32) -> DataFrame:
+    """Return per ``host`` the ``wrapper`` that is aligned from its ``max_shapes`` commonest shapes."""
+    return _wrappers(_outlined(pages).groupBy("host", "shape").count(), max_shapes)
 
-    returns = "tokens string, shape string, hashes array<long>, chars array<long>, linked array<long>"
-    outlined = _with_host(pages).select("host", F.arrow_udf(outline, returns)("html").alias("outline"))
-    return materialize(outlined.select("host", "outline.*"), "outlines")
 
+def _with_slots(shapes: DataFrame, max_shapes: int) -> DataFrame:
+    """Align every shape with its host's wrapper, and add the numbers of its ``slots``."""
 
-def _slot_statistics(outlines: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Return per ``host`` and ``slot`` its number of texts and its characters: all, linked and distinct."""
+    def numbers(wrappers: pa.Array, own: pa.Array) -> pa.Array:
+        slots = [slot_numbers(wrapper.as_py(), shape.as_py()) for wrapper, shape in zip(wrappers, own, strict=True)]
+        return pa.array(slots, pa.list_(pa.int64()))
 
-    def slots_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        @lru_cache(maxsize=1024)
-        def numbers(wrapper: str, tokens: str) -> list[int]:
-            slots = (part for part in _matched(wrapper, tuple(tokens.split(" "))).walk() if part.label == TEXT)
-            by_position = {position: slot.number for slot in slots for position in slot.tokens}
-            return [by_position[position] for position in sorted(by_position)]
+    matched = lookup(shapes, _wrappers(shapes, max_shapes), ["host"])
+    return matched.withColumn("slots", F.arrow_udf(numbers, "array<long>")("wrapper", "shape")).drop("wrapper")
 
-        for wrapper, tokens in batches:
-            yield pa.array(list(map(numbers, wrapper.to_pylist(), tokens.to_pylist())), pa.list_(pa.int64()))
 
-    matched = lookup(outlines, wrappers.select("host", "wrapper"), ["host"], "inner")
-    matched = matched.withColumn("slot", F.arrow_udf(slots_of, "array<long>")("wrapper", "tokens"))
-    blocks = matched.select("host", F.inline_outer(F.arrays_zip("slot", "hashes", "chars", "linked")))
-    by_text = blocks.groupBy("host", "slot", "hashes").agg(
-        F.count("*").alias("texts"), F.max("chars").alias("chars"), F.sum("linked").alias("linked")
-    )
-    return by_text.groupBy("host", "slot").agg(
+def _slot_statistics(outlines: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Return per ``host`` and ``slot`` its ``figures`` over all pages, as :class:`Slot` describes them."""
+    blocks = lookup(outlines, shapes.select(*_LAYOUT, "slots"), _LAYOUT)
+    blocks = blocks.withColumn("slot", F.transform("places", lambda place: F.get("slots", place)))
+    by_text = blocks.select("host", F.inline(F.arrays_zip("slot", "hashes", "chars", "linked")))
+    by_text = by_text.groupBy("host", "slot", "hashes", "chars").agg(F.count("*").alias("texts"), F.sum("linked"))
+    counted = by_text.groupBy("host", "slot").agg(
         F.sum("texts").alias("texts"),
         F.sum(F.col("texts") * F.col("chars")).alias("all_chars"),
-        F.sum("linked").alias("linked_chars"),
         F.sum("chars").alias("distinct_chars"),
+        F.sum("sum(linked)").alias("linked_chars"),
     )
+    pages = shapes.select("host", "count", F.explode("slots").alias("slot")).groupBy("host", "slot").sum("count")
+    slots = counted.join(pages.toDF("host", "slot", "pages"), ["host", "slot"]).selectExpr(
+        "*", "distinct_chars / all_chars AS novelty", "linked_chars / all_chars AS linked"
+    )
+    slots = materialize(slots, "slots")
+    richest = slots.groupBy("host").agg(F.expr("max(struct(distinct_chars * (1 - linked), novelty)).novelty AS usual"))
+    figures = f"""struct(all_chars / pages AS chars, novelty, linked, pages > 1 AND novelty > 0.5 AS varies,
+        pages > 1 AND texts > 2 AND novelty < {TEMPLATE_NOVELTY} * usual AS recurs) AS figures"""
+    return lookup(slots, richest, ["host"]).selectExpr("host", "slot", figures)
 
 
-def _pages_per_part(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Return per ``host`` and ``slot``, be it an element or a text, the number of ``pages`` that have it."""
-
-    def as_page(part: Pattern) -> Pattern:
-        return part._replace(children=tuple(map(as_page, part.children)), number=None, tokens=(0,))
-
-    def numbers(wrapper: pa.Scalar, shape: pa.Scalar) -> list[int]:
-        root = extend(from_json(wrapper.as_py()), as_page(from_json(shape.as_py())))
-        return [part.number for part in root.walk() if _is_present(part)]
-
-    def parts_of(wrapper: pa.Array, shape: pa.Array) -> pa.Array:
-        return pa.array(list(map(numbers, wrapper, shape)), pa.list_(pa.int64()))
-
-    matched = lookup(shapes, wrappers.select("host", "wrapper"), ["host"], "inner")
-    matched = matched.withColumn("parts", F.arrow_udf(parts_of, "array<long>")("wrapper", "shape"))
-    parts = matched.select("host", "count", F.explode_outer("parts").alias("slot"))
-    return parts.groupBy("host", "slot").agg(F.sum("count").alias("pages"))
-
-
-def infer_wrappers(pages: DataFrame, max_shapes: int = 32) -> DataFrame:
-    """Return per ``host`` its number of ``pages``, its ``wrapper`` and what is known of its pages' ``slots``.
-
-    The wrapper is aligned from the host's ``max_shapes`` commonest shapes. What other shapes add to it is numbered
-    by its path, and all slots are counted over all pages. An added slot that a single page has is not listed, since
-    that page tells all there is to know of it.
-    """
-    outlines = _outlines(pages)
-    shapes = materialize(outlines.groupBy("host", "shape").count(), "shapes")
-    commonest = top_per_key(shapes, ["host"], [F.desc("count"), "shape"], max_shapes)
-    listed = commonest.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "shape"))).alias("shapes"))
+def article_flags(pages: DataFrame, max_shapes: int = 32) -> DataFrame:
+    """Return per ``host`` and ``shape_id`` the list ``kept``, which tells for each slot if the article has it."""
 
-    def infer(lists: pa.Array) -> pa.Array:
-        return pa.array([infer_wrapper(one.as_py()) for one in lists], pa.string())
+    def choose(shapes: pa.Array, figures: pa.Array) -> pa.Array:
+        slots = (list(starmap(Slot, map(dict.values, listed.as_py() or []))) for listed in figures)
+        flags = [article_slots(from_json(shape.as_py()), own) for shape, own in zip(shapes, slots, strict=True)]
+        return pa.array(flags, pa.list_(pa.bool_()))
 
-    wrappers = listed.select("host", F.arrow_udf(infer, "string")(F.col("shapes.shape")).alias("wrapper"))
-    wrappers = materialize(wrappers.join(shapes.groupBy("host").agg(F.sum("count").alias("pages")), "host"), "wrappers")
-    counted = _pages_per_part(shapes, wrappers).where("slot >= 0 OR pages > 1")
-    counted = counted.join(_slot_statistics(outlines, wrappers), ["host", "slot"], "left")
-    slot = """struct(
-        slot, pages, texts, distinct_chars / all_chars AS novelty, linked_chars / all_chars AS linked,
-        distinct_chars * (1 - linked_chars / all_chars) AS fresh_chars)"""
-    slots = counted.groupBy("host").agg(F.collect_list(F.expr(slot)).alias("slots"))
-    return materialize(wrappers.join(slots, "host", "left"), "host-models")
+    measures = "transform(texts, text -> xxhash64(text)) AS hashes", "transform(texts, text -> length(text)) AS chars"
+    outlines = materialize(_outlined(pages).selectExpr(*_LAYOUT, "shape", "places", "linked", *measures), "outlines")
+    shapes = materialize(_with_slots(outlines.groupBy(*_LAYOUT, "shape").count(), max_shapes), "shapes")
+    placed = shapes.select(*_LAYOUT, F.posexplode("slots").alias("place", "slot"))
+    placed = lookup(placed, _slot_statistics(outlines, shapes), ["host", "slot"])
+    described = shapes.join(placed.groupBy(*_LAYOUT).agg(_in_order("place", "figures").alias("all")), _LAYOUT, "left")
+    kept = F.arrow_udf(choose, "array<boolean>")("shape", "all").alias("kept")
+    return materialize(described.select(*_LAYOUT, kept), "article-flags")
 
 
 def extract_main_text(pages: DataFrame, max_shapes: int = 32) -> DataFrame:
-    """Return per row ``page_id``, ``url`` and the ``text`` of the article in its whole ``html``.
+    """Return per row ``page_id``, ``url`` and the ``text`` of the article in its whole ``html``, however deep or long.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out; the headline
     stays. Blocks are joined by single spaces. Null or empty HTML, or a page without an article, gives an empty text.
-    Pages whose ``url`` is null or names no host share one wrapper, and a host's only page is judged by itself. Ids
-    may be null, repeated pages get equal texts, other columns are ignored, and an empty table gives no rows.
+    Of two elements that hold equally much new text, the first leads to the article, and of equally common shapes the
+    first in alphabetical order enters the wrapper. Pages whose ``url`` is null or names no host share one wrapper, and
+    a host's only page is judged by itself. Ids may be null, repeated pages get equal texts, other columns are ignored,
+    and an empty table gives no rows.
     """
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matched = lru_cache(maxsize=1024)(_matched)
-        for batch in batches:
-            for first, end in slice_bounds(flat_bytes(batch["html"])[1], 16 * SLICE_BYTES):
-                rows, texts, by_host = batch[first:end], [], {}
-                for at, (host, html) in enumerate(zip(rows["host"].to_pylist(), rows["html"].to_pylist(), strict=True)):
-                    if host not in by_host:
-                        by_host[host] = rows["wrapper"][at].as_py(), _known(rows["slots"][at].as_py() or [])
-                    (wrapper, known), page = by_host[host], tokenize(html)
-                    texts.append(_Reading(page, matched(wrapper, page.tokens), *known).text())
-                yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-    with_models = lookup(_with_host(pages), infer_wrappers(pages, max_shapes), ["host"])
-    return with_models.mapInArrow(extract, "page_id long, url string, text string")
+    flagged = lookup(_outlined(pages), article_flags(pages, max_shapes), _LAYOUT)
+    return flagged.selectExpr("page_id", "url", "array_join(filter(texts, (_, at) -> kept[places[at]]), ' ') AS text")

@@ -1,6 +1,7 @@
 """A forgiving split of HTML into a balanced stream of block tags and texts."""
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -8,8 +9,6 @@ TEXT, CLOSE = "#", "/"
 # A label ends in one of these if its element is no part of an article for sure, or by what its names suggest.
 SURELY_ASIDE, LIKELY_ASIDE = "!", "?"
 
-_ASIDE = (SURELY_ASIDE, LIKELY_ASIDE)
-_MAX_DEPTH = 60
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -25,10 +24,11 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()
 )
-# Elements without content, and those whose tags say nothing since any page may leave them out.
+_EMPTY = {"img", "source", "wbr"}
+# Other elements without content, and those whose tags say nothing since any page may leave them out.
 _BREAKS = set("area base body br col embed head hr html input link meta param tbody track".split())
 _ASIDE_TAGS = set("aside audio button canvas dialog footer header menu nav object select svg video".split())
-# Parts of class names, ids and roles that mark menus, notices, adverts and reader comments.
+# Parts of class names, ids and roles that suggest menus, notices, adverts and reader comments.
 _ASIDE_NAMES = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
@@ -67,6 +67,7 @@ class _PageBuilder:
         self.tokens: list[str] = []
         self.blocks: dict[int, tuple[str, int]] = {}
         self.open_tags: list[str] = []
+        self.open_counts = Counter()
         self.texts: list[str] = []
         self.linked = 0
 
@@ -82,24 +83,23 @@ class _PageBuilder:
         if tag not in _WITHIN_PARAGRAPHS:
             while self.open_tags and (self.open_tags[-1] == "p" or self.open_tags[-1] in _ENDED_BY.get(tag, ())):
                 self.close(self.open_tags[-1])
-        if len(self.open_tags) >= _MAX_DEPTH + label.endswith(_ASIDE):
-            self.texts.append(" ")
-        else:
-            self.add(label)
-            self.open_tags.append(tag)
+        self.add(label)
+        self.open_tags.append(tag)
+        self.open_counts[tag] += 1
 
     def close(self, tag: str) -> None:
         closed = None
         while closed != tag:
             closed = self.open_tags.pop()
+            self.open_counts[closed] -= 1
             self.add(CLOSE)
 
 
 def tokenize(html: str) -> Page:
     """Split a page into element labels, :data:`CLOSE` and :data:`TEXT`, all inside one root element.
 
-    Scripts, styles and comments vanish, and so does inline markup. Character references are decoded and white space
-    becomes single spaces. Missing end tags are supplied, stray ones ignored, and very deep nesting is flattened.
+    Scripts, styles and comments vanish, and so does inline markup unless it hides its text. Character references are
+    decoded and white space becomes single spaces. Missing end tags are supplied and stray ones ignored, at any depth.
     """
     page, in_link = _PageBuilder(), False
     page.open("", "page")
@@ -108,9 +108,9 @@ def tokenize(html: str) -> Page:
         if tag:
             tag = tag.lower()
             in_link = not ends if tag == "a" else in_link
-            if ends and tag in page.open_tags:
+            if ends and page.open_counts.get(tag):
                 page.close(tag)
-            elif tag in _INLINE and (ends or not attributes or not _label(tag, attributes).endswith(_ASIDE)):
+            elif tag in _INLINE and (ends or not attributes or tag in _EMPTY or not _HIDDEN.search(attributes)):
                 pass
             elif ends or tag in _BREAKS or attributes.endswith("/") and attributes[-2:-1] in " \"'":
                 page.texts.append(" ")

@@ -2,14 +2,15 @@
 
 A page is itself such an expression. Aligning two of them gives one that matches both: a mismatch of texts becomes a
 slot, a stretch that follows itself becomes a repeated group, and a stretch that only one side has becomes optional.
+
+Pages nest to any depth, so nothing here recurses on Python's stack.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
-from itertools import count
 from typing import NamedTuple
 
 import xxhash
@@ -33,41 +34,45 @@ class Pattern(NamedTuple):
     number: int | None = None
     tokens: tuple[int, ...] = ()
 
-    def walk(self) -> Iterator["Pattern"]:
-        """Yield this pattern and all within it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+    def walk(self) -> Iterator[tuple["Pattern", int]]:
+        """Yield this pattern and all within it in page order, each with its parent's place in that order, or -1."""
+        pending, place = [(self, -1)], 0
+        while pending:
+            part, parent = pending.pop()
+            yield part, parent
+            pending += [(child, place) for child in reversed(part.children)]
+            place += 1
 
     def expression(self) -> str:
         """Spell the pattern out, as in ``<ul>(<li>#</>)+</>``."""
-        inner = "".join(child.expression() for child in self.children)
-        body = TEXT if self.label == TEXT else inner if self.label == GROUP else f"<{self.label}>{inner}</>"
-        quantifier = ("", "+", "?", "*")[2 * self.optional + self.repeated]
-        return f"({body}){quantifier}" if quantifier else body
+        spelled = []
+        for part, _ in reversed(list(self.walk())):
+            inner = "".join(spelled.pop() for _ in part.children)
+            body = TEXT if part.label == TEXT else inner if part.label == GROUP else f"<{part.label}>{inner}</>"
+            quantifier = ("", "+", "?", "*")[2 * part.optional + part.repeated]
+            spelled.append(f"({body}){quantifier}" if quantifier else body)
+        return spelled[0]
 
 
 def to_json(pattern: Pattern) -> str:
-    """Serialise a pattern's structure, so that pages of one shape give one text."""
-
-    def listed(part: Pattern) -> list:
-        return [part.label, int(part.optional), int(part.repeated), *map(listed, part.children)]
-
-    return json.dumps(listed(pattern), separators=(",", ":"))
-
+    """Serialise a pattern's structure as a flat list, so that pages of one shape give one text."""
+    listed = [[part.label, len(part.children), int(part.optional), int(part.repeated)] for part, _ in pattern.walk()]
+    return json.dumps(listed, separators=(",", ":"))
 
-def from_json(text: str) -> Pattern:
-    """Restore a pattern, and number its parts."""
-    numbers = count()
 
-    def restored(part: list) -> Pattern:
-        return Pattern(part[0], tuple(map(restored, part[3:])), bool(part[1]), bool(part[2]), next(numbers))
-
-    return restored(json.loads(text))
+def from_json(text: str, as_page: bool = False) -> Pattern:
+    """Restore a pattern. Its parts' places become their numbers or, ``as_page``, the positions of their tokens."""
+    built = []
+    for place, (label, size, optional, repeated) in reversed(list(enumerate(json.loads(text)))):
+        identity = (None, (place,)) if as_page else (place, ())
+        built.append(Pattern(label, tuple(built.pop() for _ in range(size)), bool(optional), bool(repeated), *identity))
+    return built[0]
 
 
 def _opening(pattern: Pattern) -> str:
-    return pattern.label or _opening(pattern.children[0])
+    while pattern.label == GROUP:
+        pattern = pattern.children[0]
+    return pattern.label
 
 
 def _optional(stretch: Sequence[Pattern]) -> list[Pattern]:
@@ -87,43 +92,54 @@ def _grouped_like(parts: Sequence[Pattern], others: Sequence[Pattern]) -> Sequen
     return parts
 
 
-def _align_sequences(ours: Sequence[Pattern], theirs: Sequence[Pattern]) -> tuple[Pattern, ...]:
-    if [part.label for part in ours] == [part.label for part in theirs]:
-        return tuple(map(align, ours, theirs))
-    ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
-    aligned = []
-    keys = [[(part.label, _opening(part)) for part in side] for side in (ours, theirs)]
-    for outcome, our_first, our_end, their_first, their_end in SequenceMatcher(None, *keys).get_opcodes():
+def _aligning(wrapper: Pattern, sample: Pattern) -> Generator[tuple[Pattern, Pattern], Pattern, Pattern]:
+    """Align two patterns' children. Each matching pair is yielded, and is sent back aligned."""
+    ours, theirs, children = wrapper.children, sample.children, []
+    stretches = [("equal", 0, len(ours), 0, len(theirs))]
+    if [part.label for part in ours] != [part.label for part in theirs]:
+        ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
+        keys = [[(part.label, _opening(part)) for part in side] for side in (ours, theirs)]
+        stretches = SequenceMatcher(None, *keys).get_opcodes()
+    for outcome, our_first, our_end, their_first, their_end in stretches:
         left, right = ours[our_first:our_end], theirs[their_first:their_end]
-        aligned += map(align, left, right) if outcome == "equal" else _optional(left) + _optional(right)
-    return tuple(aligned)
+        if outcome == "equal":
+            for pair in zip(left, right, strict=True):
+                children.append((yield pair))
+        else:
+            children += _optional(left) + _optional(right)
+    flags = wrapper.optional or sample.optional, wrapper.repeated or sample.repeated
+    return Pattern(wrapper.label, tuple(children), *flags, wrapper.number, wrapper.tokens + sample.tokens)
 
 
 def align(wrapper: Pattern, sample: Pattern) -> Pattern:
     """Generalise ``wrapper`` just enough to match ``sample``, which has the same label, as well."""
-    return Pattern(
-        wrapper.label,
-        _align_sequences(wrapper.children, sample.children),
-        wrapper.optional or sample.optional,
-        wrapper.repeated or sample.repeated,
-        wrapper.number,
-        wrapper.tokens + sample.tokens,
-    )
-
-
-def _numbered(part: Pattern, parent: int, seen: Counter) -> Pattern:
-    """Number what the wrapper lacks by its path: the enclosing element, its label, and which of that label it is."""
-    number = part.number
-    if number is None:
-        seen[part.label] += 1
-        number = ~(xxhash.xxh3_64_intdigest(f"{parent} {part.label} {seen[part.label]}".encode()) >> 1)
-    scope = (parent, seen) if part.label == GROUP else (number, Counter())
-    return part._replace(number=number, children=tuple(_numbered(child, *scope) for child in part.children))
-
-
-def extend(wrapper: Pattern, page: Pattern) -> Pattern:
-    """Align a page with a wrapper. Added parts get negative numbers, equal on all pages that have them in one place."""
-    return _numbered(align(wrapper, page), 0, Counter())
+    unfinished, aligned = [_aligning(wrapper, sample)], None
+    while unfinished:
+        try:
+            unfinished.append(_aligning(*unfinished[-1].send(aligned)))
+            aligned = None
+        except StopIteration as finished:
+            unfinished.pop()
+            aligned = finished.value
+    return aligned
+
+
+def slot_numbers(wrapper: str, shape: str) -> list[int]:
+    """Align a page's shape with a wrapper, and return the slot of each of the shape's texts, in their order.
+
+    What the wrapper lacks gets a negative number from its path: the enclosing element, its label, and which of that
+    label it is. So that number too is the same on all pages that have the part in one place.
+    """
+    scopes, slots = {-1: (0, Counter())}, {}
+    for place, (part, parent) in enumerate(align(from_json(wrapper), from_json(shape, as_page=True)).walk()):
+        (enclosing, seen), number = scopes[parent], part.number
+        if number is None:
+            seen[part.label] += 1
+            number = ~(xxhash.xxh3_64_intdigest(f"{enclosing} {part.label} {seen[part.label]}".encode()) >> 1)
+        scopes[place] = scopes[parent] if part.label == GROUP else (number, Counter())
+        if part.label == TEXT and part.tokens:
+            slots[part.tokens[0]] = number
+    return [slots[place] for place in sorted(slots)]
 
 
 def _align_all(turns: Sequence[Pattern]) -> Pattern:

@@ -1,13 +1,17 @@
 import html
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import batched
+from urllib.parse import urlsplit
 
 import pytest
 
-from reelwright.llm.html_extraction import extract_main_text
+from reelwright.llm.html_extraction import TEMPLATE_NOVELTY, article_flags, extract_main_text, shape_of
 from reelwright.llm.html_tokens import tokenize
+from reelwright.llm.main_text import Slot, article_slots
 from reelwright.llm.queries import page_main_text
-from reelwright.llm.wrappers import from_json, infer_wrapper, pattern_of, to_json
+from reelwright.llm.wrappers import from_json, infer_wrapper, pattern_of, slot_numbers, to_json
 from tests.llm.support import bag, documents, prose, stored
 
 PAGES = "page_id long, url string, html string"
@@ -28,6 +32,74 @@ SITES = {
     "table": """<table><tr><td class=l>{fixed}<td class=m><h2>{title}</h2>{body}
         <td class=r><a href=x>{other}</a></table>""",
 }
+# Articles that names, links, siblings or depth make hard to keep. Every text but {other} belongs to them.
+HARD_ARTICLES = {
+    "category": '<main><article class="post category-social"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article></main>',
+    "wrapped": '<div class="content with-sidebar"><article><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article></div>',
+    "misnamed": '<div class="share-story"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div><div class=widget><p>{other}</div>',
+    "lead": "<main><h2>{0}</h2><div class=lead>{1}</div><div class=body><p>{2}</p><p>{3}</p></div></main>",
+    "heading": '<article><p>{1}</p><h2 class="section-header">{0}</h2><p>{2}</p><p>{3}</p></article>',
+    "code": '<article><h1>{0}</h1><p>{1}</p><pre>{2} <span class="hljs-comment">{3}</span></pre></article>',
+    "links": "<article><h1>{0}</h1><p>{1}</p><ul><li><a href=a>{2}</a><li><a href=b>{3}</a></ul></article>",
+    "sections": "<div><div id=b>{1}</div><div><div><h2>{0}</h2>{2}</div><div><h2>{0}</h2>{3}</div></div></div>",
+    **{
+        f"deep{depth}": "<article><h1>{0}</h1><div><p>{1}" + "<div>" * depth + "{2}" + "</div>" * depth + "<p>{3}</div>"
+        for depth in (20, 70, 1500)
+    },
+}
+FURNITURE = [
+    "<nav><a href=/>Home</a><a href=/news>News</a></nav>",
+    "<header><h1>The Site</h1></header>",
+    "<div class=x><p>{fixed}</p></div>",
+    "<div class=y><a href=/next>{other}</a></div>",
+    "<div id=cookie-notice>We use cookies</div>",
+    "<aside><p>{other}</p></aside>",
+    "<div class=sidebar><h3>Also</h3><p>{other}</p></div>",
+    "<div class=z><div><h4>Ann</h4><p>{other}</p></div><div><h4>Bo</h4><p>{other} too</p></div></div>",
+]
+
+
+def generated_site(name: str, seed: int) -> list[tuple[tuple, str]]:
+    """Put ten articles of one kind among furniture that the seed chooses and that some pages lack."""
+    draw, pages = random.Random(f"{name}{seed}"), []
+    halves = list(batched(draw.sample(FURNITURE, 6), 3))
+    for n in range(10):
+        texts = [prose(draw.random(), words) for words in (4, 30, 30, 30)]
+        before, after = ("".join(part for part in half if draw.random() < 0.9) for half in halves)
+        page = f"{before}{HARD_ARTICLES[name]}</article>{after}<footer>Imprint</footer>"
+        page = page.format(*texts, other=prose(draw.random(), 20), fixed=prose(seed, 80))
+        article = " ".join(texts[int(number)] for number in re.findall(r"\{(\d)\}", HARD_ARTICLES[name]))
+        pages.append(((n, f"https://{name}{seed}.example/{n}", page), article))
+    return pages
+
+
+def plain_extraction(rows: list[tuple]) -> dict[str, str]:
+    """Extract host by host in one process, counting the slots in dictionaries."""
+    hosts, extracted = defaultdict(dict), {}
+    for _, url, page in rows:
+        tokens, blocks = tokenize(page)
+        hosts[urlsplit(url).hostname][url] = *shape_of(tokens), list(blocks.values())
+    for pages in hosts.values():
+        shapes = Counter(shape for shape, _, _ in pages.values())
+        wrapper = infer_wrapper(sorted(shapes, key=lambda shape: (-shapes[shape], shape))[:32])
+        numbers, filled, figures = {shape: slot_numbers(wrapper, shape) for shape in shapes}, defaultdict(list), {}
+        for url, (shape, places, blocks) in pages.items():
+            for place, block in zip(places, blocks, strict=True):
+                filled[numbers[shape][place]].append((url, *block))
+        for slot, found in filled.items():
+            urls, texts, linked = zip(*found, strict=True)
+            chars = sum(map(len, texts))
+            figures[slot] = chars, sum(map(len, set(texts))) / chars, sum(linked) / chars, len(set(urls)), len(texts)
+        _, usual = max((chars * new * (1 - linked), new) for chars, new, linked, _, _ in figures.values())
+        template = TEMPLATE_NOVELTY * usual
+        slots = {
+            slot: Slot(chars / on, new, linked, on > 1 and new > 0.5, on > 1 and n > 2 and new < template)
+            for slot, (chars, new, linked, on, n) in figures.items()
+        }
+        for url, (shape, places, blocks) in pages.items():
+            kept = article_slots(from_json(shape), [slots[slot] for slot in numbers[shape]])
+            extracted[url] = " ".join(text for place, (text, _) in zip(places, blocks, strict=True) if kept[place])
+    return extracted
 
 
 def site_page(site: str, n: int) -> tuple[tuple, str]:
@@ -72,6 +144,22 @@ def test_articles_are_found_on_all_sites_also_on_pages_that_the_wrapper_has_not_
     assert {row.url: row.text for row in found.collect()} == {row[1]: text for row, text in pages}
 
 
+def test_hard_articles_come_back_whole_as_from_a_single_process(spark):
+    pages = [page for name in HARD_ARTICLES for seed in range(3) for page in generated_site(name, seed)]
+    rows = [row for row, _ in pages]
+    found = {row.url: row.text for row in extract_main_text(documents(spark, rows, PAGES)).collect()}
+    assert found == {row[1]: text for row, text in pages} == plain_extraction(rows)
+
+
+def test_what_a_page_is_told_does_not_grow_with_its_host(spark):
+    def page(n: int) -> str:
+        shared_by_two = "".join("abcdefghij"[int(digit)] for digit in str(n // 2))
+        return f"<article><h1>{prose(n, 3)}</h1><div id={shared_by_two}><p>{prose(n, 20)}</div></article>"
+
+    flags = article_flags(documents(spark, [(n, "http://one.example", page(n)) for n in range(2000)], PAGES))
+    assert bag(flags.selectExpr("string(kept)"), "*") == {("[true, true]",): 1000}
+
+
 def test_a_second_layout_is_read_on_a_host_with_more_shapes_than_its_wrapper_holds(spark):
     pages = [site_page("bare", n) for n in range(12)]
     for n in range(100, 500):
