@@ -26,13 +26,13 @@ _CAPTURES = (
     "payload_hash long, payload_bytes long, http_head binary, payload binary"
 )
 # Old crawlers left spaces in addresses and content types, so only the other fields are relied on to have none.
-_COMMON_FIELDS = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<type>.*?)"
+# No later date could fit where the first does not, so a line of any length is tried only once.
+_COMMON_FIELDS = rb"(?>(?P<url>.+?) (?P<ip>\S++) (?P<date>\d{8,17}) )(?P<type>.*?)"
 _HEADER_LINES = {
     1: re.compile(_COMMON_FIELDS + rb" (?P<length>\d{1,10})\s*"),
     # Version 2 adds result code, checksum, location, offset and file name.
     2: re.compile(_COMMON_FIELDS + rb" (?:\d+|-) \S+ \S+ \d+ \S+ (?P<length>\d{1,10})\s*"),
 }
-_LONGEST_LINE = 1 << 20
 # Files that collide under SHA-1 have been published, so WARC's own digest alone could lose a payload.
 _SAME_PAYLOAD = ["payload_digest", "payload_hash"]
 
@@ -77,7 +77,7 @@ def _captures_in(archive: str, stream: BinaryIO) -> Iterator[dict]:
     """Yield a file's records. Each stretch that is no record is reported once, and reading goes on after it."""
     version, offset, in_damage = 1, 0, False
     try:
-        while line := stream.readline(_LONGEST_LINE):
+        while line := stream.readline():
             describes_file = line.startswith(b"filedesc:")
             # Every header line fits the pattern of version 1, which suffices to find a version block's length.
             if header := _HEADER_LINES[1 if describes_file else version].fullmatch(line):
@@ -121,7 +121,11 @@ def find_revisits(captures: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
 
 
 def convert_arc(
-    archives: DataFrame, folder: str, precedence: Column | str = "date", min_revisit_bytes: int = 0
+    archives: DataFrame,
+    folder: str,
+    precedence: Column | str = "date",
+    min_revisit_bytes: int = 0,
+    strict: bool = False,
 ) -> DataFrame:
     """Write ARC files (see :func:`parse_arc`) as WARC files into the new ``folder``; return the problems met.
 
@@ -129,11 +133,14 @@ def convert_arc(
     parsed records; nulls last, ties by identifier) keeps its payload, and the others become revisits of it. Empty and
     very long payloads are like any other, and a repeated record gets an identifier of its own. Other columns are
     ignored, and an empty table gives a folder without records. The files are parsed twice, which spares a copy of
-    all payloads: first for the digests alone.
+    all payloads: first for the digests alone. If ``strict``, a problem is an error, and nothing is written.
     """
     digests = parse_arc(archives, with_payloads=False)
     digests = digests.withColumn("precedence", F.col(precedence) if isinstance(precedence, str) else precedence)
     digests = materialize(digests.drop("http_head", "payload", "block_digest", "head_digest"), "arc-records")
+    problems = digests.where("problem IS NOT NULL").select("archive", "offset", "problem", "record_id")
+    if strict and (first := problems.first()):
+        raise ValueError(f"{first.archive} is damaged at byte {first.offset}: {first.problem}")
     revisits = materialize(find_revisits(digests, min_revisit_bytes), "revisits")
     records = lookup(parse_arc(archives).where("record_id IS NOT NULL"), revisits, ["record_id"]).selectExpr(
         "if(original IS NULL, warc_type, 'revisit') AS warc_type",
@@ -151,4 +158,4 @@ def convert_arc(
         "if(original IS NULL, concat(http_head, payload), http_head) AS block",
     )
     write_warc(records, folder)
-    return digests.where("problem IS NOT NULL").select("archive", "offset", "problem", "record_id")
+    return problems

@@ -11,12 +11,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwright.llm.corpus import text_udf
+from reelwright.operators.keyed import lookup, union_all
+from reelwright.runtime.staging import materialize
 from reelwright.runtime.storage import Storage
 
 # The named fields of a record, by the column that holds each.
@@ -152,3 +154,25 @@ def parse_warc(archives: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name} string" for name in ("path", *FIELDS))
     columns = f"{fields}, http_head binary, payload binary, intact boolean"
     return archives.select("path", "content").mapInArrow(record_batches(parse, columns), columns)
+
+
+def list_captures(archives: DataFrame, name: Column) -> DataFrame:
+    """List the responses and revisits in WARC files, each revisit resolved to the response that holds its payload.
+
+    Returns the record's ``name``, an expression over :func:`parse_warc`; the ``payload_bytes`` and the bare
+    ``payload_digest`` of the full payload; its ``record_type``; and for a revisit the name that it ``refers_to``. A
+    revisit of a response in other files has neither size nor such a name. A record that is not intact is an error.
+    """
+    stored = "if(intact, bigint(length(payload)), raise_error(record_id || ' is damaged')) AS stored_bytes"
+    records = parse_warc(archives).where("warc_type IN ('response', 'revisit')").withColumn("name", name)
+    records = records.selectExpr("name", stored, "payload_digest", "warc_type", "record_id", "refers_to")
+    records = materialize(records, "warc-records")
+    responses = records.where("warc_type = 'response'")
+    originals = responses.selectExpr("record_id AS refers_to", "struct(name, stored_bytes) AS original")
+    return union_all([lookup(records.where("warc_type = 'revisit'"), originals, ["refers_to"]), responses]).selectExpr(
+        "name",
+        "if(warc_type = 'revisit', original.stored_bytes, stored_bytes) AS payload_bytes",
+        "substring_index(payload_digest, ':', -1) AS payload_digest",
+        "warc_type AS record_type",
+        "original.name AS refers_to",
+    )

@@ -2,13 +2,14 @@ import base64
 import gzip
 import hashlib
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelwright.llm.arc import convert_arc, find_revisits, parse_arc
-from reelwright.llm.warc import parse_warc, read_archives
-from tests.llm.support import documents
+from reelwright.llm.warc import list_captures, parse_warc, read_archives
+from tests.llm.support import bag, documents, stored
 
 FILES = "path string, content binary"
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -149,3 +150,35 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 def test_a_file_that_is_no_warc_is_an_error(spark):
     with pytest.raises(Exception, match="no WARC record"):
         parse_warc(documents(spark, [("x", b"hello\n")], FILES)).collect()
+
+
+@pytest.mark.parametrize("version", [1, 2])
+def test_header_lines_and_damage_may_have_any_length(spark, version):
+    urls = [f"http://a.example/{'x' * size}" for size in (1_000_000, 1_100_000)]
+    damage = b"x 192.0.2.7 19961104142103 " * 100_000 + b"\n"
+    content = version_block(version) + damage + b"".join(record(version, url, HEAD) for url in urls)
+    parsed = parse_arc(documents(spark, [("long.arc", content)], FILES)).where("offset > 0")
+    assert bag(parsed, "target_uri", "problem") == Counter([(None, "no header line"), *((url, None) for url in urls)])
+
+
+def test_the_sample_pages_are_listed_as_a_plain_loop_lists_them(spark, sample_dir, tmp_path):
+    rows = stored(sample_dir, "pages", "page_id", "html")
+    pages = sorted((f"http://a.example/{page_id}", html.encode()) for page_id, html in rows)
+    pages += [(f"http://copy.example/{n}", pages[n % 3][1]) for n in range(9)]
+    first, expected = {}, Counter()
+    for url, payload in pages:
+        kind = "revisit" if payload in first else "response"
+        expected[url, len(payload), digest(payload)[5:], kind, first.get(payload)] += 1
+        first.setdefault(payload, url)
+    files = [
+        (f"{n}.arc", version_block(n) + b"".join(record(n, url, HEAD + html) for url, html in pages[n - 1 :: 2]))
+        for n in (1, 2)
+    ]
+    convert_arc(documents(spark, files, FILES), f"{tmp_path}/warc", "target_uri", strict=True)
+    assert bag(list_captures(read_archives(spark, f"{tmp_path}/warc"), F.col("target_uri")), "*") == expected
+
+
+def test_a_strict_conversion_writes_nothing_from_a_damaged_file(spark, tmp_path):
+    with pytest.raises(ValueError, match="no header line"):
+        convert_arc(documents(spark, [("a.arc", b"no record\n")], FILES), f"{tmp_path}/warc", strict=True)
+    assert not (tmp_path / "warc").exists()
