@@ -1,9 +1,11 @@
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelwright.llm.arrays import GOLDEN
 from reelwright.llm.language_id import codewords, drop_unidentified, identify_languages, train_language_model
 from reelwright.llm.queries import document_languages
 from tests.llm.support import SYLLABLES, bag, documents, odd_rows, prose, stored
@@ -40,6 +42,28 @@ def test_twelve_related_languages_are_told_apart_and_a_wrong_bit_is_corrected(sp
     assert model.decode(margins).argmax(axis=1).tolist() == list(range(12))
 
 
+def plain_prediction(model, text: str) -> tuple[str, float]:
+    """Add up each classifier's weights n-gram by n-gram, and try every codeword."""
+    data = b"".join(letter.encode() if letter.isalpha() else bytes(len(letter.encode())) for letter in text.lower())
+    padded = bytes(4) + data + bytes(4)
+    grams = [padded[end - order : end] for order in (2, 3, 4) for end in range(5, len(padded) + 1)]
+    buckets = [int.from_bytes(gram, "little") * int(GOLDEN) % 2**64 >> 47 for gram in grams]
+    letters = len(data.replace(b"\0", b""))
+    margins = [sum(map(float, row[buckets])) / (letters + 8) for row in model.weights] + model.biases
+    odds = {}
+    for language, bits, trusts in zip(model.languages, model.code, model.trust, strict=True):
+        terms = zip(bits, trusts, margins, strict=True)
+        odds[language] = math.exp(-2 * sum(trust * math.log1p(math.exp(-bit * margin)) for bit, trust, margin in terms))
+    return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-5)
+
+
+def test_predictions_equal_plain_sums_and_decoding(spark, model):
+    mixtures = [SYLLABLES[one] + SYLLABLES[other] for one in SYLLABLES for other in SYLLABLES]
+    rows = [(n, prose(n, 1 + n % 17, mixtures[n % 9]).title() + ", 12 €") for n in range(90)] + [(90, prose(0, 15_000))]
+    predicted = identify_languages(documents(spark, rows), model).select("doc_id", "lang_pred", "score")
+    assert sorted(predicted.collect()) == [(doc_id, *plain_prediction(model, text)) for doc_id, text in rows]
+
+
 def test_odd_rows_get_defined_results(spark, model):
     assert model.languages == ["de", "en", "fr"]
     docs = documents(spark, [*odd_rows(), (11, "12 + 3 = 15 €"), (12, prose(5, 40, SYLLABLES["de"]).upper())])

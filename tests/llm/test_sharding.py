@@ -1,7 +1,9 @@
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import pytest
+import xxhash
 
 from reelwright.llm.queries import balanced_shards
 from reelwright.llm.sharding import assign_shards, key_ranges, write_shards
@@ -28,6 +30,16 @@ def test_a_third_of_the_rows_in_one_group_is_subdivided(spark):
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_the_shards_are_a_plain_sort_cut_at_its_prefix_sums(spark):
+    rows = [(n, prose(n, 5 + n % 40)) for n in range(3000)]
+    rows.sort(key=lambda row: xxhash.xxh64_intdigest(row[1].encode(), seed=42))
+    reached = list(accumulate(len(text.encode()) + 1 for _, text in rows))
+    placed = sorted(assign_shards(documents(spark, rows), 4).collect(), key=lambda row: (row.shard, row.slot))
+    assert [row.doc_id for row in placed] == [doc_id for doc_id, _ in rows]
+    # Only a document at one of the three borders may fall on the other side.
+    assert sum(row.shard != (end - 1) * 4 // reached[-1] for row, end in zip(placed, reached, strict=True)) <= 3
+
+
 def test_small_groups_of_copies_stay_together(spark):
     placed = assign_shards(documents(spark, [(n, prose(n // 2, 10)) for n in range(4000)]), 4, 8).collect()
     assert len({(row.doc_id // 2, row.shard) for row in placed}) == 2000
