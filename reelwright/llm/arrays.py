@@ -119,6 +119,27 @@ def unpack(parcels: list[bytes], *dtypes: type) -> list[np.ndarray]:
     return [np.hstack(column).T.ravel().view(dtype) for column, dtype in zip(planes, dtypes, strict=True)]
 
 
+def pack_lists(*columns: pa.Array) -> pa.Array:
+    """Compress each row's lists of 32-bit numbers into one value, which Spark moves far faster than their elements."""
+    codec, packed = pa.Codec("zstd", compression_level=1), []
+    by_row = (np.split(column.values.to_numpy(), column.offsets.to_numpy())[1:-1] for column in columns)
+    for lists in zip(*by_row, strict=True):
+        planes = np.concatenate(lists).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+        packed.append(np.array(list(map(len, lists)), "<u4").tobytes() + codec.compress(planes, asbytes=True))
+    return pa.array(packed, pa.binary())
+
+
+def unpack_lists(packed: pa.Array, count: int) -> list[pa.Array]:
+    """Restore the ``count`` columns of :func:`pack_lists`."""
+    codec, rows = pa.Codec("zstd"), []
+    for value in packed.to_pylist():
+        ends = np.frombuffer(value, "<u4", count).cumsum().tolist()
+        planes = np.frombuffer(codec.decompress(value[4 * count :], 4 * ends[-1], asbytes=True), np.uint8)
+        numbers = np.column_stack(planes.reshape(4, -1)).ravel().view("<i4")
+        rows.append([numbers[first:end] for first, end in pairwise([0, *ends])])
+    return [cut_lists(np.concatenate(lists), offsets_of(list(map(len, lists)))) for lists in zip(*rows, strict=True)]
+
+
 def parcel_batch(parcels: dict[int, bytes]) -> pa.RecordBatch:
     """Turn packed values into rows of ``group`` and ``parcel``."""
     groups, values = pa.array(list(parcels), pa.int64()), pa.array(list(parcels.values()), pa.binary())

@@ -109,8 +109,7 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document how the tokens of two vocabularies line up, and how usual its links are in the corpus."""
     docs = read_corpus_table(spark, tables_dir, "documents")
     aligned = materialize(align_tokenizers(docs, *standard_tokenizers()), "alignments")
-    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    sizes = {name: F.size(column).cast("long") for name, column in lists.items()}
+    sizes = {name: F.col(name) for name in ("n_a", "n_b", "n_groups")}
     scored = score_links(aligned, count_links(aligned), **sizes, groups_sha256=groups_digest())
     return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
 

@@ -17,8 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import SLICE_BYTES, cut_lists, flat_bytes, offsets_of, ragged, run_starts, slice_bounds
-from reelwright.llm.corpus import doc_id, share, valid_text
+from reelwright.llm.arrays import (
+    SLICE_BYTES,
+    cut_lists,
+    flat_bytes,
+    offsets_of,
+    pack_lists,
+    ragged,
+    run_starts,
+    slice_bounds,
+    text_slices,
+    unpack_lists,
+)
+from reelwright.llm.corpus import doc_id, share, text_udf, valid_text
 from reelwright.llm.tokenizer_files import Tokenizer, cut_into_words, encode_words
 from reelwright.operators.keyed import lookup
 from reelwright.runtime.staging import materialize
@@ -26,9 +37,7 @@ from reelwright.runtime.staging import materialize
 # So many of the commonest id pairs are sent to every worker, at 17 bytes each.
 SHARED_PAIRS = 2_000_000
 
-_ALIGNMENT = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 _BLOCK_BYTES = 1 << 25
-_SLICE_TOKENS = 1 << 16
 # Two ids and a row number are packed into one number, with so many bits for each.
 _BITS = 21
 _PAIR = f"shiftleft(bigint(a_id), {_BITS}) + b_id AS pair"
@@ -92,18 +101,18 @@ def _aligned(rows: pa.RecordBatch, tokenizers: tuple[Tokenizer, Tokenizer]) -> I
         bounds = [side.offsets.to_numpy()[offsets_of(counts * usable[first:end])] for side in by_word]
         cuts = shared_cuts(*(offsets_of(width[side]) for width, side in zip(widths, ids, strict=True)), *bounds)
         group_bounds = np.searchsorted(cuts[0], bounds[0])
-        sizes = [cut_lists(np.diff(side).astype(np.int32), group_bounds) for side in cuts]
-        columns = [rows["doc_id"][first:end], *map(cut_lists, ids, bounds), *sizes]
-        yield pa.record_batch(columns, ["doc_id", *_ALIGNMENT])
+        groups = pack_lists(*map(cut_lists, ids, bounds), *(cut_lists(np.diff(side), group_bounds) for side in cuts))
+        columns = [rows["doc_id"][first:end], *np.diff([*bounds, group_bounds]), groups]
+        yield pa.record_batch(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups"])
 
 
 def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     """Encode every whole ``text``, with one space in front, by both tokenizers and cut it into groups.
 
-    Returns per row ``doc_id``, the tokens ``a_ids`` and ``b_ids``, and in ``a_sizes`` and ``b_sizes`` how many of them
-    each group holds. A text that is null or empty, or that either side's tokens do not spell exactly, gets four
-    empty lists. Ids may be null or repeated: each row is aligned for itself. Other columns are ignored, and an empty
-    table gives no rows.
+    Returns per row ``doc_id``, the numbers of tokens and groups ``n_a``, ``n_b`` and ``n_groups``, and the ``groups``
+    packed to about the size of the text; :func:`token_groups` opens them. A text that is null or empty, or that either
+    side's tokens do not spell exactly, has no tokens. Ids may be null or repeated: each row is aligned for itself.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if max(len(a.spellings), len(b.spellings)) > 1 << _BITS:
         raise ValueError(f"A vocabulary may have at most {1 << _BITS} ids")
@@ -114,16 +123,10 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
             for first, end in slice_bounds(flat_bytes(batch["text"])[1], _BLOCK_BYTES):
                 yield from _aligned(batch[first:end], shared.value)
 
-    returns = ", ".join(["doc_id long", *(f"{name} array<int>" for name in _ALIGNMENT)])
+    returns = "doc_id long, n_a long, n_b long, n_groups long, groups binary"
     return docs.select(doc_id(), valid_text().alias("text")).mapInArrow(align, returns)
 
 
-def _slices(alignment: list[pa.Array]) -> Iterator[list[pa.Array]]:
-    weights = alignment[0].value_lengths().to_numpy() + 1
-    for first, end in slice_bounds(offsets_of(weights), _SLICE_TOKENS):
-        yield [column[first:end] for column in alignment]
-
-
 class _Links(NamedTuple):
     """Each ``pair`` of ids that a ``row`` links, sorted by pair, and how many ``times`` it does."""
 
@@ -139,8 +142,9 @@ def _distinct_in_groups(ids: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, np.
     return keys & (1 << _BITS) - 1, times, np.append(run_starts(keys >> _BITS), len(keys))
 
 
-def _links(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> _Links:
+def _links(groups: pa.Array) -> _Links:
     """Equal tokens of a group are counted rather than paired, so a long run of one letter costs only its length."""
+    a_ids, b_ids, a_sizes, b_sizes = unpack_lists(groups, 4)
     a, a_times, a_bounds = _distinct_in_groups(a_ids, a_sizes)
     b, b_times, b_bounds = _distinct_in_groups(b_ids, b_sizes)
     partners = np.repeat(np.diff(b_bounds), np.diff(a_bounds))
@@ -164,10 +168,11 @@ def count_links(alignments: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = np.concatenate([_links(*some).pair for some in _slices(batch.columns)])
-            yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "documents"])
+            for block in text_slices(batch["groups"], _BLOCK_BYTES // 2):
+                pairs = np.concatenate([_links(some).pair for some in text_slices(block)])
+                yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "documents"])
 
-    partial = alignments.select(*_ALIGNMENT).mapInArrow(count, "pair long, documents long")
+    partial = alignments.select("groups").mapInArrow(count, "pair long, documents long")
     ids = f"int(shiftright(pair, {_BITS})) AS a_id", f"int(pair % {1 << _BITS}) AS b_id"
     counts = partial.groupBy("pair").agg(F.sum("documents").alias("documents")).selectExpr(*ids, "documents")
     counts = materialize(counts, "link-counts")
@@ -193,9 +198,9 @@ class _CommonPairs(NamedTuple):
         columns = zip(table.sort_by("pair").columns, (1 << 2 * _BITS, 0, False), strict=True)
         return _CommonPairs(*(np.append(column.to_numpy(), last) for column, last in columns))
 
-    def scores(self, *alignment: pa.Array) -> pa.Array:
+    def scores(self, groups: pa.Array) -> pa.Array:
         """Sum up each row's links of common pairs, and list its other pairs."""
-        links, rows = _links(*alignment), len(alignment[0])
+        links, rows = _links(groups), len(groups)
         at = np.searchsorted(self.pair, links.pair)
         known = self.pair[at] == links.pair
         at[~known] = -1
@@ -220,13 +225,10 @@ def score_links(
     they are rare, none is a hot key.
     """
     common = share(alignments.sparkSession, _CommonPairs.fetch(counts, shared_pairs))
-
-    def score(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        return pa.concat_arrays([common.value.scores(*some) for some in _slices([a_ids, b_ids, a_sizes, b_sizes])])
-
     returns = "n_links long, n_best long, count_sum long, rare array<struct<pair: long, times: long>>"
+    score = text_udf(lambda groups: common.value.scores(groups), returns)
     kept = F.struct("doc_id", *(column.alias(name) for name, column in carried.items())).alias("kept")
-    scored = alignments.select(kept, F.arrow_udf(score, returns)(*_ALIGNMENT).alias("score"))
+    scored = alignments.select(kept, score("groups").alias("score"))
     # Staged together with their numbers, so that both readers agree on them.
     scored = materialize(scored.select("kept", "score.*", F.monotonically_increasing_id().alias("row")), "link-scores")
     rare = lookup(scored.select("row", F.inline("rare")), counts.selectExpr(_PAIR, "documents", "best"), ["pair"])
@@ -241,22 +243,31 @@ def score_links(
     )
 
 
-def spell_groups(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """Write alignments out, as in ``7,8|3;9|4,5``."""
-    sides = [
-        pc.binary_join(cut_lists(ids.flatten().cast(pa.string()), offsets_of(sizes.flatten().to_numpy())), ",")
-        for ids, sizes in ((a_ids, a_sizes), (b_ids, b_sizes))
-    ]
-    groups = pc.binary_join_element_wise(*sides, "|")
-    return pc.binary_join(cut_lists(groups, offsets_of(a_sizes.value_lengths().to_numpy())), ";")
+def _sides(groups: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+    """Return the ids of A and of B in every group of some rows, and where each row's groups begin and end."""
+    a_ids, b_ids, a_sizes, b_sizes = unpack_lists(groups, 4)
+    sides = ((a_ids, a_sizes), (b_ids, b_sizes))
+    return [cut_lists(ids.flatten(), offsets_of(sizes.flatten())) for ids, sizes in sides], a_sizes.offsets.to_numpy()
+
+
+def token_groups() -> Column:
+    """A row's ``groups`` as a list, each with its ids ``a`` and ``b``."""
+
+    def opened(groups: pa.Array) -> pa.Array:
+        sides, bounds = _sides(groups)
+        return cut_lists(pa.StructArray.from_arrays(sides, ["a", "b"]), bounds)
+
+    return text_udf(opened, "array<struct<a: array<int>, b: array<int>>>")("groups")
 
 
 def groups_digest() -> Column:
-    """The hexadecimal SHA-256 of an alignment as :func:`spell_groups` writes it; '' without tokens."""
+    """The hexadecimal SHA-256 of a row's ``groups`` written out as in ``7,8|3;9|4,5``; '' without tokens."""
 
-    def digest(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        spelled = (text for some in _slices([a_ids, b_ids, a_sizes, b_sizes]) for text in spell_groups(*some))
-        buffers = (text.as_buffer() for text in spelled)
-        return pa.array([hashlib.sha256(data).hexdigest() if data.size else "" for data in buffers], pa.string())
+    def digest(groups: pa.Array) -> pa.Array:
+        sides, bounds = _sides(groups)
+        listed = (pc.binary_join(side.cast(pa.list_(pa.string())), ",") for side in sides)
+        spelled = pc.binary_join(cut_lists(pc.binary_join_element_wise(*listed, "|"), bounds), ";")
+        texts = spelled.cast(pa.binary()).to_pylist()
+        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in texts], pa.string())
 
-    return F.arrow_udf(digest, "string")(*_ALIGNMENT)
+    return text_udf(digest, "string")("groups")

@@ -90,11 +90,7 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def cut_into_words(texts: pa.Array) -> Words:
-    """Put a space before each text and cut it ahead of every space that follows a visible character.
-
-    A space that ends a text stays with the last word, since some tokenizers cannot encode it alone.
-    """
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = flat_bytes(pc.binary_join_element_wise("", texts.cast(pa.string()), " "))
     blank = character_classes(data, lambda characters: pc.utf8_is_space(characters).to_numpy(False))
     begins = np.zeros(len(data) + 1, bool)
@@ -102,8 +98,18 @@ def cut_into_words(texts: pa.Array) -> Words:
     begins[offsets[1:] - 1] = False
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
-    words = cut_bytes(data, cuts).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    return cut_bytes(data, cuts), np.diff(np.searchsorted(cuts, offsets))
+
+
+def cut_into_words(texts: pa.Array) -> Words:
+    """Put a space before each text and cut it ahead of every space that follows a visible character.
+
+    A space that ends a text stays with the last word, since some tokenizers cannot encode it alone.
+    """
+    words, counts = zip(*map(_spaced_words, text_slices(texts)), strict=True)
+    numbered = pa.chunked_array(words).dictionary_encode().chunks
+    numbers = np.concatenate([some.indices for some in numbered])
+    return Words(numbered[-1].dictionary, numbers, offsets_of(np.concatenate(counts)))
 
 
 def encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -7,18 +7,25 @@ from collections import Counter
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelwright.llm.arrays import pack_lists
 from reelwright.llm.queries import standard_tokenizers, tokenizer_alignment
-from reelwright.llm.token_alignment import align_tokenizers, count_links, groups_digest, score_links, shared_cuts
+from reelwright.llm.token_alignment import (
+    align_tokenizers,
+    count_links,
+    groups_digest,
+    score_links,
+    shared_cuts,
+    token_groups,
+)
 from reelwright.runtime.staging import materialize, small_frame
 from tests.llm.support import bag, documents, odd_rows, stored
 
-ALIGNMENTS = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-
 
 @pytest.fixture(scope="module")
 def plain_groups():
@@ -64,8 +71,16 @@ def plain_scores(rows: list[tuple]) -> Counter:
     return expected
 
 
+def made_up(spark, rows: list[tuple]):
+    """Make alignments from ids, both sides' tokens and both sides' sizes of the groups."""
+    ids, *lists = zip(*rows, strict=True)
+    columns = ids, *(map(len, column) for column in lists[:3]), pack_lists(*map(pa.array, lists)).to_pylist()
+    schema = "doc_id long, n_a long, n_b long, n_groups long, groups binary"
+    return small_frame(spark, zip(*columns, strict=True), schema)
+
+
 def scores(aligned, shared_pairs: int) -> Counter:
-    carried = {name: F.size(name) for name in ("a_ids", "b_ids", "a_sizes")}
+    carried = {name: F.col(name) for name in ("n_a", "n_b", "n_groups")}
     scored = score_links(aligned, count_links(aligned), shared_pairs, **carried, digest=groups_digest())
     return bag(scored, "doc_id", *carried, "n_links", "n_best", "count_sum", "digest")
 
@@ -92,19 +107,21 @@ def test_odd_texts_score_alike_by_broadcast_and_by_join(spark, plain_groups):
     expected = plain_scores([(doc_id, plain_groups(text)) for doc_id, text in rows])
     assert expected[21, 0, 0, 0, 0, 0, 0, ""] == 1
     aligned = materialize(align_tokenizers(documents(spark, rows), *standard_tokenizers()), "aligned")
+    opened = aligned.where("doc_id BETWEEN 100 AND 200").select("doc_id", token_groups()).collect()
+    assert sorted(opened) == [(doc_id, plain_groups(text)) for doc_id, text in mixed[:101]]
     for shared_pairs in (0, 50, 1_000_000):
         assert scores(aligned, shared_pairs) == expected
 
 
 def test_a_huge_group_is_counted_without_pairing_its_tokens(spark):
     a, b = [7] * 300_000 + [8], [1] + [2] * 200_000
-    aligned = small_frame(spark, [(1, a, b, [len(a)], [len(b)]), (2, [7], [2], [1], [1])], ALIGNMENTS)
+    aligned = made_up(spark, [(1, a, b, [len(a)], [len(b)]), (2, [7], [2], [1], [1])])
     assert scores(aligned, 10) == plain_scores([(1, [(a, b)]), (2, [([7], [2])])])
 
 
 def test_tied_partners_are_all_best(spark):
     rows = [(1, [5], [1, 2], [1], [2]), (2, [5, 5], [1, 2], [1, 1], [1, 1]), (3, [5], [3], [1], [1])]
-    counts = count_links(small_frame(spark, rows, ALIGNMENTS))
+    counts = count_links(made_up(spark, rows))
     assert bag(counts, "*") == Counter([(5, 1, 2, True), (5, 2, 2, True), (5, 3, 1, False)])
 
 
