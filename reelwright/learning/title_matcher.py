@@ -19,22 +19,15 @@ from reelwright.functions.listings import is_movie
 from reelwright.functions.similarity import SEARCH_WORD_LENGTH, Threshold, key_similarity, shared_word_ratio
 from reelwright.functions.text import title_key, words
 from reelwright.learning.cross_fit import CrossFittedModel
-from reelwright.operators.edit_distance import MAX_DISTANCE, titles_within_distance
-from reelwright.operators.keyed import aggregate_by, lookup, spread, union_all, with_position
-from reelwright.operators.title_search import (
-    ENTRY_TITLE,
-    containing_titles,
-    english_titles,
-    overlapping_titles,
-    with_known_id,
-)
+from reelwright.learning.title_candidates import candidate_pairs
+from reelwright.operators.edit_distance import MAX_DISTANCE
+from reelwright.operators.keyed import aggregate_by, lookup
+from reelwright.operators.title_search import english_titles, with_known_id
 from reelwright.runtime.run_log import logged_run
 from reelwright.runtime.staging import concurrently, materialize, save_and_reload
 from reelwright.runtime.storage import Storage
 from reelwright.settings import TitleKinds
 
-CANDIDATE_THRESHOLD = Threshold(0.6)
-
 
 def _features() -> dict[str, Column]:
     query, entry = F.col("query_key"), F.col("entry_key")
@@ -61,71 +54,6 @@ def titled_movies(catalog: DataFrame, index: DataFrame) -> DataFrame:
     return movies.selectExpr("row_no", "query_key", "known_id AS label_id")
 
 
-def _families(queries: DataFrame, entries: DataFrame) -> DataFrame:
-    """Give each index title its ``family``, that family's ``size`` and its ``rank`` in it by id.
-
-    A family's titles agree in kind, length, numbers of words and of namesakes, and in the long words that any query
-    has. A query can tell them apart only by containment, by spelling or by a short word.
-    """
-    titles = aggregate_by(entries, ENTRY_TITLE, F.min("entry.id").alias("id"), F.count("*").alias("entries"))
-    long_words = words("entry_key", SEARCH_WORD_LENGTH)
-    asked = queries.select(F.explode(words("query_key", SEARCH_WORD_LENGTH)).alias("word")).distinct()
-    occurrences = titles.withColumn("word", F.explode_outer(long_words))
-    occurrences = lookup(occurrences, asked.withColumn("asked", F.col("word")), ["word"])
-    described = occurrences.groupBy(*titles.columns).agg(F.sort_array(F.collect_set("asked")).alias("asked"))
-    sizes = F.array(F.length("entry_key"), F.size(words("entry_key")), F.size(long_words))
-    family = F.to_json(F.struct("content_type", "entries", sizes, "asked")).alias("family")
-    ranked = with_position(described.select(*titles.columns, family), ["id", "entry_key"], ["family"], "rank")
-    counts = ranked.groupBy("family").agg(F.count("*").alias("size"))
-    return materialize(lookup(ranked, counts, ["family"]), "families")
-
-
-def _sharing_a_short_word(matched: DataFrame, titles: DataFrame) -> DataFrame:
-    """Pair queries with the titles of their families that share a short word which not the whole family has."""
-
-    def short_words(key: str) -> Column:
-        return F.explode(F.array_except(words(key), words(key, SEARCH_WORD_LENGTH))).alias("word")
-
-    on, offered = ["family", "word"], titles.select(*ENTRY_TITLE, "family", "size", short_words("entry_key"))
-    telling = offered.groupBy(*on, "size").count().where("count < size").select(*on)
-    asked = spread(matched).select("query_key", "family", short_words("query_key"))
-    return lookup(asked, lookup(offered, telling, on, "left_semi"), on, "inner")
-
-
-def _candidate_pairs(queries: DataFrame, entries: DataFrame) -> DataFrame:
-    """Return each query's candidate titles, with the number of ``members`` that each stands for.
-
-    Titles that a query may tell from their family stand for themselves. Of the others, the first stands for itself,
-    since the fixed rule may pick it, and the second for all the rest.
-    """
-
-    def by_words() -> tuple[DataFrame, DataFrame]:
-        titles = _families(queries, entries)
-        firsts = titles.where("rank = 1").withColumn("entry", F.struct("id"))
-        matched = lookup(overlapping_titles(queries, firsts, CANDIDATE_THRESHOLD), firsts, ENTRY_TITLE, "inner")
-        return titles, materialize(matched.select("query_key", "family", "size").distinct(), "matched-families")
-
-    (titles, matched), *found = concurrently(
-        queries.sparkSession,
-        by_words,
-        lambda: materialize(containing_titles(queries, entries), "containing-pairs"),
-        lambda: materialize(titles_within_distance(queries, entries), "mistyped-pairs"),
-    )
-    found.append(_sharing_a_short_word(matched, titles))
-    apart = union_all([pairs.select(*ENTRY_TITLE, "query_key") for pairs in found]).distinct()
-    apart = materialize(lookup(apart, titles, ENTRY_TITLE, "inner"), "told-apart")
-    taken = apart.groupBy("query_key", "family").agg(F.collect_list("rank").alias("taken"))
-    free = "slice(array_except(sequence(1L, least(size, size(taken) + 2)), taken), 1, 2)"
-    others = (
-        lookup(matched, taken, ["query_key", "family"])
-        .withColumn("taken", F.expr("coalesce(taken, array())"))
-        .selectExpr("query_key", "family", "size - size(taken) AS rest", f"posexplode({free}) AS (place, rank)")
-        .selectExpr("query_key", "family", "rank", "if(place = 0, 1, rest - 1) AS members")
-    )
-    pairs = union_all([apart.withColumn("members", F.lit(1)), lookup(others, titles, ["family", "rank"], "inner")])
-    return pairs.select(*ENTRY_TITLE, "query_key", "id", "entries", "members")
-
-
 def describe_candidates(movies: DataFrame, index: DataFrame, kinds: TitleKinds = TitleKinds()) -> DataFrame:
     """Return the features of each title's candidates, and as ``rule_id`` what the fixed rule picks.
 
@@ -137,12 +65,11 @@ def describe_candidates(movies: DataFrame, index: DataFrame, kinds: TitleKinds =
         F.struct("id").alias("entry"),
     ).where("entry_key != ''")
     queries = movies.select(F.explode(F.lit(["movie", "other"])).alias("content_type"), "query_key")
-    pairs = spread(_candidate_pairs(queries, entries))
+    pairs = candidate_pairs(queries, entries)
     pairs = materialize(pairs.withColumn("similarity", key_similarity("query_key", "entry_key")), "candidates")
 
     passes_rule = (F.col("content_type") == "movie") & Threshold().admits(F.col("similarity"))
     per_title = pairs.groupBy("query_key").agg(
-        F.sum("members").alias("candidates"),
         F.max("similarity").alias("best_similarity"),
         F.min(F.when(passes_rule, F.struct(-F.col("similarity"), "id")))["id"].alias("rule_id"),
     )
