@@ -13,15 +13,16 @@ from reelwright.runtime.staging import concurrently
 from reelwright.runtime.storage import Storage
 
 
-def _fold(seed: int, folds: int) -> Column:
+def fold_of(seed: int, folds: int) -> Column:
+    """The fold of a row's ``group``."""
     return F.pmod(F.xxhash64(F.lit(seed), "group"), folds)
 
 
-def _spreading_seed(examples: DataFrame, folds: int) -> tuple[int, set[int]]:
+def spreading_seed(examples: DataFrame, folds: int) -> tuple[int, set[int]]:
     """Find a seed that doesn't put a handful of groups all into one fold, and the folds it fills."""
     for seed in count():
         filled, several_groups = examples.agg(
-            F.collect_set(_fold(seed, folds)), F.min("group") != F.max("group")
+            F.collect_set(fold_of(seed, folds)), F.min("group") != F.max("group")
         ).first()
         if len(filled) > 1 or not several_groups:
             break
@@ -39,9 +40,9 @@ class CrossFittedModel:
     @classmethod
     def fit(cls, pipeline: Pipeline, examples: DataFrame, folds: int = 3) -> "CrossFittedModel":
         """Train side by side. A fold has no model if the others hold no example."""
-        seed, filled = _spreading_seed(examples, folds)
+        seed, filled = spreading_seed(examples, folds)
         trainable = [fold for fold in range(folds) if filled - {fold}]
-        fits = [partial(pipeline.copy().fit, examples.where(_fold(seed, folds) != fold)) for fold in trainable]
+        fits = [partial(pipeline.copy().fit, examples.where(fold_of(seed, folds) != fold)) for fold in trainable]
         return cls(seed, folds, dict(zip(trainable, concurrently(examples.sparkSession, *fits), strict=True)))
 
     def transform(self, rows: DataFrame, labelled: Column) -> DataFrame:
@@ -49,7 +50,7 @@ class CrossFittedModel:
 
         Where a fold has none, unlabelled rows borrow another fold's, and labelled rows get nulls.
         """
-        own = _fold(self.seed, self.folds)
+        own = fold_of(self.seed, self.folds)
         fold = F.when(labelled | own.isin(*self.models), own).otherwise(min(self.models))
         scored = [model.transform(rows.where(fold == number)) for number, model in self.models.items()]
         unscored = [rows.where(~fold.isin(*self.models))] if len(self.models) < self.folds else []

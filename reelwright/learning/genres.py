@@ -1,27 +1,16 @@
-"""Predict a listing's genre from its plot, with naive Bayes over hashed words.
+"""Predict a listing's genre from its plot, with naive Bayes over hashed words."""
 
-Genres are taken to be a short list of labels: the model holds a row of weights for each.
-"""
-
-from dataclasses import replace
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.text import is_present, trim
-from reelwright.learning.cross_fit import CrossFittedModel
+from reelwright.learning.naive_bayes import NaiveBayes
 from reelwright.runtime.run_log import logged_run
 from reelwright.runtime.staging import concurrently, save_and_reload
 from reelwright.sinks.files import write_files
 
-# A model holds a weight per genre and word bucket, whatever the size of the catalog and its vocabulary.
-WORD_BUCKETS = 1 << 14
-
 
 def plots(catalog: DataFrame) -> DataFrame:
     """Return the listings that have a plot, with its ``words`` and, if they have one genre, that ``label``.
@@ -37,34 +26,14 @@ def plots(catalog: DataFrame) -> DataFrame:
     )
 
 
-def train_genre_model(catalog: DataFrame) -> CrossFittedModel:
+def train_genre_model(catalog: DataFrame) -> NaiveBayes:
     """Learn from the listings that have both a plot and a genre."""
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="label", outputCol="genre_no", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
-            NaiveBayes(labelCol="genre_no", smoothing=0.3),
-        ]
-    )
-    fitted = CrossFittedModel.fit(pipeline, plots(catalog).where("label IS NOT NULL"))
-    return replace(fitted, models={fold: _naming_its_genres(model) for fold, model in fitted.models.items()})
-
-
-def _naming_its_genres(model: PipelineModel) -> PipelineModel:
-    """Swap the stage that numbers the known genres for one that names the predicted ones."""
-    numbering, *scoring = model.stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=numbering.labels)
-    return PipelineModel([*scoring, naming])
+    return NaiveBayes.fit(plots(catalog))
 
 
-def predict_genres(catalog: DataFrame, model: CrossFittedModel) -> DataFrame:
+def predict_genres(catalog: DataFrame, model: NaiveBayes) -> DataFrame:
     """Give each listing with a plot its ``predicted_genre`` and the model's ``probability`` for it."""
-    if not model.models:
-        nothing = ["string(NULL) AS predicted_genre", "double(NULL) AS probability"]
-        return plots(catalog).selectExpr("row_no", "label", *nothing)
-    scored = model.transform(plots(catalog), F.isnotnull("label"))
-    belief = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select("row_no", "label", "predicted_genre", belief.alias("probability"))
+    return model.predict(plots(catalog)).withColumnRenamed("predicted", "predicted_genre")
 
 
 def genre_accuracy(predictions: DataFrame) -> DataFrame:
@@ -86,7 +55,7 @@ def run_genre_fill(catalog: DataFrame, output_dir: str) -> DataFrame:
             predictions, _ = concurrently(
                 spark,
                 partial(save_and_reload, predict_genres(catalog, model), log.path("predictions")),
-                partial(model.save, spark, log.path("model")),
+                partial(model.save, log.path("model")),
             )
             write_files(genre_accuracy(predictions), log.path("accuracy"), "json")
     return predictions

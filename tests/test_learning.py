@@ -1,14 +1,16 @@
 """The learned models are judged on labels that they have not seen."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from reelwright.learning import genres, title_matcher
+from reelwright.learning import genres, naive_bayes, title_matcher
 from reelwright.learning.confidence import fit_confidence_weights, learned_confidence
 from reelwright.learning.cross_fit import CrossFittedModel
 from reelwright.learning.lexicon import bilingual_titles
+from reelwright.learning.naive_bayes import WORD_BUCKETS, NaiveBayes
 from reelwright.queries import learned, search_sql
 from reelwright.runtime.staging import small_frame
 from reelwright.sources.tables import read_table
@@ -74,7 +76,7 @@ def test_genres_are_predicted_far_better_than_by_guessing(spark, catalog, tmp_pa
     assert (right - max(labels.values())) / labels.total() > 0.2
     assert dict(values(spark.read.json(f"{last_run(tmp_path)}/accuracy"), "genre", "examples")) == labels
 
-    again = genres.predict_genres(catalog, CrossFittedModel.load(spark, f"{last_run(tmp_path)}/model"))
+    again = genres.predict_genres(catalog, NaiveBayes.load(spark, f"{last_run(tmp_path)}/model"))
     assert_same_rows(records(again), records(predictions))
 
 
@@ -96,6 +98,23 @@ def test_no_row_is_predicted_from_the_labels_of_its_own_series(spark, series_of_
     assert labelled == expected and unlabelled[1] in ("comedy", "drama")
 
 
+def test_labels_scored_in_several_passes_get_the_textbook_probabilities(spark, monkeypatch):
+    monkeypatch.setattr(naive_bayes, "LABELS_PER_PASS", 2)
+    draw = random.Random(1)
+    rows = [(n, draw.choice([*"vwxyz", None]), str(n), draw.choices("abcdefg", k=n % 6)) for n in range(90)]
+    frame = small_frame(spark, rows, "row_no long, label string, group string, words array<string>")
+    predicted = {row.row_no: row for row in NaiveBayes.fit(frame).predict(frame).collect()}
+    examples = {label: [words for _, own, _, words in rows if own == label] for label in "vwxyz"}
+    seen = {label: Counter(sum(texts, [])) for label, texts in examples.items()}
+    for row_no, _, _, words in (row for row in rows if row[1] is None):
+        odds = {
+            label: len(examples[label]) * np.prod([(n[w] + 0.3) / (n.total() + 0.3 * WORD_BUCKETS) for w in words])
+            for label, n in seen.items()
+        }
+        assert odds[predicted[row_no].predicted] / max(odds.values()) == pytest.approx(1)
+        assert predicted[row_no].probability == pytest.approx(max(odds.values()) / sum(odds.values()))
+
+
 def test_the_rarest_of_many_genres_is_predicted(spark):
     listings = [{"genre": f"genre {n}", "plot": f"word{n}"} for n in range(205) for _ in range(12)]
     listings += [{"genre": "western", "plot": "saloon sheriff duel"}] * 9 + [{"plot": "saloon sheriff duel"}]
