@@ -5,18 +5,28 @@ each pair whose title and id are both still free. It is reached in parallel pass
 all pairs that no other pending choice can affect. Titles claim index titles, not single ids: when many
 titles claim one that many ids share, they queue up for its ids and are all served in one pass. Index
 titles that no query can tell apart, such as the parts of a numbered show, count as one for this.
+
+Choices that depend on each other in a chain would take a pass each. So what the first passes leave open is divided
+into its connected components, and each one that is small enough is gone through in order by a single task.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.similarity import Threshold
+from reelwright.operators.graph import connected_components, with_component
 from reelwright.operators.keyed import lookup, top_per_key, union_all, with_position
 from reelwright.operators.title_search import ENTRY_TITLE, QUERY, look_alike_titles, similar_titles
 from reelwright.runtime.staging import concurrently, materialize
 
+# A component with no more pairs of a title and an id than this is settled by one task.
+SMALL_COMPONENT = 1_000_000
+_PASSES_BEFORE_COMPONENTS = 2
+
 
 def _settled_pairs(claims: DataFrame, free_ids: DataFrame) -> DataFrame:
     """Return the claims that are sure to be granted, each with its ``id``. The best of all is among them."""
@@ -42,6 +52,33 @@ def _settled_pairs(claims: DataFrame, free_ids: DataFrame) -> DataFrame:
     return served.select(*QUERY, "id", "similarity")
 
 
+def _settled_components(claims: DataFrame, free_ids: DataFrame) -> DataFrame:
+    """Like :func:`_settled_pairs`, for all that is granted within the small components."""
+
+    def take_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, served, given = None, set(), set()
+        for batch in batches:
+            taken, columns = [], (batch[name].to_pylist() for name in ("component", "query_key", "id"))
+            for component, title, entry_id in zip(*columns, strict=True):
+                if component != current:
+                    current, served, given = component, set(), set()
+                taken.append(title not in served and entry_id not in given)
+                if taken[-1]:
+                    served.add(title)
+                    given.add(entry_id)
+            yield batch.filter(taken).drop_columns("component")
+
+    title, entry = F.xxhash64(F.lit(0), *QUERY), F.xxhash64(F.lit(1), *ENTRY_TITLE)
+    components = connected_components(claims.select(title.alias("a"), entry.alias("b")))
+    placed = with_component(claims.withColumn("component", entry), "component", components)
+    placed = materialize(lookup(placed, free_ids.groupBy(*ENTRY_TITLE).count(), ENTRY_TITLE), "components")
+    small = placed.groupBy("component").agg(F.sum("count").alias("pairs")).where(F.col("pairs") <= SMALL_COMPONENT)
+    pairs = lookup(placed, small, ["component"], "left_semi").join(free_ids, ENTRY_TITLE)
+    pairs = pairs.select(*QUERY, "id", "similarity", "component").repartition("component")
+    ordered = pairs.sortWithinPartitions("component", F.desc("similarity"), "id", "query_key")
+    return ordered.mapInArrow(take_in_order, pairs.drop("component").schema)
+
+
 def _still_open(claims: DataFrame, free_ids: DataFrame) -> list[DataFrame]:
     """Stage the claims for which an id is left, and the ids that somebody claims."""
     open_claims = lookup(claims, free_ids.select(*ENTRY_TITLE).distinct(), ENTRY_TITLE, "left_semi")
@@ -58,7 +95,9 @@ def _granted(queries: DataFrame, entries: DataFrame, threshold: Threshold) -> Da
     free_ids = pooled.selectExpr("content_type", "stand_in AS entry_key", "entry.id")
     claims, granted = materialize(claims, "claims"), []
     while not granted or not claims.isEmpty():
-        settled = materialize(_settled_pairs(claims, free_ids), "granted")
+        # Every few passes, since a large component may have fallen apart meanwhile.
+        in_tasks = len(granted) % (_PASSES_BEFORE_COMPONENTS + 1) == _PASSES_BEFORE_COMPONENTS
+        settled = materialize((_settled_components if in_tasks else _settled_pairs)(claims, free_ids), "granted")
         granted.append(settled)
         claims, free_ids = _still_open(
             lookup(claims, settled.select(*QUERY), QUERY, "left_anti"), free_ids.join(settled, "id", "left_anti")

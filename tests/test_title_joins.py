@@ -7,6 +7,7 @@ from itertools import zip_longest
 import pytest
 
 from reelwright.functions.similarity import Threshold
+from reelwright.learning.title_candidates import candidate_pairs
 from reelwright.learning.title_matcher import describe_candidates
 from reelwright.operators import assignment
 from reelwright.operators.assignment import assign_one_to_one
@@ -187,6 +188,20 @@ def test_the_learned_matcher_sees_every_member_of_a_family_that_it_can_tell_apar
     assert found == sorted(expected)
 
 
+def test_a_dated_family_gives_each_title_just_the_first_two_of_every_class(spark):
+    offered = {f"tt{n:05d}": f"evening news {n // 400:02d} {n // 20 % 20:02d} {n % 20:02d} of" for n in range(1200)}
+    asked = [*random.Random(1).sample(sorted(offered.values()), 12), offered["tt00000"], "news evening 07"]
+    expected = []
+    for title in asked:
+        classes = {}
+        for entry_id, other in offered.items():
+            shared, is_near = len(set(title.split()) & set(other.split())), edit_distance(title, other) <= 2
+            classes.setdefault((shared, len(set(other.split())), title == other, is_near), []).append(entry_id)
+        expected += [(title, entry_id, 1200) for members in classes.values() for entry_id in members[:2]]
+    pairs = candidate_pairs(as_queries(spark, asked), as_entries(spark, offered))
+    assert values(pairs, "query_key", "id", "candidates") == sorted(expected)
+
+
 @pytest.mark.parametrize("crowd", [0, 1, 1000])
 def test_titles_within_two_edits(spark, crowd):
     chance = random.Random(6)
@@ -245,6 +260,15 @@ def test_families_of_two_thousand_are_assigned_in_a_few_passes(spark, monkeypatc
     assert values(found, "query_key", "match_id") == sorted(expected) and len(passes) <= 3
 
 
+def test_a_chain_of_dependent_choices_is_settled_inside_a_task(spark, monkeypatch):
+    asked = [f"w{n:03d} w{n + 1:03d}" for n in range(60)]
+    offered = {f"tt{n:03d}": f"w{n:03d}" for n in range(61)}
+    passes, settle = [], assignment._settled_pairs
+    monkeypatch.setattr(assignment, "_settled_pairs", lambda *frames: passes.append(1) or settle(*frames))
+    found = assign_one_to_one(as_queries(spark, asked), as_entries(spark, offered))
+    assert values(found, "query_key", "match_id") == list(zip(asked, offered, strict=False)) and len(passes) == 3
+
+
 def test_assignment_on_the_sample(spark, sample_dir):
     matches = sql_rows(sample_dir, search_sql.ranked_matches(search_sql.WORK_TITLES))
     expected = greedy_assignment([(row["similarity"], row["id"], (row["key"], row["content_type"])) for row in matches])
