@@ -158,8 +158,9 @@ def _run_bundle_export(options: argparse.Namespace) -> int:
 
 
 def _run_bundle_match(options: argparse.Namespace) -> int:
+    spark = session_builder().getOrCreate()
     try:
-        print(run_match(session_builder().getOrCreate(), options.path, options.output, bundled=True).log.path("matches"))
+        print(run_match(spark, options.path, options.output, bundled=True).log.path("matches"))
     except (DamagedBundle, FileNotFoundError):
         # The run has logged the reason.
         return 1

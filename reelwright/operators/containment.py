@@ -105,13 +105,14 @@ def _by_minimizer(texts: DataFrame, text: str, scope: Sequence[str]) -> DataFram
     pieces = f"transform(array(split({text}, '')), l -> {ranked})[0]"
     smallest = f"least({', '.join(f'pieces[start + {n}]' for n in range(_PIECES_PER_ANCHOR))})"
     per_anchor = f"transform(sequence(0, size(pieces) - {_PIECES_PER_ANCHOR}), start -> {smallest})"
-    found = texts.selectExpr("*", f"explode(array_distinct(transform(array({pieces}), pieces -> {per_anchor})[0])) _min")
+    minima = f"array_distinct(transform(array({pieces}), pieces -> {per_anchor})[0])"
+    found = texts.selectExpr("*", f"explode({minima}) AS _min")
     route = f"hash({', '.join(['shiftright(_min, 32)', *scope])}) AS _route"
     return found.selectExpr(*texts.columns, f"int(_min & {(1 << 31) - 1}) AS _at", route)
 
 
 def _plan_routes(routes: DataFrame) -> tuple[int, list[int]]:
-    """Choose the number of tasks, and list the routes with more than one task's share of the texts: fewer than those."""
+    """Choose the number of tasks, and list the routes, fewer than those, that exceed a task's share."""
     loads = materialize(routes.groupBy("_route").count(), "routes")
     texts = loads.agg(F.sum("count")).first()[0] or 0
     tasks = max(int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(texts / _TEXTS_PER_TASK))

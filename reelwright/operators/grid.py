@@ -23,7 +23,7 @@ _CELLS_PER_TASK = 4
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Count the rows and ``pairs`` of each key that exceeds the smallest cell. A row without a partner counts as one."""
+    """Count the rows and pairs of each key that exceeds the smallest cell. A row without a partner counts as one."""
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
     counts = F.expr("greatest(count_if(_is_left), 1) AS _lefts"), F.expr("greatest(count_if(!_is_left), 1) AS _rights")
     sizes = sides.groupBy(*on).agg(*counts).selectExpr("*", "double(_lefts) * _rights AS _pairs")

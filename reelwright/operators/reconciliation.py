@@ -43,7 +43,7 @@ def reconcile_ids(sources: ImportSources, imported: DataFrame) -> DataFrame:
         .groupBy("field", "target")
         .agg(F.count("imported").alias("imported_rows"))
     )
-    summary = F.count("*").alias("alike"), F.min("target").alias("target"), F.sum("imported_rows").alias("imported_rows")
+    summary = F.count("*").alias("alike"), F.min("target").alias("target"), F.sum("imported_rows").alias("slipped")
     alike = aggregate_by(targets.withColumn("folded", folded_id("target")), ["field", "folded"], *summary)
     matched = lookup(entries, targets.selectExpr("field", "target AS entry", "true AS exact"), ["field", "entry"])
     matched = lookup(matched.withColumn("folded", folded_id("entry")), alike, ["field", "folded"])
@@ -55,7 +55,7 @@ def reconcile_ids(sources: ImportSources, imported: DataFrame) -> DataFrame:
         "count AS entry_rows",
         "status",
         "CASE status WHEN 'exact' THEN entry WHEN 'repairable' THEN target END AS target",
-        "if(status = 'repairable', imported_rows, 0) AS slipped_rows",
+        "if(status = 'repairable', slipped, 0) AS slipped_rows",
     )
 
 

@@ -1,4 +1,4 @@
-"""An exact top-k join of word sets by Jaccard similarity, in which a query meets about equally many entries at any size.
+"""An exact top-k join of word sets by Jaccard similarity, whose work per query does not grow with the entries.
 
 Sets first meet in *blocks* by the rarest word that they could share (the prefix filter of Chaudhuri, Ganti and Kaushik,
 2006). Most blocks are small and are simply joined. Titles made from one template, such as a show's name with a date,
@@ -89,7 +89,7 @@ def _with_floors(members: DataFrame, found: DataFrame) -> DataFrame:
 
 def _as_deviations(members: DataFrame) -> DataFrame:
     """Turn each ``rest`` into how it differs from the block's majority. Entries get their queries' lowest floor."""
-    blocks = members.groupBy("block").agg(F.count("*").alias("members"), F.expr("min(if(is_query, floor, 1)) AS lowest"))
+    blocks = members.groupBy("block").agg(F.expr("count(*) AS members"), F.expr("min(if(is_query, floor, 1)) AS lowest"))
     holders = members.select("block", F.explode("rest").alias("token")).groupBy("block", "token").count()
     # A majority has fewer than twice as many words as the average member.
     majorities = lookup(holders, blocks, ["block"]).where("2 * count > members").groupBy("block")

@@ -103,7 +103,7 @@ def as_values(described: DataFrame) -> DataFrame:
 
 
 def schema_found(values: DataFrame) -> DataFrame:
-    """Count the ``values`` and ``replies`` per column name, JSON type and status, and find their common ``sql_type``."""
+    """Count the ``values`` and ``replies`` per column name, JSON type and status, and find their ``sql_type``."""
     kind = ["column_name", "json_type", "status"]
     sql_type = F.schema_of_variant_agg(_variant(F.col("json_value"))).alias("sql_type")
     typed = values.groupBy(*kind).agg(sql_type, F.count("*").alias("values"))

@@ -15,7 +15,7 @@ from reelwright.sinks.versioned import VersionedTable
 
 
 class FirstArrivals:
-    """The distinct rows of a stream, kept at ``path``. Rows that agree in ``key`` are copies, with the same ``time``."""
+    """The distinct rows of a stream, kept at ``path``. Rows of one ``key`` are copies, with the same ``time``."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, time: str, delay: timedelta):
         self._kept = VersionedTable(spark, path, found_by=[key])

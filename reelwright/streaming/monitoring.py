@@ -52,7 +52,7 @@ def _call_figures(calls: DataFrame) -> DataFrame:
         "total_elapsed_ms": F.col("elapsed_ms"),
     }
     figures = [value.cast("long").alias(name) for name, value in counted.items()]
-    return calls.select("service", hour_start.alias("hour_start"), *figures, F.col("elapsed_ms").alias("max_elapsed_ms"))
+    return calls.select("service", hour_start.alias("hour_start"), *figures, F.expr("elapsed_ms AS max_elapsed_ms"))
 
 
 def start_service_health(responses: DataFrame, output: StreamOutput, delay: timedelta = timedelta(days=1)) -> StreamJob:

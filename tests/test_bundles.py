@@ -69,7 +69,8 @@ def test_a_folder_of_bundles_is_one_list(spark, tmp_path):
 def test_a_damaged_bundle_is_an_error_and_never_a_shorter_list(spark, tmp_path):
     whole = '{"data": [{"n": 1}, {"part": {"text": "}]}"}}]}'
     cuts = [whole[: whole.index(mark) + len(mark)] for mark in ("", "{", "[", "1}", "1}, ", '"}]}', "}}]")]
-    others = [whole + "}", f"[{whole}]", '{"rows": []}', '{"data": {}}', '{"data": [{}, null, {}]}', '{"data": [{} {}]}']
+    others = [whole + "}", f"[{whole}]", '{"rows": []}', '{"data": {}}']
+    others += ['{"data": [{}, null, {}]}', '{"data": [{} {}]}']
 
     def attempt(number: int, text: str):
         (tmp_path / f"{number}.json").write_text(text)

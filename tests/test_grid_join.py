@@ -44,7 +44,8 @@ def test_the_rows_are_those_of_a_plain_join(spark, monkeypatch):
     lefts = [(*key, draw.randrange(30)) for key in draw.choices(keys, [9, 1, 9, 0.1, 3, 3, 9], k=400)]
     rights = [(*key, draw.randrange(30)) for key in draw.choices(keys, [9, 1, 0.1, 9, 3, 3, 0], k=300)]
     expected = Counter((*a, b[2]) for a in lefts for b in rights if a[:2] == b[:2] and None not in a)
-    left, right = small_frame(spark, lefts, "k string, n int, a int"), small_frame(spark, rights, "k string, n int, b int")
+    left = small_frame(spark, lefts, "k string, n int, a int")
+    right = small_frame(spark, rights, "k string, n int, b int")
     assert Counter(map(tuple, grid_join(left, right, ["k", "n"]).collect())) == expected
     assert grid_join(left, right.where("false"), ["k", "n"]).count() == 0
 

@@ -23,7 +23,8 @@ def additions_by_sql(tables_dir: str) -> list[dict]:
     with connect(tables_dir) as database:
         database.sql(
             """CREATE TABLE additions AS
-            SELECT DISTINCT 0 AS run_no, uri, NULL::TEXT AS file_name, NULL::BIGINT AS delivered_rows, false AS withdrawn
+            SELECT DISTINCT 0 AS run_no, uri, NULL::TEXT AS file_name, NULL::BIGINT AS delivered_rows,
+                false AS withdrawn
             FROM import_ledger WHERE uri IS NOT NULL"""
         )
         database.sql("CREATE OR REPLACE VIEW import_ledger AS SELECT uri FROM additions WHERE NOT withdrawn")
@@ -51,7 +52,8 @@ def test_the_ledger_is_neither_shuffled_nor_rewritten(spark, tmp_path):
     Ledger(spark, str(tmp_path), buckets=4).start(spark.range(20_000).selectExpr("string(id) AS uri"))
     before = set(tmp_path.rglob("*.parquet"))
     Ledger(spark, str(tmp_path)).add(spark.range(4).selectExpr("string(19999 + id div 2) AS url"), {})
-    assert values(spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before)), "*", "1") == [("20000", 2, 1)]
+    written = spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before))
+    assert values(written, "uri", "delivered_rows") == [("20000", 2)]
 
     # A new application knows nothing of the table.
     for described in spark.catalog.listTables(pattern="reelwright_ledger_*"):
