@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import duckdb
 import pytest
 
 from reelwright.llm.quality_rules import (
@@ -16,6 +17,7 @@ from reelwright.llm.quality_rules import (
     drop_rule_breakers,
 )
 from reelwright.llm.queries import rule_verdicts
+from reelwright.llm.queries_sql import RULE_VERDICTS
 from reelwright.llm.tables import scan_corpus_table
 from tests.llm.support import bag, documents, odd_rows, prose, stored
 
@@ -76,6 +78,12 @@ def test_the_query_equals_the_plain_version_and_agrees_with_the_labels(spark, sa
     assert verdicts[1, True] > 20 * verdicts[1, False] and verdicts[0, False] > 2 * verdicts[0, True]
 
 
+def test_the_query_matches_its_sql(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        assert bag(rule_verdicts(spark, sample_dir), "*") == Counter(database.sql(RULE_VERDICTS).fetchall())
+
+
 def test_a_value_on_its_bound_passes(spark):
     rules = [Rule("symbols", "n_symbols", per="n_words", least=0.1, most=0.3)]
     rows = [(n, "#" * n + "w " * 10) for n in range(5)]
