@@ -21,11 +21,23 @@ from reelwright.settings import Preset
 from reelwright.sinks.files import write_files
 from reelwright.sinks.ledger import Ledger
 from reelwright.sinks.versioned import VersionedTable
-from reelwright.sources.routing import Route
+from reelwright.sources.routing import Route, extract_source
 
 _OUTCOME = ["imdbId", "imdbIdSource", "unverified"]
 
 
+def delivery_ledger(spark: SparkSession, routes: Mapping[str, Route | DataFrame], output_dir: str) -> Ledger:
+    """Open the ledger of the deliveries into a folder.
+
+    It starts from the routed ledger or, where there is one, from the single table that earlier releases kept there.
+    """
+    ledger, whole = Ledger(spark, f"{output_dir}/delivered"), VersionedTable(spark, f"{output_dir}/ledger")
+    if not ledger.runs():
+        route = whole.read() if whole.exists() else routes.get("import_ledger")
+        ledger.start(extract_source(spark, "import_ledger", route, RunLog()).rows)
+    return ledger
+
+
 def _enter_last_delivery(spark: SparkSession, ledger: Ledger, output_dir: str) -> None:
     """Add the newest completed run to the ledger, unless it is there already."""
     run = current_run(spark, output_dir)
@@ -42,17 +54,13 @@ def run_recurring_match(
 ) -> MatchRun:
     """Go from the catalog to canonical ids, delivering only what no earlier run into ``output_dir`` has delivered.
 
-    The ledger ``delivered`` there starts from the routed one. Each run keeps its stages in a folder of its own and
+    That is known from its :func:`delivery_ledger`. Each run keeps its stages in a folder of its own and
     counts as delivered once its log is published. Only then are its own uris appended; after a stop in between, the
     next run does that first. So a failed run changes nothing, and no record is lost or delivered twice.
     """
     if ("import",) not in MODES[mode] or ("match",) not in MODES[mode]:
         raise ValueError(f"The mode {mode!r} does not go from an import to canonical ids")
-    ledger = Ledger(spark, f"{output_dir}/delivered")
-    if not ledger.runs():
-        # Deliveries from before the ledger was kept as additions have left it as one table.
-        whole, routed = VersionedTable(spark, f"{output_dir}/ledger"), Workflow(spark, routes, output_dir)
-        ledger.start(whole.read() if whole.exists() else routed.sources(RunLog(), "import_ledger")[0])
+    ledger = delivery_ledger(spark, routes, output_dir)
     _enter_last_delivery(spark, ledger, output_dir)
     with logged_run(spark, output_dir, settings.importing.provider) as log:
         delivered = Workflow(spark, {**routes, "import_ledger": ledger}, log.folder, settings).run(mode)["match"]

@@ -121,6 +121,15 @@ def test_stops_before_and_after_the_final_file_neither_lose_nor_double_records(s
     assert values(ledger.additions().where("run_no = 2"), "uri") == ["m7"]
 
 
+def test_a_ledger_that_was_kept_as_one_table_is_carried_over(spark, tmp_path):
+    VersionedTable(spark, f"{tmp_path}/ledger").replace(table(spark, "import_ledger", [{"uri": "m1"}]))
+    recurring.delivery_ledger(spark, {}, str(tmp_path))
+    routed = extract_source(spark, "import_ledger", Route(Location(f"{tmp_path}/delivered", "ledger")), RunLog())
+    assert values(routed.rows, "uri") == ["m1"]
+    with pytest.raises(FileNotFoundError):
+        extract_source(spark, "import_ledger", Route(Location(str(tmp_path), "ledger")), RunLog())
+
+
 def test_late_corrections_deliver_only_the_changed_matches_and_only_once(spark, tmp_path):
     delivery = workflow.Workflow(
         spark, table_routes(write_small_catalog(tmp_path / "in")), f"{tmp_path}/out", BY_ID_ONLY
