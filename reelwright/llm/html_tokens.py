@@ -52,6 +52,11 @@ def tag_of(label: str) -> str:
     return label.rstrip(SURELY_ASIDE + LIKELY_ASIDE).partition(".")[0]
 
 
+def is_plainly_named(label: str) -> bool:
+    """Tell whether an element's first name speaks of nothing but furniture, as "ad" does and "with-sidebar" doesn't."""
+    return _ASIDE_NAMES.issuperset(label.removesuffix(LIKELY_ASIDE).partition(".")[2].split("-"))
+
+
 def _label(tag: str, attributes: str) -> str:
     """Name an element by its tag and the letters of its first class, id or role."""
     names = " ".join(map("".join, _NAMING.findall(attributes))).split()

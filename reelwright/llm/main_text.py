@@ -8,16 +8,19 @@ declared article, the new prose that stands beside the spine, such as a lead or
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from operator import attrgetter
 from typing import NamedTuple
 
-from reelwright.llm.html_tokens import LIKELY_ASIDE, SURELY_ASIDE, TEXT, tag_of
+from reelwright.llm.html_tokens import LIKELY_ASIDE, SURELY_ASIDE, TEXT, is_plainly_named, tag_of
 from reelwright.llm.wrappers import GROUP, Pattern
 
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _NEVER_FURNITURE = _PROSE - {"p", "blockquote"}
 # Elements that are kept or dropped as a whole.
 _BLOCKS = _PROSE | {"ul", "ol", "dl", "figure", TEXT}
-_DECLARED, _NAMED_ASIDE, _RECORDS = 4, 0.5, 0.1
+_TELLING_TAGS = frozenset({*_PROSE, "main", "article"})
+# What markup makes of an element's weight.
+_DECLARED, _SUSPECT, _PLAINLY_NAMED, _RECORDS = 4, 0.5, 0.25, 0.1
 # In a declared article even recurring text has this share of its weight, for hosts that consist of copies.
 _LEAST_NOVELTY = 0.1
 # A slot holds prose if the average page puts so many new characters into it.
@@ -47,7 +50,7 @@ class _Part:
     parent: "_Part | None"
     slot: Slot | None
     children: list["_Part"] = field(default_factory=list)
-    # The tags around it, and those within it around new text without links; both include its own.
+    # The telling tags around it, and those within it around new text without links; both include its own.
     within: frozenset[str] = frozenset()
     holds: frozenset[str] = frozenset()
     weight: float = 0
@@ -63,16 +66,25 @@ class _Part:
 
     @property
     def is_suspect(self) -> bool:
-        """It is a reply within an article, or is named like furniture without being prose, a heading or code."""
-        is_reply = self.tag == "article" and "article" in self.parent.within
-        is_content = bool(self.children) and all(child.tag in _NEVER_FURNITURE for child in self.children)
-        return is_reply or self.label.endswith(LIKELY_ASIDE) and not (self.within & _PROSE or is_content)
+        """It is a reply in an article, or is named like furniture and holds more than headings and code."""
+        if self.tag == "article" and "article" in self.parent.within:
+            return True
+        if not self.label.endswith(LIKELY_ASIDE) or all(child.within & _NEVER_FURNITURE for child in self.children):
+            return False
+        return is_plainly_named(self.label) or not self.within & _PROSE
+
+    @property
+    def standing(self) -> float:
+        """Its weight against its siblings."""
+        if not self.is_suspect:
+            return self.weight
+        return self.weight * (_PLAINLY_NAMED if is_plainly_named(self.label) else _SUSPECT)
 
     @property
     def is_records(self) -> bool:
         """It repeats with several fields, as comments and teasers do. Sections differ in having headings."""
-        has_fields = self.tag in ("div", "li") and len(self.children) > 1 and not self.holds & {"h1", "h2", "h3"}
-        return self.repeated and (has_fields or self.is_suspect)
+        has_fields = self.tag in ("article", "div", "li") and len(self.children) > 1
+        return self.repeated and (has_fields and not self.holds & {"h1", "h2", "h3"} or self.is_suspect)
 
     def sum_up(self) -> None:
         """Combine what is known of the children, or take it from the slot."""
@@ -85,7 +97,7 @@ class _Part:
             return
         inside = [child for child in self.children if not child.is_aside]
         self.is_new = any(child.is_new for child in inside)
-        self.holds = frozenset().union(*(child.holds | {self.tag} for child in inside if child.holds))
+        self.holds = frozenset().union(*(child.holds | {self.tag} & _TELLING_TAGS for child in inside if child.holds))
         self.has_prose = any(child.has_prose and not (child.is_suspect or child.is_records) for child in inside)
         declares = self.tag in ("main", "article") and self.tag not in self.parent.within
         self.weight = sum(child.weight for child in inside) * (_DECLARED if declares else 1)
@@ -99,7 +111,7 @@ def _parts(shape: Pattern, slots: Sequence[Slot]) -> list[_Part]:
         parts.append(_Part(pattern.label, tag_of(pattern.label), pattern.repeated, parent, slot))
         if parent:
             parent.children.append(parts[-1])
-            parts[-1].within = parent.within | {parts[-1].tag}
+            parts[-1].within = parent.within | {parts[-1].tag} & _TELLING_TAGS
     for part in reversed(parts):
         part.sum_up()
     return parts
@@ -110,9 +122,8 @@ def _spine(root: _Part) -> list[_Part]:
     spine = [root]
     while True:
         inside = [child for child in spine[-1].children if not child.is_aside]
-        weights = {part: part.weight * (_NAMED_ASIDE if part.is_suspect else 1) for part in inside}
-        heaviest = max((part for part in inside if part.tag not in _BLOCKS), key=weights.get, default=None)
-        if not heaviest or weights[heaviest] <= sum(weights[part] for part in inside if part.tag in _BLOCKS):
+        heaviest = max((part for part in inside if part.tag not in _BLOCKS), key=attrgetter("standing"), default=None)
+        if not heaviest or heaviest.standing <= sum(part.standing for part in inside if part.tag in _BLOCKS):
             return spine
         spine.append(heaviest)
 

@@ -41,6 +41,8 @@ HARD_ARTICLES = {
     "heading": '<article><p>{1}</p><h2 class="section-header">{0}</h2><p>{2}</p><p>{3}</p></article>',
     "code": '<article><h1>{0}</h1><p>{1}</p><pre>{2} <span class="hljs-comment">{3}</span></pre></article>',
     "links": "<article><h1>{0}</h1><p>{1}</p><ul><li><a href=a>{2}</a><li><a href=b>{3}</a></ul></article>",
+    "adverts": '<article><h1>{0}</h1><p class="lead social">{1}<p class=ad>{other}<p>{2}<p>{3}</article>',
+    "debated": "<article><h1>{0}</h1><p>{1}<div id=comments><p>{other} 1<p>{other} 2<p>{other} 3<p>{other}</div>",
     "sections": "<div><div id=b>{1}</div><div><div><h2>{0}</h2>{2}</div><div><h2>{0}</h2>{3}</div></div></div>",
     **{
         f"deep{depth}": "<article><h1>{0}</h1><div><p>{1}" + "<div>" * depth + "{2}" + "</div>" * depth + "<p>{3}</div>"
@@ -53,6 +55,7 @@ FURNITURE = [
     "<div class=x><p>{fixed}</p></div>",
     "<div class=y><a href=/next>{other}</a></div>",
     "<div id=cookie-notice>We use cookies</div>",
+    "<div class=t>" + "<article><h3><a href=/>More</a></h3><p>{other}</p></article>" * 2 + "</div>",
     "<aside><p>{other}</p></aside>",
     "<div class=sidebar><h3>Also</h3><p>{other}</p></div>",
     "<div class=z><div><h4>Ann</h4><p>{other}</p></div><div><h4>Bo</h4><p>{other} too</p></div></div>",
