@@ -2,8 +2,9 @@
 
 from itertools import product
 
+from reelwright.queries.intake_sql import LANDED_LISTINGS
 from reelwright.queries.quality_sql import CATALOG_QUARANTINE, CATALOG_VALIDATION_REPORT
-from reelwright.queries.sql_fragments import IS_MOVIE, IS_PARENT, keyed, linked
+from reelwright.queries.sql_fragments import IS_MOVIE, IS_PARENT, IS_WORK, keyed, linked
 from reelwright.schemas import IMPORT_FIELDS, TEXT
 from reelwright.settings import EXCLUDED_PHRASES
 
@@ -66,6 +67,23 @@ CONFORM_MOVIES = _movies("provider_catalog")
 CONFORM_EPISODES = _episodes("provider_catalog")
 
 
+def _with_delivered(audited: str) -> str:
+    has_episode = f"bool_or(outcome = 'kept' AND NOT {IS_WORK}) OVER (PARTITION BY export_no, uid) AND uid IS NOT NULL"
+    delivered = f"outcome = 'kept' AND ({IS_MOVIE} OR NOT ({IS_PARENT}) OR {has_episode})"
+    return f"SELECT *, {delivered} AS delivered FROM ({audited})"
+
+
+# The listings of all landed exports, each audited against the ledger and what the earlier exports delivered. Until an
+# id is delivered, only its own rows in a file decide about it, so that first file can be found without a loop.
+SUCCESSIVE_IMPORTS = _with_delivered(f"""
+SELECT * EXCLUDE (delivered, seen)
+    REPLACE (in_ledger OR seen AS in_ledger, if(seen AND NOT ({IS_PARENT}), 'imported', outcome) AS outcome)
+FROM (
+    SELECT *, (uid IS NOT NULL AND export_no > min(export_no) FILTER (delivered) OVER (PARTITION BY uid)) IS TRUE seen
+    FROM ({_with_delivered(_audited(f"({LANDED_LISTINGS})"))})
+)""")
+
+
 def subjects_of(rows: str) -> str:
     """The movies and series of a query that returns import rows."""
     return f"""

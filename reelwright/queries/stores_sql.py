@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in :mod:`reelwright.queries.stores`."""
 
 from reelwright.queries.database_sql import SCORED_SUBJECTS
-from reelwright.queries.importing_sql import CATALOG_IMPORT, import_of, subjects_of
+from reelwright.queries.importing_sql import CATALOG_IMPORT, SUCCESSIVE_IMPORTS, import_of, subjects_of
 from reelwright.queries.intake_sql import (
     DATASET_RESPONSE_DECODE,
     EXPORTS,
@@ -20,6 +20,19 @@ SELECT url, TIMESTAMP '2025-07-01', true
 FROM (SELECT url FROM ({CATALOG_IMPORT}) EXCEPT SELECT uri FROM import_ledger) WHERE url IS NOT NULL
 """
 
+LEDGER_ROLLBACK_RUN = f"""
+WITH listings AS MATERIALIZED ({SUCCESSIVE_IMPORTS}),
+added AS (
+    SELECT export_no::INT AS run_no, uid AS uri, file_name, count(*) AS delivered_rows, export_no = 1 AS withdrawn
+    FROM listings WHERE delivered AND NOT in_ledger AND uid IS NOT NULL GROUP BY export_no, uid, file_name
+)
+FROM added
+UNION ALL SELECT DISTINCT 0, uri, NULL, NULL, false FROM import_ledger WHERE uri IS NOT NULL
+UNION ALL SELECT export_no::INT + 1, url, file_name, count(*), false
+FROM ({import_of(landed_catalog(1))}), ({EXPORTS})
+WHERE age = 1 AND url IN (SELECT uri FROM added WHERE withdrawn) GROUP BY export_no, url, file_name
+"""
+
 CATALOG_HISTORY = f"""
 WITH exports AS ({EXPORTS}), runs AS (
     SELECT {LISTING_COLUMNS}, min(export_no) AS first_no, max(export_no) AS last_no

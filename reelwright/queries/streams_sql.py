@@ -1,9 +1,10 @@
 """DuckDB SQL for the final tables of the queries in :mod:`reelwright.queries.streams`."""
 
-from reelwright.queries.importing_sql import CATALOG_IMPORT, CONFORM_MOVIES, IMPORT_RUN_METRICS
+from reelwright.queries.importing_sql import CATALOG_IMPORT, CONFORM_MOVIES, IMPORT_RUN_METRICS, SUCCESSIVE_IMPORTS
+from reelwright.queries.intake_sql import EXPORTS, LANDED_FILE_AUDIT
 from reelwright.queries.metadata_sql import OUTCOME, lookups_of
 from reelwright.queries.quality_sql import BROKEN
-from reelwright.queries.sql_fragments import IS_PARENT, reaches
+from reelwright.queries.sql_fragments import IS_MOVIE, IS_PARENT, reaches
 
 STREAM_MOVIE_IMPORT = f"SELECT * FROM ({CATALOG_IMPORT}) WHERE type = 1"
 
@@ -56,3 +57,28 @@ SELECT service, date_trunc('hour', received_at) AS hour_start, count(*) AS calls
     avg(elapsed_ms) AS avg_elapsed_ms, max(elapsed_ms) AS max_elapsed_ms
 FROM (SELECT DISTINCT * FROM service_responses) GROUP BY service, hour_start
 """
+
+STREAM_IMPORT_METRICS = f"""
+WITH counts AS MATERIALIZED (
+    SELECT e.file_name, modified_at, good + bad AS records, good,
+        count(*) FILTER (outcome <> 'imported') AS fresh,
+        count(*) FILTER (outcome NOT IN ('imported', 'keyword')) AS titled,
+        count(*) FILTER (outcome IN ('documentary', 'kept')) AS allowed,
+        count(*) FILTER (outcome = 'kept') AS survivors,
+        count(*) FILTER (outcome = 'kept' AND {IS_MOVIE}) AS movies,
+        count(*) FILTER (delivered) AS delivered,
+        count(*) FILTER (in_ledger AND {IS_PARENT}) AS parents
+    FROM ({EXPORTS}) e JOIN ({LANDED_FILE_AUDIT}) USING (file_name, modified_at)
+    LEFT JOIN ({SUCCESSIVE_IMPORTS}) USING (export_no)
+    GROUP BY ALL
+)
+SELECT file_name, modified_at, operation, input_count, output_count, input_count - output_count AS removed_count,
+    if(input_count = 0, 0, 100 * removed_count / input_count) AS removal_rate,
+    if(operation = 'duplicate_removal', parents, NULL) AS parents_kept
+FROM counts, LATERAL (VALUES
+    ('parsing', records, good), ('duplicate_removal', good, fresh), ('title_filtering', fresh, titled),
+    ('exclusion_lists', titled, allowed), ('documentary_filtering', allowed, survivors),
+    ('data_splitting_movies', survivors, movies), ('data_splitting_series', survivors, survivors - movies),
+    ('movie_formatting', movies, movies), ('series_formatting', survivors - movies, delivered - movies)
+) steps(operation, input_count, output_count)
+"""

@@ -7,14 +7,13 @@ import pytest
 from reelwright.cli import main
 from reelwright.plans.intake import run_id_reconciliation
 from reelwright.plans.ledger_imports import read_additions, run_export_import, run_withdrawal
-from reelwright.queries import importing_sql, intake_sql
-from reelwright.queries.stores import ledger_rollback_run
+from reelwright.queries import importing_sql, intake_sql, stores_sql
 from reelwright.settings import PRESETS
 from reelwright.sinks.ledger import Ledger
 from reelwright.sources.routing import table_routes
 from reelwright.sources.tables import read_import_sources
 from tests.small_catalog import DAY, episode, movie, write_small_catalog
-from tests.support import assert_same_rows, connect, last_run, read_csv_parts, records, session_settings, values
+from tests.support import assert_same_rows, connect, last_run, read_csv_parts, session_settings, sql_rows, values
 from tests.test_csv_records import listing
 from tests.test_hot_keys import LARGE_TABLES, executed_plan
 
@@ -39,8 +38,8 @@ def additions_by_sql(tables_dir: str) -> list[dict]:
         return database.sql("FROM additions").to_arrow_table().to_pylist()
 
 
-def test_a_rollback_equals_the_imports_run_one_by_one_in_sql(spark, awkward_dir):
-    found = records(ledger_rollback_run(spark, awkward_dir))
+def test_the_sql_of_a_rollback_equals_the_imports_run_one_by_one(awkward_dir):
+    found = sql_rows(awkward_dir, stores_sql.LEDGER_ROLLBACK_RUN)
     assert_same_rows(found, additions_by_sql(awkward_dir))
     counting, last = [row["uri"] for row in found if not row["withdrawn"]], max(row["run_no"] for row in found)
     withdrawn = {row["uri"] for row in found if row["withdrawn"]}
