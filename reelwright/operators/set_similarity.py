@@ -30,7 +30,7 @@ from reelwright.runtime.staging import materialize
 
 _PARTS = 6
 # A block is crowded if joining it makes more rows than splitting it. The first split has to pay for the passes too.
-_FIRST_SPLIT_COST = 8
+_FIRST_SPLIT_COST = 2
 
 _QUERY = ["scope", "query_key"]
 _PAIR = [*_QUERY, "entry_key"]

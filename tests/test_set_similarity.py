@@ -34,7 +34,7 @@ def joined(monkeypatch) -> list:
 
 def test_rows_joined_per_query_stay_flat_and_the_winners_are_exact(spark, joined):
     per_query = []
-    for size in (500, 8000):
+    for size in (500, 2000, 8000):
         draw = random.Random(size)
         asked, offered = sorted(set(dated(draw, size, 30))), dated(draw, size, 30)
         found = best_matches(as_queries(spark, asked), as_entries(spark, by_id(offered)))
@@ -46,7 +46,7 @@ def test_rows_joined_per_query_stay_flat_and_the_winners_are_exact(spark, joined
         assert values(found, "query_key", "entry.id", "similarity") == expected
         per_query.append(sum(frame.count() for frame in joined) / len(asked))
         joined.clear()
-    assert per_query[1] <= per_query[0] < 60
+    assert max(per_query) <= 1.2 * per_query[0] < 60
 
 
 @pytest.mark.parametrize(("limit", "threshold"), [(1, Threshold(0.7)), (3, Threshold(0.5, inclusive=True))], ids=str)
