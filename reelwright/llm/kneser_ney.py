@@ -5,10 +5,11 @@ a 1 followed by its bytes. The byte 0xFF, which UTF-8 never uses, begins and end
 
 The model is a table that is neither collected nor broadcast, except for its two lowest orders. For scoring, each
 block of documents asks the model's shards for its distinct n-grams, so even the commonest n-gram is one request
-per block, and the compressed texts are shuffled only once.
+per block, and the compressed texts are shuffled only once. A shard is copied for each range of blocks, so the requests
+that one task answers do not grow with the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +38,8 @@ BORDER = 0xFF
 _PLAIN_DISCOUNTS = [0.5, 1.0, 1.5]
 _BLOCK_BYTES = 1 << 25
 _SORT_BYTES = 1 << 21
+# A copy of a shard answers as many requests as so many blocks make of all shards.
+_BLOCKS_PER_ANSWER = 2
 # An n-gram's last three bytes choose its shard, which therefore holds all its endings down to that length.
 _SHARD_ORDER = 3
 
@@ -185,22 +188,28 @@ def _documents_in(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches([pa.ipc.open_stream(parcel.as_buffer()).read_next_batch() for parcel in some])
 
 
-def _weights_by_block(parcels: DataFrame, model: NgramModel) -> DataFrame:
+def _answered(requests: DataFrame, shards: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+    return requests.groupBy("group").cogroup(shards.groupBy("group")).applyInArrow(answer, PARCELS)
+
+
+def _weights_by_block(parcels: DataFrame, blocks: int, model: NgramModel) -> DataFrame:
     """Join each block's distinct n-grams with the model's shards; return parcels of n-grams and their weights."""
     spark, order = parcels.sparkSession, model.order
     shards = group_count(spark, 12 * model.grams.count(), 1 << 25)
+    blocks_per_copy = _BLOCKS_PER_ANSWER * shards
     short = model.grams.where(f"n < {_SHARD_ORDER}").select("gram", "weight").toArrow()
-    shared_short = share(spark, short)
+    shared_short = share(spark, pack(short["gram"].to_numpy(), short["weight"].to_numpy()))
 
     def request(block: pa.Table) -> pa.Table:
         slices = (texts for rows in _documents_in(block) for texts in text_slices(rows["text"], _SORT_BYTES))
         grams = _count_grams(slices, order)["gram"].to_numpy()
         by_shard = rows_by_group(mix(_ending(grams, _SHARD_ORDER)) % np.uint64(shards))
-        requests = pa.table(parcel_batch({shard: pack(grams[members]) for shard, members in by_shard}))
+        first = block["group"][0].as_py() // blocks_per_copy * shards
+        requests = pa.table(parcel_batch({first + shard: pack(grams[members]) for shard, members in by_shard}))
         return requests.append_column("block", pa.repeat(block["group"][0], len(requests)))
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        known, weights = (np.concatenate([shard[name], shared_short.value[name]]) for name in ("gram", "weight"))
+        known, weights = unpack([*shard["parcel"].to_pylist(), shared_short.value], np.int64, np.float32)
         index, replies = pd.Index(known), {}
         for block, parcel in zip(requests["block"].to_pylist(), requests["parcel"].to_pylist(), strict=True):
             (grams,) = unpack([parcel], np.int64)
@@ -212,13 +221,19 @@ def _weights_by_block(parcels: DataFrame, model: NgramModel) -> DataFrame:
             replies[block] = pack(grams, weights[found])
         return pa.table(parcel_batch(replies))
 
+    def packed(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("gram")
+        return pa.table(parcel_batch({shard["group"][0].as_py(): pack(*map(np.asarray, shard.columns[1:]))}))
+
     def shard_of(grams: pa.Array) -> pa.Array:
         return pa.array((mix(_ending(grams.to_numpy(), _SHARD_ORDER)) % np.uint64(shards)).view(np.int64))
 
     requests = parcels.groupBy("group").applyInArrow(request, f"{PARCELS}, block long")
     long = model.grams.where(f"n >= {_SHARD_ORDER}")
     sharded = long.select(F.arrow_udf(shard_of, "long")("gram").alias("group"), "gram", "weight")
-    return requests.groupBy("group").cogroup(sharded.groupBy("group")).applyInArrow(answer, PARCELS)
+    copy = f"explode(sequence(group, group + {(blocks - 1) // blocks_per_copy * shards}, {shards})) AS group"
+    copies = sharded.groupBy("group").applyInArrow(packed, PARCELS).selectExpr(copy, "parcel")
+    return _answered(requests, copies, answer)
 
 
 def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -230,7 +245,8 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     rows = docs.select(doc_id(), lang, valid_text().alias("text"))
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parcels = _text_parcels(rows, group_count(docs.sparkSession, total_bytes, _BLOCK_BYTES))
+    blocks = group_count(docs.sparkSession, total_bytes, _BLOCK_BYTES)
+    parcels = _text_parcels(rows, blocks)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         known, weights = unpack(replies["parcel"].to_pylist(), np.int64, np.float32)
@@ -246,7 +262,7 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
             scored.append(pa.table(columns, ["doc_id", "lang", "n_bytes", "perplexity"]))
         return pa.concat_tables(scored)
 
-    together = parcels.groupBy("group").cogroup(_weights_by_block(parcels, model).groupBy("group"))
+    together = parcels.groupBy("group").cogroup(_weights_by_block(parcels, blocks, model).groupBy("group"))
     return together.applyInArrow(score, "doc_id long, lang string, n_bytes long, perplexity double")
 
 

@@ -5,6 +5,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from reelwright.llm import kneser_ney
 from reelwright.llm.kneser_ney import classify_quality, perplexities, train_ngram_model
 from reelwright.llm.queries import document_quality
 from reelwright.llm.tables import read_corpus_table
@@ -69,6 +70,22 @@ def test_perplexities_match_the_textbook_recursion(spark, model):
         assert row.perplexity == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-5) if texts[row.doc_id] else None)
 
 
+def test_the_requests_that_one_task_answers_do_not_grow_with_the_corpus(spark, model, monkeypatch):
+    def scores(rows: int) -> dict:
+        docs = documents(spark, [(n, prose(n, 80), "en") for n in range(rows)], SCHEMA)
+        return {row.doc_id: row.perplexity for row in perplexities(docs, model).collect()}
+
+    def measured(requests, *others):
+        largest.append(requests.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return answered(requests, *others)
+
+    in_one_block, largest, answered = scores(400), [], kneser_ney._answered
+    monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 5000)
+    monkeypatch.setattr(kneser_ney, "_answered", measured)
+    assert len(scores(50)) == 50 and scores(400) == pytest.approx(in_one_block)
+    assert largest == [2, 2]
+
+
 def test_each_language_has_its_own_threshold(spark, model):
     clean = [(n, prose(n, 60, SYLLABLES[lang]), lang) for lang in ("en", "de") for n in range(18)]
     # Deliberately corrupted copies, made up for this test.
