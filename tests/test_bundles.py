@@ -3,17 +3,22 @@
 import json
 import random
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 
+from reelwright.cli import main
 from reelwright.operators import scans
 from reelwright.operators.scans import least, scan, total
+from reelwright.plans.matching import run_aggregation
+from reelwright.queries.importing import imported_rows
 from reelwright.runtime.staging import concurrently, small_frame
 from reelwright.schemas import INT, TEXT, struct
 from reelwright.sinks.bundles import write_bundle
 from reelwright.sources.json_bundles import DamagedBundle, read_bundle
 from reelwright.sources.text_pieces import read_pieces
-from tests.support import records, session_settings, values
+from tests.small_catalog import write_small_catalog
+from tests.support import read_csv_parts, read_json, records, session_settings, values
 from tests.test_sources import land
 
 ELEMENT = struct(n=INT, part=struct(text=TEXT, more=TEXT))
@@ -98,3 +103,21 @@ def test_a_written_bundle_is_indented_json_that_reads_back(spark, tmp_path, coun
     assert list(json.loads(text).items()) == [("title", "شب"), ("data", without_absent)]
     assert text.count('\n    {\n      "n"') == count and "\\u0634" not in text and "\\ud83c" not in text.lower()
     assert listed(read_bundle(spark, str(path), ELEMENT)) == data
+
+
+def test_a_delivery_is_handed_over_and_matched_from_the_command_line(spark, tmp_path, capsys):
+    rows = imported_rows(spark, write_small_catalog(tmp_path / "in"))
+    run_aggregation(rows, None, None, f"{tmp_path}/out/documents")
+    assert main(["bundle", "--output", f"{tmp_path}/out"]) == 0
+    path = Path(capsys.readouterr().out.strip())
+    bundle = read_json(path)
+    assert list(bundle.values())[:6] == [6, 3, 2, 3, 0, 0] and list(bundle)[6:] == ["enrichment_stats", "data"]
+    assert [list(document) for document in bundle["data"]] == [["provider"]] * 6
+
+    assert main(["match-bundle", str(path), "--output", f"{tmp_path}/whole"]) == 0
+    matches = read_csv_parts(capsys.readouterr().out.strip())
+    assert [row["url"] for row in matches] == ["m1", "m2", "m3", "e1", "e2", "e3"] and len(matches[0]) == 18
+
+    (tmp_path / "cut.json").write_bytes(path.read_bytes()[:-3])
+    assert main(["match-bundle", f"{tmp_path}/cut.json", "--output", f"{tmp_path}/cut"]) == 1
+    assert not list(tmp_path.glob("cut/*/match*"))
