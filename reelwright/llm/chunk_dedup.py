@@ -113,4 +113,4 @@ def exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
 
 def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Return the rows that :func:`exact_duplicates` keeps, with all their columns."""
-    return keep_rows(docs, exact_duplicates(docs, chunking).where("kept"))
+    return keep_rows(docs, exact_duplicates(docs, chunking))

@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import SLICE_BYTES, text_slices
+from reelwright.operators.keyed import lookup
+from reelwright.runtime.staging import materialize
 
+# Up to so many row keys, of about 40 bytes each, are sent to the documents rather than the documents to them.
+BROADCAST_KEYS = 1_000_000
 PARCELS = "group long, parcel binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,15 +41,30 @@ def row_key() -> Column:
     return F.concat_ws(":", doc_id(), F.xxhash64(text_bytes())).alias("row_key")
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Return one row of ``docs``, with all its columns, for each ``row_key`` in ``keys``.
+def _joined_with_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = materialize(keys.select("row_key").distinct(), "row-keys")
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    return lookup(docs.select(row_key(), F.struct("*").alias("row")), keys, ["row_key"], how)
 
-    The documents are shuffled once, and each task reduces repeated rows before that.
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Return the rows of ``docs``, with all their columns, whose ``row_key`` is not among ``keys``."""
+    return _joined_with_keys(docs, keys, "left_anti").select("row.*")
+
+
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Return one row of ``docs``, with all its columns, for each ``row_key`` that is ``kept``.
+
+    ``verdicts`` has a row for every document. Only the keys that lose a row take part in the join, so the documents
+    usually stay where they are, and only those that agree in both id and text are ever grouped.
     """
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
-    single = rows.groupBy("row_key").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    # The optimiser would move a semi join below the aggregation, where a hot key is still whole.
-    return single.join(keys.select("row_key").distinct(), "row_key").select("row.*")
+    by_key = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = materialize(by_key.where("rows > 1 OR NOT kept"), "losing-keys")
+    untouched, repeated = without_rows(docs, losing), losing.where("kept")
+    if repeated.isEmpty():
+        return untouched
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    return untouched.union(_joined_with_keys(docs, repeated, "left_semi").groupBy("row_key").agg(first).select("row.*"))
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:

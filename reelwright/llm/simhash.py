@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     """Group documents whose :func:`simhash` fingerprints are linked by steps of at most ``distance`` bits.
 
     Returns per row ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id; null if it has only
-    null ids) and ``keep_key``, the ``row_key`` of that document. Null, empty and blank texts have fingerprint 0
+    null ids), its own ``row_key`` and that document's as ``keep_key``. Null, empty and blank texts have fingerprint 0
     and are linked like any other. Texts count whole, repeated rows share a group, rows that share only an id are
     separate documents, other columns are ignored, and an empty table gives no rows.
     """
@@ -191,10 +191,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     grouped = materialize(grouped, "near-duplicates")
     firsts = grouped.groupBy("group").agg(F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row_key)) AS first"))
     return lookup(grouped, firsts, ["group"]).selectExpr(
-        "doc_id", "fingerprint", "first.doc_id AS component_id", "first.row_key AS keep_key"
+        "doc_id", "fingerprint", "first.doc_id AS component_id", "row_key", "first.row_key AS keep_key"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """Return one row, with all its columns, of each group of :func:`near_duplicates`: that with the smallest id."""
-    return keep_rows(docs, near_duplicates(docs, shingle_words, distance).selectExpr("keep_key AS row_key"))
+    groups = near_duplicates(docs, shingle_words, distance)
+    return keep_rows(docs, groups.selectExpr("row_key", "row_key = keep_key AS kept"))
