@@ -10,6 +10,7 @@ start therefore serves the windows of all passage sizes, each sampled within the
 Passages that are too short to be sampled are looked up by exact pieces instead.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -188,6 +189,22 @@ def edit_distances(passages: np.ndarray, sizes: np.ndarray, stretches: np.ndarra
     return least
 
 
+def long_edit_distance(item: list[int], stretch: list[int]) -> int:
+    """Like :func:`edit_distances` for one item of any length, whose columns are Python's unbounded integers."""
+    places, every, last = defaultdict(int), (1 << len(item)) - 1, len(item) - 1
+    for place, symbol in enumerate(item):
+        places[symbol] |= 1 << place
+    rising, falling, distance, least = every, 0, len(item), len(item)
+    for symbol in stretch:
+        equal = places.get(symbol, 0)
+        diagonal = (((equal & rising) + rising) ^ rising | equal | falling) & every
+        grown, shrunk = falling | every ^ (diagonal | rising), rising & diagonal
+        distance += (grown >> last & 1) - (shrunk >> last & 1)
+        rising, falling = (shrunk << 1 | ~(diagonal | grown << 1)) & every, grown << 1 & diagonal
+        least = min(least, distance)
+    return least
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     """Passages as rows of symbols, the edits that each allows, and the walks that reach the measured ``recall``."""

@@ -2,6 +2,9 @@
 
 Tasks index the benchmark in blocks of a bounded size. One block at a time meets every document where it lies, and
 only the matches are kept. See :mod:`reelwright.llm.cgk` for the search.
+
+An item of more than 64 words is searched for by its passages. If the whole of it is quoted within the allowed share
+of edits, then so is one of them, and each passage that is found leads to an exact comparison of the whole item.
 """
 
 import math
@@ -16,15 +19,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import character_classes, cut_bytes, flat_bytes, ragged, slice_bounds
-from reelwright.llm.cgk import MAX_WORDS, STRIDE, PassageIndex, index_passages
-from reelwright.llm.corpus import doc_id, row_key, share, valid_text
+from reelwright.llm.arrays import character_classes, cut_bytes, flat_bytes, offsets_of, ragged, slice_bounds
+from reelwright.llm.cgk import MAX_WORDS, STRIDE, PassageIndex, index_passages, long_edit_distance
+from reelwright.llm.corpus import doc_id, row_key, share, valid_text, without_rows
 from reelwright.operators.keyed import lookup, union_all
 from reelwright.runtime.staging import materialize, small_frame
 
 _IN_WORD, _OWN_WORD = 1, 2
 _GAP = 2 * MAX_WORDS
-_MATCHES = "row_key string, item_id long, distance int"
+_MATCHES = "row_key string, item_id long, distance int, dropped boolean"
 # So much of the benchmark meets the corpus in one pass. Each Python worker holds its index.
 BLOCK_BYTES = 1 << 24
 # A short item takes as much room in the index as a full passage, so it counts as one.
@@ -38,19 +41,21 @@ _WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\pL\pN\pM&&[^\p{IsHan}\p{IsHi
 
 @dataclass(frozen=True)
 class MatchRule:
-    """When a document counts as quoting an item.
-
-    Texts are compared as lower-cased runs of letters and digits; a Chinese or Japanese character is a word. An item
-    of more than 64 words is covered by equal passages that overlap by three quarters, of which any one suffices; any
-    80 consecutive words hold a whole one. A passage matches if at most the share ``max_error`` of its words must be
-    inserted, deleted or replaced. An item of fewer than ``min_words`` words is no evidence of a leak and matches
-    nothing; with 1, every item counts. Exact quotations are always found, and those with the most edits allowed with
-    probability ``target_recall``.
+    """When a document quotes an item, and when it is dropped for that.
+
+    Texts are compared as lower-cased runs of letters and digits; a Chinese or Japanese character is a word. An item of
+    any length is quoted if at most the share ``max_error`` of its words must be inserted, deleted or replaced. Exact
+    quotations are always found, and those with the most edits allowed with probability ``target_recall``. An item of
+    more than 64 words is quoted *in part* if only one of its passages is; any 80 consecutive words hold a whole one.
+
+    Every quotation is reported. An item of fewer than ``min_words`` words may be a mere phrase, so it gets a document
+    dropped only if it makes up half of it. A partial quotation does so if ``drop_partial`` is on.
     """
 
     max_error: float = 0.15
     target_recall: float = 0.95
     min_words: int = 8
+    drop_partial: bool = True
 
     def __post_init__(self):
         if not (0 <= self.max_error <= 0.5 and 0 < self.target_recall < 1 and 1 <= self.min_words):
@@ -76,31 +81,45 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass(frozen=True)
 class _Block:
-    """A part of the benchmark: its distinct words, its indexed passages and the item of each."""
+    """A part of the benchmark: its distinct words, its items as numbers of those, and their indexed passages."""
 
+    rule: MatchRule
     vocabulary: pa.Array
-    index: PassageIndex
     item_ids: pa.Array
+    item_symbols: np.ndarray
+    item_bounds: np.ndarray
+    index: PassageIndex
+    passage_items: np.ndarray
+    passage_starts: np.ndarray
 
     @staticmethod
     def build(items: pa.Table, rule: MatchRule) -> "_Block | None":
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words, counts = _words(items["text"].combine_chunks())
-        parts = np.where(counts < rule.min_words, 0, -(-counts // MAX_WORDS))
+        parts = -(-counts // MAX_WORDS)
         item, part = ragged(np.maximum(_OVERLAP * (parts - 1) + 1, 0))
         if not len(item):
             return None
         first, end = (counts[item] * bound // (_OVERLAP * parts[item]) for bound in (part, part + _OVERLAP))
         passage, place = ragged(end - first)
-        numbered = words.dictionary_encode()
-        passages = np.zeros((len(item), MAX_WORDS), np.int32)
-        origins = (np.cumsum(counts) - counts)[item] + first
-        passages[passage, place] = numbered.indices.to_numpy()[origins[passage] + place] + 1
+        numbered, bounds = words.dictionary_encode(), offsets_of(counts)
+        symbols, passages = numbered.indices.to_numpy() + 1, np.zeros((len(item), MAX_WORDS), np.int32)
+        passages[passage, place] = symbols[(bounds[item] + first)[passage] + place]
         index = index_passages(passages, rule.max_error, rule.target_recall)
-        return _Block(numbered.dictionary, index, items["item_id"].combine_chunks().take(item))
+        return _Block(rule, numbered.dictionary, items["item_id"].combine_chunks(), symbols, bounds, index, item, first)
+
+    def _whole_distance(self, item: int, text: np.ndarray, cell: int) -> int | None:
+        """Compare a long item with a text in which it would begin in this ``cell`` of its own length."""
+        symbols = self.item_symbols[self.item_bounds[item] : self.item_bounds[item + 1]]
+        allowed = int(len(symbols) * self.rule.max_error + 1e-9)
+        stretch = text[max(cell * len(symbols) - allowed - _GAP, 0) : (cell + 2) * len(symbols) + allowed + _GAP]
+        if np.isin(symbols, stretch, invert=True).sum() > allowed:
+            return None
+        distance = long_edit_distance(symbols.tolist(), stretch.tolist())
+        return distance if distance <= allowed else None
 
     def search(self, documents: pa.RecordBatch) -> pa.RecordBatch:
-        """Return the ``row_key``, ``item_id`` and ``distance`` of every verified match."""
+        """Return a row per quotation; rows may repeat. The ``distance`` of a partial one is null."""
         words, counts = _words(documents["text"])
         origins = np.cumsum(counts + _GAP) - counts
         text, place = ragged(counts)
@@ -110,9 +129,20 @@ class _Block:
         early = -(-self.index.allowed.max() // STRIDE)
         text, window = ragged(np.where(counts > 0, early - (-counts // STRIDE), 0))
         passage, position, distance = self.index.search(symbols, origins[text] + STRIDE * (window - early))
-        keys = documents["row_key"].take(np.searchsorted(origins - _GAP, position, side="right") - 1)
-        columns = [keys, self.item_ids.take(passage), distance.astype(np.int32)]
-        return pa.record_batch(columns, ["row_key", "item_id", "distance"])
+        text, item = np.searchsorted(origins - _GAP, position, side="right") - 1, self.passage_items[passage]
+        sizes = np.diff(self.item_bounds)
+        is_long = sizes[item] > MAX_WORDS
+        cell = (position - origins[text] - self.passage_starts[passage]) // sizes[item]
+        text, item, cell, distance = np.unique(np.stack([text, item, cell * is_long, distance * ~is_long]), axis=1)
+        distances = distance.tolist()
+        for at in np.flatnonzero(sizes[item] > MAX_WORDS):
+            whole_text = symbols[origins[text[at]] :][: counts[text[at]]]
+            distances[at] = self._whole_distance(item[at], whole_text, cell[at])
+        distances = pa.array(distances, pa.int32())
+        dropped = (sizes[item] >= self.rule.min_words) | (2 * sizes[item] >= counts[text])
+        dropped &= distances.is_valid().to_numpy(False) | self.rule.drop_partial
+        columns = [documents["row_key"].take(text), self.item_ids.take(item), distances, dropped]
+        return pa.record_batch(columns, ["row_key", "item_id", "distance", "dropped"])
 
 
 def _fetched(parts: DataFrame) -> _Block | None:
@@ -165,26 +195,34 @@ def find_contamination(
 ) -> DataFrame:
     """Search every whole ``text`` of ``docs`` for the items (``item_id``, ``text``) of ``benchmark``.
 
-    Returns per row ``doc_id``, ``contaminated``, the sorted ``item_ids`` that it quotes and the smallest
-    ``edit_distance`` in words, which is null for a clean row. Null and empty texts match nothing, on either side.
-    Ids may be null or repeated: each text is judged for itself. Other columns are ignored. An empty benchmark leaves
-    all rows clean, and an empty table gives no rows.
+    Returns per row ``doc_id``, whether it is ``contaminated`` by a whole item, those sorted ``item_ids`` and their
+    smallest ``edit_distance`` in words, the ``partial_item_ids`` of which it quotes only a part, and whether the rule
+    has it ``dropped``. Null and empty texts match nothing, on either side. Ids may be null or repeated: each text is
+    judged for itself. Other columns are ignored. An empty benchmark leaves all rows clean, and an empty table gives no
+    rows.
     """
-    quoted = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids")
+
+    def ids(condition: str) -> str:
+        return f"sort_array(collect_set(struct(item_id)) FILTER (WHERE {condition})).item_id"
+
     found = _matches(docs, benchmark, rule, block_bytes).groupBy("row_key").agg(
-        quoted, F.min("distance").alias("least")
+        F.expr(f"{ids('distance IS NOT NULL')} AS whole"),
+        F.expr(f"{ids('distance IS NULL')} AS partial"),
+        F.min("distance").alias("edit_distance"),
+        F.max("dropped").alias("dropped"),
     )
     return lookup(docs.select(doc_id(), row_key()), found, ["row_key"]).selectExpr(
         "doc_id",
-        "least IS NOT NULL AS contaminated",
-        "coalesce(item_ids, array()) AS item_ids",
-        "least AS edit_distance",
+        "edit_distance IS NOT NULL AS contaminated",
+        "coalesce(whole, array()) AS item_ids",
+        "edit_distance",
+        "coalesce(array_except(partial, whole), array()) AS partial_item_ids",
+        "coalesce(dropped, false) AS dropped",
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Return the rows, with all their columns, that :func:`find_contamination` finds clean."""
-    quoting = _matches(docs, benchmark, rule, block_bytes).select("row_key").distinct()
-    return lookup(docs.select(row_key(), F.struct("*").alias("row")), quoting, ["row_key"], "left_anti").select("row.*")
+    """Return the rows, with all their columns, that :func:`find_contamination` does not have dropped."""
+    return without_rows(docs, _matches(docs, benchmark, rule, block_bytes).where("dropped"))

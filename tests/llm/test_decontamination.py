@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reelwright.llm import decontamination
-from reelwright.llm.cgk import MAX_WORDS, STRIDE, edit_distances, index_passages
+from reelwright.llm.cgk import MAX_WORDS, STRIDE, edit_distances, index_passages, long_edit_distance
 from reelwright.llm.decontamination import MatchRule, drop_contaminated, find_contamination
 from reelwright.llm.queries import benchmark_contamination
 from tests.llm.support import bag, documents, odd_rows, prose, stored
@@ -85,7 +85,40 @@ def test_a_long_item_is_found_from_any_of_its_words_on(spark):
     words = prose(5, 128).split()
     rows = [(1000 * size + at, " ".join(words[at : at + size])) for size in (80, 104) for at in range(129 - size)]
     judged = find_contamination(documents(spark, rows), documents(spark, [(1, " ".join(words))], ITEMS))
-    assert bag(judged, "doc_id", "edit_distance") == Counter((doc_id, 0) for doc_id, _ in rows)
+    assert sorted(judged.collect()) == [(doc_id, False, [], None, [1], True) for doc_id, _ in rows]
+
+
+def test_distances_of_long_items_match_the_table():
+    draw = random.Random(0)
+    for size in (1, 63, 64, 65, 200):
+        item, stretch = draw.choices(range(3), k=size), draw.choices(range(4), k=230)
+        assert long_edit_distance(item, stretch) == least_distance(item, stretch)
+
+
+def test_a_long_item_is_verified_whole_and_a_part_of_it_reported_apart(spark):
+    draw, items, rows, expected = random.Random(4), [(size, prose(size, size)) for size in (64, 65, 130, 400)], [], []
+    for size, item in items:
+        for share in (0, 0.05, 0.1, 0.3):
+            words = item.split()
+            for _ in range(int(share * size)):
+                # The edits spare the first words, so that one passage is always left to find.
+                at, kind = draw.randrange(min(size // 2 + 1, 60), len(words)), draw.randrange(3)
+                words[at : at + (kind > 0)] = ["other"] * (kind < 2)
+            rows.append((len(rows), f"{prose(len(rows), 97 * len(rows) % 500)} {' '.join(words)} {prose(1, 9)}"))
+            distance = least_distance(item.split(), rows[-1][1].split())
+            expected.append(([size], distance, []) if distance <= 0.15 * size else ([], None, [size] * (size > 64)))
+    docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
+    judged = find_contamination(docs, benchmark, MatchRule(drop_partial=False))
+    assert [row[2:] for row in sorted(judged.collect())] == [(*match, bool(match[0])) for match in expected]
+
+
+def test_a_short_item_is_always_reported_but_drops_only_what_it_mostly_makes_up(spark):
+    items = [(7, prose(7, 7)), (8, prose(8, 8))]
+    rows = [(1, items[0][1]), *((size, f"{prose(1)} {item} {prose(2)}") for size, item in items)]
+    docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
+    judged = find_contamination(docs, benchmark).select("doc_id", "contaminated", "item_ids", "dropped")
+    assert sorted(judged.collect()) == [(1, True, [7], True), (7, True, [7], False), (8, True, [8], True)]
+    assert bag(drop_contaminated(docs, benchmark), "doc_id") == {(7,): 1}
 
 
 @pytest.mark.parametrize(("max_error", "others"), [(0.15, []), (0.4, [(99, prose(99, 12))])])
@@ -93,7 +126,7 @@ def test_no_quotation_of_a_short_item_is_missed(spark, max_error, others):
     draw = random.Random(2)
     items = [(n, " ".join(draw.choices("abcd", k=1 + n % 7))) for n in range(28)]
     rows = [(n, " ".join(draw.choices("abcde", k=n % 30))) for n in range(120)]
-    rule = MatchRule(max_error, min_words=1)
+    rule = MatchRule(max_error)
     judged = find_contamination(documents(spark, rows), documents(spark, items + others, ITEMS), rule)
     assert {row.doc_id: row.item_ids for row in judged.collect()} == {
         doc_id: [n for n, item in items if least_distance(item.split(), text.split()) <= max_error * len(item.split())]
@@ -136,12 +169,12 @@ def test_odd_rows_on_both_sides(spark):
     docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
     judged = find_contamination(docs, benchmark).collect()
     assert len(judged) == len(rows)
-    assert Counter((row.doc_id, *row.item_ids) for row in judged if row.contaminated) == Counter(
-        [(5, 1), (None, 1), (None, None), (7, 2), (8, 2), (11, 6), (12, 1), (13, 7)]
+    assert Counter((row.doc_id, *row.item_ids, *row.partial_item_ids) for row in judged if row.dropped) == Counter(
+        [(4, 5), (5, 1), (None, 1), (None, None), (7, 2), (8, 2), (11, 6), (12, 1), (13, 7)]
     )
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id") == Counter((row.doc_id,) for row in judged if not row.contaminated)
+    assert bag(kept, "doc_id") == Counter((row.doc_id,) for row in judged if not row.dropped)
 
 
 @pytest.mark.parametrize(
@@ -149,7 +182,7 @@ def test_odd_rows_on_both_sides(spark):
 )
 def test_empty_tables(spark, rows, items):
     judged = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
-    assert [tuple(row) for row in judged.collect()] == [(1, False, [], None)] * len(rows)
+    assert [tuple(row) for row in judged.collect()] == [(1, False, [], None, [], False)] * len(rows)
 
 
 def test_the_query_finds_every_literal_quotation_and_nothing_far_from_one(spark, sample_dir):
