@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.bpe import encode_documents
 from reelwright.llm.chunk_dedup import drop_exact_duplicates
 from reelwright.llm.decontamination import drop_contaminated
-from reelwright.llm.language_id import drop_unidentified, train_language_model
+from reelwright.llm.language_id import LanguageModel, drop_unidentified, train_language_model
 from reelwright.llm.queries import standard_vocabulary
 from reelwright.llm.simhash import drop_near_duplicates
 from reelwright.llm.tables import read_corpus_table
@@ -21,28 +21,52 @@ from reelwright.runtime.session import session_builder
 from reelwright.runtime.staging import materialize
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or of ambiguous language."""
-    return drop_unidentified(docs, train_language_model(docs))
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents without letters or of ambiguous language, by ``model`` or else one learned from their labels.
+
+    Null and empty texts go, and so does a tie between two languages. If no row has a ``lang``, every text with a
+    letter stays. Texts of any length count whole, ids may be null, repeated rows fare alike, extra columns of any name
+    pass through, and an empty table stays empty.
+    """
+    return drop_unidentified(docs, model or train_language_model(docs))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ in white space at most."""
+    """Keep one of the documents that differ in white space at most: the longest, and on a tie the smallest id.
+
+    Null, empty and blank texts are one group, a null id ranks last, and of repeated rows one stays. Texts of any
+    length are compared whole, extra columns of any name pass through, and an empty table stays empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group whose fingerprints of three-word shingles are linked within three bits."""
+    """Keep one of each group whose fingerprints of three-word shingles are linked within three bits.
+
+    The smallest id stays, a null id ranks last, and of repeated rows one stays. Null and empty texts have fingerprint
+    0. Texts of any length count whole, extra columns of any name pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the ``benchmark`` table."""
+    """Drop the documents that quote an item of the ``benchmark`` table, or a whole passage of a long one.
+
+    An item of under eight words counts only if it is half of the document. Null and empty texts match nothing, and
+    texts of any length are searched whole. Each row is judged by its text alone, so there are no ties, ids may be null
+    and repeated rows fare alike. Extra columns of any name pass through, and an empty table on either side drops none.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's ``doc_id``, ``token_ids`` and ``n_tokens``."""
+    """Return each document's ``doc_id``, ``token_ids`` and ``n_tokens``.
+
+    A null or empty text has no tokens, and one of any length is encoded whole; of equal merges the leftmost goes first.
+    Every row gives one, whether its id is null or repeated. Other columns are left out, and an empty table stays empty.
+    """
     return encode_documents(docs, standard_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.arrays import GOLDEN, character_classes, eight_bytes_at, flat_bytes, rows_by_group, text_slices
 from reelwright.llm.corpus import doc_id, share, text_udf, valid_text
 from reelwright.operators.keyed import top_per_key
+from reelwright.runtime.run_log import logger
 from reelwright.runtime.staging import materialize
 
 UNDETERMINED = "und"
@@ -198,5 +199,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
-    """Return the rows, with all their columns, whose language :func:`identify_languages` finds unambiguous."""
+    """Return the rows, with all their columns, whose language :func:`identify_languages` finds unambiguous.
+
+    A model that learned nothing can doubt no text, so under it only the rows without a letter go, with a warning.
+    """
+    if not model.languages:
+        logger.warning("No document has a language label, so only texts without a letter are dropped")
+        return docs.where(valid_text().rlike(r"\p{L}"))
     return docs.where(~_prediction(docs.sparkSession, model, min_lead)["ambiguous"])

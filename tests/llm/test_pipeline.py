@@ -3,11 +3,13 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from reelwright.llm import corpus
 from reelwright.llm.bpe import decode_documents
 from reelwright.llm.queries import standard_vocabulary
 from reelwright.llm.tables import TABLES
 from reelwright.runtime.staging import materialize, small_frame
 from tests.llm.support import SYLLABLES, bag, documents, odd_rows, prose
+from tests.support import bytes_shuffled, session_settings
 
 CLEAN = [(100 + n, prose(100 + n, 300, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 8)]
 ITEM = prose(900, 30)
@@ -49,3 +51,20 @@ def test_every_stage_copes_with_odd_rows_and_keeps_the_columns(spark, tables, ro
         left.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
     odd_ids = [[5, 5, 5, None, None, -6, 7, 8], [5, None, -6, 7, 8], *[[5, None, -6, 7]] * 3]
     assert left == [Counter([*ids, *(row[0] for row in CLEAN)] if rows else []) for ids in odd_ids]
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, tables, caplog):
+    rows = [(doc_id, text, None) for doc_id, text, _ in [*CLEAN, (1, "12345", None), (2, None, None)]]
+    docs = documents(spark, as_documents(rows), TABLES["documents"])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, tables)
+    assert bag(kept, "doc_id") == Counter(row[:1] for row in CLEAN) and "language label" in caplog.text
+
+
+@pytest.mark.parametrize("most_keys", [10, 0], ids=["few copies", "too many to broadcast"])
+def test_documents_are_shuffled_only_if_their_copies_are_too_many(spark, tables, monkeypatch, most_keys):
+    monkeypatch.setattr(corpus, "BROADCAST_KEYS", most_keys)
+    docs = materialize(small_frame(spark, as_documents([*CLEAN, (999, *CLEAN[0][1:])]), TABLES["documents"]), "docs")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = corpus_pipeline.keep_one_of_equal_texts(spark, docs, tables)
+        assert (bytes_shuffled(spark, kept) == 0) == (most_keys > 0)
+    assert bag(kept, "doc_id") == Counter(row[:1] for row in CLEAN)
