@@ -18,6 +18,7 @@ A frame of sets has a row per ``scope``, ``lane``, ``is_query`` and ``key``, wit
 entry, the ``id`` that breaks ties. Sets meet only within a scope and lane.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -136,19 +137,17 @@ class SetJoin:
         """Return ``scope``, ``query_key`` and ``entry_key`` of every match; rows may repeat."""
         return self._matches(self._first_blocks(sets)).select(*_PAIR)
 
-    def blocks(self, sets: DataFrame) -> DataFrame:
-        """Stage the sets in their first blocks, for :meth:`closest_pairs`."""
-        return _classified(self._first_blocks(sets), _FIRST_SPLIT_COST)
-
-    def closest_pairs(self, blocks: DataFrame, best: int, extra: DataFrame) -> DataFrame:
+    def closest_pairs(self, sets: DataFrame, best: int, extra: Callable[[], DataFrame]) -> DataFrame:
         """Return matches, as :meth:`all_pairs` does, among which are each query's ``best`` by similarity and then id.
 
-        ``extra`` names by ``scope`` and ``key`` the queries that want ``count`` more than that.
+        ``extra`` names by ``scope`` and ``key`` the queries that want ``count`` more than that. It is asked only if a
+        block is crowded.
         """
+        blocks = _classified(self._first_blocks(sets), _FIRST_SPLIT_COST)
         settled, crowded = self._matches(blocks.where("NOT crowded")).select(*_PAIR), blocks.where("crowded")
         if crowded.isEmpty():
             return settled
-        asking = lookup(crowded, extra.withColumn("is_query", F.lit(True)), ["scope", "is_query", "key"])
+        asking = lookup(crowded, extra().withColumn("is_query", F.lit(True)), ["scope", "is_query", "key"])
         members = asking.withColumn("wanted", best + F.zeroifnull("count")).drop("count", "crowded")
         return settled.union(self._closest_in_crowds(members).select(*_PAIR))
 

@@ -16,7 +16,7 @@ from reelwright.functions.text import is_present, title_key, words
 from reelwright.operators.containment import containment_join
 from reelwright.operators.keyed import aggregate_by, first_per_key, lookup, spread, top_per_key, union_all
 from reelwright.operators.word_overlap import long_titles, signatures
-from reelwright.runtime.staging import concurrently, materialize
+from reelwright.runtime.staging import concurrently, in_background, materialize
 from reelwright.settings import TitleKinds
 
 QUERY = ["content_type", "query_key"]
@@ -60,8 +60,8 @@ def _distinct_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _sides(titles: DataFrame, searched: str = "asked") -> DataFrame:
     """Return a row per index title, and one with ``is_query`` per title that is to be ``searched`` for."""
-    roles = f"explode(array_compact(array(if({searched}, true, NULL), if(entry IS NULL, NULL, false)))) AS is_query"
-    return titles.selectExpr("*", roles)
+    both = titles.selectExpr("*", "explode(array(true, false)) AS is_query")
+    return both.where(f"if(is_query, {searched}, entry IS NOT NULL)")
 
 
 def _containing_pairs(titles: DataFrame) -> DataFrame:
@@ -98,28 +98,30 @@ def _leading_pairs(sides: DataFrame, threshold: Threshold, best: int) -> DataFra
     that containment scores below its words. A query with such titles looks as much deeper: among long titles always,
     and in the families of ordinary ones if it has more than are spared.
     """
-    signed, (join, sets) = signatures(sides, threshold), long_titles(sides, threshold)
-    containing, overlapping, blocks = concurrently(
-        sides.sparkSession,
-        lambda: materialize(_containing_pairs(sides), "containing-pairs"),
-        lambda: materialize(signed.pairs(best + _SPARE), "overlapping-pairs"),
-        lambda: join.blocks(sets),
-    )
-    demoted = containing.where((F.col("query_key") != F.col("entry_key")) & (_word_ratio() > CONTAINED))
+    containing = in_background(sides.sparkSession, lambda: materialize(_containing_pairs(sides), "containing-pairs"))
+
+    def demoted() -> DataFrame:
+        return containing.result().where((F.col("query_key") != F.col("entry_key")) & (_word_ratio() > CONTAINED))
 
     def ordinary_pairs() -> DataFrame:
-        doubts = union_all([demoted, overlapping.where(F.col("rank") == best + _SPARE)]).groupBy(*QUERY)
+        signed = signatures(sides, threshold)
+        pairs = materialize(signed.pairs(best + _SPARE), "overlapping-pairs")
+        at_the_limit = pairs.where(F.col("rank") == best + _SPARE)
+        if at_the_limit.isEmpty():
+            return pairs.drop("rank")
+        doubts = union_all([demoted(), at_the_limit]).groupBy(*QUERY)
         depths = doubts.agg((F.count_if(F.isnull("rank")) + best).alias("depth"), F.max("rank").alias("met"))
         depths = materialize(depths, "depths")
-        needed = lookup(overlapping, depths, QUERY).where(f"rank <= coalesce(depth, {best + _SPARE})")
-        needed, deep = needed.select(*overlapping.columns), depths.where("depth > met").drop("met")
+        needed = lookup(pairs, depths, QUERY).where(f"rank <= coalesce(depth, {best + _SPARE})")
+        needed, deep = needed.select(*pairs.columns), depths.where("depth > met").drop("met")
         return (needed if deep.isEmpty() else needed.union(signed.deeper_pairs(deep))).drop("rank")
 
     def long_pairs() -> DataFrame:
-        extra = demoted.groupBy(*QUERY).count().toDF("scope", "key", "count")
-        return join.closest_pairs(blocks, best, extra).withColumnRenamed("scope", "content_type")
+        join, sets = long_titles(sides, threshold)
+        pairs = join.closest_pairs(sets, best, lambda: demoted().groupBy(*QUERY).count().toDF("scope", "key", "count"))
+        return pairs.withColumnRenamed("scope", "content_type")
 
-    return union_all([containing, *concurrently(sides.sparkSession, ordinary_pairs, long_pairs)])
+    return union_all(concurrently(sides.sparkSession, containing.result, long_pairs, ordinary_pairs))
 
 
 def similar_titles(

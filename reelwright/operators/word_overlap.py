@@ -88,11 +88,12 @@ class Signatures(NamedTuple):
 
 
 def signatures(titles: DataFrame, threshold: Threshold) -> Signatures:
-    """Sign the ordinary titles. Index signatures that no query has are mostly dropped before any shuffle."""
+    """Sign the ordinary titles. If the queries are few, most index signatures are dropped before any shuffle."""
+    queries, entries = titles.selectExpr("count_if(is_query)", "count_if(NOT is_query)").first()
     subsets = _subset_signatures(titles, threshold)
     asked = subsets.where("is_query").selectExpr("content_type", "key AS query_key", "signature")
     offered = subsets.where("NOT is_query").selectExpr("key AS entry_key", "id", "signature")
-    return Signatures(asked, sifted(offered, asked, "signature"))
+    return Signatures(asked, sifted(offered, asked, "signature") if 4 * queries < entries else offered)
 
 
 def long_titles(titles: DataFrame, threshold: Threshold) -> tuple[SetJoin, DataFrame]:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
@@ -56,6 +56,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [action.result() for action in running]
 
 
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Start a Spark action whose result others need only later."""
+    pool = ThreadPoolExecutor(max_workers=1)
+    running = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return running
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
     """Turn a handful of rows, such as run figures, into a frame that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
