@@ -17,6 +17,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Micro-batches and graph passes repeat the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Every sort and aggregation of a task clears a whole page first, by default of up to 64 MB, for however few rows.
+    "spark.buffer.pageSize": "2m",
+    # The jobs add no classes of their own, so executors need not ask the driver for any while they compile a stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The plan would be checked again after every rule of the optimiser.
+    "spark.sql.lightweightPlanChangeValidation": "false",
     # Recording a Python call site per expression costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage.
