@@ -9,6 +9,8 @@ from tests.awkward_tables import write_awkward_tables
 
 # Executors' Python workers import the library from the checkout.
 os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH", "")])
+# Short runs on tiny data gain nothing from the optimising compiler, or from a large young generation.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +19,7 @@ def spark():
         session_builder("reelwright-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        # Short runs on tiny data gain nothing from the optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
