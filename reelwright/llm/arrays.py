@@ -1,7 +1,8 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import struct
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ SLICE_BYTES = 1 << 18
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_LIST_LAYOUT = "<BI"
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """View non-null strings or binaries as one byte array, and the offsets at which they begin and end."""
@@ -120,24 +123,30 @@ def unpack(parcels: list[bytes], *dtypes: type) -> list[np.ndarray]:
 
 
 def pack_lists(*columns: pa.Array) -> pa.Array:
-    """Compress each row's lists of 32-bit numbers into one value, which Spark moves far faster than their elements."""
-    codec, packed = pa.Codec("zstd", compression_level=1), []
-    by_row = (np.split(column.values.to_numpy(), column.offsets.to_numpy())[1:-1] for column in columns)
+    """Compress each row's lists of natural numbers into one value, which Spark moves far faster than their elements.
+
+    A value begins with the width and the size in bytes of each list.
+    """
+    codec, packed, by_row = pa.Codec("zstd", compression_level=1), [], []
+    for column in columns:
+        numbers = column.values.to_numpy()
+        narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)).newbyteorder("<"))
+        by_row.append([narrow[first:end] for first, end in pairwise(column.offsets.to_pylist())])
     for lists in zip(*by_row, strict=True):
-        planes = np.concatenate(lists).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-        packed.append(np.array(list(map(len, lists)), "<u4").tobytes() + codec.compress(planes, asbytes=True))
+        layout = b"".join(struct.pack(_LIST_LAYOUT, numbers.itemsize, numbers.nbytes) for numbers in lists)
+        packed.append(layout + codec.compress(b"".join(lists), asbytes=True))
     return pa.array(packed, pa.binary())
 
 
 def unpack_lists(packed: pa.Array, count: int) -> list[pa.Array]:
-    """Restore the ``count`` columns of :func:`pack_lists`."""
-    codec, rows = pa.Codec("zstd"), []
+    """Restore the ``count`` columns of :func:`pack_lists`, as 32-bit numbers."""
+    codec, columns, head = pa.Codec("zstd"), [[] for _ in range(count)], count * struct.calcsize(_LIST_LAYOUT)
     for value in packed.to_pylist():
-        ends = np.frombuffer(value, "<u4", count).cumsum().tolist()
-        planes = np.frombuffer(codec.decompress(value[4 * count :], 4 * ends[-1], asbytes=True), np.uint8)
-        numbers = np.column_stack(planes.reshape(4, -1)).ravel().view("<i4")
-        rows.append([numbers[first:end] for first, end in pairwise([0, *ends])])
-    return [cut_lists(np.concatenate(lists), offsets_of(list(map(len, lists)))) for lists in zip(*rows, strict=True)]
+        widths, sizes = zip(*struct.iter_unpack(_LIST_LAYOUT, value[:head]), strict=True)
+        raw = codec.decompress(value[head:], sum(sizes), asbytes=True)
+        for lists, width, size, end in zip(columns, widths, sizes, accumulate(sizes), strict=True):
+            lists.append(np.frombuffer(raw[end - size : end], f"<u{width}"))
+    return [cut_lists(np.concatenate(lists).astype(np.int32), offsets_of(list(map(len, lists)))) for lists in columns]
 
 
 def parcel_batch(parcels: dict[int, bytes]) -> pa.RecordBatch:

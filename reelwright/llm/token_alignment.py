@@ -30,14 +30,14 @@ from reelwright.llm.arrays import (
     unpack_lists,
 )
 from reelwright.llm.corpus import doc_id, share, text_udf, valid_text
-from reelwright.llm.tokenizer_files import Tokenizer, cut_into_words, encode_words
+from reelwright.llm.tokenizer_files import Tokenizer, WordEncoder, cut_into_words
 from reelwright.operators.keyed import lookup
 from reelwright.runtime.staging import materialize
 
 # So many of the commonest id pairs are sent to every worker, at 17 bytes each.
 SHARED_PAIRS = 2_000_000
 
-_BLOCK_BYTES = 1 << 25
+_BLOCK_BYTES = 1 << 24
 # Two ids and a row number are packed into one number, with so many bits for each.
 _BITS = 21
 _PAIR = f"shiftleft(bigint(a_id), {_BITS}) + b_id AS pair"
@@ -85,13 +85,13 @@ def shared_cuts(
     return np.flatnonzero(a_cuts), np.flatnonzero(b_cuts)
 
 
-def _aligned(rows: pa.RecordBatch, tokenizers: tuple[Tokenizer, Tokenizer]) -> Iterator[pa.RecordBatch]:
+def _aligned(rows: pa.RecordBatch, encoder: WordEncoder) -> Iterator[pa.RecordBatch]:
     """Encode the distinct words of a block of rows, then align its texts slice by slice."""
     words = cut_into_words(rows["text"])
-    encodings, exact = zip(*(encode_words(tokenizer, words.distinct) for tokenizer in tokenizers), strict=True)
-    widths = [pc.binary_length(tokenizer.spellings).to_numpy() for tokenizer in tokenizers]
+    encodings, exact = encoder.encode(words.distinct)
+    widths = [pc.binary_length(tokenizer.spellings).to_numpy() for tokenizer in encoder.tokenizers]
     text_offsets = flat_bytes(rows["text"])[1]
-    usable = np.logical_and.reduceat(np.logical_and(*exact)[words.numbers], words.bounds[:-1])
+    usable = np.logical_and.reduceat(exact[words.numbers], words.bounds[:-1])
     usable &= np.diff(text_offsets) > 0
     for first, end in slice_bounds(text_offsets, SLICE_BYTES):
         counts = np.diff(words.bounds[first : end + 1])
@@ -116,7 +116,7 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     """
     if max(len(a.spellings), len(b.spellings)) > 1 << _BITS:
         raise ValueError(f"A vocabulary may have at most {1 << _BITS} ids")
-    shared = share(docs.sparkSession, (a, b))
+    shared = share(docs.sparkSession, WordEncoder(a, b))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +168,7 @@ def count_links(alignments: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_slices(batch["groups"], _BLOCK_BYTES // 2):
+            for block in text_slices(batch["groups"], _BLOCK_BYTES):
                 pairs = np.concatenate([_links(some).pair for some in text_slices(block)])
                 yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "documents"])
 

@@ -20,7 +20,8 @@ from reelwright.llm.arrays import character_classes, cut_bytes, cut_lists, flat_
 from reelwright.llm.bpe import Vocabulary
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_CALL_BYTES = 1 << 13
+_CALL_BYTES = 1 << 14
+_REMEMBERED_BYTES = 1 << 25
 
 
 class Tokenizer(Protocol):
@@ -112,8 +113,28 @@ def cut_into_words(texts: pa.Array) -> Words:
     return Words(numbered[-1].dictionary, numbers, offsets_of(np.concatenate(counts)))
 
 
-def encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Return the ids of each word, and whether they spell exactly that word."""
-    ids = pa.concat_arrays([tokenizer.encode(some.cast(pa.string())) for some in text_slices(words, _CALL_BYTES)])
-    data, offsets = flat_bytes(tokenizer.spellings.take(ids.flatten()))
-    return ids, pc.equal(cut_bytes(data, offsets[ids.offsets.to_numpy()]), words).to_numpy(False)
+class WordEncoder:
+    """Encodes words by several tokenizers, and remembers a bounded number of them for the blocks that follow."""
+
+    def __init__(self, *tokenizers: Tokenizer):
+        self.tokenizers = tokenizers
+        self._known: pa.RecordBatch | None = None
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        sides, exact = [tokenizer.encode(words.cast(pa.string())) for tokenizer in self.tokenizers], True
+        for tokenizer, ids in zip(self.tokenizers, sides, strict=True):
+            data, offsets = flat_bytes(tokenizer.spellings.take(ids.flatten()))
+            exact = pc.and_(exact, pc.equal(cut_bytes(data, offsets[ids.offsets.to_numpy()]), words))
+        return pa.record_batch([words, exact, *sides], ["word", "exact", *map(str, range(len(sides)))])
+
+    def encode(self, words: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+        """Return each tokenizer's ids for distinct words, and whether all of them spell exactly that word."""
+        known = [] if self._known is None else [self._known]
+        places = pc.index_in(words, known[0]["word"] if known else words[:0]).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        encoded = pa.concat_batches([*known, *map(self._encoded, text_slices(words.take(new), _CALL_BYTES))])
+        places[new] = np.arange(len(encoded) - len(new), len(encoded))
+        if encoded.nbytes <= _REMEMBERED_BYTES:
+            self._known = encoded
+        _, exact, *sides = encoded.take(places).columns
+        return sides, exact.to_numpy(False)
