@@ -90,7 +90,8 @@ def _with_floors(members: DataFrame, found: DataFrame) -> DataFrame:
 
 def _as_deviations(members: DataFrame) -> DataFrame:
     """Turn each ``rest`` into how it differs from the block's majority. Entries get their queries' lowest floor."""
-    blocks = members.groupBy("block").agg(F.expr("count(*) AS members"), F.expr("min(if(is_query, floor, 1)) AS lowest"))
+    lowest = F.expr("min(floor) FILTER (WHERE is_query) AS lowest")
+    blocks = members.groupBy("block").agg(F.count("*").alias("members"), lowest)
     holders = members.select("block", F.explode("rest").alias("token")).groupBy("block", "token").count()
     # A majority has fewer than twice as many words as the average member.
     majorities = lookup(holders, blocks, ["block"]).where("2 * count > members").groupBy("block")
