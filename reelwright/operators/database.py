@@ -75,7 +75,7 @@ def title_candidates(catalog: DataFrame, content_db: DataFrame) -> DataFrame:
     haystacks = materialize(records.select("field", "haystack").distinct(), "stored-titles")
     # Unlike the new titles of one import, those of a whole catalog are about as many as the database has.
     pairs = minimizer_join(materialize(needles, "search-texts"), haystacks, ["field"]).distinct()
-    return lookup(records, pairs, ["field", "haystack"], "inner").selectExpr(
+    return grid_join(records, materialize(pairs, "contained-texts"), ["field", "haystack"]).selectExpr(
         "field", "needle AS search_text", "content_id", "needle = haystack AS is_equal"
     )
 
