@@ -71,6 +71,11 @@ def test_a_folder_of_bundles_is_one_list(spark, tmp_path):
     assert listed(read_bundle(spark, str(tmp_path), ELEMENT)) == elements(3) + elements(1)
 
 
+def test_a_number_that_json_lacks_or_a_value_of_another_type_is_no_damage(spark, tmp_path):
+    land(tmp_path / "loose.json", json.dumps({"data": [{"n": 1, "rate": float("nan")}, {"n": ""}]}), modified=0)
+    assert values(read_bundle(spark, str(tmp_path), ELEMENT).rows, "position", "n") == [(1, 1), (2, None)]
+
+
 def test_a_damaged_bundle_is_an_error_and_never_a_shorter_list(spark, tmp_path):
     whole = '{"data": [{"n": 1}, {"part": {"text": "}]}"}}]}'
     cuts = [whole[: whole.index(mark) + len(mark)] for mark in ("", "{", "[", "1}", "1}, ", '"}]}', "}}]")]
