@@ -98,8 +98,8 @@ def find_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     word that follows the first period of any run, and has one space between the others.
 
     A null or empty text has no runs and collapses to ''. Time and memory grow about linearly with a text's length.
-    Ids may be null or repeated: each row is treated for itself. Other columns are ignored, and an empty table gives
-    no rows.
+    Ids may be null or repeated: each row is treated for itself. Other columns are ignored, whatever their names, and
+    an empty table gives no rows.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

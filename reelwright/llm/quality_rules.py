@@ -165,9 +165,10 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Return per row ``doc_id``, the measures of its whole ``text``, its ``failed_rules`` and whether it is ``kept``.
 
-    A row is kept if it fails no rule. A null or empty text has zeros throughout. Ids may be null or repeated: each
-    row is judged for itself. Other columns are ignored, and an empty table gives no rows. The default ``stop_words``
-    cover four languages; pass those of your own, or a table without that rule.
+    A row is kept if it fails no rule; a tie with a bound passes. A null or empty text has zeros throughout, and a very
+    long one is measured whole. Ids may be null or repeated: each row is judged for itself. Other columns are ignored,
+    whatever their names, and an empty table gives no rows. The default ``stop_words`` cover four languages; pass those
+    of your own, or a table without that rule.
     """
     judged = docs.select(doc_id(), compile_rules(valid_text(), rules, stop_words).alias("verdict"))
     return judged.selectExpr(

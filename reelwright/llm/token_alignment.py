@@ -111,8 +111,9 @@ def align_tokenizers(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
 
     Returns per row ``doc_id``, the numbers of tokens and groups ``n_a``, ``n_b`` and ``n_groups``, and the ``groups``
     packed to about the size of the text; :func:`token_groups` opens them. A text that is null or empty, or that either
-    side's tokens do not spell exactly, has no tokens. Ids may be null or repeated: each row is aligned for itself.
-    Other columns are ignored, and an empty table gives no rows.
+    side's tokens do not spell exactly, has no tokens. A very long one is aligned whole, and which of two equally
+    central cuts is taken first changes nothing. Ids may be null or repeated: each row is aligned for itself. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     if max(len(a.spellings), len(b.spellings)) > 1 << _BITS:
         raise ValueError(f"A vocabulary may have at most {1 << _BITS} ids")
