@@ -1,4 +1,4 @@
-"""An exact top-k join of word sets by Jaccard similarity, whose work per query does not grow with the entries.
+"""An exact top-k join of word sets by Jaccard similarity, in which a query meets few entries at any size.
 
 Sets first meet in *blocks* by the rarest word that they could share (the prefix filter of Chaudhuri, Ganti and Kaushik,
 2006). Most blocks are small and are simply joined. Titles made from one template, such as a show's name with a date,

@@ -52,6 +52,16 @@ class Storage:
             entries.append(FileInfo(path.rsplit("/", 1)[-1], path, status.getModificationTime(), status.getLen()))
         return [entry for entry in entries if not entry.name.startswith((".", "_"))]
 
+    def written_parts(self, folder: str) -> Sequence[str]:
+        """Return the paths of the non-empty files that Spark wrote into a folder, in the order of their rows."""
+        parts = sorted(self.list(folder), key=lambda part: (int(part.name.split("-")[1]), len(part.name), part.name))
+        return [part.path for part in parts if part.size]
+
+    def set_time(self, path: str, modified_ms: int) -> None:
+        """Date a file."""
+        file_system, location = self._resolve(path)
+        file_system.setTimes(location, modified_ms, -1)
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         file_system, location = self._resolve(path)
@@ -99,6 +109,7 @@ class Storage:
             listed[:] = [source for _, source in sources]
             file_system.create(draft).close()
             file_system.concat(draft, listed)
+            file_system.mkdirs(location.getParent())
         else:
             with closing(file_system.create(draft)) as joined:
                 for source_system, source in sources:
@@ -112,6 +123,5 @@ class Storage:
         draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
         self.write_json(draft, document)
         if modified_ms is not None:
-            file_system, written = self._resolve(draft)
-            file_system.setTimes(written, modified_ms, -1)
+            self.set_time(draft, modified_ms)
         self.rename(draft, path)
