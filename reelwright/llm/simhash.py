@@ -170,7 +170,8 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 3, bucket_limit:
     distinct = fingerprints.select("fingerprint").distinct().repartition(tasks)
     keys = distinct.mapInArrow(with_keys, "key long, fingerprint long")
     shared_keys = keys.groupBy("key").count().where("count > 1")
-    members = materialize(lookup(keys, shared_keys, ["key"], "inner"), "fuzzy-buckets")
+    # Spark takes the keys to be as few as the fingerprints, and would gather all of them on the driver to broadcast.
+    members = materialize(lookup(keys, shared_keys.hint("merge"), ["key"], "inner"), "fuzzy-buckets")
     overfull = F.col("count") > bucket_limit + 4 * count // _ONE_BY_CHANCE
     crowded = materialize(members.where(overfull).select("fingerprint").distinct(), "crowded")
     return _links_in_buckets(members.where(~overfull), distance).union(_links_in_crowds(crowded, distance))

@@ -63,3 +63,15 @@ def stored(folder: str, table: str, *columns: str) -> list[tuple]:
     return list(
         zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True)
     )
+
+
+def staged_plans(monkeypatch, module) -> dict[str, str]:
+    """Record, by purpose, the physical plan of each frame that a module goes on to stage."""
+    plans, materialize = {}, module.materialize
+
+    def recording(frame, purpose: str):
+        plans[purpose] = frame._jdf.queryExecution().executedPlan().toString()
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return plans

@@ -3,12 +3,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from reelwright.llm import corpus
+from reelwright.llm import corpus, simhash
 from reelwright.llm.bpe import decode_documents
 from reelwright.llm.queries import standard_vocabulary
 from reelwright.llm.tables import TABLES
 from reelwright.runtime.staging import materialize, small_frame
-from tests.llm.support import SYLLABLES, bag, documents, odd_rows, prose
+from tests.llm.support import SYLLABLES, bag, documents, odd_rows, prose, staged_plans
 from tests.support import bytes_shuffled, session_settings
 
 CLEAN = [(100 + n, prose(100 + n, 300, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 8)]
@@ -68,3 +68,11 @@ def test_documents_are_shuffled_only_if_their_copies_are_too_many(spark, tables,
         kept = corpus_pipeline.keep_one_of_equal_texts(spark, docs, tables)
         assert (bytes_shuffled(spark, kept) == 0) == (most_keys > 0)
     assert bag(kept, "doc_id") == Counter(row[:1] for row in CLEAN)
+
+
+def test_near_deduplication_does_not_broadcast_its_fuzzy_keys(spark, tables, monkeypatch):
+    plans = staged_plans(monkeypatch, simhash)
+    rows = as_documents([(1, "one two three", "en"), (2, "One Two Three", "en"), (3, ITEM, "en")])
+    kept = corpus_pipeline.keep_one_of_similar_texts(spark, small_frame(spark, rows, TABLES["documents"]), tables)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert "Broadcast" not in plans["fuzzy-buckets"]
