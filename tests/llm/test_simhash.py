@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 import xxhash
 
+from reelwright.llm import simhash
 from reelwright.llm.golay import fuzzy_keys, nearby_codewords
 from reelwright.llm.queries import near_duplicate_groups
 from reelwright.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
 from reelwright.runtime.staging import small_frame
-from tests.llm.support import bag, documents, odd_rows, stored
+from tests.llm.support import bag, documents, odd_rows, staged_plans, stored
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -90,3 +91,10 @@ def test_matches_brute_force(spark, rows):
 def test_the_query_matches_brute_force(spark, sample_dir):
     expected = brute_force(stored(sample_dir, "documents", "doc_id", "text"))
     assert bag(near_duplicate_groups(spark, sample_dir), "*") == Counter((n, f"{v:016x}", c) for n, v, c in expected)
+
+
+def test_the_keys_of_a_small_table_of_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = staged_plans(monkeypatch, simhash)
+    links = fingerprint_links(small_frame(spark, [(0,), (7,), (-1,)], "fingerprint long"))
+    assert {tuple(link) for link in links.collect()} == {(0, 7)}
+    assert "Broadcast" not in plans["fuzzy-buckets"]
