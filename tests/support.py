@@ -14,6 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from reelwright.schemas import TABLES
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+# SQL for a text that differs from row to row and does not compress in a shuffle.
+BULKY_TEXT = "concat_ws('', transform(sequence(1, 8), part -> sha2(id || ' ' || part, 512)))"
+BULKY_BYTES = 1024
+
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Build a source table from partial rows. Other columns are null; a leading number counts from 1."""
@@ -29,6 +34,11 @@ def table(spark, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def generated_table(spark, name: str, count: int, **columns: str) -> DataFrame:
+    """Build a source table from SQL on a number ``id`` that counts from 0. Other columns are null."""
+    return spark.range(count).selectExpr(*(f"{sql} AS {column}" for column, sql in columns.items())).to(TABLES[name])
+
+
 def write_tables(folder, **tables: list[dict]) -> str:
     """Write all source tables into a folder; those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
