@@ -7,7 +7,7 @@ from reelwright.functions.ids import link_id, numeric_id, plain_number
 from reelwright.functions.text import clean_title, clean_value, fold_persian, trim
 from reelwright.operators.containment import containment_join, minimizer_join
 from reelwright.operators.grid import grid_join
-from reelwright.operators.keyed import lookup, union_all
+from reelwright.operators.keyed import lookup, possible_matches, union_all
 from reelwright.runtime.staging import materialize
 
 BY_DATABASE_TITLE = "database_title"
@@ -179,9 +179,11 @@ def with_clean_records(lookups: DataFrame, content_db: DataFrame) -> DataFrame:
     """Add to each lookup the cleaned record that it chose, or nulls.
 
     Lookups without a record bypass the join, so that Spark is free to send a few lookups to many records.
+    Where the lookups are too many for that, little but the chosen records is cleaned and shuffled.
     """
     lookups = materialize(lookups, "lookups")
-    records = clean_records(content_db).withColumn("content_id", F.col("db_content_id"))
+    chosen = possible_matches(content_db, lookups, "content_id")
+    records = clean_records(chosen).withColumn("content_id", F.col("db_content_id"))
     return union_all([lookup(lookups, records, ["content_id"], "inner"), lookups.where("content_id IS NULL")])
 
 
