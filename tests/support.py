@@ -132,6 +132,18 @@ def bytes_shuffled(spark, frame: DataFrame) -> int:
         return written(execution.executedPlan())
 
 
+def staged_frames(monkeypatch, module) -> dict[str, DataFrame]:
+    """Record, by purpose, the frames that a module goes on to stage."""
+    frames, materialize = {}, module.materialize
+
+    def recording(frame: DataFrame, purpose: str) -> DataFrame:
+        frames[purpose] = frame
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return frames
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, dict):
         value = list(value.values())
