@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelwright.operators import keyed
+from reelwright.operators import conform, keyed
 from reelwright.operators.filters import ImportSources
 from reelwright.plans import catalog_import
 from reelwright.runtime.run_log import RunLog
@@ -51,3 +51,11 @@ def test_an_import_counts_earlier_listings_without_shuffling_their_values(spark,
         assert values(rows, "row_no", "title", "length(plot)") == [(n + 1, "t0", BULKY_BYTES) for n in range(NEW)]
         assert values(staged["audited"], "outcome") == ["imported"] * (ROWS - NEW - 1) + ["kept"] * (NEW + 1)
         assert bytes_shuffled(spark, staged["audited"]) < ROWS * BULKY_BYTES / 3
+
+
+def test_import_rows_drop_earlier_listings_before_any_shuffle(spark, monkeypatch):
+    staged = staged_frames(monkeypatch, conform)
+    with session_settings(spark, NO_BROADCASTS):
+        rows = conform.import_rows(mostly_imported(spark))
+        assert values(rows, "row_no", "title", "length(plot)") == [(n + 1, "t0", BULKY_BYTES) for n in range(NEW)]
+        assert bytes_shuffled(spark, staged["kept-listings"]) < ROWS * BULKY_BYTES / 3

@@ -3,6 +3,7 @@ from itertools import product
 from reelwright.functions.similarity import Threshold
 from reelwright.operators.word_overlap import signatures
 from reelwright.runtime.staging import small_frame
+from tests.support import NO_BROADCASTS, bytes_shuffled, session_settings, values
 
 TITLES = "content_type string, is_query boolean, key string, words array<string>, entry struct<id: string>"
 
@@ -15,3 +16,18 @@ def test_an_index_title_offers_each_subset_once_and_meets_queries_of_every_size(
     assert {(row.query_key, row.entry_key) for row in signed.pairs().collect()} == expected
     # Six words have 15 subsets of four, 6 of five and 1 of six.
     assert signed.offered.where("entry_key = 'abcdef'").count() == 22
+
+
+def test_signatures_without_a_partner_stay_out_of_the_join(spark):
+    titles = spark.range(4000).selectExpr(
+        "'movie' AS content_type",
+        "id % 2 = 0 AS is_query",
+        "string(id) AS key",
+        "transform(sequence(1, 6), n -> md5(if(id < 20, id div 2, id) || ' ' || n)) AS words",
+        "struct(string(id) AS id) AS entry",
+    )
+    with session_settings(spark, NO_BROADCASTS):
+        signed = signatures(titles, Threshold())
+        pairs = signed.pairs(first=1)
+        assert set(values(pairs, "query_key", "entry_key")) == {(str(n), str(n + 1)) for n in range(0, 20, 2)}
+        assert bytes_shuffled(spark, pairs) < bytes_shuffled(spark, signed.asked.repartition("signature")) / 5
