@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.similarity import Threshold
 from reelwright.operators.graph import connected_components, with_component
 from reelwright.operators.keyed import lookup, top_per_key, union_all, with_position
-from reelwright.operators.title_search import ENTRY_TITLE, QUERY, look_alike_titles, similar_titles
+from reelwright.operators.title_search import ENTRY_TITLE, QUERY, containing_titles, look_alike_titles, similar_titles
 from reelwright.runtime.staging import concurrently, materialize
 
 # A component with no more pairs of a title and an id than this is settled by one task.
@@ -88,10 +88,12 @@ def _still_open(claims: DataFrame, free_ids: DataFrame) -> list[DataFrame]:
     )
 
 
-def _granted(queries: DataFrame, entries: DataFrame, threshold: Threshold) -> DataFrame:
+def _granted(queries: DataFrame, entries: DataFrame, threshold: Threshold, containing: DataFrame) -> DataFrame:
     """Settle all pairs that the threshold admits."""
-    pooled = materialize(lookup(entries, look_alike_titles(queries, entries), ENTRY_TITLE), "pooled-entries")
-    claims = similar_titles(queries, pooled.where("entry_key = stand_in"), threshold).drop("entry").distinct()
+    stand_ins = look_alike_titles(queries, entries, containing)
+    pooled = materialize(lookup(entries, stand_ins, ENTRY_TITLE), "pooled-entries")
+    claims = similar_titles(queries, pooled.where("entry_key = stand_in"), threshold, containing=containing)
+    claims = claims.drop("entry").distinct()
     free_ids = pooled.selectExpr("content_type", "stand_in AS entry_key", "entry.id")
     claims, granted = materialize(claims, "claims"), []
     while not granted or not claims.isEmpty():
@@ -111,7 +113,10 @@ def assign_one_to_one(queries: DataFrame, entries: DataFrame, threshold: Thresho
     Full matches are settled first. A family's numbers then no longer tell its remaining titles apart.
     """
     titles = materialize(queries.select(*QUERY).distinct(), "titles")
-    full = _granted(titles, entries, Threshold(1.0, inclusive=True))
+    entries = entries.withColumn("entry", F.struct("entry.id"))
+    # The dearest of the searches. Every later step needs the same pairs, or some of them.
+    containing = materialize(containing_titles(titles, entries).distinct(), "containing-pairs")
+    full = _granted(titles, entries, Threshold(1.0, inclusive=True), containing)
     other_entries = entries.join(full, F.col("entry.id") == F.col("id"), "left_anti")
-    partial_matches = _granted(titles.join(full, QUERY, "left_anti"), other_entries, threshold)
+    partial_matches = _granted(titles.join(full, QUERY, "left_anti"), other_entries, threshold, containing)
     return titles.join(full.union(partial_matches).withColumnRenamed("id", "match_id"), QUERY, "left")
