@@ -33,9 +33,13 @@ def _families(queries: DataFrame, entries: DataFrame) -> DataFrame:
     titles = aggregate_by(entries, ENTRY_TITLE, F.min("entry.id").alias("id"), F.count("*").alias("entries"))
     long_words = words("entry_key", SEARCH_WORD_LENGTH)
     asked = queries.select(F.explode(words("query_key", SEARCH_WORD_LENGTH)).alias("word")).distinct()
-    occurrences = titles.withColumn("word", F.explode_outer(long_words))
-    occurrences = lookup(occurrences, asked.withColumn("asked", F.col("word")), ["word"])
-    described = occurrences.groupBy(*titles.columns).agg(F.sort_array(F.collect_set("asked")).alias("asked"))
+    # Words travel with a hash of their title. Those of another title with that hash are dropped on the way back.
+    hashed = F.hash("entry_key").alias("title_hash")
+    occurrences = entries.select(hashed, F.explode(long_words).alias("word"))
+    shared = lookup(occurrences, asked, ["word"], "left_semi").groupBy("title_hash")
+    described = titles.select("*", hashed).join(shared.agg(F.collect_set("word").alias("asked")), "title_hash", "left")
+    own = F.array_intersect(long_words, F.coalesce("asked", F.array()))
+    described = described.withColumn("asked", F.sort_array(own))
     sizes = F.array(F.length("entry_key"), F.size(words("entry_key")), F.size(long_words))
     family = F.to_json(F.struct("content_type", "entries", sizes, "asked")).alias("family")
     members = materialize(described.select(*titles.columns, family), "family-members")

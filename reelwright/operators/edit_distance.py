@@ -4,8 +4,12 @@ Two edits touch at most two of a title's five segments, so the other three stand
 mistyped title, at most shifted. Both sides are joined on those three, which make up more than half of
 the title, and the few pairs that meet are measured. Where many titles have the same three segments, as the
 numbered parts of one franchise do, they must also agree in the rest once two code points are deleted.
+
+A title has dozens of signatures, so they travel with only a hash of it, and once for all of its content types. The
+texts are fetched for the hashes that meet; titles that share a hash by chance are measured like any others.
 """
 
+from functools import partial
 from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.keyed import aggregate_by, lookup, spread
 from reelwright.operators.title_search import ENTRY_TITLE, QUERY
-from reelwright.runtime.staging import materialize
+from reelwright.runtime.staging import concurrently, materialize
 
 MAX_DISTANCE = 2
 _SEGMENTS = 5
@@ -33,7 +37,7 @@ def _layouts(length_changes: tuple[int, ...]) -> list[tuple[int, int, int, int]]
 def _with_signatures(titles: DataFrame, key: str, length_changes: tuple[int, ...]) -> DataFrame:
     """Give each title a row per layout, with a ``signature`` of the three segments taken to be unedited.
 
-    The ``rest`` is the text from the first edited segment to the end of the second.
+    The ``rest`` is the text from the first edited segment to the end of the second. ``<key>_hash`` names the title.
     """
     layouts = ", ".join(f"struct{layout}" for layout in _layouts(length_changes))
     size = f"(length({key}) - first_gain - second_gain)"
@@ -51,8 +55,8 @@ def _with_signatures(titles: DataFrame, key: str, length_changes: tuple[int, ...
     ]
     before, _, between, _, after = (f"substring({key}, {start} + 1, {end} - {start})" for start, end in pairwise(edges))
     return titles.selectExpr("*", f"inline(array({layouts})) AS (first, second, first_gain, second_gain)").selectExpr(
-        *titles.columns,
-        f"xxhash64(content_type, {size}, first, second, {before}, {between}, {after}) AS signature",
+        f"hash({key}) AS {key}_hash",
+        f"xxhash64({size}, first, second, {before}, {between}, {after}) AS signature",
         f"substring({key}, {edges[1]} + 1, {edges[4]} - {edges[1]}) AS rest",
     )
 
@@ -78,19 +82,24 @@ def titles_within_distance(queries: DataFrame, entries: DataFrame, crowd: int =
     A row also has the ``entry_key``, that title's first ``entry`` and the number of its ``entries``.
     """
     index_titles = aggregate_by(entries, ENTRY_TITLE, F.min("entry").alias("entry"), F.count("*").alias("entries"))
-    mistyped = _with_signatures(spread(queries.select(*QUERY).distinct()), "query_key", (-1, 0, 1))
-    originals = _with_signatures(index_titles, "entry_key", (0,))
+    asked = queries.groupBy("query_key").agg(F.collect_set("content_type").alias("asked_types"))
+    index_titles, asked = concurrently(
+        queries.sparkSession,
+        partial(materialize, index_titles, "index-titles"),
+        partial(materialize, spread(asked), "asked-titles"),
+    )
+    mistyped = _with_signatures(asked, "query_key", (-1, 0, 1))
+    originals = _with_signatures(spread(index_titles.select("entry_key")), "entry_key", (0,))
     crowded = materialize(originals.groupBy("signature").count().where(f"count > {crowd}"), "crowded-signatures")
     if not crowded.isEmpty():
-        mistyped, originals = _told_apart(mistyped, crowded), _told_apart(spread(originals), crowded)
-    return (
-        # Both sides are exploded, so their estimated sizes are no ground for a broadcast.
-        mistyped.join(originals.hint("merge"), ["signature", "content_type"])
-        .withColumn("distance", F.levenshtein("query_key", "entry_key", MAX_DISTANCE))
-        .where("distance >= 0")
-        .drop("signature", "rest")
-        .distinct()
-    )
+        mistyped, originals = _told_apart(mistyped, crowded), _told_apart(originals, crowded)
+    # Both sides are exploded, so their estimated sizes are no ground for a broadcast.
+    met = mistyped.join(originals.hint("merge"), "signature").select("query_key_hash", "entry_key_hash").distinct()
+    for key, titles in (("query_key", asked), ("entry_key", index_titles)):
+        met = lookup(met, titles.withColumn(f"{key}_hash", F.hash(key)).hint("merge"), [f"{key}_hash"], "inner")
+    distance = F.levenshtein("query_key", "entry_key", MAX_DISTANCE).alias("distance")
+    pairs = met.where("array_contains(asked_types, content_type)")
+    return pairs.select(*QUERY, "entry_key", "entry", "entries", distance).where("distance >= 0")
 
 
 def nearest_titles(queries: DataFrame, entries: DataFrame) -> DataFrame:
