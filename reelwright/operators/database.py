@@ -7,7 +7,7 @@ from reelwright.functions.ids import link_id, numeric_id, plain_number
 from reelwright.functions.text import clean_title, clean_value, fold_persian, trim
 from reelwright.operators.containment import containment_join, minimizer_join
 from reelwright.operators.grid import grid_join
-from reelwright.operators.keyed import lookup, possible_matches, union_all
+from reelwright.operators.keyed import flag_possible_matches, lookup, possible_matches, union_all
 from reelwright.runtime.staging import materialize
 
 BY_DATABASE_TITLE = "database_title"
@@ -95,7 +95,7 @@ def _record_hits(searches: DataFrame, content_db: DataFrame) -> DataFrame:
         .selectExpr("content_id", "copies", "haystack", *[f"haystack <=> {name} AS in_{name}" for name in columns])
     )
     return (
-        containment_join(needles, haystacks)
+        containment_join(materialize(needles, "search-texts"), haystacks)
         .groupBy("content_id", "copies", F.col("needle").alias("text"))
         .agg(*[F.max(f"in_{name}").alias(f"in_{name}") for name in columns])
     )
@@ -105,7 +105,8 @@ def _candidate_summaries(searches: DataFrame, content_db: DataFrame) -> DataFram
     """Add to each search what its Persian text, its English text and both together find.
 
     Searches and records are never paired, since a stock title would pair thousands with thousands.
-    Each text is summed up on its own, and only the few texts within one record are combined.
+    Each text is summed up on its own, and only the few texts within one record are combined. Searches
+    whose texts are surely in no record bypass the joins.
     """
     hits = materialize(_record_hits(searches, content_db), "database-hits")
     by_persian = (
@@ -138,8 +139,12 @@ def _candidate_summaries(searches: DataFrame, content_db: DataFrame) -> DataFram
             F.expr("min(content_id) FILTER (WHERE english_scores)").alias("first_scoring_both"),
         )
     )
-    summed = lookup(lookup(searches, by_persian, ["persian_text"]), by_english, ["english_text"])
-    return lookup(summed, by_both, _SEARCH).fillna(0, ["persian_count", "english_count", "shared_count"])
+    for text in _SEARCH:
+        searches = flag_possible_matches(searches, hits.select(F.col("text").alias(text)), text, f"_{text}_hits")
+    hopeful = F.col("_persian_text_hits") | F.col("_english_text_hits")
+    summed = lookup(lookup(searches.where(hopeful), by_persian, ["persian_text"]), by_english, ["english_text"])
+    summed = union_all([lookup(summed, by_both, _SEARCH), searches.where(~hopeful)])
+    return summed.fillna(0, ["persian_count", "english_count", "shared_count"])
 
 
 def lookup_database(
@@ -154,8 +159,8 @@ def lookup_database(
 
     Adds ``candidates``, the three ``enrichment_`` columns, ``content_id`` and ``score``.
     """
-    searches = subjects.withColumns({"persian_text": search_text("title"), "english_text": search_text("titleEn")})
-    summed = _candidate_summaries(materialize(searches, "database-searches"), content_db)
+    texts = {"persian_text": search_text("title"), "english_text": search_text("titleEn")}
+    summed = _candidate_summaries(materialize(subjects, "database-searches").withColumns(texts), content_db)
 
     candidates = F.col("persian_count") + F.col("english_count") - F.col("shared_count")
     one, several = candidates == 1, candidates > 1

@@ -1,6 +1,6 @@
 """Database records that no lookup chose stay where they lie."""
 
-from reelwright.operators.database import with_clean_records
+from reelwright.operators.database import lookup_database, with_clean_records
 from tests.support import BULKY_BYTES, BULKY_TEXT, NO_BROADCASTS, bytes_shuffled, generated_table, session_settings
 
 ROWS = 4000
@@ -14,3 +14,15 @@ def test_only_the_chosen_records_are_shuffled(spark):
         titles = sorted(map(tuple, found.select("id", "db_title").collect()))
         assert titles == [(number, f"t{number // 2}" if number < 80 else None) for number in range(90)]
         assert bytes_shuffled(spark, found) < ROWS * BULKY_BYTES / 10
+
+
+def test_only_subjects_that_may_have_a_candidate_are_shuffled(spark):
+    titles = {"title_fa": "'<' || id || '>'", "title": "'[' || (id + 20) || ']'"}
+    content_db = generated_table(spark, "content_db", 20, content_id="id", movie_status_id="1", **titles)
+    asked = "'<' || id || '>' AS title", "if(id % 100 > 0, '[' || id || ']', NULL) AS titleEn"
+    subjects = spark.range(ROWS).selectExpr("id", *asked, f"{BULKY_TEXT} AS url")
+    with session_settings(spark, NO_BROADCASTS):
+        found = lookup_database(subjects, content_db)
+        chosen = sorted(map(tuple, found.select("id", "candidates", "content_id").collect()))
+        assert chosen == [(number, 1, number % 20) if number < 40 else (number, 0, None) for number in range(ROWS)]
+        assert bytes_shuffled(spark, found) < ROWS * BULKY_BYTES / 5
