@@ -2,10 +2,13 @@
 
 It is for jobs that search again and again, such as streams. The index is taken apart once, into postings of the
 pieces and words by which a query could come across a title. A search then reads only the postings that it asks for.
+
+A title has dozens of postings. A search with very many queries, such as a backfill, would go through all of them only
+to fetch most of the entries, so it is given the entries at once. The postings are made when a search first needs them.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ from reelwright.runtime.staging import concurrently, materialize
 from reelwright.settings import EnrichmentSettings, TitleKinds
 from reelwright.sinks.versioned import VersionedTable
 
+# Postings serve a search of up to so many queries, or of one query per so many entries if that is more.
+FEW_QUERIES, _ENTRIES_PER_QUERY = 1000, 100
+
 _PIECE_WIDTHS = "array(1, 3, 8)"
 # A text's longest beginning of one of those widths. Any text that contains it has that piece.
 _BEGINNING = f"left(key, array_max(filter({_PIECE_WIDTHS}, width -> width <= length(key))))"
@@ -45,14 +51,27 @@ def _with_rarest_words(titles: DataFrame, threshold: Threshold) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """The ``postings`` of an index by term, and its ``entries`` by title."""
+    """The ``entries`` of an index by title, their ``count``, and the ``path`` for its postings."""
 
-    postings: VersionedTable
     entries: VersionedTable
+    count: int
+    threshold: Threshold
+    path: str
+
+    @cached_property
+    def postings(self) -> VersionedTable:
+        """The titles of the stored entries by term."""
+        titles = spread(self.entries.read().selectExpr("content_type", "entry_key AS key").distinct())
+        terms = [_terms(titles, "in entry", _PIECES), _terms(titles, "in query", _BEGINNING)]
+        postings = VersionedTable(titles.sparkSession, self.path, found_by=["term"])
+        postings.replace(union_all([*terms, _terms(_with_rarest_words(titles, self.threshold), "word", "word")]))
+        return postings
 
     def around(self, queries: DataFrame) -> DataFrame:
         """Return searchable entries among which are all that match one of the ``queries``."""
         titles = queries.where("query_key != ''").selectExpr("content_type", "query_key AS key").distinct()
+        if titles.count() > max(FEW_QUERIES, self.count // _ENTRIES_PER_QUERY):
+            return self.entries.read().drop("title")
         by_word = titles.select("*", F.explode(words("key", SEARCH_WORD_LENGTH)).alias("word"))
         terms = [
             _terms(titles, "in entry", _BEGINNING), _terms(titles, "in query", _PIECES), _terms(by_word, "word", "word")
@@ -63,16 +82,9 @@ class StoredIndex:
 
 def store_index(entries: DataFrame, threshold: Threshold, path: str) -> StoredIndex:
     """Store searchable entries under ``path`` for searches with this threshold or a higher one."""
-    spark = entries.sparkSession
-    titles = spread(entries.selectExpr("content_type", "entry_key AS key").distinct())
-    terms = [_terms(titles, "in entry", _PIECES), _terms(titles, "in query", _BEGINNING)]
-    index = StoredIndex(
-        VersionedTable(spark, f"{path}/postings", found_by=["term"]),
-        VersionedTable(spark, f"{path}/entries", found_by=["title"]),
-    )
-    index.postings.replace(union_all([*terms, _terms(_with_rarest_words(titles, threshold), "word", "word")]))
-    index.entries.replace(entries.withColumn("title", F.xxhash64(*ENTRY_TITLE)))
-    return index
+    stored = VersionedTable(entries.sparkSession, f"{path}/entries", found_by=["title"])
+    count = stored.replace(entries.withColumn("title", F.xxhash64(*ENTRY_TITLE))).count()
+    return StoredIndex(stored, count, threshold, f"{path}/postings")
 
 
 @dataclass(frozen=True)
