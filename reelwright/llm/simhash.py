@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     grouped = with_component(rows.withColumn("group", F.col("fingerprint")), "group", components)
     grouped = materialize(grouped, "near-duplicates")
     firsts = grouped.groupBy("group").agg(F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row_key)) AS first"))
-    return lookup(grouped, firsts, ["group"]).selectExpr(
+    # Nearly every document is the first of a group. Judged by their compressed file, these would be broadcast.
+    return lookup(grouped, firsts.hint("merge"), ["group"]).selectExpr(
         "doc_id", "fingerprint", "first.doc_id AS component_id", "row_key", "first.row_key AS keep_key"
     )
 

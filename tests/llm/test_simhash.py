@@ -98,3 +98,9 @@ def test_the_keys_of_a_small_table_of_fingerprints_are_not_broadcast(spark, monk
     links = fingerprint_links(small_frame(spark, [(0,), (7,), (-1,)], "fingerprint long"))
     assert {tuple(link) for link in links.collect()} == {(0, 7)}
     assert "Broadcast" not in plans["fuzzy-buckets"]
+
+
+def test_the_first_documents_of_all_groups_are_not_broadcast(spark):
+    groups = near_duplicates(documents(spark, [(1, "one text"), (2, "one text"), (3, "quite another")]))
+    assert sorted((row.doc_id, row.component_id) for row in groups.collect()) == [(1, 1), (2, 1), (3, 3)]
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
